@@ -20,18 +20,29 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_small(
-    facts: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that no frequent key of ``facts`` can unbalance.
 
     ``small`` is broadcast if it fits. Otherwise it is repeated under several salts, and the facts
-    of one key are spread over them.
+    of one key are spread over them. Rows match on equal keys and any further ``condition``.
     """
+    keys = list(on)
     if fits_broadcast(small):
-        return facts.join(F.broadcast(small), list(on), how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        small = F.broadcast(small)
+    else:
+        facts = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
+        small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        keys.append("_salt")
+    if condition is None:
+        return facts.join(small, keys, how).drop("_salt")
+    other = {key: f"_small_{key}" for key in keys}
+    matches = [condition, *(F.col(key) == F.col(name) for key, name in other.items())]
+    return facts.join(small.withColumnsRenamed(other), matches, how).drop("_salt", *other.values())
 
 
 def keep_known(facts: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:

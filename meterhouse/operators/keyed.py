@@ -1,7 +1,7 @@
-"""Choosing one whole row per key.
+"""Choosing, merging and comparing whole rows by key.
 
-These are aggregates rather than windows, so the copies of a frequent key are reduced where they
-are read and never meet in one task.
+The choices are aggregates rather than windows, so the copies of a frequent key are reduced where
+they are read and never meet in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,6 +34,18 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataF
     return greatest_per_key(both, keys, ["_new"]).drop("_new")
 
 
+def with_action(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """Add ``action``: whether each row is 'inserted', 'updated' or 'unchanged' since ``before``."""
+    row = F.struct(*after.columns)
+    action = (
+        F.when(F.isnull("_before"), "inserted")
+        .when(F.col("_before") == row, "unchanged")
+        .otherwise("updated")
+    )
+    compared = after.join(before.select(key, row.alias("_before")), key, "left")
+    return compared.select(*after.columns, action.alias("action"))
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:

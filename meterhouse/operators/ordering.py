@@ -43,11 +43,6 @@ def with_sequence(
     return placed.join(offsets, SLICE).select(number.alias(name), *columns)
 
 
-def next_number(rows: DataFrame, name: str) -> int:
-    """The number that continues a stored sequence."""
-    return (rows.agg(F.max(name)).first()[0] or 0) + 1
-
-
 def slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into slices along ``order``. Ties share a slice, so aggregate them first."""
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))

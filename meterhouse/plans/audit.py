@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import wall_clock
-from meterhouse.functions.numbers import zero_fill
-from meterhouse.operators.ordering import next_number, with_sequence
+from meterhouse.operators.ordering import with_sequence
 from meterhouse.sources.warehouse import Table, Warehouse
 from meterhouse.tables import LOAD_AUDIT
 
@@ -32,13 +31,20 @@ class Load:
 def audited(warehouse: Warehouse, table: Table) -> Iterator[Load]:
     """Log the block as SUCCESS with its rows, or as FAILED with 0 before its error passes on."""
     load = Load()
-    try:
+    with failure_audited(warehouse, table):
         yield load
+    log.info("loaded %d rows into %s", load.rows, table.name)
+    log_audit(warehouse, table.name, SUCCESS, load.rows)
+
+
+@contextmanager
+def failure_audited(warehouse: Warehouse, table: Table) -> Iterator[None]:
+    """Log the block only if it fails, for a job that reports its successes in detail."""
+    try:
+        yield
     except Exception:
         log_audit(warehouse, table.name, FAILED)
         raise
-    log.info("loaded %d rows into %s", load.rows, table.name)
-    log_audit(warehouse, table.name, SUCCESS, load.rows)
 
 
 def log_audit(
@@ -55,14 +61,14 @@ def log_audit(
     if execution_time is not None:
         values["execution_time"] = wall_clock(execution_time)
     with _reporting_failure(), warehouse.change() as change:
-        next_id = change.read(LOAD_AUDIT).agg((zero_fill(F.max("audit_id")) + 1).alias("audit_id"))
-        change.append(LOAD_AUDIT, next_id.withColumns(values))
+        entry = warehouse.spark.sql(f"SELECT {warehouse.next_id(LOAD_AUDIT, 'audit_id')} AS audit_id")
+        change.append(LOAD_AUDIT, entry.withColumns(values))
 
 
 def log_audits(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> None:
     """Append one entry for each row, numbered in ``order``."""
     with _reporting_failure(), warehouse.change() as change:
-        start = next_number(change.read(LOAD_AUDIT), "audit_id")
+        start = warehouse.next_id(LOAD_AUDIT, "audit_id")
         change.append(LOAD_AUDIT, with_sequence(entries, "audit_id", order, start))
 
 

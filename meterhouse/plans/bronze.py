@@ -28,5 +28,5 @@ def load_bronze_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> i
 
 def require_rows(warehouse: Warehouse, *tables: Table) -> None:
     """Raise :class:`EmptySource` unless every table has a row."""
-    if empty := [table.name for table in tables if warehouse.read(table).isEmpty()]:
+    if empty := [table.name for table in tables if not warehouse.batch_count(table)]:
         raise EmptySource(f"no rows in {' and '.join(empty)}")

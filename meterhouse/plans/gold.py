@@ -17,11 +17,20 @@ from meterhouse.functions.numbers import (
 from meterhouse.operators.joins import lookup
 from meterhouse.plans.audit import audited
 from meterhouse.sources.warehouse import Change, Warehouse
-from meterhouse.tables import DAILY_MART, DAILY_TOTALS, TRIP_METRICS, TRIP_TIMES, TRIPS, ZONES
+from meterhouse.tables import (
+    DAILY_MART,
+    DAILY_TOTALS,
+    MART_DELIVERIES,
+    TRIP_METRICS,
+    TRIP_TIMES,
+    TRIPS,
+    ZONES,
+)
 
 TRIP_ENRICHED = "gold.vw_trip_enriched"
 ZONE_PERFORMANCE = "gold.vw_zone_performance"
 DAILY_SUMMARY = "gold.vw_daily_trip_summary"
+VIEWS = (TRIP_ENRICHED, ZONE_PERFORMANCE, DAILY_SUMMARY)
 
 ENDS = ("pickup", "dropoff")
 
@@ -118,12 +127,18 @@ def daily_summary(trips: DataFrame) -> DataFrame:
 def refresh_gold(warehouse: Warehouse, trips: DataFrame) -> int:
     """Rebuild the mart from the trips, publish the views, and return the number of dates."""
     with audited(warehouse, DAILY_MART) as load:
-        with warehouse.change() as change:
-            load.rows = _stage_mart(change, daily_totals(trips))
+        load.rows = rebuild_mart(warehouse, trips)
         publish_views(warehouse)
     return load.rows
 
 
+def rebuild_mart(warehouse: Warehouse, trips: DataFrame) -> int:
+    """Replace the mart with that of exactly these trips, and return the number of dates."""
+    with warehouse.change() as change:
+        change.clear(MART_DELIVERIES)
+        return _stage_mart(change, daily_totals(trips))
+
+
 def add_to_mart(change: Change, trips: DataFrame) -> int:
     """Stage the mart with further trips counted in, without reading the trips it already has."""
     both = change.read(DAILY_TOTALS).unionByName(daily_totals(trips))

@@ -10,7 +10,7 @@ from meterhouse.functions.numbers import to_int
 from meterhouse.functions.records import decode, parse_row_json, row_json
 from meterhouse.operators.joins import keep_known, mark_known
 from meterhouse.operators.keyed import smallest_per_key
-from meterhouse.operators.ordering import next_number, with_sequence
+from meterhouse.operators.ordering import with_sequence
 from meterhouse.operators.validation import Rule, classify, rejected
 from meterhouse.plans.audit import audited
 from meterhouse.sources.warehouse import Change, Warehouse
@@ -20,7 +20,9 @@ from meterhouse.tables import (
     RAW_TRIP,
     RAW_ZONE,
     ROUTE,
+    SILVER_DELIVERIES,
     TRIP_METRICS,
+    TRIP_ORIGINS,
     TRIP_TIMES,
     TRIPS,
     ZONES,
@@ -146,18 +148,19 @@ def refresh_silver(warehouse: Warehouse, raw_trips: DataFrame, raw_zones: DataFr
         load.rows = change.replace(TRIPS, number_trips(project_trips(valid_trips(raw_trips, zones))))
         issues = quality_issues(classify_trips(raw_trips, zones))
         change.replace(ISSUES, with_sequence(issues, "issue_id"))
+        change.clear(TRIP_ORIGINS, SILVER_DELIVERIES)
     return load.rows
 
 
 def append_trips(change: Change, projected: DataFrame) -> int:
     """Stage projected trips for the cleaned table, with ids that continue its own."""
-    start = next_number(change.read(TRIPS), "trip_id")
+    start = change.warehouse.next_id(TRIPS, "trip_id")
     return change.append(TRIPS, number_trips(projected, start))
 
 
 def append_issues(change: Change, issues: DataFrame) -> int:
     """Stage rows of :func:`quality_issues` for the quarantine, with ids that continue its own."""
-    start = next_number(change.read(ISSUES), "issue_id")
+    start = change.warehouse.next_id(ISSUES, "issue_id")
     return change.append(ISSUES, with_sequence(issues, "issue_id", start=start))
 
 

@@ -48,8 +48,8 @@ def read_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     header_no, header = first or (None, [])
     check_columns(header, schema.names)
     body = lines.where(F.col("line_no") > header_no)
-    with_header = body.withColumn("header", F.lit(header))
-    text = cells_by_header(with_header, schema.names)
+    laid_out = body.select("line_text", header_layout(F.lit(header), schema.names))
+    text = cells_by_header(laid_out, schema.names)
     return _without_faults(convert(text, schema), schema)
 
 
@@ -61,8 +61,14 @@ def check_columns(found: Sequence[str], expected: Sequence[str]) -> None:
         log.warning("dropping extra columns: %s", extra)
 
 
+def header_layout(header: Column, names: Sequence[str]) -> Column:
+    """The column ``layout``: how many cells a header has, and where each name first occurs in it."""
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position(header, name) - 1)
+    return F.struct(F.size(header).alias("width"), places.alias("places")).alias("layout")
+
+
 def cells_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Split each non-empty ``line_text`` into the named text columns, by the ``header`` beside it.
+    """Split each non-empty ``line_text`` into the named text columns, by the ``layout`` beside it.
 
     Cells that are absent or spell a missing value are null. A line longer than its header is
     marked in the fault column.
@@ -70,9 +76,9 @@ def cells_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     split = lines.where("line_text != ''").withColumn("_cells", split_line(F.col("line_text")))
     picked = split.selectExpr(
         "*",
-        f"if(size(_cells) > size(header), '{SURPLUS_CELLS}', NULL) AS {FAULT}",
-        *(f"get(_cells, INT(array_position(header, '{name}')) - 1) AS {name}" for name in names),
-    ).drop("_cells", "header", "line_text")
+        f"if(size(_cells) > layout.width, '{SURPLUS_CELLS}', NULL) AS {FAULT}",
+        *(f"get(_cells, INT(layout.places[{index}])) AS {name}" for index, name in enumerate(names)),
+    ).drop("_cells", "layout", "line_text")
     unquoted = picked.withColumns({name: unquote(F.col(name)) for name in names})
     return unquoted.withColumns({name: null_if_missing(F.col(name)) for name in names})
 

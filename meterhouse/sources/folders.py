@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -24,9 +25,10 @@ class FileSystem:
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(item.getPath().getName() for item in self._hadoop.listStatus(self._path(folder)))
+        return sorted(item.getPath().getName() for item in self._list(folder))
+
+    def count_children(self, folder: str) -> int:
+        return len(self._list(folder))
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
@@ -39,6 +41,9 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def _list(self, folder: str) -> Sequence:
+        return self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ()
+
 
 class TemporaryFolder(FileSystem):
     """A new folder with a random name. It is the only kind of path that the library removes."""

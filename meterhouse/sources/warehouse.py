@@ -1,12 +1,12 @@
 """Parquet tables that are written aside, checked, and only then published.
 
 Spark's own overwrite destroys the old rows before it knows whether the new ones can be written.
-Here a table is the newest of its version folders, and files are never changed or removed::
+Here a table is the newest of its version folders, and published files are never touched again::
 
-    <root>/<layer>/<table>/v000002/batch=<id>/[<partition>=<value>/]part-*.parquet
+    <root>/<layer>/<table>/v000002/batch=1/[<partition>=<value>/]part-*.parquet
 
 A job stages its writes in a folder of its own and commits them by renaming that folder. A
-replacement then moves in as the next version, an append as one more batch of the current one. If
+replacement then moves in as the next version, an append as the next batch of the current one. If
 the job dies between these moves, the next writer completes them. This takes a file system that
 renames folders atomically, and one writer at a time for each warehouse.
 """
@@ -14,6 +14,7 @@ renames folders atomically, and one writer at a time for each warehouse.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import RLock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
+        self._writing = RLock()
 
     def create(self, *tables: Table) -> None:
         """Make sure that the tables exist and that the catalog knows them. Rows are left alone."""
@@ -73,11 +75,16 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned frame."""
-        location = self._location(table.name)
-        if not self._files.children(location):
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.column_types.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return _scan(self.spark, table, location)
+        if not self.batch_count(table):
+            return _no_rows(self.spark, table)
+        return _scan(self.spark, table, self._location(table.name))
+
+    def next_id(self, table: Table, column: str) -> int:
+        """The number that continues a serial key. Ids only grow, so the last batch has the highest."""
+        if not (last := self.batch_count(table)):
+            return 1
+        rows = _scan(self.spark, table, f"{self._location(table.name)}/batch={last}")
+        return rows.select(column).orderBy(F.desc(column)).first()[0] + 1
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace all rows of one table, or none, and return the number written."""
@@ -89,33 +96,40 @@ class Warehouse:
         with self.change() as change:
             return change.append(table, rows)
 
+    def compact(self, table: Table) -> int:
+        """Rewrite the many small files that appends leave behind as a few large ones."""
+        by = [table.partition_by] if table.partition_by else []
+        with self.change() as change:
+            return change.replace(table, change.read(table).hint("rebalance", *by))
+
     @contextmanager
     def change(self, name: str | None = None) -> Iterator["Change"]:
         """Publish the writes of a block together, or none of them if it raises.
 
-        Scratch tables made in the block end with it. :meth:`has_applied` knows it by ``name``.
+        Threads that share this object, such as streams, take turns. Scratch tables made in the
+        block end with it. Afterwards :meth:`has_applied` knows the change by ``name``.
         """
-        self._complete_committed()
-        with (
-            scratch_scope(self.spark),
-            TemporaryFolder(self.spark, self._changes("staged")) as staging,
-        ):
-            yield Change(self, staging)
-            self._files.move(staging.path, f"{self._changes('committed')}/{name or staging.name}")
-        self._complete_committed()
+        with self._writing, scratch_scope(self.spark):
+            self._complete_committed()
+            with TemporaryFolder(self.spark, self._changes("staged")) as staging:
+                change = Change(self, staging)
+                yield change
+                self._files.move(change.folder, self._changes("committed", name or staging.name))
+            self._complete_committed()
 
     def has_applied(self, name: str) -> bool:
         """Whether a change of this name was published, so that a repeated job can skip it."""
-        self._complete_committed()
-        return self._files.exists(f"{self._changes('applied')}/{name}")
+        with self._writing:
+            self._complete_committed()
+        return self._files.exists(self._changes("applied", name))
 
     def version(self, table_name: str) -> int:
         """How often the table has been replaced."""
         return max(map(_version_number, self._files.children(self._folder(table_name))), default=0)
 
     def batch_count(self, table: Table) -> int:
-        """How many separate writes the table's rows now lie in."""
-        return len(self._files.children(self._location(table.name)))
+        """How many separate writes the table's rows now lie in; 0 if it has no rows."""
+        return self._files.count_children(self._location(table.name))
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Earlier versions of the table, which may be removed once nothing reads them."""
@@ -125,15 +139,15 @@ class Warehouse:
 
     def _complete_committed(self) -> None:
         for name in self._files.children(self._changes("committed")):
-            committed = f"{self._changes('committed')}/{name}"
+            committed = self._changes("committed", name)
             for table_name in self._files.children(committed):
                 self._move_in(f"{committed}/{table_name}", self._folder(table_name))
                 if self.spark.catalog.tableExists(table_name):
                     self._point_catalog_at(table_name)
-            self._files.move(committed, f"{self._changes('applied')}/{name}")
+            self._files.move(committed, self._changes("applied", name))
 
     def _move_in(self, source: str, target: str) -> None:
-        """Move a new version in whole, or the new batches into a version that is there."""
+        """Move a new version in whole, or a new batch into the version that is there."""
         for name in self._files.children(source):
             move = self._move_in if self._files.exists(f"{target}/{name}") else self._files.move
             move(f"{source}/{name}", f"{target}/{name}")
@@ -142,8 +156,8 @@ class Warehouse:
         location = _quoted(self._location(table_name))
         self.spark.sql(f"ALTER TABLE {table_name} SET LOCATION {location}")
 
-    def _changes(self, state: str) -> str:
-        return f"{self.root}/_changes/{state}"
+    def _changes(self, *parts: str) -> str:
+        return "/".join((self.root, "_changes", *parts))
 
     def _folder(self, table_name: str) -> str:
         return f"{self.root}/{table_name.replace('.', '/')}"
@@ -156,33 +170,44 @@ class Change:
     """The staged writes of one job, at most one for each table."""
 
     def __init__(self, warehouse: Warehouse, staging: TemporaryFolder):
-        self._warehouse = warehouse
+        self.warehouse = warehouse
+        self.folder = f"{staging.path}/checked"
         self._staging = staging
         self._replaced: dict[str, str] = {}
+        staging.make_folder(self.folder)
 
     def read(self, table: Table) -> DataFrame:
         """The table's staged replacement if there is one, else its published rows."""
         if table.name in self._replaced:
-            return _scan(self._warehouse.spark, table, self._replaced[table.name])
-        return self._warehouse.read(table)
+            return _scan(self.warehouse.spark, table, self._replaced[table.name])
+        return self.warehouse.read(table)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Stage new contents for the table and return their number of rows."""
-        path = self._batch_path(table, self._warehouse.version(table.name) + 1)
-        self._replaced[table.name] = path
-        return self._write_checked(table, rows, path)
+        return self._stage(table, rows, f"{self._next_version(table)}/batch=1")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Stage further rows and return their number. Keys are checked among these rows only."""
-        path = self._batch_path(table, self._warehouse.version(table.name))
-        return self._write_checked(table, rows, path)
+        version = self._version_folder(table, ahead=0)
+        return self._stage(table, rows, f"{version}/batch={self.warehouse.batch_count(table) + 1}")
+
+    def clear(self, *tables: Table) -> None:
+        """Stage an empty version of each table that has rows."""
+        for table in filter(self.warehouse.batch_count, tables):
+            self._next_version(table)
 
-    def _batch_path(self, table: Table, version: int) -> str:
-        folder = f"{self._staging.path}/{table.name}/{_version_name(version)}"
-        return f"{folder}/batch={self._staging.name}"
+    def _next_version(self, table: Table) -> str:
+        folder = self._replaced[table.name] = self._version_folder(table, ahead=1)
+        self._staging.make_folder(folder)
+        return folder
 
-    def _write_checked(self, table: Table, rows: DataFrame, path: str) -> int:
+    def _version_folder(self, table: Table, ahead: int) -> str:
+        version = self.warehouse.version(table.name) + ahead
+        return f"{self.folder}/{table.name}/{_version_name(version)}"
+
+    def _stage(self, table: Table, rows: DataFrame, batch: str) -> int:
         """Count rows and row checks while writing, then check keys on the written files."""
+        unchecked = f"{self._staging.path}/{table.name}"
         row_checks = [each for each in table.constraints if isinstance(each, RowCheck)]
         key_checks = [each for each in table.constraints if each not in row_checks]
         declared = with_defaults(rows, table.defaults).selectExpr(
@@ -190,15 +215,17 @@ class Change:
         )
         seen = Observation()
         counters = [F.count("*").alias("_rows"), *(check.violations() for check in row_checks)]
-        declared.observe(seen, *counters).write.parquet(path, partitionBy=table.partition_by)
+        declared.observe(seen, *counters).write.parquet(unchecked, partitionBy=table.partition_by)
         counts = dict(seen.get)
-        written = counts.pop("_rows")
-        if key_checks and written > (0 if table.parent else 1):
+        if not (written := counts.pop("_rows")):
+            return 0
+        if key_checks and (written > 1 or table.parent):
             parent = self.read(table.parent) if table.parent else None
-            report = count_violations(_scan(rows.sparkSession, table, path), key_checks, parent)
-            counts.update(report.select("constraint_name", "violations").collect())
+            stored = _scan(self.warehouse.spark, table, unchecked)
+            counts.update(count_violations(stored, key_checks, parent).drop("rows_checked").collect())
         if broken := {name: count for name, count in counts.items() if count}:
             raise ConstraintViolation(table.name, broken)
+        self._staging.move(unchecked, batch)
         return written
 
 
@@ -206,11 +233,16 @@ def _scan(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
 
 
+def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.column_types.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def _definition(table: Table) -> str:
     """The catalog's entry. Partitions are found in the folder, so a new location is all it needs."""
     types = table.column_types
     if table.partition_by:
-        types["batch"] = "string"
+        types["batch"] = "int"
         types[table.partition_by] = types.pop(table.partition_by)
     columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
     flat = table.partition_by is None

@@ -70,6 +70,15 @@ BRONZE_ZONES = Table(
     (max_length("Borough", 255), max_length("Zone", 255), max_length("service_zone", 255)),
 )
 
+# Trips of later deliveries: those of each name's first file, of every corrected one, and of CSVs.
+LANDED_TRIPS = Table("bronze.landed_trips", DELIVERED_TRIP)
+RESENT_TRIPS = Table("bronze.resent_trips", DELIVERED_TRIP, partition_by="file_id")
+CSV_TRIPS = Table("bronze.csv_trips", DELIVERED_TRIP, (FLAG_LENGTH,))
+
+DISTINCT_TRIPS = Table(
+    "bronze.distinct_trips", columns(RAW_TRIP, pickup_date=DATE), partition_by="pickup_date"
+)
+
 # Silver: validated trips, their zones, and the quarantine of all other trips.
 
 ZONE_NAME_LENGTHS = (
@@ -119,6 +128,9 @@ TRIPS = Table(
     partition_by="pickup_date",
 )
 
+# The delivery that each trip added since the last full refresh came in.
+TRIP_ORIGINS = Table("silver.trip_origins", columns(trip_id=LONG, file_id=LONG))
+
 ISSUES = Table(
     "silver.data_quality_issues",
     columns(
@@ -155,7 +167,46 @@ DAILY_TOTALS = Table(
     ),
 )
 
-# Audit: the history of all loads.
+# Gold tables that streams keep current.
+
+LIVE_ZONE_PERFORMANCE = Table(
+    "gold.live_zone_performance",
+    columns(
+        location_id=INT,
+        borough=TEXT,
+        zone=TEXT,
+        total_pickup_trip=LONG,
+        total_dropoff_trip=LONG,
+        total_revenue=DOUBLE,
+        average_fare=DOUBLE,
+        average_tip=DOUBLE,
+    ),
+)
+
+REJECT_ALERTS = Table(
+    "gold.reject_rate_alerts",
+    columns(
+        vendor_id=INT, hour_start=TIME, total_trip=LONG, rejected_trips=LONG, reject_rate=DOUBLE
+    ),
+)
+
+WINDOW_CHANGES = Table(
+    "gold.zone_demand_window_changes",
+    columns(
+        pickup_location_id=INT,
+        window_start=TIME,
+        window_end=TIME,
+        total_trip=LONG,
+        total_revenue=DOUBLE,
+    ),
+)
+
+SPELL_CHANGES = Table(
+    "gold.zone_activity_spell_changes",
+    columns(pickup_location_id=INT, first_pickup=TIME, last_pickup=TIME, total_trip=LONG),
+)
+
+# Audit: the history of all loads, and what each incremental job did with each delivery.
 
 LOAD_AUDIT = Table(
     "audit.load_audit",
@@ -171,3 +222,11 @@ LOAD_AUDIT = Table(
     ),
     defaults={"rows_processed": "0L", "execution_time": "localtimestamp()"},
 )
+
+_DELIVERY = columns(file_id=LONG, file_name=TEXT, arrived_at=TIME, action=TEXT)
+
+LANDED_DELIVERIES = Table("audit.landed_deliveries", _DELIVERY)
+RESENT_DELIVERIES = Table("audit.resent_deliveries", _DELIVERY)
+SILVER_DELIVERIES = Table("audit.silver_deliveries", _DELIVERY)
+MART_DELIVERIES = Table("audit.mart_deliveries", _DELIVERY)
+CSV_DELIVERIES = Table("audit.csv_deliveries", columns(_DELIVERY, rows_loaded=LONG, reason=TEXT))
