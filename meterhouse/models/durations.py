@@ -36,15 +36,15 @@ def predict_durations(history: DataFrame, trips: DataFrame) -> DataFrame:
         )
     )
     numbers = ["log_miles", "curve"]
-    model = fit_to_cells(LinearRegression(), _with_curve(cells), [*ROUTE, "slot"], numbers, 10)
-    if model is None:
+    log_minutes = fit_to_cells(LinearRegression(), _with_curve(cells), [*ROUTE, "slot"], numbers, 10)
+    if log_minutes is None:
         return trips.withColumn("predicted_minutes", F.lit(DEFAULT_MINUTES))
     usual = cells.groupBy(*ROUTE).agg(F.expr("sum(log_miles * trips) / sum(trips) AS usual"))
     described = join_small(_with_features(trips), materialize(usual), ROUTE, "left").withColumn(
         "log_miles", F.coalesce("log_miles", "usual", F.lit(math.log(DEFAULT_MILES)))
     )
-    predicted = F.least(F.exp("prediction"), F.lit(MAX_MINUTES)).alias("predicted_minutes")
-    return model.transform(_with_curve(described)).select(*trips.columns, predicted)
+    predicted = F.least(F.exp(log_minutes), F.lit(MAX_MINUTES)).alias("predicted_minutes")
+    return _with_curve(described).select(*trips.columns, predicted)
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

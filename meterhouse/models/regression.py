@@ -1,14 +1,17 @@
 """Fitting an MLlib linear model to weighted cells of trips."""
 
+import json
 from collections.abc import Sequence
+from itertools import islice
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.numbers import zero_fill
+
 
 def fit_to_cells(
     estimator: LinearRegression | LogisticRegression,
@@ -16,26 +19,49 @@ def fit_to_cells(
     categories: Sequence[str],
     numbers: Sequence[str],
     penalty: float,
-) -> PipelineModel | None:
-    """Fit ``label`` to one effect per category value and one slope per number; None without cells.
+) -> Column | None:
+    """Fit ``label`` to one effect per value of each whole-numbered category and a slope per number.
 
     A cell weighs as much as its ``trips``. The ridge ``penalty`` is on the same scale, so it holds
-    back the effects of rare values and fades as data grows. Unseen values have no effect.
+    back the effects of rare values and fades as data grows. Null and unseen values have no effect.
+
+    The result is the linear predictor as a plain expression, which scores trips without building a
+    vector for each. It is None if there are no cells.
     """
-    trips = cells.agg(F.sum("trips")).first()[0]
+    trips, *levels = cells.agg(
+        F.sum("trips"), *(F.sort_array(F.collect_set(name)) for name in categories)
+    ).first()
     if not trips:
         return None
-    indexes = [f"_{name}_index" for name in categories]
-    flags = [f"_{name}_flags" for name in categories]
-    stages = [
-        StringIndexer(
-            inputCols=list(categories),
-            outputCols=indexes,
-            handleInvalid="keep",
-            stringOrderType="alphabetAsc",
-        ),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
-        VectorAssembler(inputCols=[*flags, *numbers], outputCol="features"),
-        estimator.setWeightCol("trips").setStandardization(False).setRegParam(penalty / trips),
+    values = {name: found for name, found in zip(categories, levels) if found}
+    estimator.setWeightCol("trips").setStandardization(False).setRegParam(penalty / trips)
+    model = estimator.fit(_with_features(cells, values, numbers))
+    weights = iter(model.coefficients.toArray().tolist())
+    predictor = F.lit(model.intercept)
+    for name, found in values.items():
+        predictor += zero_fill(_translate(name, found, list(islice(weights, len(found)))))
+    return predictor + sum(slope * F.col(name) for name, slope in zip(numbers, weights))
+
+
+def _with_features(cells: DataFrame, values: dict[str, list], numbers: Sequence[str]) -> DataFrame:
+    """One-hot encode the categories. Null takes the last index, which the encoder leaves out."""
+    indexes = [
+        F.coalesce(_translate(name, found, list(range(len(found)))), F.lit(len(found))).alias(
+            f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(found) + 1}}
+        )
+        for name, found in values.items()
     ]
-    return Pipeline(stages=stages).fit(cells)
+    indexed = cells.select("label", "trips", *numbers, *indexes)
+    flags = [f"{name}_flags" for name in values]
+    encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in values], outputCols=flags)
+    assembler = VectorAssembler(inputCols=[*flags, *numbers], outputCol="features")
+    return assembler.transform(encoder.fit(indexed).transform(indexed))
+
+
+def _translate(column: str, keys: list[int], figures: list[float]) -> Column:
+    # As JSON, a long list reaches the JVM in one call. The optimizer folds it into a constant.
+    table = F.map_from_arrays(
+        F.from_json(F.lit(json.dumps(keys)), "array<long>"),
+        F.from_json(F.lit(json.dumps(figures)), "array<double>"),
+    )
+    return F.try_element_at(table, F.col(column).cast("long"))

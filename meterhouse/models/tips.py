@@ -1,7 +1,6 @@
 """Predicting which card trips bring a low tip. Meters record no other tips."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +25,12 @@ def predict_low_tips(history: DataFrame, trips: DataFrame) -> DataFrame:
     """
     label = F.col("low_tip").cast("double").alias("label")
     cells = _with_fare_band(history).groupBy(*_CATEGORIES, label).agg(F.count("*").alias("trips"))
-    estimator = LogisticRegression(family="binomial", probabilityCol="chances", tol=1e-5)
-    model = fit_to_cells(estimator, materialize(cells), _CATEGORIES, ["fare_band"], 2)
-    if model is None:
+    estimator = LogisticRegression(family="binomial", tol=1e-5)
+    log_odds = fit_to_cells(estimator, materialize(cells), _CATEGORIES, ["fare_band"], 2)
+    if log_odds is None:
         return trips.withColumn("probability", F.lit(0.5))
-    probability = vector_to_array(F.col("chances"))[1].alias("probability")
-    return model.transform(_with_fare_band(trips)).select(*trips.columns, probability)
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return _with_fare_band(trips).select(*trips.columns, probability)
 
 
 def _with_fare_band(trips: DataFrame) -> DataFrame:

@@ -11,43 +11,40 @@ from meterhouse.sources.scratch import cut_lineage, materialize
 
 _STEPS_PER_CHECKPOINT = 6
 
+_HUB = -(2**63)
+
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """The ``score`` of each ``node``: its long-run share of a walk along edges by ``weight``.
+    """The ``score`` of each numbered ``node``: its share of a long walk along edges by ``weight``.
 
     The walk restarts anywhere with chance ``1 - damping``, and always at a node without edges.
-    Both restarts are even, so they only scale the solution and can be left to the final division.
+    It is followed until a step changes no score by more than the fraction ``tolerance``.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    passed_on = edges.join(outflow, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    # An empty edge from each node to itself keeps the nodes that nothing leads to.
-    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    links = _for_repeated_joins(passed_on.unionByName(stays))
-    visits = nodes.selectExpr("node AS source", "1D AS visits")
+    transitions = materialize(_transitions(nodes, materialize(edges)))
+    links = _for_repeated_joins(transitions)
+    visits = transitions.select("source").distinct().withColumn("visits", F.lit(1.0))
+    step = [
+        F.expr(f"1 - {damping}D + {damping}D * sum(visits * share) AS visits"),
+        F.expr("max(visits) FILTER (WHERE source = target) AS before"),
+    ]
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = (
-                visits.join(links, "source")
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    F.expr("1 + sum(visits * share) AS visits"),
-                    F.expr("max(visits) FILTER (WHERE source = target) AS before"),
-                )
-            )
+            visits = visits.join(links, "source").groupBy(F.expr("target AS source")).agg(*step)
         visits = cut_lineage(visits)
-        if visits.where(F.abs(F.col("before") / F.col("visits") - 1) > tolerance).isEmpty():
-            total = visits.agg(F.sum("visits")).scalar()
-            return visits.select(F.col("source").alias("node"), (F.col("visits") / total).alias("score"))
+        if visits.where(f"abs(before - visits) > {tolerance}D * visits").isEmpty():
+            break
+    real = nodes.join(visits, F.col("node") == F.col("source"))
+    total = visits.where(F.col("source") != _HUB).agg(F.sum("visits")).scalar()
+    return real.select("node", (F.col("visits") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``cost`` between all different nodes that edges of positive cost connect.
 
-    Each step extends by one edge only those paths that the step before it improved.
+    Each step extends by one edge only those paths that the step before it improved. The edges are
+    read in every step, so they should be materialized.
     """
     onward = _for_repeated_joins(edges.selectExpr("source AS via", "target", "cost AS extra"))
     paths = edges.where("source != target").selectExpr("source", "target", "cost", "true AS improved")
@@ -89,6 +86,23 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return labels.join(names, "label").select("source", "group")
 
 
-def _for_repeated_joins(edges: DataFrame) -> DataFrame:
-    stored = materialize(edges)
+def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges with their ``share`` of the source's weight, completed so that a step loses nothing.
+
+    Nodes without edges lead to a hub, and the hub to every node. What comes that way is spread as
+    evenly as a restart, so it scales all scores alike. Every node also gets an empty edge to
+    itself, which keeps it in the result of each step.
+    """
+    stuck = nodes.join(edges, F.col("node") == F.col("source"), "left_anti")
+    added = nodes.selectExpr(f"stack(3, {_HUB}, bigint(node), 1, bigint(node), bigint(node), 0, {_HUB}, {_HUB}, 0)")
+    every = (
+        edges.select("source", "target", "weight")
+        .union(stuck.selectExpr("node", f"{_HUB}", "1"))
+        .union(added)
+    )
+    outflow = every.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    return every.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
+
+
+def _for_repeated_joins(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored

@@ -21,7 +21,8 @@ from meterhouse.plans.silver import (
     quality_issues,
     valid_trips,
 )
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.session import side_by_side
+from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import (
     DAILY_MART,
     LANDED_TRIPS,
@@ -43,15 +44,13 @@ def append_new_trips(warehouse: Warehouse, files: DataFrame, landed: DataFrame)
     with audited(warehouse, TRIPS) as load, warehouse.change() as change:
         zones = change.read(ZONES)
         offered = claim_all(change, SILVER_DELIVERIES, files, landed)
-        timed = join_small(valid_trips(offered, zones), files.select(*ARRIVAL), ["file_id"])
-        firsts = smallest_per_key(project_trips(timed, *ARRIVAL), TRIP_KEY, [*ARRIVAL, "total_amount"])
-        dates = offered.select(date_of("tpep_pickup_datetime").alias("pickup_date"))
-        stored = restrict_to(change.read(TRIPS), "pickup_date", dates)
-        new = without_keys(firsts, stored, TRIP_KEY)
-        numbered = number_trips(new, warehouse.next_id(TRIPS, "trip_id"))
-        load.rows = change.append(TRIPS, numbered)
-        change.append(TRIP_ORIGINS, numbered)
-        append_issues(change, quality_issues(classify_trips(offered, zones), LANDED_TRIPS.name))
+        valid = join_small(valid_trips(offered, zones), files.select(*ARRIVAL), ["file_id"])
+        issues = quality_issues(classify_trips(offered, zones), LANDED_TRIPS.name)
+        load.rows, _ = side_by_side(
+            warehouse.spark,
+            lambda: _append_unknown(change, project_trips(valid, *ARRIVAL)),
+            lambda: append_issues(change, issues),
+        )
     return load.rows
 
 
@@ -75,3 +74,12 @@ def merge_late_trips(
         added = claim_first(change, MART_DELIVERIES, of_type(files, "parquet"), landed)
         load.rows = add_to_mart(change, clean_trips(added, zones))
     return load.rows
+
+
+def _append_unknown(change: Change, offered: DataFrame) -> int:
+    firsts = smallest_per_key(offered, TRIP_KEY, [*ARRIVAL, "total_amount"])
+    dates = offered.select(date_of("pickup_datetime").alias("pickup_date"))
+    new = without_keys(firsts, restrict_to(change.read(TRIPS), "pickup_date", dates), TRIP_KEY)
+    numbered = number_trips(new, change.warehouse.next_id(TRIPS, "trip_id"))
+    change.append(TRIP_ORIGINS, numbered)
+    return change.append(TRIPS, numbered)

@@ -13,6 +13,7 @@ from meterhouse.operators.keyed import smallest_per_key
 from meterhouse.operators.ordering import with_sequence
 from meterhouse.operators.validation import Rule, classify, rejected
 from meterhouse.plans.audit import audited
+from meterhouse.session import side_by_side
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import (
     BRONZE_TRIPS,
@@ -124,7 +125,7 @@ def number_trips(projected: DataFrame, start: int = 1) -> DataFrame:
     return with_time_features(with_sequence(projected, "trip_id", order, start))
 
 
-def quality_issues(classified: DataFrame, source: Column | str = BRONZE_TRIPS.name) -> DataFrame:
+def quality_issues(classified: DataFrame, source: str = BRONZE_TRIPS.name) -> DataFrame:
     """One row per rejected trip: where it came from, why it failed, and its whole record."""
     return rejected(classified).select(
         F.lit(source).alias("source_table"),
@@ -133,6 +134,12 @@ def quality_issues(classified: DataFrame, source: Column | str = BRONZE_TRIPS.na
     )
 
 
+def split_by_validity(raw_trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The projected valid trips, and the issues of all the others."""
+    valid = project_trips(valid_trips(raw_trips, zones))
+    return valid, quality_issues(classify_trips(raw_trips, zones))
+
+
 def restore_trips(issues: DataFrame, *names: str) -> DataFrame:
     """Add the named raw columns, or all of them, from each issue's record."""
     wanted = columns(**{name: RAW_TRIP[name].dataType for name in names or RAW_TRIP.names})
@@ -144,11 +151,13 @@ def refresh_silver(warehouse: Warehouse, raw_trips: DataFrame, raw_zones: DataFr
     """Replace all three silver tables, or none of them, and return the number of valid trips."""
     with audited(warehouse, TRIPS) as load, warehouse.change() as change:
         change.replace(ZONES, clean_zones(raw_zones))
-        zones = change.read(ZONES)
-        load.rows = change.replace(TRIPS, number_trips(project_trips(valid_trips(raw_trips, zones))))
-        issues = quality_issues(classify_trips(raw_trips, zones))
-        change.replace(ISSUES, with_sequence(issues, "issue_id"))
         change.clear(TRIP_ORIGINS, SILVER_DELIVERIES)
+        trips, issues = split_by_validity(raw_trips, change.read(ZONES))
+        load.rows, _ = side_by_side(
+            warehouse.spark,
+            lambda: change.replace(TRIPS, number_trips(trips)),
+            lambda: change.replace(ISSUES, with_sequence(issues, "issue_id")),
+        )
     return load.rows
 
 

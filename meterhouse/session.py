@@ -1,7 +1,10 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""A Spark session with the settings that the jobs run best with, and ways to use it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results depend on none of these, except that ANSI mode turns an overflow into an error.
@@ -29,3 +32,14 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that each fills the cores that the others leave idle.
+
+    All steps have ended when this returns their results or raises the first one's error.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        return [each.result() for each in running]

@@ -6,15 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.clock import date_of
 from meterhouse.operators.joins import restrict_to, without_keys
-from meterhouse.plans.silver import (
-    append_issues,
-    append_trips,
-    classify_trips,
-    project_trips,
-    quality_issues,
-    restore_trips,
-    valid_trips,
-)
+from meterhouse.plans.silver import append_issues, append_trips, restore_trips, split_by_validity
+from meterhouse.session import side_by_side
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.streaming.feed import Feed
 from meterhouse.tables import BRONZE_TRIPS, DISTINCT_TRIPS, ISSUES, RAW_TRIP, TRIPS, ZONES
@@ -49,9 +42,12 @@ def split_trips(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append each arriving trip to the cleaned table or the quarantine, by the stored zones."""
 
     def stage(change: Change, batch: DataFrame) -> None:
-        zones = change.read(ZONES)
-        append_trips(change, project_trips(valid_trips(batch, zones)))
-        append_issues(change, quality_issues(classify_trips(batch, zones)))
+        trips, issues = split_by_validity(batch, change.read(ZONES))
+        side_by_side(
+            batch.sparkSession,
+            lambda: append_trips(change, trips),
+            lambda: append_issues(change, issues),
+        )
 
     return feed.start(feed.read(warehouse.spark), warehouse, "silver", stage)
 
