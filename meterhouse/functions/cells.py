@@ -9,28 +9,30 @@ MISSING_SPELLINGS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A quoted or a bare cell and its comma. Possessive repeats keep long cells off the call stack.
-_CELL = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+# Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
+DIALECT = {"escape": '"'}
+
+# Spark reads an absent cell like an empty one, so a cell is added that shows where a line ended.
+_END = "\ufdd0end of line"
 
 # Spark's casts also take "12d", "0x1p3", "2026" or a time with a zone, which must be refused.
 _NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*$"
 _TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?$"
 
 
-def split_line(line: Column) -> Column:
-    """The cells of one line, with their quotes still on.
-
-    Unlike ``from_csv`` this needs no fixed width and tells an empty last cell from an absent one,
-    so lines of files with different headers can be read and checked in one pass.
-    """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def split_line(line: Column, limit: int) -> Column:
+    """An array of exactly the cells of one line; null if it has over ``limit`` or an open quote."""
+    names = [f"cell{index}" for index in range(limit + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.concat(line, F.lit(f",{_END}")), schema, DIALECT)
 
+    def before_end(cells: Column) -> Column:
+        end = F.array_position(cells, _END).cast("int")
+        return F.when(end > 0, F.slice(cells, 1, end - 1))
 
-def unquote(cell: Column) -> Column:
-    """Take the quotes off a cell and undo the doubling of those inside it."""
-    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inside).otherwise(cell)
+    # Mapping over an array of one element keeps the line from being parsed once for each cell.
+    padded = F.transform(F.array(parsed), lambda record: F.array(*(record[name] for name in names)))
+    return F.transform(padded, before_end)[0]
 
 
 def null_if_missing(cell: Column) -> Column:

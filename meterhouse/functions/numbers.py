@@ -36,12 +36,15 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
 
 def to_millionths(amount: str) -> Column:
     """The named column taken to six places, as a whole number of millionths."""
-    return F.expr(_scaled_sql(amount, MILLION))
+    return F.expr(_millionths_sql(amount))
 
 
 def to_cents(amount: str) -> Column:
     """The named column taken to six places and then rounded to a whole number of cents."""
-    return F.expr(_scaled_sql(amount, 100))
+    # 0.0049995 is the least fraction that becomes half a cent at six places.
+    whole = f"floor(abs({amount}) * 100)"
+    next_cent = f"int(abs({amount}) >= ({whole} * 1e5 + 49995) / 1e7)"
+    return F.expr(f"if({amount} < 0, -1, 1) * ({whole} + {next_cent})")
 
 
 def from_cents(cents: Column, precision: int) -> Column:
@@ -57,7 +60,7 @@ def exact_sum(amount: str) -> Column:
 def exact_sum_sql(amount: str) -> str:
     """:func:`exact_sum` as SQL text, for use in view definitions."""
     units = f"CAST({amount} AS BIGINT)"
-    return _sum_of_parts_sql(units, _scaled_sql(amount, MILLION, less=units))
+    return _sum_of_parts_sql(units, _millionths_sql(amount, less=units))
 
 
 def sum_of_millionths(millionths: str) -> Column:
@@ -79,14 +82,14 @@ def to_fixed(value: Column, precision: int, places: int = 2) -> Column:
     return F.coalesce(value.try_cast(target), F.when(value.isNotNull(), F.raise_error(message)))
 
 
-def _scaled_sql(amount: str, factor: int, less: str = "0") -> str:
-    """SQL for ``(amount - less) * factor`` as a whole number."""
+def _millionths_sql(amount: str, less: str = "0") -> str:
+    """SQL for the whole millionths in ``amount - less``."""
     # Below 1e9 a double holds six places faithfully, so scaling there and back is a safe test.
-    scaled = f"rint({amount} * {factor})"
+    scaled = f"rint({amount} * 1e6)"
     return (
-        f"if(abs({amount}) < 1e9 AND {scaled} / {factor} = {amount},"
-        f" CAST({scaled} AS BIGINT) - {less} * {factor},"
-        f" CAST(round((CAST({amount} AS DECIMAL(25, 6)) - {less}) * {factor}) AS BIGINT))"
+        f"if(abs({amount}) < 1e9 AND {scaled} / 1e6 = {amount},"
+        f" CAST({scaled} AS BIGINT) - {less} * {MILLION},"
+        f" CAST((CAST({amount} AS DECIMAL(25, 6)) - {less}) * {MILLION} AS BIGINT))"
     )
 
 

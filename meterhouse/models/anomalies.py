@@ -13,6 +13,8 @@ from meterhouse.operators.joins import join_small
 from meterhouse.sources.scratch import materialize
 from meterhouse.tables import ROUTE
 
+_DECILES = (0.1, 0.5, 0.9)
+
 # Of a normal distribution, the first and the ninth decile lie this many deviations apart.
 _DECILE_RANGE = 2.563
 
@@ -29,6 +31,11 @@ class Signal:
     peers: tuple[str, ...]
     least_spread: float
 
+    @property
+    def usual(self) -> str:
+        """The name of the column with the peers' deciles."""
+        return f"usual_{self.name}"
+
 
 SIGNALS = (
     Signal("fare_for_distance", "log1p(fare_amount)", ("distance_band",), 0.15),
@@ -43,22 +50,23 @@ def score_trips(trips: DataFrame, threshold: float = 6, min_peers: int = 10) ->
     """Add ``anomaly_score``, the ``main_signal`` behind it, and ``is_anomaly``.
 
     The score is the number of robust standard deviations by which the trip's most unusual signal
-    misses the median of its peers. A signal with fewer than ``min_peers`` is judged among all trips.
+    misses the median of its peers. With fewer than ``min_peers`` it is judged by the whole city.
     """
     measured = trips.selectExpr(
         "*",
         "floor(4 * log1p(trip_distance)) AS distance_band",
         *(f"{signal.measure} AS {signal.name}" for signal in SIGNALS),
     )
-    overall = measured.agg(*map(_deciles, SIGNALS)).first()
-    compared = measured
+    compared, deviations = measured, []
     for peers in dict.fromkeys(signal.peers for signal in SIGNALS):
-        deciles = [_deciles(signal) for signal in SIGNALS if signal.peers == peers]
-        norms = measured.groupBy(*peers).agg(F.count("*").alias("peers"), *deciles)
-        reliable = materialize(norms.where(F.col("peers") >= min_peers).drop("peers"))
+        signals = [signal for signal in SIGNALS if signal.peers == peers]
+        deciles = (F.percentile_approx(s.name, _DECILES, 200).alias(s.usual) for s in signals)
+        norms = materialize(measured.groupBy(*peers).agg(F.count("*").alias("peers"), *deciles))
+        citywide = norms.agg(*map(_citywide_deciles, signals)).first()
+        reliable = norms.where(F.col("peers") >= min_peers).drop("peers")
         compared = join_small(compared, reliable, peers, "left")
-    worst = F.greatest(*(_deviation(signal, usual) for signal, usual in zip(SIGNALS, overall)))
-    return compared.withColumn("worst", worst).select(
+        deviations += map(_deviation, signals, citywide)
+    return compared.withColumn("worst", F.greatest(*deviations)).select(
         *trips.columns,
         F.col("worst.score").alias("anomaly_score"),
         F.col("worst.signal").alias("main_signal"),
@@ -66,12 +74,14 @@ def score_trips(trips: DataFrame, threshold: float = 6, min_peers: int = 10) ->
     )
 
 
-def _deciles(signal: Signal) -> Column:
-    return F.percentile_approx(signal.name, [0.1, 0.5, 0.9], 200).alias(f"usual_{signal.name}")
+def _citywide_deciles(signal: Signal) -> Column:
+    """The deciles of all trips, estimated from those of the groups to save a further scan."""
+    figures = (F.round(F.col(signal.usual)[index], 2) for index in range(len(_DECILES)))
+    return F.array(*(F.percentile(each, q, F.col("peers")) for each, q in zip(figures, _DECILES)))
 
 
-def _deviation(signal: Signal, overall: list[float] | None) -> Column:
-    usual = F.coalesce(f"usual_{signal.name}", F.lit(overall))
+def _deviation(signal: Signal, citywide: list[float | None]) -> Column:
+    usual = F.coalesce(signal.usual, F.lit(citywide))
     spread = F.greatest((usual[2] - usual[0]) / _DECILE_RANGE, F.lit(signal.least_spread))
     score = F.abs(F.col(signal.name) - usual[1]) / spread
     return F.struct(score.alias("score"), F.lit(signal.name).alias("signal"))

@@ -25,8 +25,8 @@ def predict_low_tips(history: DataFrame, trips: DataFrame) -> DataFrame:
     """
     label = F.col("low_tip").cast("double").alias("label")
     cells = _with_fare_band(history).groupBy(*_CATEGORIES, label).agg(F.count("*").alias("trips"))
-    estimator = LogisticRegression(family="binomial", tol=1e-5)
-    log_odds = fit_to_cells(estimator, materialize(cells), _CATEGORIES, ["fare_band"], 2)
+    estimator = LogisticRegression(family="binomial", tol=1e-4)
+    log_odds = fit_to_cells(estimator, materialize(cells), _CATEGORIES, (), 2)
     if log_odds is None:
         return trips.withColumn("probability", F.lit(0.5))
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")

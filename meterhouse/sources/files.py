@@ -1,13 +1,15 @@
 """Reading a Parquet or CSV source against a declared schema."""
 
+import csv
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterhouse.functions.cells import null_if_missing, split_line, try_number, try_time, unquote
+from meterhouse.functions.cells import DIALECT, null_if_missing, split_line, try_number, try_time
 from meterhouse.functions.clock import utc_wall_clock
 from meterhouse.sources.folders import FileSystem
 
@@ -18,7 +20,7 @@ FORMATS = ("parquet", "csv")
 FAULT = "_fault"
 SURPLUS_CELLS = "surplus cells"
 
-_CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_uneven_line"}
+_CSV_DIALECT = {**DIALECT, "columnNameOfCorruptRecord": "_uneven_line"}
 
 
 class MissingColumns(ValueError):
@@ -43,14 +45,13 @@ def read_source(
 
 def read_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Like :func:`read_source`, for a CSV file held as rows of ``line_no`` and ``line_text``."""
-    cells = F.transform(split_line(F.col("line_text")), unquote)
-    first = lines.orderBy("line_no").limit(1).select("line_no", cells).first()
-    header_no, header = first or (None, [])
+    header_no, text = lines.select("line_no", "line_text").orderBy("line_no").first() or (None, "")
+    header = next(csv.reader([text.removeprefix("\N{BYTE ORDER MARK}")]))
     check_columns(header, schema.names)
     body = lines.where(F.col("line_no") > header_no)
     laid_out = body.select("line_text", header_layout(F.lit(header), schema.names))
-    text = cells_by_header(laid_out, schema.names)
-    return _without_faults(convert(text, schema), schema)
+    cells = cells_by_header(laid_out, schema.names, len(header))
+    return _without_faults(convert(cells, schema), schema)
 
 
 def check_columns(found: Sequence[str], expected: Sequence[str]) -> None:
@@ -64,41 +65,44 @@ def check_columns(found: Sequence[str], expected: Sequence[str]) -> None:
 def header_layout(header: Column, names: Sequence[str]) -> Column:
     """The column ``layout``: how many cells a header has, and where each name first occurs in it."""
     places = F.transform(F.lit(list(names)), lambda name: F.array_position(header, name) - 1)
-    return F.struct(F.size(header).alias("width"), places.alias("places")).alias("layout")
+    fields = F.size(header).alias("width"), places.cast("array<int>").alias("places")
+    return F.struct(*fields).alias("layout")
 
 
-def cells_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def cells_by_header(lines: DataFrame, names: Sequence[str], widest: int) -> DataFrame:
     """Split each non-empty ``line_text`` into the named text columns, by the ``layout`` beside it.
 
     Cells that are absent or spell a missing value are null. A line longer than its header is
-    marked in the fault column.
+    marked in the fault column. ``widest`` is the greatest width among the layouts.
     """
-    split = lines.where("line_text != ''").withColumn("_cells", split_line(F.col("line_text")))
-    picked = split.selectExpr(
-        "*",
-        f"if(size(_cells) > layout.width, '{SURPLUS_CELLS}', NULL) AS {FAULT}",
-        *(f"get(_cells, INT(layout.places[{index}])) AS {name}" for index, name in enumerate(names)),
-    ).drop("_cells", "layout", "line_text")
-    unquoted = picked.withColumns({name: unquote(F.col(name)) for name in names})
-    return unquoted.withColumns({name: null_if_missing(F.col(name)) for name in names})
+    cells = F.transform(split_line(F.col("line_text"), widest), null_if_missing)
+    return lines.where("line_text != ''").withColumn("_cells", cells).selectExpr(
+        *(name for name in lines.columns if name not in ("line_text", "layout")),
+        *(f"get(_cells, layout.places[{index}]) AS {name}" for index, name in enumerate(names)),
+        f"if(array_size(_cells) <= layout.width, NULL, '{SURPLUS_CELLS}') AS {FAULT}",
+    )
 
 
 def convert(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give columns their declared types, and name the first that will not go in the fault column."""
+    """Give columns their declared types, and name one that will not go in the fault column."""
     found = {field.name: field.dataType for field in rows.schema}
-    differing = [field for field in schema if found[field.name] != field.dataType]
-    if not differing:
-        return normalize_missing(rows, schema.names)
-    typed = normalize_missing(rows, schema.names).withColumns(
-        {f"_{f.name}": _try_convert(F.col(f.name), found[f.name], f.dataType) for f in differing}
-    )
+    conversions = defaultdict(list)
+    for field in schema:
+        if found[field.name] != field.dataType:
+            conversions[found[field.name], field.dataType].append(field.name)
+    # Like columns are converted as one array. Written out for each column, the generated code
+    # would be too long for the JVM to compile.
+    typed = {}
+    for number, ((source, target), names) in enumerate(conversions.items()):
+        attempts = F.transform(F.array(*names), lambda value: _try_convert(value, source, target))
+        rows = rows.withColumn(f"_typed{number}", attempts)
+        typed |= {name: f"_typed{number}[{index}]" for index, name in enumerate(names)}
     lost = (
-        f"if({f.name} IS NOT NULL AND _{f.name} IS NULL, 'unreadable {f.name}', NULL)"
-        for f in differing
+        f"if({name} IS NOT NULL AND {value} IS NULL, 'unreadable {name}', NULL)"
+        for name, value in typed.items()
     )
-    checked = typed.withColumn(FAULT, F.coalesce(FAULT, *map(F.expr, lost)))
-    renamed = {field.name: f"_{field.name} AS {field.name}" for field in differing}
-    return checked.selectExpr(*(renamed.get(name, name) for name in rows.columns))
+    typed[FAULT] = f"coalesce({', '.join([FAULT, *lost])})"
+    return rows.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in found))
 
 
 def normalize_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -118,7 +122,7 @@ def normalize_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def _read_parquet(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     rows = spark.read.parquet(path)
     check_columns(rows.columns, names)
-    return rows.selectExpr(*names, f"STRING(NULL) AS {FAULT}")
+    return normalize_missing(rows.selectExpr(*names, f"STRING(NULL) AS {FAULT}"), names)
 
 
 def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -132,12 +136,15 @@ def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
     rows = spark.read.csv(path, as_text, header=True, enforceSchema=not comparable, **_CSV_DIALECT)
     rows = rows.toDF(*positional, "_uneven_line")
-    # Spark notices an uneven line only while it reads every column, so all are named in the test.
-    too_long = F.size(split_line(F.col("_uneven_line"))) > F.size(F.array(*positional))
-    return rows.select(
-        *(null_if_missing(F.col(positional[header.index(name)])).alias(name) for name in names),
+    # Spark sets aside lines with too few cells as well as too many, but only the latter are faults.
+    uneven = F.col("_uneven_line")
+    too_long = F.when(uneven.isNotNull(), split_line(uneven, len(header)).isNull())
+    # It counts the cells of a line only if all are read, which the array sees to.
+    cells = rows.select(
+        F.transform(F.array(*positional), null_if_missing).alias("cells"),
         F.when(too_long, SURPLUS_CELLS).alias(FAULT),
     )
+    return cells.selectExpr(*(f"cells[{header.index(name)}] AS {name}" for name in names), FAULT)
 
 
 def _try_convert(value: Column, source: T.DataType, target: T.DataType) -> Column:

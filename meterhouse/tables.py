@@ -230,3 +230,5 @@ RESENT_DELIVERIES = Table("audit.resent_deliveries", _DELIVERY)
 SILVER_DELIVERIES = Table("audit.silver_deliveries", _DELIVERY)
 MART_DELIVERIES = Table("audit.mart_deliveries", _DELIVERY)
 CSV_DELIVERIES = Table("audit.csv_deliveries", columns(_DELIVERY, rows_loaded=LONG, reason=TEXT))
+
+ALL_TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
