@@ -55,4 +55,5 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 
 def _with_curve(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("curve", F.col("log_miles") * F.col("log_miles"))
+    # Squared around a usual distance, the curve does not compete with the slope under the penalty.
+    return rows.withColumn("curve", (F.col("log_miles") - math.log(DEFAULT_MILES)) ** 2)

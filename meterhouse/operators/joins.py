@@ -38,10 +38,10 @@ def join_small(
         facts = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
         small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         keys.append("_salt")
-    if condition is None:
-        return facts.join(small, keys, how).drop("_salt")
     other = {key: f"_small_{key}" for key in keys}
-    matches = [condition, *(F.col(key) == F.col(name) for key, name in other.items())]
+    matches = F.expr(" AND ".join(f"{key} = {name}" for key, name in other.items()))
+    if condition is not None:
+        matches &= condition
     return facts.join(small.withColumnsRenamed(other), matches, how).drop("_salt", *other.values())
 
 
