@@ -9,16 +9,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.catalog import ALL_TABLES, open_warehouse
 from meterhouse.models import queries as model_queries
 from meterhouse.plans import deliveries, gold, increments, lookup
 from meterhouse.plans.bronze import EmptySource
-from meterhouse.plans.refresh import open_warehouse, refresh_warehouse
+from meterhouse.plans.refresh import refresh_warehouse
 from meterhouse.reports import loads, questions
 from meterhouse.reports import queries as report_queries
 from meterhouse.session import build_session
+from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import records, summaries
 from meterhouse.streaming.feed import Feed
-from meterhouse.tables import ALL_TABLES, LOAD_AUDIT, TRIPS, ZONES
+from meterhouse.tables import LOAD_AUDIT, TRIPS, ZONES
 
 log = logging.getLogger("meterhouse")
 
@@ -45,36 +47,31 @@ SUMMARY_STREAMS = {
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze, silver and gold from a trip file and a zone lookup."""
-    formats = args.trips_format, args.zones_format
-    refresh_warehouse(spark, args.trips, args.zones, args.warehouse, *formats)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    refresh_warehouse(warehouse, args.trips, args.zones, args.trips_format, args.zones_format)
 
 
 def ask(spark: SparkSession, args: Namespace) -> None:
     """Answer the ten business questions."""
-    open_warehouse(spark, args.warehouse)
-    for name, answer in questions.answer_all(spark, *args.month).items():
+    for name, answer in questions.answer_all(_open(spark, args), *args.month).items():
         _deliver(answer, name, args)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """List the audit log, newest first."""
-    entries = open_warehouse(spark, args.warehouse).read(LOAD_AUDIT)
+    entries = _open(spark, args).read(LOAD_AUDIT)
     _deliver(loads.audit_history(entries), "audit_history", args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query on the warehouse's tables and views."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    warehouse.create(*ALL_TABLES.values())
-    deliveries.publish_corrected_trips(warehouse)
-    summaries.DEMAND_WINDOWS.publish(warehouse)
-    summaries.ACTIVITY_SPELLS.publish(warehouse)
+    _open(spark, args)
     _deliver(spark.sql(args.query), "result", args)
 
 
 def receive(spark: SparkSession, args: Namespace) -> None:
     """Take in the deliveries that one of the incremental jobs has not seen yet."""
-    warehouse = open_warehouse(spark, args.warehouse)
+    warehouse = _open(spark, args)
     files = spark.read.parquet(args.files)
     if args.into == "csv":
         deliveries.load_csv_deliveries(warehouse, files, spark.read.parquet(args.landing))
@@ -93,7 +90,7 @@ def receive(spark: SparkSession, args: Namespace) -> None:
 
 def revise(spark: SparkSession, args: Namespace) -> None:
     """Merge zone revisions, release the trips that waited for them, and rebuild gold."""
-    warehouse = open_warehouse(spark, args.warehouse)
+    warehouse = _open(spark, args)
     revisions = spark.read.parquet(args.revisions)
     lookup.revise_zones(warehouse, revisions)
     lookup.replay_quarantine(warehouse, revisions)
@@ -102,7 +99,7 @@ def revise(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current as trip files arrive."""
-    warehouse = open_warehouse(spark, args.warehouse)
+    warehouse = _open(spark, args)
     feed = Feed(args.feed, args.files_per_batch, args.every)
     running = [
         RECORD_STREAMS[job](warehouse, feed)
@@ -117,7 +114,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files, and list the folders that it no longer needs."""
-    warehouse, table = open_warehouse(spark, args.warehouse), ALL_TABLES[args.table]
+    warehouse, table = _open(spark, args), ALL_TABLES[args.table]
     warehouse.compact(table)
     print(*warehouse.superseded_folders(table), sep="\n")
 
@@ -133,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    stored.add_argument("--prefix", default="", help="put before its layers' names in the catalog")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write whole results as Parquet under this folder")
     result.add_argument("--show", type=int, default=100, help="rows to print without --output")
@@ -198,6 +196,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _open(spark: SparkSession, args: Namespace) -> Warehouse:
+    return open_warehouse(spark, args.warehouse, args.prefix)
+
+
 def _deliver(result: DataFrame, name: str, args: Namespace) -> None:
     if args.output:
         result.write.parquet(f"{args.output}/{name}")

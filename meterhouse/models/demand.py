@@ -9,7 +9,7 @@ from meterhouse.functions.clock import floor_time, in_period, is_weekend, minute
 from meterhouse.functions.numbers import zero_fill
 from meterhouse.operators.clustering import cluster_histograms
 from meterhouse.operators.joins import attach_stats
-from meterhouse.operators.series import share_of
+from meterhouse.operators.series import with_overall
 from meterhouse.sources.scratch import materialize
 
 WEEK = timedelta(days=7)
@@ -18,6 +18,9 @@ HOURS_PER_WEEK = 168
 # A zone's own hourly pattern outweighs the city's once it has more than this many pickups.
 _CITY_PATTERN_WEIGHT = 50
 
+# An hour with more than this many times its usual pickups is not expected to repeat.
+_BUSY_DAY = 3
+
 
 def forecast_week(trips: DataFrame, zones: DataFrame, start: date, weeks_back: int = 8) -> DataFrame:
     """Every zone's hourly pickups in the week from ``start``: forecast, actual and a week earlier.
@@ -65,15 +68,16 @@ def _forecast(grid: DataFrame, history: DataFrame) -> DataFrame:
     days = history.groupBy("weekday", F.to_date("hour_start")).agg(F.sum("count").alias("count"))
     day_totals = days.groupBy("weekday").agg(F.median("count").alias("city_day"))
     slot = ["weekend", "hour"]
-    city = history.groupBy(*slot).agg(F.sum("count").alias("count"))
-    city_pattern = city.select(*slot, share_of("count", ["weekend"]).alias("city_hour"))
-    city_totals = city.groupBy("weekend").agg(F.sum("count").alias("city_trips"))
-    own = history.groupBy("location_id", *slot).agg(F.sum("count").alias("own"))
+    own = history.groupBy("location_id", *slot).agg(_sum_without_spike().alias("own"))
+    city = own.groupBy(*slot).agg(F.sum("own").alias("count"))
+    city_pattern = with_overall(city, ["weekend"], city_trips=F.sum("count")).selectExpr(
+        *slot, "city_trips", "count / city_trips AS city_hour"
+    )
     # The city's figures have at most 48 rows: one per weekday, or per kind of day and hour.
     described = (
         attach_stats(grid, ["location_id", *slot], own)
         .join(F.broadcast(day_totals), "weekday", "left")
-        .join(F.broadcast(city_pattern.join(city_totals, "weekend")), slot, "left")
+        .join(F.broadcast(city_pattern), slot, "left")
     )
     zone_trips = F.sum("own").over(Window.partitionBy("location_id", "weekday"))
     zone_share = zone_trips / F.col("city_trips")
@@ -81,6 +85,13 @@ def _forecast(grid: DataFrame, history: DataFrame) -> DataFrame:
     return described.select("location_id", "hour_start", zero_fill(forecast).alias("forecast_trips"))
 
 
+def _sum_without_spike() -> Column:
+    """The sum over the days of one zone and hour, with a one-off crowd cut down to a busy day."""
+    others = F.sum("count") - F.max("count")
+    usual = others / F.greatest(F.count("*") - 1, F.lit(1))
+    return others + F.least(F.max("count"), _BUSY_DAY * (usual + 1))
+
+
 def _hour_share(zone_trips: Column) -> Column:
     borrowed = _CITY_PATTERN_WEIGHT * F.col("city_hour")
     return (F.col("own") + borrowed) / (zone_trips + _CITY_PATTERN_WEIGHT)

@@ -21,6 +21,7 @@ from meterhouse.tables import (
     DAILY_MART,
     DAILY_TOTALS,
     MART_DELIVERIES,
+    TIME_FEATURES,
     TRIP_METRICS,
     TRIP_TIMES,
     TRIPS,
@@ -36,7 +37,7 @@ ENDS = ("pickup", "dropoff")
 
 _ENRICHED_COLUMNS = (
     *TRIP_TIMES,
-    *TRIPS.schema.names[TRIPS.schema.names.index("pickup_date") :],
+    *TIME_FEATURES.names,
     *TRIP_METRICS,
     "payment_type_label",
     *(f"{end}_{name}" for end in ENDS for name in ("borough", "zone")),
@@ -148,23 +149,21 @@ def add_to_mart(change: Change, trips: DataFrame) -> int:
 
 def publish_views(warehouse: Warehouse) -> None:
     """Make the three gold views available to SQL users by name."""
+    trips, zones, mart = (warehouse.sql_name(table.name) for table in (TRIPS, ZONES, DAILY_MART))
     names_of_ends = "".join(
-        f" LEFT JOIN (SELECT location_id, borough, zone FROM {ZONES.name})"
+        f" LEFT JOIN (SELECT location_id, borough, zone FROM {zones})"
         f" AS {end} ({end}_location_id, {end}_borough, {end}_zone) USING ({end}_location_id)"
         for end in ENDS
     )
-    totals = (
-        f"SELECT location_id, {', '.join(_ZONE_TOTALS)}"
-        f" FROM (SELECT {_TRIP_ENDS} FROM {TRIPS.name}) GROUP BY location_id"
-    )
-    warehouse.publish_view(
-        TRIP_ENRICHED, f"SELECT {', '.join(_ENRICHED_COLUMNS)} FROM {TRIPS.name}{names_of_ends}"
-    )
-    warehouse.publish_view(
-        ZONE_PERFORMANCE,
-        f"SELECT {', '.join(_ZONE_COLUMNS)} FROM {ZONES.name} LEFT JOIN ({totals}) USING (location_id)",
-    )
-    warehouse.publish_view(DAILY_SUMMARY, f"TABLE {DAILY_MART.name} ORDER BY pickup_date")
+    totals = f"SELECT location_id, {', '.join(_ZONE_TOTALS)} FROM (SELECT {_TRIP_ENDS} FROM {trips})"
+    with_totals = f"{zones} LEFT JOIN ({totals} GROUP BY location_id) USING (location_id)"
+    definitions = {
+        TRIP_ENRICHED: f"SELECT {', '.join(_ENRICHED_COLUMNS)} FROM {trips}{names_of_ends}",
+        ZONE_PERFORMANCE: f"SELECT {', '.join(_ZONE_COLUMNS)} FROM {with_totals}",
+        DAILY_SUMMARY: f"TABLE {mart} ORDER BY pickup_date",
+    }
+    for name, query in definitions.items():
+        warehouse.publish_view(name, query)
 
 
 def _stage_mart(change: Change, totals: DataFrame) -> int:

@@ -1,8 +1,6 @@
 """Trial runs of the warehouse's jobs on a folder of inputs.
 
-Each runs its job on a new warehouse in scratch space and returns what was stored. The session's
-``bronze``, ``silver``, ``gold`` and ``audit`` tables then point there, so do not run these against
-a metastore that serves a real warehouse.
+Each runs its job on a new warehouse in scratch space and returns what was stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +9,9 @@ from pyspark.sql import functions as F
 from meterhouse.dataset import Dataset
 from meterhouse.operators.joins import attach_stats
 from meterhouse.operators.keyed import smallest_per_key, with_action
-from meterhouse.plans import deliveries, gold, increments, lookup
+from meterhouse.plans import deliveries, gold, increments, lookup, silver
 from meterhouse.plans.bronze import load_bronze, load_bronze_lines
 from meterhouse.plans.refresh import CORE_TABLES, refresh_warehouse
-from meterhouse.plans.silver import TRIP_ORDER, project_trips, refresh_silver
 from meterhouse.reports.loads import relation_counts, warehouse_status
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.tables import (
@@ -33,7 +30,7 @@ from meterhouse.tables import (
 def trial_silver(data: Dataset) -> Warehouse:
     """A new warehouse with silver built, the raw tables standing in for bronze."""
     warehouse = data.new_warehouse(ZONES, TRIPS, ISSUES, DAILY_MART, LOAD_AUDIT)
-    refresh_silver(warehouse, data.raw_trips, data.raw_zones)
+    silver.refresh_silver(warehouse, data.raw_trips, data.raw_zones)
     return warehouse
 
 
@@ -47,8 +44,9 @@ def trial_warehouse(data: Dataset) -> Warehouse:
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full refresh, and list each relation's stored and audited rows."""
     data = Dataset(spark, folder)
-    _refresh(data, data.new_warehouse())
-    return warehouse_status(spark, [*(table.name for table in CORE_TABLES), *gold.VIEWS])
+    warehouse = data.new_warehouse()
+    _refresh(data, warehouse)
+    return warehouse_status(warehouse, [*(table.name for table in CORE_TABLES), *gold.VIEWS])
 
 
 def warehouse_rerun_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +58,7 @@ def warehouse_rerun_audit(spark: SparkSession, folder: str) -> DataFrame:
     _refresh(data, warehouse)
     _refresh(data, warehouse)
     loaded = [table.name for table in (BRONZE_TRIPS, BRONZE_ZONES, TRIPS, DAILY_MART)]
-    stored = relation_counts(spark, loaded).toDF("target_table", "rows_now")
+    stored = relation_counts(warehouse, loaded).toDF("target_table", "rows_now")
     added = warehouse.read(LOAD_AUDIT).where(F.col("audit_id") >= first_new).drop("execution_time")
     return added.join(stored, "target_table").select(*added.columns, "rows_now")
 
@@ -112,8 +110,11 @@ def silver_trips_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver and return the quarantine, without the time of the run."""
-    return trial_silver(Dataset(spark, folder)).read(ISSUES).drop("created_at")
+    """Store and return the quarantine, without the time of the run."""
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse(ISSUES)
+    warehouse.replace(ISSUES, silver.number_issues(silver.quality_issues(data.classified_trips)))
+    return warehouse.read(ISSUES).drop("created_at")
 
 
 def silver_append_new_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,26 +143,27 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     issues = warehouse.read(ISSUES)
     lookup.replay_quarantine(warehouse, data.table("zone_revisions"))
     judged = lookup.revalidate(issues, warehouse.read(ZONES))
-    labelled = project_trips(judged, "old_error_type", "error_type")
-    return labelled.selectExpr(*TRIP_ORDER, "old_error_type", "error_type AS new_error_type")
+    labelled = silver.project_trips(judged, "old_error_type", "error_type")
+    return labelled.selectExpr(*silver.TRIP_ORDER, "old_error_type", "error_type AS new_error_type")
 
 
 def gold_daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and gold, and return the daily view."""
-    trial_warehouse(Dataset(spark, folder))
-    return spark.table(gold.DAILY_SUMMARY)
+    return trial_warehouse(Dataset(spark, folder)).by_name(gold.DAILY_SUMMARY)
 
 
 def gold_trip_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver, publish the views, and return that of the trips with their zone names."""
-    gold.publish_views(trial_silver(Dataset(spark, folder)))
-    return spark.table(gold.TRIP_ENRICHED)
+    warehouse = trial_silver(Dataset(spark, folder))
+    gold.publish_views(warehouse)
+    return warehouse.by_name(gold.TRIP_ENRICHED)
 
 
 def gold_zone_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver, publish the views, and return that of the zones' figures."""
-    gold.publish_views(trial_silver(Dataset(spark, folder)))
-    return spark.table(gold.ZONE_PERFORMANCE)
+    warehouse = trial_silver(Dataset(spark, folder))
+    gold.publish_views(warehouse)
+    return warehouse.by_name(gold.ZONE_PERFORMANCE)
 
 
 def daily_mart_late_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +179,7 @@ def daily_mart_late_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refresh(data: Dataset, warehouse: Warehouse) -> None:
     trips, zones = data.path("raw_taxi_trips"), data.path("raw_taxi_zones")
-    refresh_warehouse(data.spark, trips, zones, warehouse.root, zones_format="parquet")
+    refresh_warehouse(warehouse, trips, zones, zones_format="parquet")
 
 
 def _with_zones(data: Dataset) -> Warehouse:

@@ -1,9 +1,7 @@
 """The full refresh: from the source files through bronze and silver to gold."""
 
-from pyspark.sql import SparkSession
-
 from meterhouse.plans.bronze import load_bronze, require_rows
-from meterhouse.plans.gold import publish_views, refresh_gold
+from meterhouse.plans.gold import refresh_gold
 from meterhouse.plans.silver import refresh_silver
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.tables import (
@@ -19,32 +17,21 @@ from meterhouse.tables import (
 CORE_TABLES = (BRONZE_TRIPS, BRONZE_ZONES, ZONES, TRIPS, ISSUES, DAILY_MART, LOAD_AUDIT)
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Make the tables and views under ``root`` known to the session, creating those not there."""
-    warehouse = Warehouse(spark, root)
-    warehouse.create(*CORE_TABLES)
-    publish_views(warehouse)
-    return warehouse
-
-
 def refresh_warehouse(
-    spark: SparkSession,
+    warehouse: Warehouse,
     trips_path: str,
     zones_path: str,
-    root: str,
     trips_format: str = "parquet",
     zones_format: str = "csv",
-) -> Warehouse:
-    """Rebuild every layer of the warehouse at ``root`` from a trip file and a zone lookup.
+) -> None:
+    """Rebuild every layer from a trip file and a zone lookup, creating tables that are absent.
 
     The run stops at the first stage that fails and raises its error. That stage's tables and all
     later ones keep their rows. Running it again is always safe and duplicates nothing.
     """
-    warehouse = Warehouse(spark, root)
     warehouse.create(*CORE_TABLES)
     load_bronze(warehouse, BRONZE_TRIPS, trips_path, trips_format)
     load_bronze(warehouse, BRONZE_ZONES, zones_path, zones_format)
     require_rows(warehouse, BRONZE_TRIPS, BRONZE_ZONES)
     refresh_silver(warehouse, warehouse.read(BRONZE_TRIPS), warehouse.read(BRONZE_ZONES))
     refresh_gold(warehouse, warehouse.read(TRIPS))
-    return warehouse

@@ -134,6 +134,11 @@ def quality_issues(classified: DataFrame, source: str = BRONZE_TRIPS.name) -> Da
     )
 
 
+def number_issues(issues: DataFrame, start: int = 1) -> DataFrame:
+    """Give issues their ids. Any order will do, so nothing is shuffled."""
+    return with_sequence(issues, "issue_id", start=start)
+
+
 def split_by_validity(raw_trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The projected valid trips, and the issues of all the others."""
     valid = project_trips(valid_trips(raw_trips, zones))
@@ -156,7 +161,7 @@ def refresh_silver(warehouse: Warehouse, raw_trips: DataFrame, raw_zones: DataFr
         load.rows, _ = side_by_side(
             warehouse.spark,
             lambda: change.replace(TRIPS, number_trips(trips)),
-            lambda: change.replace(ISSUES, with_sequence(issues, "issue_id")),
+            lambda: change.replace(ISSUES, number_issues(issues)),
         )
     return load.rows
 
@@ -170,7 +175,7 @@ def append_trips(change: Change, projected: DataFrame) -> int:
 def append_issues(change: Change, issues: DataFrame) -> int:
     """Stage rows of :func:`quality_issues` for the quarantine, with ids that continue its own."""
     start = change.warehouse.next_id(ISSUES, "issue_id")
-    return change.append(ISSUES, with_sequence(issues, "issue_id", start=start))
+    return change.append(ISSUES, number_issues(issues, start))
 
 
 # Nearly every job starts with these expressions, so they are built only once.

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import date_of
 from meterhouse.operators.joins import attach_stats, join_small
 from meterhouse.operators.series import running_total
-from meterhouse.plans.deliveries import ARRIVAL, header_of, missing_columns, of_type
+from meterhouse.plans.deliveries import (
+    ARRIVAL,
+    header_of,
+    judge_csv_deliveries,
+    missing_columns,
+    of_type,
+    parse_csv_deliveries,
+)
 from meterhouse.reports.measures import trip_count
 from meterhouse.sources.files import FORMATS
 from meterhouse.tables import RAW_TRIP
@@ -29,6 +36,12 @@ def landing_column_check(files: DataFrame, landed: DataFrame, csv_lines: DataFra
     return attach_stats(checked, ["file_id"], rows.groupBy("file_id").agg(trip_count("row_count")))
 
 
+def csv_delivery_check(files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """What loading would do with each CSV delivery, and why it would refuse one."""
+    delivered = of_type(files, "csv")
+    return judge_csv_deliveries(delivered, parse_csv_deliveries(delivered, csv_lines))
+
+
 def landing_lateness(files: DataFrame, landed: DataFrame) -> DataFrame:
     """How many days after their pickup trips arrive, which tells when a date is complete."""
     day = date_of("tpep_pickup_datetime").alias("pickup_date")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import minutes_between
 from meterhouse.operators.ordering import slice_by_range, with_running_totals, with_sequence
 from meterhouse.plans.audit import FAILED, SUCCESS
+from meterhouse.sources.warehouse import Warehouse
 from meterhouse.tables import LOAD_AUDIT
 
 _CHRONOLOGY = ("execution_time", "audit_id")
@@ -66,18 +67,18 @@ def audit_failure_streaks(log: DataFrame) -> DataFrame:
     )
 
 
-def relation_counts(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+def relation_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` that each named table or view has now."""
     counts = (
-        spark.table(name).agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"))
+        warehouse.by_name(name).agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"))
         for name in names
     )
     return reduce(DataFrame.union, counts)
 
 
-def warehouse_status(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+def warehouse_status(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Each named relation's rows beside those that its last successful load audited."""
-    audited = audit_table_health(spark.table(LOAD_AUDIT.name)).selectExpr(
+    audited = audit_table_health(warehouse.by_name(LOAD_AUDIT.name)).selectExpr(
         "target_table AS relation_name", "last_success_rows AS audited_rows"
     )
-    return relation_counts(spark, names).join(audited, "relation_name", "left")
+    return relation_counts(warehouse, names).join(audited, "relation_name", "left")

@@ -86,8 +86,8 @@ def business_questions_report(
     spark: SparkSession, folder: str, period: Period = REPORTING_MONTH
 ) -> DataFrame:
     """All ten answers in one table, read by name from a newly published warehouse."""
-    trial_warehouse(Dataset(spark, folder))
-    return questions.combined_report(questions.answer_all(spark, *period))
+    warehouse = trial_warehouse(Dataset(spark, folder))
+    return questions.combined_report(questions.answer_all(warehouse, *period))
 
 
 def demand_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,6 +283,12 @@ def landing_column_check(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_column_check(files, data.landed_trips, lines)
 
 
+def csv_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which CSV deliveries would be refused, and why."""
+    data = Dataset(spark, folder)
+    return landing.csv_delivery_check(data.table("landing_files"), data.table("trip_csv_lines"))
+
+
 def landing_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late each date's trips are delivered."""
     data = Dataset(spark, folder)

@@ -5,7 +5,13 @@ import uuid
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_new(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write Parquet into a folder that must not exist yet. Nothing waits for a success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, mode="errorifexists", partitionBy=partition_by)
 
 
 class FileSystem:

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.sources.folders import TemporaryFolder
+from meterhouse.sources.folders import TemporaryFolder, write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a Parquet table whose true size the planner then knows."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    write_new(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -27,9 +27,12 @@ from meterhouse.operators.constraints import (
     count_violations,
     with_defaults,
 )
-from meterhouse.sources.folders import FileSystem, TemporaryFolder
+from meterhouse.sources.folders import FileSystem, TemporaryFolder, write_new
 from meterhouse.sources.scratch import scratch_scope
 
+# Up to this size, checking keys without a shuffle is quicker than checking them in parallel.
+_FEW_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,30 +51,44 @@ class Table:
 
 
 class Warehouse:
-    """The tables under one root folder, known to SQL users as ``layer.table``."""
+    """The tables under one root folder, known to SQL users as ``<prefix><layer>.<table>``.
+
+    Warehouses that share a catalog need different prefixes, or the one opened last takes the names.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
+        self.prefix = prefix
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
+        self._in_catalog: set[str] = set()
         self._writing = RLock()
 
     def create(self, *tables: Table) -> None:
-        """Make sure that the tables exist and that the catalog knows them. Rows are left alone."""
+        """Make sure that the tables exist, and keep the catalog up to date with them from now on."""
         for layer in dict.fromkeys(table.name.split(".")[0] for table in tables):
             location = _quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {location}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(layer)} LOCATION {location}")
         for table in tables:
-            location = self._location(table.name)
+            name, location = self.sql_name(table.name), self._location(table.name)
             self._files.make_folder(location)
-            if self.spark.catalog.tableExists(table.name):
+            self._in_catalog.add(table.name)
+            if self.spark.catalog.tableExists(name):
                 self._point_catalog_at(table.name)
             else:
-                self.spark.sql(f"CREATE TABLE {_definition(table)} LOCATION {_quoted(location)}")
+                self.spark.sql(f"CREATE TABLE {name} {_definition(table)} LOCATION {_quoted(location)}")
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. It follows the tables that it names as they change."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+
+    def sql_name(self, name: str) -> str:
+        """What a layer, table or view is called in the catalog."""
+        return self.prefix + name
+
+    def by_name(self, name: str) -> DataFrame:
+        """A table or view as SQL users see it."""
+        return self.spark.table(self.sql_name(name))
 
     def read(self, table: Table) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned frame."""
@@ -142,7 +159,7 @@ class Warehouse:
             committed = self._changes("committed", name)
             for table_name in self._files.children(committed):
                 self._move_in(f"{committed}/{table_name}", self._folder(table_name))
-                if self.spark.catalog.tableExists(table_name):
+                if table_name in self._in_catalog:
                     self._point_catalog_at(table_name)
             self._files.move(committed, self._changes("applied", name))
 
@@ -206,28 +223,33 @@ class Change:
         return f"{self.folder}/{table.name}/{_version_name(version)}"
 
     def _stage(self, table: Table, rows: DataFrame, batch: str) -> int:
-        """Count rows and row checks while writing, then check keys on the written files."""
+        """Write the rows aside, counting them and their row checks on the way, and check the keys."""
         unchecked = f"{self._staging.path}/{table.name}"
-        row_checks = [each for each in table.constraints if isinstance(each, RowCheck)]
-        key_checks = [each for each in table.constraints if each not in row_checks]
         declared = with_defaults(rows, table.defaults).selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.column_types.items())
         )
         seen = Observation()
-        counters = [F.count("*").alias("_rows"), *(check.violations() for check in row_checks)]
-        declared.observe(seen, *counters).write.parquet(unchecked, partitionBy=table.partition_by)
-        counts = dict(seen.get)
-        if not (written := counts.pop("_rows")):
-            return 0
-        if key_checks and (written > 1 or table.parent):
-            parent = self.read(table.parent) if table.parent else None
-            stored = _scan(self.warehouse.spark, table, unchecked)
-            counts.update(count_violations(stored, key_checks, parent).drop("rows_checked").collect())
-        if broken := {name: count for name, count in counts.items() if count}:
-            raise ConstraintViolation(table.name, broken)
-        self._staging.move(unchecked, batch)
+        row_checks = (each.violations() for each in table.constraints if isinstance(each, RowCheck))
+        observed = declared.observe(seen, F.count("*").alias("_rows"), *row_checks)
+        write_new(observed, unchecked, table.partition_by)
+        violations = dict(seen.get)
+        if written := violations.pop("_rows"):
+            violations |= self._key_violations(table, unchecked, written)
+            if broken := {name: count for name, count in violations.items() if count}:
+                raise ConstraintViolation(table.name, broken)
+            self._staging.move(unchecked, batch)
         return written
 
+    def _key_violations(self, table: Table, path: str, size: int) -> dict[str, int]:
+        keys = [each for each in table.constraints if not isinstance(each, RowCheck)]
+        if not keys or (size == 1 and not table.parent):
+            return {}
+        rows = _scan(self.warehouse.spark, table, path)
+        if size <= _FEW_ROWS:
+            rows = rows.coalesce(1)
+        report = count_violations(rows, keys, table.parent and self.read(table.parent))
+        return dict(report.select("constraint_name", "violations").collect())
+
 
 def _scan(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
@@ -246,7 +268,7 @@ def _definition(table: Table) -> str:
         types[table.partition_by] = types.pop(table.partition_by)
     columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
     flat = table.partition_by is None
-    return f"{table.name} ({columns}) USING parquet OPTIONS (recursiveFileLookup {flat})"
+    return f"({columns}) USING parquet OPTIONS (recursiveFileLookup {flat})"
 
 
 def _quoted(text: str) -> str:

@@ -28,7 +28,8 @@ class Tally:
     def publish(self, warehouse: Warehouse) -> None:
         """Make the current rows available to SQL users by name."""
         sums = ", ".join(f"sum({name}) AS {name}" for name in self.measures)
-        totals = f"SELECT {', '.join(self.keys)}, {sums} FROM {self.table.name} GROUP BY ALL"
+        source = warehouse.sql_name(self.table.name)
+        totals = f"SELECT {', '.join(self.keys)}, {sums} FROM {source} GROUP BY ALL"
         warehouse.create(self.table)
         warehouse.publish_view(self.view, f"SELECT * FROM ({totals}) WHERE {self.measures[0]} != 0")
 

@@ -93,28 +93,32 @@ ZONES = Table(
     (*primary_key("location_id"), *ZONE_NAME_LENGTHS),
 )
 
+RECORDED_FACTS = columns(
+    vendor_id=INT,
+    pickup_datetime=TIME,
+    dropoff_datetime=TIME,
+    pickup_location_id=INT,
+    dropoff_location_id=INT,
+    passenger_count=INT,
+    trip_distance=DOUBLE,
+    fare_amount=DOUBLE,
+    tip_amount=DOUBLE,
+    total_amount=DOUBLE,
+    payment_type_label=TEXT,
+)
+
+TIME_FEATURES = columns(
+    pickup_date=DATE,
+    pickup_hour=INT,
+    pickup_day_name=TEXT,
+    is_weekend=BOOLEAN,
+    time_period=TEXT,
+    trip_duration_minutes=DOUBLE,
+)
+
 TRIPS = Table(
     "silver.taxi_trips_cleaned",
-    columns(
-        trip_id=LONG,
-        vendor_id=INT,
-        pickup_datetime=TIME,
-        dropoff_datetime=TIME,
-        pickup_location_id=INT,
-        dropoff_location_id=INT,
-        passenger_count=INT,
-        trip_distance=DOUBLE,
-        fare_amount=DOUBLE,
-        tip_amount=DOUBLE,
-        total_amount=DOUBLE,
-        payment_type_label=TEXT,
-        pickup_date=DATE,
-        pickup_hour=INT,
-        pickup_day_name=TEXT,
-        is_weekend=BOOLEAN,
-        time_period=TEXT,
-        trip_duration_minutes=DOUBLE,
-    ),
+    columns(columns(trip_id=LONG), RECORDED_FACTS, TIME_FEATURES),
     (
         *primary_key("trip_id", serial=True),
         *map(not_null, TRIP_TIMES),
@@ -230,5 +234,3 @@ RESENT_DELIVERIES = Table("audit.resent_deliveries", _DELIVERY)
 SILVER_DELIVERIES = Table("audit.silver_deliveries", _DELIVERY)
 MART_DELIVERIES = Table("audit.mart_deliveries", _DELIVERY)
 CSV_DELIVERIES = Table("audit.csv_deliveries", columns(_DELIVERY, rows_loaded=LONG, reason=TEXT))
-
-ALL_TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -8,16 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 
 from meterhouse import cli
+from meterhouse.catalog import open_warehouse
 from meterhouse.operators.constraints import ConstraintViolation
 from meterhouse.plans import gold
 from meterhouse.plans.audit import log_audit
 from meterhouse.plans.bronze import EmptySource, load_bronze
-from meterhouse.plans.refresh import open_warehouse, refresh_warehouse
+from meterhouse.plans.refresh import refresh_warehouse
 from meterhouse.sources.files import MissingColumns
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import BRONZE_TRIPS, DAILY_MART, ISSUES, LOAD_AUDIT, RAW_ZONE, TRIPS, ZONES
 from tests.comparing import assert_same_rows
-from tests.samples import at, rows_of, sorted_rows, trip, write_parquet
+from tests.samples import at, rows_of, sorted_rows, trip, values_of, write_parquet
 
 MONTH = [trip(), trip(), trip("2026-01-06 09:00", PULocationID=2), trip(fare_amount=-1.0)]
 LOOKUP = "LocationID,Borough,Zone,service_zone\n1,North,Pier,Core\n2,South,N/A,Core\n3,South,Quay,\n"
@@ -35,7 +36,7 @@ class Site:
         return write_parquet(self.folder / "trips.parquet", trips), str(self.folder / "zones.csv")
 
     def refresh(self, **changes) -> None:
-        refresh_warehouse(self.spark, *self.sources(**changes), self.warehouse.root)
+        refresh_warehouse(self.warehouse, *self.sources(**changes))
 
     def last_entries(self, count: int) -> list[tuple]:
         log = self.warehouse.read(LOAD_AUDIT).orderBy("audit_id")
@@ -56,8 +57,8 @@ def refreshed_once(spark, tmp_path_factory) -> Path:
 def site(spark, refreshed_once, tmp_path) -> Site:
     """A warehouse after one good refresh, of which this session knows nothing."""
     for layer in ("gold", "silver", "bronze", "audit"):
-        for entry in spark.catalog.listTables(layer):
-            spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {layer}.{entry.name}")
+        for name in values_of(spark.sql(f"SHOW TABLES IN {layer}"), "tableName"):
+            spark.sql(f"DROP {'VIEW' if name.startswith('vw_') else 'TABLE'} {layer}.{name}")
     return Site(spark, Path(shutil.copytree(refreshed_once, tmp_path / "site")))
 
 
@@ -77,12 +78,12 @@ def test_a_rerun_changes_no_table_and_extends_the_log(site):
 
 
 def test_the_views_of_a_reopened_warehouse_equal_their_functions(spark, site):
-    warehouse = open_warehouse(spark, site.warehouse.root)
+    warehouse = open_warehouse(spark, site.warehouse.root, prefix="other_")
     warehouse.replace(ZONES, warehouse.read(ZONES).fillna("Renamed"))
     trips, zones = warehouse.read(TRIPS), warehouse.read(ZONES)
-    assert_same_rows(spark.table(gold.TRIP_ENRICHED), gold.trip_enriched(trips, zones))
-    assert_same_rows(spark.table(gold.ZONE_PERFORMANCE), gold.zone_performance(trips, zones))
-    assert rows_of(spark.table(gold.DAILY_SUMMARY)) == sorted_rows(gold.daily_summary(trips))
+    assert_same_rows(spark.table("other_gold.vw_trip_enriched"), gold.trip_enriched(trips, zones))
+    assert_same_rows(warehouse.by_name(gold.ZONE_PERFORMANCE), gold.zone_performance(trips, zones))
+    assert rows_of(warehouse.by_name(gold.DAILY_SUMMARY)) == sorted_rows(gold.daily_summary(trips))
 
 
 @pytest.mark.parametrize(
