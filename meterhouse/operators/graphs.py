@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import fits_broadcast
+from meterhouse.session import shuffle_partitions
 from meterhouse.sources.scratch import cut_lineage, materialize
 
 _STEPS_PER_CHECKPOINT = 6
+_EXTENSIONS_PER_CHECKPOINT = 4
 
 _HUB = -(2**63)
 
@@ -43,23 +45,27 @@ def page_rank(
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``cost`` between all different nodes that edges of positive cost connect.
 
-    Each step extends by one edge only those paths that the step before it improved. The edges are
-    read in every step, so they should be materialized.
+    Each step extends by one edge only those paths that the step before it improved. Paths stay
+    partitioned by their source, so while the edges can be broadcast a step needs no shuffle. The
+    edges are read again and again, and should be materialized.
     """
-    onward = _for_repeated_joins(edges.selectExpr("source AS via", "target", "cost AS extra"))
-    paths = edges.where("source != target").selectExpr("source", "target", "cost", "true AS improved")
-    while not (frontier := paths.where("improved")).isEmpty():
-        longer = frontier.withColumnRenamed("target", "via").join(onward, "via")
-        offers = longer.where("source != target").selectExpr(
-            "source", "target", "cost + extra AS cost", "double(NULL) AS known"
-        )
-        both = paths.selectExpr("source", "target", "cost", "cost AS known").unionByName(offers)
-        paths = cut_lineage(
-            both.groupBy("source", "target").agg(
-                F.min("cost").alias("cost"),
-                (~F.min("cost").eqNullSafe(F.min("known"))).alias("improved"),
+    stays = edges.selectExpr("source", "source", "0D").distinct()
+    onward = _for_repeated_joins(edges.union(stays).toDF("via", "next", "extra"))
+    paths = edges.where("source != target").withColumn("improved", F.lit(True))
+    while not paths.where("improved").isEmpty():
+        paths = paths.repartition(shuffle_partitions(edges.sparkSession), "source")
+        for _ in range(_EXTENSIONS_PER_CHECKPOINT):
+            offers = paths.join(onward, F.expr("via = if(improved, target, NULL)"), "left").selectExpr(
+                "source",
+                "nvl(next, target) AS reached",
+                "cost + nvl(extra, 0) AS offer",
+                "if(next != target, NULL, cost) AS known",
             )
-        )
+            pairs = offers.where("source != reached").groupBy("source", F.expr("reached AS target"))
+            paths = pairs.agg(
+                F.expr("min(offer) AS cost"), F.expr("NOT min(offer) <=> min(known) AS improved")
+            )
+        paths = cut_lineage(paths)
     return paths.drop("improved")
 
 
@@ -91,14 +97,14 @@ def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Nodes without edges lead to a hub, and the hub to every node. What comes that way is spread as
     evenly as a restart, so it scales all scores alike. Every node also gets an empty edge to
-    itself, which keeps it in the result of each step.
+    itself, which carries it and its previous score through each step.
     """
     stuck = nodes.join(edges, F.col("node") == F.col("source"), "left_anti")
-    added = nodes.selectExpr(f"stack(3, {_HUB}, bigint(node), 1, bigint(node), bigint(node), 0, {_HUB}, {_HUB}, 0)")
     every = (
         edges.select("source", "target", "weight")
         .union(stuck.selectExpr("node", f"{_HUB}", "1"))
-        .union(added)
+        .union(nodes.selectExpr(f"{_HUB}", "node", "1"))
+        .union(nodes.selectExpr("node", "node", "0"))
     )
     outflow = every.groupBy("source").agg(F.sum("weight").alias("outflow"))
     return every.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
