@@ -13,7 +13,7 @@ from meterhouse.catalog import ALL_TABLES, open_warehouse
 from meterhouse.models import queries as model_queries
 from meterhouse.plans import deliveries, gold, increments, lookup
 from meterhouse.plans.bronze import EmptySource
-from meterhouse.plans.refresh import refresh_warehouse
+from meterhouse.plans.refresh import rebuild_from_bronze, refresh_warehouse
 from meterhouse.reports import loads, questions
 from meterhouse.reports import queries as report_queries
 from meterhouse.session import build_session
@@ -51,6 +51,11 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_warehouse(warehouse, args.trips, args.zones, args.trips_format, args.zones_format)
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver and gold from what bronze holds."""
+    rebuild_from_bronze(_open(spark, args))
+
+
 def ask(spark: SparkSession, args: Namespace) -> None:
     """Answer the ten business questions."""
     for name, answer in questions.answer_all(_open(spark, args), *args.month).items():
@@ -146,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--trips-format", default="parquet")
     option("--zones-format", default="csv")
 
+    command(rebuild, stored)
+
     option = command(ask, stored, result)
     option("--month", type=month, default=report_queries.REPORTING_MONTH, help="as 2026-01")
 

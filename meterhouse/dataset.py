@@ -54,7 +54,8 @@ class Dataset:
         """A warehouse in scratch space with these tables empty, for a trial run of a job."""
         # A metastore outlives the session, and the plain names in it belong to the real warehouse.
         has_metastore = self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
-        warehouse = Warehouse(self.spark, scratch_path(self.spark), "trial_" if has_metastore else "")
+        prefix = "trial_" if has_metastore else ""
+        warehouse = Warehouse(self.spark, scratch_path(self.spark), prefix)
         warehouse.create(*tables)
         return warehouse
 

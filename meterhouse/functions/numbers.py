@@ -69,7 +69,7 @@ def sum_of_millionths(millionths: str) -> Column:
 
 
 def rounded_mean(total: Column, count: Column, precision: int, places: int = 2) -> Column:
-    """``total / count`` rounded once. A decimal division would round before that, so none is used."""
+    """``total / count`` rounded once, where a decimal division would round twice."""
     doubled = total.cast(EXACT) * (2 * 10**places)
     steps = int_div(doubled + F.when(total < 0, -count).otherwise(count), 2 * count)
     return to_fixed(steps.cast(DecimalType(19, 0)) * Decimal(1).scaleb(-places), precision, places)

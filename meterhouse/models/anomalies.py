@@ -1,6 +1,6 @@
 """Scoring valid trips for meter faults and fraud that the fixed rules cannot see.
 
-A signal is one aspect of a trip, judged among trips that should be alike in it. What is normal is
+A signal is one aspect of a trip, compared among trips that should be alike in it. What is normal is
 learned from medians and deciles, which the anomalies themselves hardly move.
 """
 
@@ -21,7 +21,7 @@ _DECILE_RANGE = 2.563
 
 @dataclass(frozen=True)
 class Signal:
-    """A SQL ``measure``, and the columns that a trip shares with the ``peers`` it is judged among.
+    """A SQL ``measure``, and the columns that a trip shares with the ``peers`` it is compared among.
 
     ``least_spread`` keeps a trifle from looking large where nearly all peers agree.
     """
@@ -37,12 +37,14 @@ class Signal:
         return f"usual_{self.name}"
 
 
+_SAME_DISTANCE = ("distance_band",)
+
 SIGNALS = (
-    Signal("fare_for_distance", "log1p(fare_amount)", ("distance_band",), 0.15),
-    Signal("time_for_distance", "log1p(trip_duration_minutes)", ("distance_band",), 0.2),
+    Signal("fare_for_distance", "log1p(fare_amount)", _SAME_DISTANCE, 0.15),
+    Signal("time_for_distance", "log1p(trip_duration_minutes)", _SAME_DISTANCE, 0.2),
     Signal("distance_for_route", "log1p(trip_distance)", ROUTE, 0.15),
-    Signal("tip_for_fare", "log1p(tip_amount / (fare_amount + 1))", ("distance_band",), 0.15),
-    Signal("extras_on_bill", "asinh(total_amount - fare_amount - tip_amount)", ("distance_band",), 0.5),
+    Signal("tip_for_fare", "log1p(tip_amount / (fare_amount + 1))", _SAME_DISTANCE, 0.15),
+    Signal("extras_on_bill", "asinh(total_amount - fare_amount - tip_amount)", _SAME_DISTANCE, 0.5),
 )
 
 
@@ -50,7 +52,7 @@ def score_trips(trips: DataFrame, threshold: float = 6, min_peers: int = 10) ->
     """Add ``anomaly_score``, the ``main_signal`` behind it, and ``is_anomaly``.
 
     The score is the number of robust standard deviations by which the trip's most unusual signal
-    misses the median of its peers. With fewer than ``min_peers`` it is judged by the whole city.
+    misses the median of its peers. With fewer than ``min_peers`` it is compared with the whole city.
     """
     measured = trips.selectExpr(
         "*",

@@ -22,7 +22,9 @@ _CITY_PATTERN_WEIGHT = 50
 _BUSY_DAY = 3
 
 
-def forecast_week(trips: DataFrame, zones: DataFrame, start: date, weeks_back: int = 8) -> DataFrame:
+def forecast_week(
+    trips: DataFrame, zones: DataFrame, start: date, weeks_back: int = 8
+) -> DataFrame:
     """Every zone's hourly pickups in the week from ``start``: forecast, actual and a week earlier.
 
     The forecast uses earlier trips only. It is the city's median total for that day of the week,
@@ -48,7 +50,7 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: date, weeks_back: i
 
 
 def cluster_zones(trips: DataFrame, k: int = 4) -> DataFrame:
-    """Sort the zones with pickups into ``k`` types by how these spread over the hours of the day."""
+    """Sort the zones with pickups into ``k`` types by how these spread over the day."""
     hours = trips.groupBy(F.col("pickup_location_id").alias("location_id"), "pickup_hour").count()
     by_hour = ", ".join(f"sum(if(pickup_hour = {hour}, count, 0))" for hour in range(24))
     zones = hours.groupBy("location_id").agg(
@@ -81,8 +83,8 @@ def _forecast(grid: DataFrame, history: DataFrame) -> DataFrame:
     )
     zone_trips = F.sum("own").over(Window.partitionBy("location_id", "weekday"))
     zone_share = zone_trips / F.col("city_trips")
-    forecast = F.col("city_day") * zone_share * _hour_share(zone_trips)
-    return described.select("location_id", "hour_start", zero_fill(forecast).alias("forecast_trips"))
+    forecast = zero_fill(F.col("city_day") * zone_share * _hour_share(zone_trips))
+    return described.select("location_id", "hour_start", forecast.alias("forecast_trips"))
 
 
 def _sum_without_spike() -> Column:

@@ -35,8 +35,9 @@ def predict_durations(history: DataFrame, trips: DataFrame) -> DataFrame:
             F.avg(F.log("trip_duration_minutes")).alias("label"),
         )
     )
-    numbers = ["log_miles", "curve"]
-    log_minutes = fit_to_cells(LinearRegression(), _with_curve(cells), [*ROUTE, "slot"], numbers, 10)
+    log_minutes = fit_to_cells(
+        LinearRegression(), _with_curve(cells), [*ROUTE, "slot"], ["log_miles", "curve"], penalty=10
+    )
     if log_minutes is None:
         return trips.withColumn("predicted_minutes", F.lit(DEFAULT_MINUTES))
     usual = cells.groupBy(*ROUTE).agg(F.expr("sum(log_miles * trips) / sum(trips) AS usual"))

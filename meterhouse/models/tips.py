@@ -14,8 +14,9 @@ _CATEGORIES = ("pickup_location_id", "pickup_hour", "vendor_id", "fare_band")
 
 def label_card_trips(trips: DataFrame) -> DataFrame:
     """The card trips with a fare, and ``low_tip``: whether the tip is under a tenth of it."""
-    paid = trips.where((F.col("payment_type_label") == PAYMENT_LABELS[1]) & (F.col("fare_amount") > 0))
-    return paid.withColumn("low_tip", to_millionths("tip_amount") * 10 < to_millionths("fare_amount"))
+    by_card = F.col("payment_type_label") == PAYMENT_LABELS[1]
+    is_low = to_millionths("tip_amount") * 10 < to_millionths("fare_amount")
+    return trips.where(by_card & (F.col("fare_amount") > 0)).withColumn("low_tip", is_low)
 
 
 def predict_low_tips(history: DataFrame, trips: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def predict_low_tips(history: DataFrame, trips: DataFrame) -> DataFrame:
     label = F.col("low_tip").cast("double").alias("label")
     cells = _with_fare_band(history).groupBy(*_CATEGORIES, label).agg(F.count("*").alias("trips"))
     estimator = LogisticRegression(family="binomial", tol=1e-4)
-    log_odds = fit_to_cells(estimator, materialize(cells), _CATEGORIES, (), 2)
+    log_odds = fit_to_cells(estimator, materialize(cells), _CATEGORIES, (), penalty=2)
     if log_odds is None:
         return trips.withColumn("probability", F.lit(0.5))
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")

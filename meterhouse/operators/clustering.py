@@ -14,7 +14,7 @@ def cluster_histograms(rows: DataFrame, key: str, counts: str, k: int) -> DataFr
     """Group rows by the shape of their ``counts``, and add ``cluster`` and ``distance``.
 
     A shape is the counts as fractions of their sum, and a cluster's centre is the shape of its
-    pooled counts. Each row ends in the cluster of the nearest centre, named by its smallest ``key``.
+    pooled counts. Each row ends with the nearest centre. A cluster is named by its least ``key``.
 
     Unlike MLlib's k-means this never leaves a cluster empty while there are ``k`` different shapes,
     and, as only whole numbers are summed, its result does not depend on the partitioning. Nothing

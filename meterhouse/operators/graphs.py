@@ -55,7 +55,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not paths.where("improved").isEmpty():
         paths = paths.repartition(shuffle_partitions(edges.sparkSession), "source")
         for _ in range(_EXTENSIONS_PER_CHECKPOINT):
-            offers = paths.join(onward, F.expr("via = if(improved, target, NULL)"), "left").selectExpr(
+            extended = paths.join(onward, F.expr("via = if(improved, target, NULL)"), "left")
+            offers = extended.selectExpr(
                 "source",
                 "nvl(next, target) AS reached",
                 "cost + nvl(extra, 0) AS offer",
@@ -93,7 +94,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges with their ``share`` of the source's weight, completed so that a step loses nothing.
+    """The edges with their ``share`` of the source's weight, completed so that none is lost.
 
     Nodes without edges lead to a hub, and the hub to every node. What comes that way is spread as
     evenly as a restart, so it scales all scores alike. Every node also gets an empty edge to

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-SALTS = 32
+# The most that is ever sent to every task: as a table, as 64-bit hashes, or as a list in a filter.
+BROADCAST_BYTES = 10 * 1024 * 1024
+BROADCAST_HASHES = 1_000_000
 LITERAL_VALUES = 2_000
 
+SALTS = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for the rows, derived from the files behind them, is small.
@@ -81,6 +84,21 @@ def without_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(others, F.struct(*keys) == F.col("_taken"), "left_anti")
 
 
+def possible_matches(
+    stored: DataFrame, arriving: DataFrame, keys: Sequence[str], partition: str
+) -> DataFrame:
+    """Of a large table, little more than the rows that share a key with the arriving ones.
+
+    Only the partitions that the arriving rows belong to are read. If those rows are few, hashes of
+    their keys are broadcast as well, so that the rest of these partitions is not shuffled.
+    """
+    candidates = restrict_to(stored, partition, arriving)
+    if arriving.count() > BROADCAST_HASHES:
+        return candidates
+    hashes = arriving.select(F.xxhash64(*keys).alias("_hash"))
+    return candidates.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def restrict_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``column`` has a value, null included, that it also has in ``wanted``.
 

@@ -38,7 +38,7 @@ def with_sequence(
         rows.select(*columns, F.spark_partition_id().alias(SLICE), position.alias("_position"))
     )
     # One row per task of the write above, whatever the number of rows.
-    offsets = F.broadcast(_total_before_slice(placed, F.lit(1), by=(), name="_offset"))
+    offsets = F.broadcast(_carried_in(placed, F.lit(1), by=(), name="_offset"))
     number = F.col("_offset") + F.col("_position") + start
     return placed.join(offsets, SLICE).select(number.alias(name), *columns)
 
@@ -65,7 +65,7 @@ def with_running_totals(
     """
     ledger = sliced.withColumns({"_entry": F.lit(True), **{name: F.col(value) for name in totals}})
     for name, by in totals.items():
-        opening = _total_before_slice(sliced, F.col(value), by, name)
+        opening = _carried_in(sliced, F.col(value), by, name)
         ledger = ledger.unionByName(opening, allowMissingColumns=True)
     ledger = ledger.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
     for name, by in totals.items():
@@ -74,7 +74,7 @@ def with_running_totals(
     return ledger.where("_entry").drop("_entry", SLICE)
 
 
-def _total_before_slice(sliced: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
+def _carried_in(sliced: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(SLICE, *by).agg(F.sum(value).alias(name))
     return per_slice.withColumn(name, zero_fill(F.sum(name).over(earlier)))

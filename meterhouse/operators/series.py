@@ -47,5 +47,5 @@ def with_overall(summary: DataFrame, by: Sequence[str] = (), **aggregates: Colum
 
 
 def top_k(rows: DataFrame, value: str, k: int, tiebreak: Sequence[str]) -> DataFrame:
-    """The ``k`` rows with the greatest ``value``; ties go to the smaller ``tiebreak``, nulls last."""
+    """The ``k`` rows of greatest ``value``. Ties go to the smaller ``tiebreak``, nulls last."""
     return rows.orderBy(F.desc(value), *map(F.asc_nulls_last, tiebreak)).limit(k)

@@ -9,7 +9,7 @@ from importlib.resources import files
 
 
 def statement(package: str, name: str) -> str:
-    """A complete statement over the input tables, such as ``statement("reports", "top_routes")``."""
+    """A full statement over the inputs, such as ``statement("reports", "top_routes")``."""
     return over_layers(_read(package, name))
 
 

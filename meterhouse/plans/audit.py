@@ -61,7 +61,8 @@ def log_audit(
     if execution_time is not None:
         values["execution_time"] = wall_clock(execution_time)
     with _reporting_failure(), warehouse.change() as change:
-        entry = warehouse.spark.sql(f"SELECT {warehouse.next_id(LOAD_AUDIT, 'audit_id')} AS audit_id")
+        audit_id = warehouse.next_id(LOAD_AUDIT, "audit_id")
+        entry = warehouse.spark.sql(f"SELECT {audit_id} AS audit_id")
         change.append(LOAD_AUDIT, entry.withColumns(values))
 
 

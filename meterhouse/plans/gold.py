@@ -155,8 +155,9 @@ def publish_views(warehouse: Warehouse) -> None:
         f" AS {end} ({end}_location_id, {end}_borough, {end}_zone) USING ({end}_location_id)"
         for end in ENDS
     )
-    totals = f"SELECT location_id, {', '.join(_ZONE_TOTALS)} FROM (SELECT {_TRIP_ENDS} FROM {trips})"
-    with_totals = f"{zones} LEFT JOIN ({totals} GROUP BY location_id) USING (location_id)"
+    ends = f"SELECT {_TRIP_ENDS} FROM {trips}"
+    totals = f"SELECT location_id, {', '.join(_ZONE_TOTALS)} FROM ({ends}) GROUP BY location_id"
+    with_totals = f"{zones} LEFT JOIN ({totals}) USING (location_id)"
     definitions = {
         TRIP_ENRICHED: f"SELECT {', '.join(_ENRICHED_COLUMNS)} FROM {trips}{names_of_ends}",
         ZONE_PERFORMANCE: f"SELECT {', '.join(_ZONE_COLUMNS)} FROM {with_totals}",

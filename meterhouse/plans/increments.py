@@ -7,7 +7,7 @@ full refresh empties the ledger of the layer that it rebuilds.
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.clock import date_of
-from meterhouse.operators.joins import join_small, restrict_to, without_keys
+from meterhouse.operators.joins import join_small, possible_matches, without_keys
 from meterhouse.operators.keyed import smallest_per_key
 from meterhouse.plans.audit import audited
 from meterhouse.plans.deliveries import ARRIVAL, claim_all, claim_first, of_type
@@ -78,8 +78,9 @@ def merge_late_trips(
 
 def _append_unknown(change: Change, offered: DataFrame) -> int:
     firsts = smallest_per_key(offered, TRIP_KEY, [*ARRIVAL, "total_amount"])
-    dates = offered.select(date_of("pickup_datetime").alias("pickup_date"))
-    new = without_keys(firsts, restrict_to(change.read(TRIPS), "pickup_date", dates), TRIP_KEY)
+    dated = offered.withColumn("pickup_date", date_of("pickup_datetime"))
+    stored = possible_matches(change.read(TRIPS), dated, TRIP_KEY, "pickup_date")
+    new = without_keys(firsts, stored, TRIP_KEY)
     numbered = number_trips(new, change.warehouse.next_id(TRIPS, "trip_id"))
     change.append(TRIP_ORIGINS, numbered)
     return change.append(TRIPS, numbered)

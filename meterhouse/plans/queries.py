@@ -142,8 +142,8 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = trial_silver(data)
     issues = warehouse.read(ISSUES)
     lookup.replay_quarantine(warehouse, data.table("zone_revisions"))
-    judged = lookup.revalidate(issues, warehouse.read(ZONES))
-    labelled = silver.project_trips(judged, "old_error_type", "error_type")
+    checked = lookup.revalidate(issues, warehouse.read(ZONES))
+    labelled = silver.project_trips(checked, "old_error_type", "error_type")
     return labelled.selectExpr(*silver.TRIP_ORDER, "old_error_type", "error_type AS new_error_type")
 
 

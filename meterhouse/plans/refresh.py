@@ -32,6 +32,11 @@ def refresh_warehouse(
     warehouse.create(*CORE_TABLES)
     load_bronze(warehouse, BRONZE_TRIPS, trips_path, trips_format)
     load_bronze(warehouse, BRONZE_ZONES, zones_path, zones_format)
+    rebuild_from_bronze(warehouse)
+
+
+def rebuild_from_bronze(warehouse: Warehouse) -> None:
+    """Rebuild silver and gold from the bronze tables as they are, unless one of them is empty."""
     require_rows(warehouse, BRONZE_TRIPS, BRONZE_ZONES)
     refresh_silver(warehouse, warehouse.read(BRONZE_TRIPS), warehouse.read(BRONZE_ZONES))
     refresh_gold(warehouse, warehouse.read(TRIPS))

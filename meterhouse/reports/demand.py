@@ -46,7 +46,7 @@ def day_part_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_hourly_net_flow(trips: DataFrame) -> DataFrame:
-    """Where cabs pile up or drain away: dropoffs less pickups per zone, by hour and since midnight."""
+    """Where cabs pile up or drain away: dropoffs less pickups, by hour and since midnight."""
     ends = trips.selectExpr(
         "stack(2, pickup_location_id, pickup_datetime, true,"
         " dropoff_location_id, dropoff_datetime, false) AS (location_id, moment, is_pickup)"
@@ -74,8 +74,8 @@ def zone_weekly_trend(trips: DataFrame, zones: DataFrame, start: date, end: date
     """Every zone's pickups on every date of a period, with a seven-day mean and weekly change."""
     keys = ["location_id", "pickup_date"]
     inside = trips.where(in_period("pickup_date", start, end))
-    counts = inside.withColumnRenamed("pickup_location_id", keys[0]).groupBy(*keys).agg(trip_count())
-    calendar = zones.select(keys[0], F.explode(dates_in_period(start, end)).alias(keys[1]))
+    counts = inside.groupBy("pickup_location_id", "pickup_date").count().toDF(*keys, "total_trip")
+    calendar = zones.select("location_id", F.explode(dates_in_period(start, end))).toDF(*keys)
     return attach_stats(calendar, keys, counts).withColumns(
         {
             "moving_average": moving_average("total_trip", "pickup_date", 7, ["location_id"]),

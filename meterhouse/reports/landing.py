@@ -8,8 +8,8 @@ from meterhouse.operators.joins import attach_stats, join_small
 from meterhouse.operators.series import running_total
 from meterhouse.plans.deliveries import (
     ARRIVAL,
+    csv_verdicts,
     header_of,
-    judge_csv_deliveries,
     missing_columns,
     of_type,
     parse_csv_deliveries,
@@ -39,7 +39,7 @@ def landing_column_check(files: DataFrame, landed: DataFrame, csv_lines: DataFra
 def csv_delivery_check(files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """What loading would do with each CSV delivery, and why it would refuse one."""
     delivered = of_type(files, "csv")
-    return judge_csv_deliveries(delivered, parse_csv_deliveries(delivered, csv_lines))
+    return csv_verdicts(delivered, parse_csv_deliveries(delivered, csv_lines))
 
 
 def landing_lateness(files: DataFrame, landed: DataFrame) -> DataFrame:
@@ -60,11 +60,12 @@ def landing_lateness(files: DataFrame, landed: DataFrame) -> DataFrame:
 def resent_file_diff(files: DataFrame, landed: DataFrame) -> DataFrame:
     """How many rows a file that was sent again kept, added and removed. Repeats count."""
     before = F.lag("file_id").over(Window.partitionBy("file_name").orderBy(*ARRIVAL))
-    sent = of_type(files, "parquet").select("file_id", "file_name", before.alias("previous_file_id"))
-    resent = sent.where("previous_file_id IS NOT NULL")
+    sent = of_type(files, "parquet").withColumn("previous_file_id", before)
+    resent = sent.select("file_id", "file_name", "previous_file_id").dropna()
     # A delivery is the new side of its own comparison and the old side of its successor's.
     sides = resent.selectExpr(
-        "file_id AS compared", "stack(2, file_id, true, previous_file_id, false) AS (file_id, is_new)"
+        "file_id AS compared",
+        "stack(2, file_id, true, previous_file_id, false) AS (file_id, is_new)",
     )
     records = (
         join_small(landed, sides, ["file_id"])

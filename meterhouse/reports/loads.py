@@ -70,7 +70,7 @@ def audit_failure_streaks(log: DataFrame) -> DataFrame:
 def relation_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` that each named table or view has now."""
     counts = (
-        warehouse.by_name(name).agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"))
+        warehouse.by_name(name).selectExpr(f"'{name}' AS relation_name", "count(*) AS row_count")
         for name in names
     )
     return reduce(DataFrame.union, counts)

@@ -28,7 +28,9 @@ REPORTING_MONTH = (date(2026, 1, 1), date(2026, 2, 1))
 Period = tuple[date, date]
 
 
-def total_valid_trips(spark: SparkSession, folder: str, period: Period = REPORTING_MONTH) -> DataFrame:
+def total_valid_trips(
+    spark: SparkSession, folder: str, period: Period = REPORTING_MONTH
+) -> DataFrame:
     """The number of valid trips in the reporting month."""
     return questions.total_valid_trips(daily_summary(Dataset(spark, folder).trips), *period)
 
@@ -111,13 +113,17 @@ def zone_anomalous_days(spark: SparkSession, folder: str) -> DataFrame:
     return demand.zone_anomalous_days(Dataset(spark, folder).trips)
 
 
-def zone_weekly_trend(spark: SparkSession, folder: str, period: Period = REPORTING_MONTH) -> DataFrame:
+def zone_weekly_trend(
+    spark: SparkSession, folder: str, period: Period = REPORTING_MONTH
+) -> DataFrame:
     """Every zone's gapless daily demand in the reporting month, with weekly comparisons."""
     data = Dataset(spark, folder)
     return demand.zone_weekly_trend(data.trips, data.zones, *period)
 
 
-def trips_in_progress(spark: SparkSession, folder: str, period: Period = REPORTING_MONTH) -> DataFrame:
+def trips_in_progress(
+    spark: SparkSession, folder: str, period: Period = REPORTING_MONTH
+) -> DataFrame:
     """Occupied cabs at each minute of the reporting month."""
     data = Dataset(spark, folder)
     return demand.trips_in_progress(data.trips, data.zones, *period)

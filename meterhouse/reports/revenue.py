@@ -46,7 +46,8 @@ def zone_running_revenue(trips: DataFrame) -> DataFrame:
 def trip_running_revenue(trips: DataFrame) -> DataFrame:
     """For each trip, the revenue of all pickups up to its own, in the city and in its zone.
 
-    The totals run over one row per zone and instant, and are then joined back to the trips.
+    The totals run over one row per zone and instant, and are then joined back to the trips. Should
+    one instant hold a large share of them, adaptive execution splits that part of the join.
     """
     instant = ["pickup_datetime", "pickup_location_id"]
     bills = trips.select(*instant, to_cents("total_amount").alias("cents"))
@@ -94,7 +95,9 @@ def borough_zone_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return rollup.select("grain", *(name for name in rollup.columns if name != "grain"))
 
 
-def zone_revenue_as_of_pickup(trips: DataFrame, zones: DataFrame, revisions: DataFrame) -> DataFrame:
+def zone_revenue_as_of_pickup(
+    trips: DataFrame, zones: DataFrame, revisions: DataFrame
+) -> DataFrame:
     """Pickups and revenue under the revision of the zone's names that was then in force."""
     versions = revisions.selectExpr(
         "LocationID AS location_id",
@@ -113,7 +116,8 @@ def zone_revenue_as_of_pickup(trips: DataFrame, zones: DataFrame, revisions: Dat
     return named.select(
         "location_id",
         "revision_id",
-        *(F.nvl2("revision_id", f"revised_{name}", name).alias(name) for name in ("borough", "zone")),
+        F.nvl2("revision_id", "revised_borough", "borough").alias("borough"),
+        F.nvl2("revision_id", "revised_zone", "zone").alias("zone"),
         "total_trip",
         "total_revenue",
     )

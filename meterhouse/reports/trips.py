@@ -19,7 +19,7 @@ def trip_stable_ids(trips: DataFrame) -> DataFrame:
 
 
 def trip_dedup_by_key(trips: DataFrame) -> DataFrame:
-    """One row per journey with its greatest bill, its ``copies`` and their distinct ``versions``."""
+    """One row per journey: its greatest bill, its ``copies`` and their distinct ``versions``."""
     versions = trips.groupBy(*TRIP_KEY, *BILL).count()
     journeys = versions.groupBy(*TRIP_KEY).agg(
         F.max(F.struct(*BILL)).alias("bill"),

@@ -21,6 +21,7 @@ FAULT = "_fault"
 SURPLUS_CELLS = "surplus cells"
 
 _CSV_DIALECT = {**DIALECT, "columnNameOfCorruptRecord": "_uneven_line"}
+_AS_NULL = {"double": "nanvl({}, NULL)", "float": "nanvl({}, NULL)", "string": "nullif({}, '')"}
 
 
 class MissingColumns(ValueError):
@@ -63,7 +64,7 @@ def check_columns(found: Sequence[str], expected: Sequence[str]) -> None:
 
 
 def header_layout(header: Column, names: Sequence[str]) -> Column:
-    """The column ``layout``: how many cells a header has, and where each name first occurs in it."""
+    """The column ``layout``: a header's width, and where each name first occurs in it."""
     places = F.transform(F.lit(list(names)), lambda name: F.array_position(header, name) - 1)
     fields = F.size(header).alias("width"), places.cast("array<int>").alias("places")
     return F.struct(*fields).alias("layout")
@@ -110,12 +111,9 @@ def normalize_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Spark takes NaN to be greater than any number, so it would pass range checks and spoil sums.
     """
-    templates = {"double": "nanvl({0}, NULL)", "float": "nanvl({0}, NULL)", "string": "nullif({0}, '')"}
+    templates = {name: _AS_NULL.get(kind, "{}") for name, kind in rows.dtypes if name in names}
     return rows.selectExpr(
-        *(
-            f"{templates[kind].format(name)} AS {name}" if name in names and kind in templates else name
-            for name, kind in rows.dtypes
-        )
+        *(f"{templates.get(name, '{}').format(name)} AS {name}" for name in rows.columns)
     )
 
 

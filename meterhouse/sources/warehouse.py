@@ -65,10 +65,10 @@ class Warehouse:
         self._writing = RLock()
 
     def create(self, *tables: Table) -> None:
-        """Make sure that the tables exist, and keep the catalog up to date with them from now on."""
+        """Make sure that the tables exist, and keep their catalog entries current from now on."""
         for layer in dict.fromkeys(table.name.split(".")[0] for table in tables):
-            location = _quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(layer)} LOCATION {location}")
+            name, location = self.sql_name(layer), _quoted(f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
         for table in tables:
             name, location = self.sql_name(table.name), self._location(table.name)
             self._files.make_folder(location)
@@ -76,7 +76,7 @@ class Warehouse:
             if self.spark.catalog.tableExists(name):
                 self._point_catalog_at(table.name)
             else:
-                self.spark.sql(f"CREATE TABLE {name} {_definition(table)} LOCATION {_quoted(location)}")
+                self.spark.sql(f"CREATE TABLE {name} {_definition(table, location)}")
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. It follows the tables that it names as they change."""
@@ -97,7 +97,7 @@ class Warehouse:
         return _scan(self.spark, table, self._location(table.name))
 
     def next_id(self, table: Table, column: str) -> int:
-        """The number that continues a serial key. Ids only grow, so the last batch has the highest."""
+        """The number that continues a serial key. Ids grow, so only the last batch is read."""
         if not (last := self.batch_count(table)):
             return 1
         rows = _scan(self.spark, table, f"{self._location(table.name)}/batch={last}")
@@ -223,7 +223,7 @@ class Change:
         return f"{self.folder}/{table.name}/{_version_name(version)}"
 
     def _stage(self, table: Table, rows: DataFrame, batch: str) -> int:
-        """Write the rows aside, counting them and their row checks on the way, and check the keys."""
+        """Write the rows aside, checking each on the way, and then check their keys."""
         unchecked = f"{self._staging.path}/{table.name}"
         declared = with_defaults(rows, table.defaults).selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.column_types.items())
@@ -260,15 +260,15 @@ def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def _definition(table: Table) -> str:
-    """The catalog's entry. Partitions are found in the folder, so a new location is all it needs."""
+def _definition(table: Table, location: str) -> str:
+    """The catalog's entry. It lists no partitions, so one new location switches all of them."""
     types = table.column_types
     if table.partition_by:
         types["batch"] = "int"
         types[table.partition_by] = types.pop(table.partition_by)
     columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    flat = table.partition_by is None
-    return f"({columns}) USING parquet OPTIONS (recursiveFileLookup {flat})"
+    options = f"recursiveFileLookup {table.partition_by is None}"
+    return f"({columns}) USING parquet OPTIONS ({options}) LOCATION {_quoted(location)}"
 
 
 def _quoted(text: str) -> str:

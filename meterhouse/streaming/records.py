@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.clock import date_of
-from meterhouse.operators.joins import restrict_to, without_keys
+from meterhouse.operators.joins import possible_matches, without_keys
 from meterhouse.plans.silver import append_issues, append_trips, restore_trips, split_by_validity
 from meterhouse.session import side_by_side
 from meterhouse.sources.warehouse import Change, Warehouse
@@ -31,7 +31,7 @@ def drop_repeats(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     def stage(change: Change, batch: DataFrame) -> None:
         dated = batch.withColumn("pickup_date", date_of("tpep_pickup_datetime"))
-        stored = restrict_to(change.read(DISTINCT_TRIPS), "pickup_date", dated)
+        stored = possible_matches(change.read(DISTINCT_TRIPS), dated, RAW_TRIP.names, "pickup_date")
         new = without_keys(dated.distinct(), stored, RAW_TRIP.names)
         change.append(DISTINCT_TRIPS, new.hint("rebalance", "pickup_date"))
 

@@ -16,7 +16,9 @@ from meterhouse.streaming.feed import Feed
 from meterhouse.streaming.tally import Tally
 from meterhouse.tables import LIVE_ZONE_PERFORMANCE, REJECT_ALERTS, SPELL_CHANGES, WINDOW_CHANGES
 
-DEMAND_WINDOWS = Tally(WINDOW_CHANGES, "gold.vw_zone_demand_windows", ("total_trip", "total_revenue"))
+DEMAND_WINDOWS = Tally(
+    WINDOW_CHANGES, "gold.vw_zone_demand_windows", ("total_trip", "total_revenue")
+)
 ACTIVITY_SPELLS = Tally(SPELL_CHANGES, "gold.vw_zone_activity_spells", ("total_trip",))
 
 
@@ -42,7 +44,7 @@ def keep_zone_performance(warehouse: Warehouse, feed: Feed, zones: DataFrame) ->
 def keep_reject_alerts(
     warehouse: Warehouse, feed: Feed, zones: DataFrame, min_trips: int = 5, max_rate: float = 0.5
 ) -> StreamingQuery:
-    """Keep an alert for each vendor and hour with too many rejects, until later trips disprove it."""
+    """Keep an alert per vendor and hour with too many rejects, until later trips disprove it."""
 
     def stage(change: Change, changed: DataFrame) -> None:
         rated = changed.withColumn("reject_rate", F.col("rejected_trips") / F.col("total_trip"))

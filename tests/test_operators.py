@@ -54,9 +54,13 @@ def test_restricting_keeps_nulls_whether_it_filters_or_joins(spark, facts, monke
     assert joins.restrict_to(facts, "k", wanted.limit(0)).isEmpty()
 
 
-def test_taken_keys_match_on_nulls_and_signed_zeros(spark):
+@pytest.mark.parametrize(("most_hashes", "left"), [(100, 3), (0, 4)])
+def test_taken_keys_match_on_nulls_and_signed_zeros(spark, monkeypatch, most_hashes, left):
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", most_hashes)
     rows = frame(spark, [(None, 0.0), (1, None), (1, 1.0)], "a int, b double")
-    taken = frame(spark, [(None, -0.0), (1, None), (1, None)], "a int, b double")
+    stored = frame(spark, [(None, -0.0), (1, None), (1, None), (1, 5.0), (2, 1.0)], rows.schema)
+    taken = joins.possible_matches(stored, rows, ["a", "b"], "a")
+    assert taken.count() == left
     assert rows_of(joins.without_keys(rows, taken, ["a", "b"])) == [(1, 1.0)]
 
 
