@@ -1,4 +1,4 @@
-"""Reading the cells of CSV text: splitting a line, missing values, numbers and times."""
+"""Reading the cells of CSV text: missing values, numbers and times."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,32 +9,11 @@ MISSING_SPELLINGS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
-DIALECT = {"escape": '"'}
-
-# Spark reads an absent cell like an empty one, so a cell is added that shows where a line ended.
-_END = "\ufdd0end of line"
-
 # Spark's casts also take "12d", "0x1p3", "2026" or a time with a zone, which must be refused.
-_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*$"
+_NUMBER = r"^[\d\s.eE+-]*+$|^[+-]?(?i:inf|infinity)$"
 _TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?$"
 
 
-def split_line(line: Column, limit: int) -> Column:
-    """An array of exactly the cells of one line; null if it has over ``limit`` or an open quote."""
-    names = [f"cell{index}" for index in range(limit + 1)]
-    schema = ", ".join(f"{name} string" for name in names)
-    parsed = F.from_csv(F.concat(line, F.lit(f",{_END}")), schema, DIALECT)
-
-    def before_end(cells: Column) -> Column:
-        end = F.array_position(cells, _END).cast("int")
-        return F.when(end > 0, F.slice(cells, 1, end - 1))
-
-    # Mapping over an array of one element keeps the line from being parsed once for each cell.
-    padded = F.transform(F.array(parsed), lambda record: F.array(*(record[name] for name in names)))
-    return F.transform(padded, before_end)[0]
-
-
 def null_if_missing(cell: Column) -> Column:
     """Null for the exact spellings of a missing value; look-alikes stay as they are."""
     return F.when(~cell.isin(*MISSING_SPELLINGS), cell)

@@ -21,7 +21,7 @@ _DECILE_RANGE = 2.563
 
 @dataclass(frozen=True)
 class Signal:
-    """A SQL ``measure``, and the columns that a trip shares with the ``peers`` it is compared among.
+    """A SQL ``measure``, and the columns that a trip shares with its ``peers``.
 
     ``least_spread`` keeps a trifle from looking large where nearly all peers agree.
     """
@@ -52,7 +52,7 @@ def score_trips(trips: DataFrame, threshold: float = 6, min_peers: int = 10) ->
     """Add ``anomaly_score``, the ``main_signal`` behind it, and ``is_anomaly``.
 
     The score is the number of robust standard deviations by which the trip's most unusual signal
-    misses the median of its peers. With fewer than ``min_peers`` it is compared with the whole city.
+    misses the median of its peers. With fewer than ``min_peers`` the whole city stands in for them.
     """
     measured = trips.selectExpr(
         "*",

@@ -1,10 +1,13 @@
-"""Joins of a large, possibly skewed table to a much smaller one."""
+"""Joins of a large table of facts in which one key may hold a great share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.session import planned_bytes, shuffle_partitions
+from meterhouse.sources.scratch import materialize
+
 # The most that is ever sent to every task: as a table, as 64-bit hashes, or as a list in a filter.
 BROADCAST_BYTES = 10 * 1024 * 1024
 BROADCAST_HASHES = 1_000_000
@@ -14,12 +17,8 @@ SALTS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows, derived from the files behind them, is small.
-
-    An aggregate counts as large as its input, so materialize it first to have it measured.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES
+    """Whether the rows are known to be small. Materialize an aggregate to have it measured."""
+    return planned_bytes(rows) <= BROADCAST_BYTES
 
 
 def join_small(
@@ -48,6 +47,24 @@ def join_small(
     return facts.join(small.withColumnsRenamed(other), matches, how).drop("_salt", *other.values())
 
 
+def join_large(
+    facts: DataFrame, large: DataFrame, on: Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """An inner join to a table that is too large to broadcast, or to repeat as a whole.
+
+    ``counts`` has the ``count`` of facts for each key. Only the keys with over half a task's share
+    are salted, and there cannot be more of those than twice the tasks. Adaptive execution would
+    miss them: it goes by compressed size, and copies of a row compress to almost nothing.
+    """
+    tasks = shuffle_partitions(facts.sparkSession)
+    ways = F.ceil(2 * tasks * (F.col("count") / counts.agg(F.sum("count")).scalar()))
+    hot = materialize(counts.select(*on, ways.alias("_ways")).where("_ways > 1"))
+    facts, large = (join_small(side, hot, on, "left").fillna(1, "_ways") for side in (facts, large))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
+    copies = large.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt", "_ways")
+
+
 def keep_known(facts: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
     """The facts whose ``column`` occurs as a ``key`` of the dimension."""
     return join_small(facts, dimension.select(key).toDF(column), [column], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import zero_fill
-from meterhouse.session import shuffle_partitions
+from meterhouse.session import planned_bytes, shuffle_partitions
 from meterhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -19,6 +19,8 @@ SLICE = "_slice"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
+_LEAST_TASK_BYTES = 256 * 1024
+
 
 def with_sequence(
     rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1
@@ -30,9 +32,7 @@ def with_sequence(
     """
     columns = rows.columns
     if order:
-        # Rows that tie in every column are parted by where they were read.
-        spread = rows.withColumn("_origin", F.spark_partition_id())
-        rows = spread.repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
+        rows = _sort_evenly(rows, order)
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     placed = materialize(
         rows.select(*columns, F.spark_partition_id().alias(SLICE), position.alias("_position"))
@@ -74,6 +74,17 @@ def with_running_totals(
     return ledger.where("_entry").drop("_entry", SLICE)
 
 
+def _sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Like ``orderBy``, but the copies of one row are parted by where they were read.
+
+    The number of tasks is fixed, or adaptive execution would see how well copies compress and put
+    them together again.
+    """
+    tasks = min(shuffle_partitions(rows.sparkSession), 1 + planned_bytes(rows) // _LEAST_TASK_BYTES)
+    spread = rows.withColumn("_origin", F.spark_partition_id())
+    return spread.repartitionByRange(tasks, *order, "_origin").sortWithinPartitions(*order)
+
+
 def _carried_in(sliced: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(SLICE, *by).agg(F.sum(value).alias(name))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import from_cents, to_cents, to_fixed
 from meterhouse.operators.intervals import join_as_of
-from meterhouse.operators.joins import attach_stats, join_small
+from meterhouse.operators.joins import attach_stats, join_large, join_small
 from meterhouse.operators.ordering import slice_by_range, with_running_totals
 from meterhouse.operators.series import (
     change_from_previous,
@@ -46,19 +46,21 @@ def zone_running_revenue(trips: DataFrame) -> DataFrame:
 def trip_running_revenue(trips: DataFrame) -> DataFrame:
     """For each trip, the revenue of all pickups up to its own, in the city and in its zone.
 
-    The totals run over one row per zone and instant, and are then joined back to the trips. Should
-    one instant hold a large share of them, adaptive execution splits that part of the join.
+    The totals run over one row per zone and instant, and are then joined back to the trips.
     """
     instant = ["pickup_datetime", "pickup_location_id"]
     bills = trips.select(*instant, to_cents("total_amount").alias("cents"))
-    instants = bills.groupBy(*instant).agg(F.sum("cents").alias("earned"))
+    instants = slice_by_range(
+        bills.groupBy(*instant).agg(F.sum("cents").alias("earned"), trip_count("count")),
+        ["pickup_datetime"],
+    )
     totals = with_running_totals(
-        slice_by_range(instants, ["pickup_datetime"]),
+        instants.drop("count"),
         "earned",
         ["pickup_datetime"],
         {"city": [], "zone": ["pickup_location_id"]},
     )
-    return bills.join(totals, instant).select(
+    return join_large(bills, totals, instant, counts=instants).select(
         *instant,
         from_cents(F.col("cents"), 18).alias("revenue"),
         from_cents(F.col("city"), 22).alias("city_running_revenue"),

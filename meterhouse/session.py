@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these, except that ANSI mode turns an overflow into an error.
 SETTINGS = {
@@ -38,6 +38,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size for the rows, from the files behind them and without running a job.
+
+    It errs on the large side: a filter or an aggregate counts as big as its input.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that each fills the cores that the others leave idle.
 

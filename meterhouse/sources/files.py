@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterhouse.functions.cells import DIALECT, null_if_missing, split_line, try_number, try_time
+from meterhouse.functions.cells import null_if_missing, try_number, try_time
 from meterhouse.functions.clock import utc_wall_clock
 from meterhouse.sources.folders import FileSystem
 
@@ -20,7 +20,12 @@ FORMATS = ("parquet", "csv")
 FAULT = "_fault"
 SURPLUS_CELLS = "surplus cells"
 
-_CSV_DIALECT = {**DIALECT, "columnNameOfCorruptRecord": "_uneven_line"}
+# Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
+_CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_uneven_line"}
+
+# Spark reads an absent cell like an empty one, so a cell is added that shows where a line ended.
+_END_OF_LINE = "\ufdd0end"
+
 _AS_NULL = {"double": "nanvl({}, NULL)", "float": "nanvl({}, NULL)", "string": "nullif({}, '')"}
 
 
@@ -34,7 +39,7 @@ def read_source(
     """Read a file, or a folder of files with the same columns, as rows of ``schema``.
 
     A missing path, an unknown format and missing columns are raised at once. A value that cannot
-    be read as its declared type fails the job that consumes the rows.
+    be read as its declared type fails the job that stores the rows.
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(path)
@@ -63,6 +68,19 @@ def check_columns(found: Sequence[str], expected: Sequence[str]) -> None:
         log.warning("dropping extra columns: %s", extra)
 
 
+def with_cells(lines: DataFrame, text: str, limit: int) -> DataFrame:
+    """Add ``cells``: exactly those of the line; null if it has over ``limit`` or an open quote."""
+    names = [f"cell{index}" for index in range(limit + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    record = F.from_csv(F.concat(text, F.lit(f",{_END_OF_LINE}")), schema, _CSV_DIALECT)
+    end = F.array_position("cells", _END_OF_LINE).cast("int")
+    return (
+        lines.withColumn("cells", record)
+        .withColumn("cells", F.array(*(f"cells.{name}" for name in names)))
+        .withColumn("cells", F.when(end > 0, F.slice("cells", 1, end - 1)))
+    )
+
+
 def header_layout(header: Column, names: Sequence[str]) -> Column:
     """The column ``layout``: a header's width, and where each name first occurs in it."""
     places = F.transform(F.lit(list(names)), lambda name: F.array_position(header, name) - 1)
@@ -76,11 +94,11 @@ def cells_by_header(lines: DataFrame, names: Sequence[str], widest: int) -> Data
     Cells that are absent or spell a missing value are null. A line longer than its header is
     marked in the fault column. ``widest`` is the greatest width among the layouts.
     """
-    cells = F.transform(split_line(F.col("line_text"), widest), null_if_missing)
-    return lines.where("line_text != ''").withColumn("_cells", cells).selectExpr(
+    split = with_cells(lines.where("line_text != ''"), "line_text", widest)
+    return split.withColumn("cells", F.transform("cells", null_if_missing)).selectExpr(
         *(name for name in lines.columns if name not in ("line_text", "layout")),
-        *(f"get(_cells, layout.places[{index}]) AS {name}" for index, name in enumerate(names)),
-        f"if(array_size(_cells) <= layout.width, NULL, '{SURPLUS_CELLS}') AS {FAULT}",
+        *(f"get(cells, layout.places[{index}]) AS {name}" for index, name in enumerate(names)),
+        f"if(array_size(cells) <= layout.width, NULL, '{SURPLUS_CELLS}') AS {FAULT}",
     )
 
 
@@ -133,10 +151,9 @@ def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame
     fields = [*(header if comparable else positional), "_uneven_line"]
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
     rows = spark.read.csv(path, as_text, header=True, enforceSchema=not comparable, **_CSV_DIALECT)
-    rows = rows.toDF(*positional, "_uneven_line")
     # Spark sets aside lines with too few cells as well as too many, but only the latter are faults.
-    uneven = F.col("_uneven_line")
-    too_long = F.when(uneven.isNotNull(), split_line(uneven, len(header)).isNull())
+    rows = with_cells(rows.toDF(*positional, "_uneven_line"), "_uneven_line", len(header))
+    too_long = F.isnotnull("_uneven_line") & F.isnull("cells")
     # It counts the cells of a line only if all are read, which the array sees to.
     cells = rows.select(
         F.transform(F.array(*positional), null_if_missing).alias("cells"),

@@ -171,7 +171,7 @@ class Warehouse:
 
     def _point_catalog_at(self, table_name: str) -> None:
         location = _quoted(self._location(table_name))
-        self.spark.sql(f"ALTER TABLE {table_name} SET LOCATION {location}")
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table_name)} SET LOCATION {location}")
 
     def _changes(self, *parts: str) -> str:
         return "/".join((self.root, "_changes", *parts))

@@ -16,7 +16,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(pattern)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

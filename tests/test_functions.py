@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import cells, clock, numbers
 from meterhouse.functions.records import decode, parse_row_json, row_json
+from meterhouse.sources.files import with_cells
 from meterhouse.tables import RAW_TRIP
 from tests.samples import NAN, at, frame, raw_trips, rows_of, trip, values_of
 
@@ -24,7 +25,8 @@ AMOUNTS = st.lists(
     min_size=50,
     max_size=200,
 )
-BORDERLINE_AMOUNTS = [0.0, -0.0, 1.005, -1.005, 2.675, 0.0049995, 0.00499949, 0.29, 1234567890123.45]
+CELLS = st.text('a ,"\\é#', max_size=5)
+BORDERLINE = [0.0, -0.0, 1.005, -1.005, 2.675, 0.0049995, 0.00499949, 0.29, 1234567890123.45]
 
 
 def half_up(value: Decimal, places: int) -> Decimal:
@@ -38,7 +40,7 @@ def six_places(amount: float) -> Decimal:
 @few_examples
 @given(amounts=AMOUNTS)
 def test_amounts_are_scaled_and_summed_like_decimals(spark, amounts):
-    amounts = amounts + BORDERLINE_AMOUNTS
+    amounts = amounts + BORDERLINE
     exact = [six_places(amount) for amount in amounts]
     rows = frame(spark, zip(amounts), "x double")
     assert values_of(rows, numbers.to_millionths("x")) == [each * 10**6 for each in exact]
@@ -127,26 +129,28 @@ def test_json_records_keep_every_column_and_microsecond(spark):
 
 @few_examples
 @given(
-    records=st.lists(st.lists(st.text('a ,"\\é#', max_size=5), min_size=2, max_size=5), min_size=30),
+    records=st.lists(st.lists(CELLS, min_size=2, max_size=5), min_size=30),
     quoting=st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
 )
 def test_lines_split_into_the_cells_they_were_written_from(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
     lines = frame(spark, zip(text.getvalue().splitlines()), "line string")
-    split = F.transform(cells.split_line(F.col("line"), 4), lambda cell: F.coalesce(cell, F.lit("")))
-    assert values_of(lines, split) == [record if len(record) <= 4 else None for record in records]
+    found = values_of(with_cells(lines, "line", 4), F.expr("transform(cells, c -> nvl(c, ''))"))
+    assert found == [record if len(record) <= 4 else None for record in records]
 
 
 def test_a_very_long_cell_is_read_whole(spark):
     note = 'said "go", ' * 20_000
     line = '1,"' + note.replace('"', '""') + '"'
-    assert values_of(spark.range(1), cells.split_line(F.lit(line), 2)) == [["1", note]]
+    split = with_cells(frame(spark, [(line,)], "line string"), "line", 2)
+    assert values_of(split, "cells") == [["1", note]]
 
 
 def test_only_plain_numbers_and_full_times_are_readable(spark):
     # The malformed values are made up for this test.
     texts = {"1e2": 100.0, " -.5 ": -0.5, "7.": 7.0, "12d": None, "0x1p3": None, "1,5": None}
+    texts |= {"-inf": float("-inf"), "NAN": None, "1.2.3": None, "1 2": None, "e": None, " ": None}
     rows = frame(spark, zip(texts), "text string")
     assert values_of(rows, cells.try_number(F.col("text"))) == list(texts.values())
     good = ["2026-03-08T02:30:00.25", "2026-02-07 20:05:09"]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterhouse.operators.constraints import ConstraintViolation
 from meterhouse.dataset import INPUT_SCHEMAS
+from meterhouse.operators.constraints import ConstraintViolation
 from meterhouse.plans import deliveries, increments, lookup
 from meterhouse.plans.gold import rebuild_mart
 from meterhouse.plans.silver import refresh_silver
+from meterhouse.reports.landing import csv_delivery_check
 from meterhouse.tables import (
     CSV_DELIVERIES,
     CSV_TRIPS,
@@ -54,7 +55,7 @@ ROWS_PER_FILE = {7: 2, 3: 1, 5: 3, 2: 4, 8: 1, 99: 1}
 @pytest.fixture
 def landing(spark, tmp_path):
     for file_id, count in ROWS_PER_FILE.items():
-        write_parquet(tmp_path / "landing" / f"file_id={file_id}" / "trips.parquet", [trip()] * count)
+        write_parquet(tmp_path / f"landing/file_id={file_id}/trips.parquet", [trip()] * count)
     return deliveries.read_landing(spark, str(tmp_path / "landing"))
 
 
@@ -88,7 +89,8 @@ def test_a_correction_replaces_its_own_file_only_and_a_straggler_nothing(spark,
     def rows_after(arrived):
         deliveries.apply_corrections(warehouse, files(spark, arrived), landing)
         counts = sorted_rows(deliveries.corrected_trips(warehouse).groupBy("file_id").count())
-        assert sorted_rows(spark.table(deliveries.CORRECTED_TRIPS).groupBy("file_id").count()) == counts
+        view = spark.table(deliveries.CORRECTED_TRIPS)
+        assert sorted_rows(view.groupBy("file_id").count()) == counts
         return counts
 
     assert rows_after(DELIVERIES[:3]) == [(3, 1), (5, 3), (7, 2)]
@@ -125,6 +127,7 @@ def test_csv_deliveries_are_taken_or_refused_whole_and_audited_one_by_one(spark,
         (5, "surplus cells"),
         (6, "missing VendorID"),
     ]
+    assert sorted_rows(csv_delivery_check(*given)) == sorted_rows(warehouse.read(CSV_DELIVERIES))
     entries = sorted_rows(warehouse.read(LOAD_AUDIT), "audit_id", "status", "rows_processed")
     outcomes = [("SUCCESS", 1)] * 2 + [("FAILED", 0)] * 4 + [("SUCCESS", 0)]
     assert entries == [(number, *outcome) for number, outcome in enumerate(outcomes, 1)]
@@ -143,12 +146,15 @@ def test_only_unknown_journeys_are_appended_and_stored_ids_stay(spark, warehouse
         trip(file_id=7, tip_amount=-1.0),
         trip("2026-01-03 07:00", file_id=99),
     ]
+    offered = landed(spark, rows)
     for arrived, inserted in [(DELIVERIES[:2], 1), (DELIVERIES, 0)]:
-        assert increments.append_new_trips(warehouse, files(spark, arrived), landed(spark, rows)) == inserted
+        assert increments.append_new_trips(warehouse, files(spark, arrived), offered) == inserted
     assert sorted_rows(warehouse.read(TRIPS))[:2] == before
     added = increments.appended_trips(warehouse)
-    assert sorted_rows(added, "trip_id", "total_amount", "file_id", "time_period") == [(3, 15.0, 7, "Morning")]
-    assert sorted_rows(warehouse.read(ISSUES), "issue_id", "error_type") == [(1, "Negative Tip Amount")]
+    facts = "trip_id", "total_amount", "file_id", "time_period"
+    assert sorted_rows(added, *facts) == [(3, 15.0, 7, "Morning")]
+    issues = warehouse.read(ISSUES)
+    assert sorted_rows(issues, "issue_id", "error_type") == [(1, "Negative Tip Amount")]
 
 
 def test_late_trips_are_merged_exactly_and_once_until_the_next_rebuild(spark, warehouse):
@@ -165,7 +171,8 @@ def test_late_trips_are_merged_exactly_and_once_until_the_next_rebuild(spark, wa
 
 def test_revisions_are_merged_all_or_not_at_all(spark, warehouse):
     warehouse.replace(ZONES, zones(spark, [1, 2]))
-    good = [(9, 1, zone(1, "Early")), (3, 2, zone(1, "Tied")), (4, 2, zone(1, None)), (5, 2, zone(None))]
+    good = [(9, 1, zone(1, "Early")), (3, 2, zone(1, "Tied")), (4, 2, zone(1, None))]
+    good.append((5, 2, zone(None)))
     with pytest.raises(ConstraintViolation):
         lookup.revise_zones(warehouse, revisions(spark, *good, (6, 1, zone(8, "x" * 101))))
     assert sorted_rows(warehouse.read(ZONES)) == [zone(1), zone(2)]

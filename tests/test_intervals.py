@@ -54,13 +54,15 @@ def test_a_fragment_inside_a_long_spell_does_not_end_it(spark):
         [(1, on_day(first), on_day(last), events) for first, last, events in spans],
         "g int, first timestamp_ntz, last timestamp_ntz, events long",
     )
-    assert sorted_rows(merge_spells(fragments, ["g"], 30)) == [(1, on_day("01:00"), on_day("09:25"), 53)]
+    spells = merge_spells(fragments, ["g"], 30)
+    assert sorted_rows(spells) == [(1, on_day("01:00"), on_day("09:25"), 53)]
 
 
 @pytest.mark.usefixtures("either_join")
 def test_each_fact_gets_the_one_version_in_force(spark):
     facts = frame(spark, [(1, 9), (1, 10), (1, 19), (1, 20), (1, 99), (2, 50)], "k int, t int")
-    versions = frame(spark, [(1, 10, 5), (1, 20, 3), (1, 20, 4), (None, 0, 9)], "k int, since int, id int")
+    published = [(1, 10, 5), (1, 20, 3), (1, 20, 4), (None, 0, 9)]
+    versions = frame(spark, published, "k int, since int, id int")
     dated = join_as_of(facts, "t", versions, "k", ["since", "id"])
     assert sorted_rows(dated, "k", "t", "id") == [
         (1, 9, None),

@@ -49,7 +49,8 @@ def test_durations_are_predicted_twice_as_well_as_by_their_median(spark, inputs,
 def test_a_predicted_duration_ignores_the_outcome_and_survives_faulty_distances(spark):
     history = cleaned(spark, [trip(minutes=4 * n, trip_distance=float(n)) for n in (1, 2, 4)] * 500)
     same_start = [trip(trip_distance=2.0), trip(minutes=900, trip_distance=2.0, fare_amount=70.0)]
-    faulty = [trip(trip_distance=0.0), trip(trip_distance=1e6), trip(trip_distance=0.0, PULocationID=3)]
+    faulty = [trip(trip_distance=0.0), trip(trip_distance=1e6)]
+    faulty.append(trip(trip_distance=0.0, PULocationID=3))
     unseen = cleaned(spark, same_start + faulty)
     predicted = values_of(predict_durations(history, unseen), "predicted_minutes")
     assert predicted == pytest.approx([predicted[0]] * 5)
@@ -85,7 +86,8 @@ def test_the_forecast_beats_repeating_the_week_before(spark, inputs, trips):
     for name, days in {"actual_trips": 0, "last_week_trips": 7}.items():
         hours = pd.MultiIndex.from_arrays([week.location_id, week.hour_start - timedelta(days)])
         assert week[name].tolist() == counts.reindex(hours, fill_value=0).tolist()
-    errors = week[["forecast_trips", "last_week_trips"]].sub(week.actual_trips, axis=0).pow(2).mean()
+    guesses = week[["forecast_trips", "last_week_trips"]]
+    errors = guesses.sub(week.actual_trips, axis=0).pow(2).mean()
     assert errors.forecast_trips < errors.last_week_trips
 
 

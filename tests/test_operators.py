@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators import constraints, joins
+from meterhouse.operators import constraints, joins, ordering
 from meterhouse.operators.keyed import greatest_per_key, smallest_per_key, upsert, with_action
 from meterhouse.operators.ordering import slice_by_range, with_running_totals, with_sequence
 from meterhouse.operators.profiling import profile_columns
@@ -22,14 +22,14 @@ from tests.samples import frame, rows_of, sorted_rows
 
 @pytest.fixture
 def facts(spark):
-    return frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string").repartition(3)
+    return frame(spark, zip([1, 1, 2, None], "abcd"), "k int, v string").repartition(3)
 
 
 @pytest.mark.usefixtures("either_join")
 def test_repeated_and_null_dimension_keys_multiply_nothing(spark, facts):
     dimension = frame(spark, zip([1, 1, None, 3]), "id int")
     marked = joins.mark_known(facts, "k", dimension, "id", "known")
-    assert sorted_rows(marked, "v", "known") == [("a", True), ("b", True), ("c", False), ("d", False)]
+    assert sorted_rows(marked, "v", "known") == list(zip("abcd", [True, True, False, False]))
     assert sorted_rows(joins.keep_known(facts, "k", dimension, "id")) == [(1, "a"), (1, "b")]
 
 
@@ -37,8 +37,18 @@ def test_repeated_and_null_dimension_keys_multiply_nothing(spark, facts):
 def test_lookup_and_anti_join_keep_unmatched_facts(spark, facts):
     dimension = frame(spark, [(1, "one")], "k int, name string")
     named = joins.lookup(facts, "k", dimension, "k", prefix="from_")
-    assert sorted_rows(named, "v", "from_name") == [("a", "one"), ("b", "one"), ("c", None), ("d", None)]
-    assert sorted_rows(joins.join_small(facts, dimension, ["k"], "left_anti"), "v") == [("c",), ("d",)]
+    assert sorted_rows(named, "v", "from_name") == list(zip("abcd", ["one", "one", None, None]))
+    unmatched = joins.join_small(facts, dimension, ["k"], "left_anti")
+    assert sorted_rows(unmatched, "v") == [("c",), ("d",)]
+
+
+def test_a_hot_key_is_spread_over_tasks_when_both_sides_are_large(spark, uncoalesced):
+    facts = spark.range(0, 3000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    doubled = spark.range(3000).selectExpr("id AS k", "2 * id AS v")
+    joined = joins.join_large(facts, doubled, ["k"], facts.groupBy("k").count())
+    found = sorted_rows(joined, "id", "v", F.spark_partition_id())
+    assert [row[:2] for row in found] == [(n, 2 * n if n % 3 else 0) for n in range(3000)]
+    assert len({task for _, value, task in found if value == 0}) > 2
 
 
 def test_only_frames_known_to_be_small_are_broadcast(spark):
@@ -46,9 +56,9 @@ def test_only_frames_known_to_be_small_are_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
-@pytest.mark.parametrize("longest_list", [100, 1])
-def test_restricting_keeps_nulls_whether_it_filters_or_joins(spark, facts, monkeypatch, longest_list):
-    monkeypatch.setattr(joins, "LITERAL_VALUES", longest_list)
+@pytest.mark.parametrize("longest", [100, 1])
+def test_restricting_keeps_nulls_whether_it_filters_or_joins(spark, facts, monkeypatch, longest):
+    monkeypatch.setattr(joins, "LITERAL_VALUES", longest)
     wanted = frame(spark, zip([2, 2, None]), "k int")
     assert sorted_rows(joins.restrict_to(facts, "k", wanted), "k", "v") == [(None, "d"), (2, "c")]
     assert joins.restrict_to(facts, "k", wanted.limit(0)).isEmpty()
@@ -65,7 +75,8 @@ def test_taken_keys_match_on_nulls_and_signed_zeros(spark, monkeypatch, most_has
 
 
 def test_one_whole_row_is_kept_per_key(spark):
-    rows = frame(spark, [(1, "b", 1), (1, None, 9), (1, "b", 2), (None, "x", 0)], "k int, a string, b int")
+    records = [(1, "b", 1), (1, None, 9), (1, "b", 2), (None, "x", 0)]
+    rows = frame(spark, records, "k int, a string, b int")
     assert sorted_rows(smallest_per_key(rows, ["k"])) == [(None, "x", 0), (1, None, 9)]
     assert sorted_rows(smallest_per_key(rows, ["k"], ["b"])) == [(None, "x", 0), (1, "b", 1)]
     assert sorted_rows(greatest_per_key(rows, ["k"])) == [(None, "x", 0), (1, "b", 2)]
@@ -96,7 +107,8 @@ def test_a_row_gets_the_label_of_the_first_rule_it_breaks(spark):
 
 
 def test_violations_are_counted_for_every_kind_of_constraint(spark):
-    records = [(1, 7, "ééé"), (1, 8, "four"), (1, None, None), (65, 7, ""), (-63, 7, ""), (None, 7, "")]
+    records = [(1, 7, "ééé"), (1, 8, "four"), (1, None, None)]
+    records += [(65, 7, ""), (-63, 7, ""), (None, 7, "")]
     rows = frame(spark, records, "id long, parent int, text string")
     checks = [
         *constraints.primary_key("id"),
@@ -124,7 +136,8 @@ def test_top_k_breaks_ties_with_nulls_last(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_a_sequence_follows_its_order_however_the_input_is_split(spark, uncoalesced, partitions):
+def test_a_sequence_follows_its_order_however_the_input_is_split(spark, monkeypatch, partitions):
+    monkeypatch.setattr(ordering, "_LEAST_TASK_BYTES", 1)
     values = [None] * 5 + [3] * 200 + random.Random(1).choices(range(50), k=400)
     rows = frame(spark, zip(values), "x int").repartition(partitions)
     ascending = sorted(values, key=lambda x: -1 if x is None else x)
@@ -132,22 +145,24 @@ def test_a_sequence_follows_its_order_however_the_input_is_split(spark, uncoales
 
 
 def test_a_sequence_without_order_has_no_gaps(spark):
-    sparse = spark.range(0, 1000, numPartitions=9).where("id % 7 = 0 AND id NOT BETWEEN 200 AND 500")
+    sparse = spark.range(0, 1000, numPartitions=9).where("id % 7 = 0 AND abs(id - 350) > 150")
     numbers, ids = zip(*sorted_rows(with_sequence(sparse, "n")))
     assert list(numbers) == list(range(1, sparse.count() + 1))
     assert len(set(ids)) == len(ids)
     assert with_sequence(sparse.limit(0), "n", ["id"]).isEmpty()
 
 
-def test_copies_of_one_row_are_numbered_by_several_tasks(spark, uncoalesced):
-    copies = spark.range(0, 800, numPartitions=8).select(F.lit(1).alias("x"))
+def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
+    copies = spark.range(0, 400_000, numPartitions=8).select(F.lit(1).alias("x"))
     assert len(with_sequence(copies, "n", ["x"]).inputFiles()) >= 4
 
 
 def test_running_totals_cross_slices_and_include_ties(spark, uncoalesced):
     chance = random.Random(2)
     groups = ["hot"] * 5 + ["rare", None]
-    entries = [(chance.choice(groups), chance.randrange(60), chance.randint(-5, 9)) for _ in range(300)]
+    entries = [
+        (chance.choice(groups), chance.randrange(60), chance.randint(-5, 9)) for _ in range(300)
+    ]
     sliced = slice_by_range(frame(spark, entries, "g string, t int, x long"), ["t"])
     totals = with_running_totals(sliced, "x", ["t"], {"overall": [], "own": ["g"]})
     expected = [
@@ -163,10 +178,12 @@ def test_running_totals_cross_slices_and_include_ties(spark, uncoalesced):
 
 
 def test_a_profile_describes_empty_columns_and_empty_tables(spark):
-    rows = frame(spark, [(0.0, None, "a"), (-0.0, None, "A"), (-2.0, None, None)], "x double, y int, s string")
+    records = [(0.0, None, "a"), (-0.0, None, "A"), (-2.0, None, None)]
+    rows = frame(spark, records, "x double, y int, s string")
     assert sorted_rows(profile_columns(rows).drop("min_time", "max_time")) == [
         ("s", 1, 2, None, None, None),
         ("x", 0, 2, 1, -2.0, 0.0),
         ("y", 3, 0, 0, None, None),
     ]
-    assert rows_of(profile_columns(rows.limit(0)), "missing_count", "distinct_count") == [(0, 0)] * 3
+    of_nothing = profile_columns(rows.limit(0))
+    assert rows_of(of_nothing, "missing_count", "distinct_count") == [(0, 0)] * 3

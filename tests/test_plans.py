@@ -55,7 +55,8 @@ def test_validation_shuffles_nothing_and_reads_only_its_columns(spark, small_inp
 
 def test_a_filter_on_the_date_skips_folders_of_the_cleaned_table(spark, warehouse, plan_of):
     warehouse.create(TRIPS)
-    refresh_silver(warehouse, raw_trips(spark, [trip(), trip("2026-01-09 08:00")]), raw_zones(spark))
+    two_dates = raw_trips(spark, [trip(), trip("2026-01-09 08:00")])
+    refresh_silver(warehouse, two_dates, raw_zones(spark))
     by_name = spark.table(TRIPS.name).where("pickup_date = '2026-01-05'")
     by_job = restrict_to(warehouse.read(TRIPS), "pickup_date", cleaned(spark, [trip()]))
     for result in (by_name, by_job):

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from meterhouse.plans.gold import daily_summary, trip_enriched, zone_performance
 from meterhouse.reports import questions
 from meterhouse.tables import ZONES
-from tests.samples import cleaned, frame, rows_of, sorted_rows, trip, zone, zones
+from tests.samples import cleaned, frame, rows_of, sorted_rows, trip, values_of, zone, zones
 
 
 def daily(spark, rows):
@@ -20,7 +20,8 @@ def daily(spark, rows):
 
 def zone_tips(spark, rows):
     named = [(index, f"Zone {index}", *row) for index, row in enumerate(rows, 1)]
-    return frame(spark, named, "location_id int, zone string, total_pickup_trip long, average_tip double")
+    schema = "location_id int, zone string, total_pickup_trip long, average_tip double"
+    return frame(spark, named, schema)
 
 
 def test_a_mean_on_half_a_cent_rounds_up(spark):
@@ -60,8 +61,9 @@ def test_routes_merge_zones_that_share_a_name(spark):
 def test_only_the_total_looks_at_the_month(spark):
     stray = [trip(datetime(2009, 1, 1))] * 2
     mart = daily_summary(cleaned(spark, [*stray, trip(), trip(datetime(2026, 2, 1))]))
-    assert rows_of(questions.total_valid_trips(mart, date(2026, 1, 1), date(2026, 2, 1))) == [(1,)]
-    assert rows_of(questions.total_valid_trips(mart, date(2027, 1, 1), date(2027, 2, 1))) == [(None,)]
+    for year, expected in {2026: 1, 2027: None}.items():
+        total = questions.total_valid_trips(mart, date(year, 1, 1), date(year, 2, 1))
+        assert rows_of(total) == [(expected,)]
     assert rows_of(questions.busiest_day(mart)) == [(date(2009, 1, 1), 2)]
 
 
@@ -75,7 +77,7 @@ def test_an_anomalous_day_is_judged_against_a_mean_that_includes_it(spark):
 
 def test_revenue_is_compared_with_the_previous_row_across_gaps(spark):
     mart = daily(spark, [(4, 1, 25), (1, 1, 10), (2, 1, 30)])
-    assert rows_of(questions.running_revenue(mart), "running_total_revenue") == [(10,), (40,), (65,)]
+    assert values_of(questions.running_revenue(mart), "running_total_revenue") == [10, 40, 65]
     changes = questions.revenue_change(mart).drop("pickup_date")
     assert rows_of(changes) == [(10, None, None), (30, 10, 20), (25, 30, -5)]
 

@@ -1,4 +1,4 @@
-"""The full refresh, its audit log and its command line, when things go well and when they do not."""
+"""The full refresh, its audit log and its command line, on good days and bad."""
 
 import shutil
 from datetime import date
@@ -21,7 +21,12 @@ from tests.comparing import assert_same_rows
 from tests.samples import at, rows_of, sorted_rows, trip, values_of, write_parquet
 
 MONTH = [trip(), trip(), trip("2026-01-06 09:00", PULocationID=2), trip(fare_amount=-1.0)]
-LOOKUP = "LocationID,Borough,Zone,service_zone\n1,North,Pier,Core\n2,South,N/A,Core\n3,South,Quay,\n"
+LOOKUP = """\
+LocationID,Borough,Zone,service_zone
+1,North,Pier,Core
+2,South,N/A,Core
+3,South,Quay,
+"""
 
 
 class Site:
@@ -138,7 +143,7 @@ def test_audit_entries_default_their_count_and_time(warehouse):
     assert second == (2, "a.b", "SUCCESS", 7, at("2026-03-08 02:30"))
 
 
-def test_a_load_survives_an_audit_log_that_cannot_be_written(warehouse, tmp_path, monkeypatch, caplog):
+def test_a_load_survives_an_unwritable_audit_log(warehouse, tmp_path, monkeypatch, caplog):
     def refuse(*arguments):
         raise OSError("read-only")
 

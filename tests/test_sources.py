@@ -22,7 +22,8 @@ def read_zones(request, spark, tmp_path):
     def read(*lines: str):
         if request.param == "lines":
             numbered = reversed(list(enumerate(lines, 5)))
-            return read_csv_lines(frame(spark, numbered, "line_no long, line_text string"), RAW_ZONE)
+            table = frame(spark, numbered, "line_no long, line_text string")
+            return read_csv_lines(table, RAW_ZONE)
         path = tmp_path / "zones.csv"
         path.write_text("\r\n".join(lines), encoding="utf-8")
         return read_source(spark, str(path), RAW_ZONE, "csv")
@@ -39,7 +40,8 @@ def test_a_missing_path_and_an_unknown_format_are_refused(spark, tmp_path):
 
 def test_columns_match_by_exact_name_in_any_order(spark, tmp_path, caplog):
     table = arrow_table([trip()], RAW_TRIP)
-    pq.write_table(table.select(RAW_TRIP.names[::-1]).append_column("a note", [["x"]]), tmp_path / "a")
+    backwards = table.select(RAW_TRIP.names[::-1])
+    pq.write_table(backwards.append_column("a note", [["x"]]), tmp_path / "a")
     pq.write_table(table.rename_columns({"Airport_fee": "airport_fee"}), tmp_path / "b")
     assert read_source(spark, str(tmp_path / "a"), RAW_TRIP).toArrow().equals(table)
     assert "a note" in caplog.text
@@ -59,14 +61,15 @@ def test_parquet_columns_of_other_types_are_converted_without_loss(spark, tmp_pa
     stored = {"id": [12.0, NAN], "amount": [3, None], "moment": [moment.replace(tzinfo=UTC), None]}
     pq.write_table(pa.table(stored), tmp_path / "good")
     pq.write_table(pa.table(stored | {"id": [12.5, 1.0]}), tmp_path / "bad")
-    assert rows_of(read_source(spark, str(tmp_path / "good"), schema)) == [(12, 3.0, moment), (None,) * 3]
+    converted = read_source(spark, str(tmp_path / "good"), schema)
+    assert rows_of(converted) == [(12, 3.0, moment), (None,) * 3]
     with pytest.raises(PySparkException, match="unreadable id"):
         read_source(spark, str(tmp_path / "bad"), schema).collect()
 
 
 def test_csv_cells_keep_their_text_and_short_lines_are_filled(read_zones):
-    read = read_zones(HEADER, '"Pier, ""Old""",S1,1.0,North\\, core ', "", '#1,S1,"2"', " N/A,S1,,na,NONE")
-    assert sorted_rows(read) == [
+    lines = '"Pier, ""Old""",S1,1.0,North\\, core ', "", '#1,S1,"2"', " N/A,S1,,na,NONE"
+    assert sorted_rows(read_zones(HEADER, *lines)) == [
         (None, "na", " N/A", "NONE"),
         (1, "North\\", 'Pier, "Old"', " core "),
         (2, None, "#1", None),

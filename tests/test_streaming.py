@@ -12,8 +12,17 @@ from pyspark.errors import StreamingQueryException
 from meterhouse.dataset import Dataset
 from meterhouse.plain_sql import statement
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming import records, summaries
+from meterhouse.streaming import records
 from meterhouse.streaming.feed import Feed
+from meterhouse.streaming.summaries import (
+    ACTIVITY_SPELLS,
+    DEMAND_WINDOWS,
+    keep_activity_spells,
+    keep_daily_mart,
+    keep_demand_windows,
+    keep_reject_alerts,
+    keep_zone_performance,
+)
 from meterhouse.streaming.tally import Tally
 from meterhouse.tables import (
     BRONZE_TRIPS,
@@ -50,27 +59,19 @@ def feed_roughly(start, warehouse: Warehouse, source: str, folder: Path) -> None
     start(warehouse, feed).awaitTermination()
 
 
-@pytest.mark.parametrize(
-    ("job", "stored", "package", "name"),
-    [
-        (summaries.keep_daily_mart, DAILY_MART.name, "plans", "gold_daily_mart_refresh"),
-        (summaries.keep_zone_performance, LIVE_ZONE_PERFORMANCE.name, "plans", "gold_zone_performance"),
-        (summaries.keep_reject_alerts, REJECT_ALERTS.name, "streaming", "stream_reject_rate_alerts"),
-        (
-            summaries.keep_demand_windows,
-            summaries.DEMAND_WINDOWS.view,
-            "streaming",
-            "stream_zone_demand_windows",
-        ),
-        (
-            summaries.keep_activity_spells,
-            summaries.ACTIVITY_SPELLS.view,
-            "streaming",
-            "stream_zone_activity_spells",
-        ),
-    ],
-)
-def test_summaries_count_every_trip_once(spark, inputs, warehouse, tmp_path, job, stored, package, name):
+# Where each job stores its result, and the statement that this result must match.
+SUMMARIES = {
+    keep_daily_mart: (DAILY_MART.name, "plans", "gold_daily_mart_refresh"),
+    keep_zone_performance: (LIVE_ZONE_PERFORMANCE.name, "plans", "gold_zone_performance"),
+    keep_reject_alerts: (REJECT_ALERTS.name, "streaming", "stream_reject_rate_alerts"),
+    keep_demand_windows: (DEMAND_WINDOWS.view, "streaming", "stream_zone_demand_windows"),
+    keep_activity_spells: (ACTIVITY_SPELLS.view, "streaming", "stream_zone_activity_spells"),
+}
+
+
+@pytest.mark.parametrize("job", SUMMARIES)
+def test_summaries_count_every_trip_once(spark, inputs, warehouse, tmp_path, job):
+    stored, package, name = SUMMARIES[job]
     data = Dataset(spark, inputs)
     warehouse.create(DAILY_MART, LIVE_ZONE_PERFORMANCE, REJECT_ALERTS)
     start = partial(job, zones=data.zones)
@@ -109,7 +110,7 @@ def test_an_alert_is_raised_and_then_withdrawn(spark, warehouse, tmp_path):
     def alerts_after(name, rows):
         write_parquet(tmp_path / "feed" / name, rows)
         feed = Feed(str(tmp_path / "feed"))
-        summaries.keep_reject_alerts(warehouse, feed, zones(spark)).awaitTermination()
+        keep_reject_alerts(warehouse, feed, zones(spark)).awaitTermination()
         return sorted_rows(warehouse.read(REJECT_ALERTS))
 
     good, bad = trip(VendorID=None), trip(VendorID=None, passenger_count=None)
@@ -125,4 +126,4 @@ def test_a_tally_drops_what_cancels_out_and_folds_its_batches(spark, warehouse):
         with warehouse.change() as change:
             tally.add(change, frame(spark, rows, SPELL_CHANGES.schema))
     assert warehouse.batch_count(SPELL_CHANGES) == 1
-    assert sorted_rows(tally.read(warehouse), "pickup_location_id", "total_trip") == [(2, 5), (3, 1)]
+    assert sorted_rows(tally.read(warehouse)) == [(2, noon, noon, 5), (3, noon, noon, 1)]

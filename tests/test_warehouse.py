@@ -7,17 +7,23 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from meterhouse.operators.constraints import ConstraintViolation, ForeignKey, max_length, primary_key
+from meterhouse.operators.constraints import (
+    ConstraintViolation,
+    ForeignKey,
+    max_length,
+    primary_key,
+)
 from meterhouse.sources.folders import FileSystem
 from meterhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from meterhouse.sources.warehouse import Table, Warehouse
 from meterhouse.tables import INT, TEXT, columns
 from tests.samples import frame, sorted_rows
 
-OWNERS = Table("pets.owners", columns(id=INT, name=TEXT), (*primary_key("id"), max_length("name", 3)))
+NAMED = columns(id=INT, name=TEXT)
+OWNERS = Table("pets.owners", NAMED, (*primary_key("id"), max_length("name", 3)))
 DOGS = Table(
     "pets.dogs",
-    columns(id=INT, name=TEXT),
+    NAMED,
     (ForeignKey("owner_known", "id", "id"),),
     parent=OWNERS,
     partition_by="id",
@@ -35,14 +41,16 @@ def local(location: str) -> Path:
 
 def test_sql_users_see_each_replacement_and_append(spark, warehouse, rows):
     warehouse.create(OWNERS, DOGS)
-    warehouse.publish_view("pets.names", "SELECT name FROM pets.owners UNION SELECT name FROM pets.dogs")
+    all_names = "SELECT name FROM pets.owners UNION SELECT name FROM pets.dogs"
+    warehouse.publish_view("pets.names", all_names)
     assert spark.table("pets.names").isEmpty()
     assert warehouse.replace(OWNERS, rows((1, "old"))) == 1
     assert warehouse.replace(OWNERS, rows((1, "a"), (2, "b"))) == 2
     warehouse.append(DOGS, rows((1, "c")))
     assert sorted_rows(spark.table("pets.names")) == [("a",), ("b",), ("c",)]
     warehouse.append(DOGS, rows((None, "d")))
-    assert sorted_rows(spark.table("pets.dogs"), "id", "name", "batch") == [(None, "d", 2), (1, "c", 1)]
+    dogs = spark.table("pets.dogs")
+    assert sorted_rows(dogs, "id", "name", "batch") == [(None, "d", 2), (1, "c", 1)]
 
 
 @pytest.mark.parametrize(
@@ -109,6 +117,15 @@ def test_readers_keep_their_rows_through_appends_and_compaction(warehouse, rows)
     assert [local(folder).name for folder in warehouse.superseded_folders(OWNERS)] == ["v000000"]
 
 
+def test_warehouses_with_different_prefixes_leave_each_other_alone(spark, tmp_path, rows):
+    for prefix in ("", "dev_"):
+        warehouse = Warehouse(spark, str(tmp_path / f"{prefix}data"), prefix)
+        warehouse.create(OWNERS)
+        warehouse.replace(OWNERS, rows((1, prefix[:3])))
+    assert sorted_rows(spark.table("pets.owners")) == [(1, "")]
+    assert sorted_rows(spark.table("dev_pets.owners")) == [(1, "dev")]
+
+
 def test_a_root_may_have_spaces_and_quotes_in_its_name(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "the team's data"))
     warehouse.create(OWNERS)
