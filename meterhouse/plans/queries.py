@@ -118,9 +118,9 @@ def silver_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_append_new_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver, offer it the deliveries, and return the trips that it took in."""
+    """Store the month's trips, offer the deliveries, and return the trips that were taken in."""
     data = Dataset(spark, folder)
-    warehouse = trial_silver(data)
+    warehouse = _with_trips(data)
     increments.append_new_trips(warehouse, data.table("landing_files"), data.landed_trips)
     inserted = increments.appended_trips(warehouse)
     return inserted.select("trip_id", *TRIP_KEY, "total_amount", "file_id")
@@ -148,20 +148,22 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver and gold, and return the daily view."""
-    return trial_warehouse(Dataset(spark, folder)).by_name(gold.DAILY_SUMMARY)
+    """Store the month's trips, build gold from them, and return the daily view."""
+    warehouse = _with_trips(Dataset(spark, folder))
+    gold.refresh_gold(warehouse, warehouse.read(TRIPS))
+    return warehouse.by_name(gold.DAILY_SUMMARY)
 
 
 def gold_trip_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver, publish the views, and return that of the trips with their zone names."""
-    warehouse = trial_silver(Dataset(spark, folder))
+    """Store the month's trips, and return the view of them with their zone names."""
+    warehouse = _with_trips(Dataset(spark, folder))
     gold.publish_views(warehouse)
     return warehouse.by_name(gold.TRIP_ENRICHED)
 
 
 def gold_zone_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver, publish the views, and return that of the zones' figures."""
-    warehouse = trial_silver(Dataset(spark, folder))
+    """Store the month's trips, and return the view of the zones' figures."""
+    warehouse = _with_trips(Dataset(spark, folder))
     gold.publish_views(warehouse)
     return warehouse.by_name(gold.ZONE_PERFORMANCE)
 
@@ -186,3 +188,10 @@ def _with_zones(data: Dataset) -> Warehouse:
     warehouse = data.new_warehouse(ZONES)
     warehouse.replace(ZONES, data.zones)
     return warehouse
+
+
+def _with_trips(data: Dataset) -> Warehouse:
+    warehouse = _with_zones(data)
+    warehouse.replace(TRIPS, silver.number_trips(silver.project_trips(data.valid_raw_trips)))
+    warehouse.create(TRIPS, ISSUES, DAILY_MART, LOAD_AUDIT)
+    return warehouse
