@@ -7,9 +7,9 @@ further arithmetic is exact, and a result is rounded once, halves away from zero
 Casting each row to a decimal would do that too, but it goes through text and is several times
 slower. Amounts are scaled to whole numbers instead, and only the rare value with more than six
 places or of extreme size takes the decimal route.
-"""
 
-from decimal import Decimal
+Amounts are passed as column names or SQL text, so that view definitions can share the arithmetic.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,25 +35,25 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
 
 
 def to_millionths(amount: str) -> Column:
-    """The named column taken to six places, as a whole number of millionths."""
+    """The amount taken to six places, as a whole number of millionths."""
     return F.expr(_millionths_sql(amount))
 
 
 def to_cents(amount: str) -> Column:
-    """The named column taken to six places and then rounded to a whole number of cents."""
+    """The amount taken to six places and then rounded to a whole number of cents."""
     # 0.0049995 is the least fraction that becomes half a cent at six places.
     whole = f"floor(abs({amount}) * 100)"
     next_cent = f"int(abs({amount}) >= ({whole} * 1e5 + 49995) / 1e7)"
     return F.expr(f"if({amount} < 0, -1, 1) * ({whole} + {next_cent})")
 
 
-def from_cents(cents: Column, precision: int) -> Column:
+def from_cents(cents: str, precision: int) -> Column:
     """A whole number of cents as a decimal with two places."""
-    return to_fixed(cents.cast(DecimalType(19, 0)) * Decimal("0.01"), precision)
+    return to_fixed(f"({cents}) * 0.01BD", precision)
 
 
 def exact_sum(amount: str) -> Column:
-    """Aggregate: the exact sum of the named column, whatever the order of the rows."""
+    """Aggregate: the exact sum of the amount, whatever the order of the rows."""
     return F.expr(exact_sum_sql(amount))
 
 
@@ -64,22 +64,21 @@ def exact_sum_sql(amount: str) -> str:
 
 
 def sum_of_millionths(millionths: str) -> Column:
-    """Aggregate: the exact sum, in units, of a named column that counts millionths."""
+    """Aggregate: the exact sum, in units, of a column that counts millionths."""
     return F.expr(_sum_of_parts_sql(f"{millionths} div {MILLION}", f"{millionths} % {MILLION}"))
 
 
-def rounded_mean(total: Column, count: Column, precision: int, places: int = 2) -> Column:
-    """``total / count`` rounded once, where a decimal division would round twice."""
-    doubled = total.cast(EXACT) * (2 * 10**places)
-    steps = int_div(doubled + F.when(total < 0, -count).otherwise(count), 2 * count)
-    return to_fixed(steps.cast(DecimalType(19, 0)) * Decimal(1).scaleb(-places), precision, places)
+def rounded_mean(total: str, count: str, precision: int) -> Column:
+    """``total / count`` rounded to cents once, where a decimal division would round twice."""
+    half = f"if({total} < 0, -1, 1) * ({count})"
+    return from_cents(f"(200 * {total} + {half}) div (2 * ({count}))", precision)
 
 
-def to_fixed(value: Column, precision: int, places: int = 2) -> Column:
-    """Round to a decimal type. A value that does not fit fails the job, in any ANSI mode."""
-    target = DecimalType(precision, places)
-    message = F.concat(value.cast("string"), F.lit(f" does not fit {target.simpleString()}"))
-    return F.coalesce(value.try_cast(target), F.when(value.isNotNull(), F.raise_error(message)))
+def to_fixed(value: str, precision: int) -> Column:
+    """Round to a decimal of two places. A value that does not fit fails, in any ANSI mode."""
+    kind = f"decimal({precision},2)"
+    failure = f"raise_error(string({value}) || ' does not fit {kind}')"
+    return F.expr(f"if({value} IS NULL, NULL, coalesce(try_cast({value} AS {kind}), {failure}))")
 
 
 def _millionths_sql(amount: str, less: str = "0") -> str:

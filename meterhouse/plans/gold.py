@@ -109,14 +109,13 @@ def daily_totals(trips: DataFrame) -> DataFrame:
 
 def daily_figures(totals: DataFrame) -> DataFrame:
     """Turn :func:`daily_totals` into the rows of the mart, each figure rounded once."""
-    trips = F.col("total_trip")
     return totals.select(
         "pickup_date",
         "total_trip",
-        to_fixed(F.col("revenue"), 12).alias("total_revenue"),
-        rounded_mean(F.col("fares"), trips, 10).alias("average_fare"),
-        rounded_mean(F.col("miles"), trips, 10).alias("average_distance"),
-        rounded_mean(F.col("seconds"), trips * 60, 10).alias("average_duration"),
+        to_fixed("revenue", 12).alias("total_revenue"),
+        rounded_mean("fares", "total_trip", 10).alias("average_fare"),
+        rounded_mean("miles", "total_trip", 10).alias("average_distance"),
+        rounded_mean("seconds", "60 * total_trip", 10).alias("average_duration"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterhouse.functions.numbers import exact_sum, to_fixed
+from meterhouse.functions.numbers import exact_sum_sql, to_fixed
 
 
 def trip_count(name: str = "total_trip") -> Column:
@@ -18,4 +18,4 @@ def revenue(name: str = "total_revenue") -> Column:
 
 def revenue_in_cents(name: str = "total_revenue") -> Column:
     """The exact sum of the trips' whole bills, rounded once to two places."""
-    return to_fixed(exact_sum("total_amount"), 18).alias(name)
+    return to_fixed(exact_sum_sql("total_amount"), 18).alias(name)

@@ -34,13 +34,15 @@ def zone_running_revenue(trips: DataFrame) -> DataFrame:
     """Each zone's daily revenue, its running total, and its change from the last active date."""
     zone = ["pickup_location_id"]
     days = trips.groupBy(*zone, "pickup_date").agg(revenue_in_cents("revenue"))
-    return days.withColumns(
+    tracked = days.withColumns(
         {
-            "running_revenue": to_fixed(running_total("revenue", "pickup_date", zone), 18),
+            "running_revenue": running_total("revenue", "pickup_date", zone),
             "previous_date": previous("pickup_date", "pickup_date", zone),
-            "revenue_change": to_fixed(change_from_previous("revenue", "pickup_date", zone), 18),
+            "revenue_change": change_from_previous("revenue", "pickup_date", zone),
         }
     )
+    amounts = ("running_revenue", "revenue_change")
+    return tracked.withColumns({name: to_fixed(name, 18) for name in amounts})
 
 
 def trip_running_revenue(trips: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def trip_running_revenue(trips: DataFrame) -> DataFrame:
     )
     return join_large(bills, totals, instant, counts=instants).select(
         *instant,
-        from_cents(F.col("cents"), 18).alias("revenue"),
-        from_cents(F.col("city"), 22).alias("city_running_revenue"),
-        from_cents(F.col("zone"), 22).alias("zone_running_revenue"),
+        from_cents("cents", 18).alias("revenue"),
+        from_cents("city", 22).alias("city_running_revenue"),
+        from_cents("zone", 22).alias("zone_running_revenue"),
     )
 
 

@@ -18,7 +18,8 @@ class FileSystem:
     """The Hadoop file system of one location, configured like the session."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        classes = spark._jvm.org.apache.hadoop.fs
+        self._path, self._glob = classes.Path, classes.GlobFilter
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
 
@@ -29,12 +30,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def children(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        return sorted(item.getPath().getName() for item in self._list(folder))
+    def children(self, folder: str, pattern: str = "[!.]*") -> list[str]:
+        """The sorted names in a folder that match a glob; none if it does not exist."""
+        return sorted(item.getPath().getName() for item in self._list(folder, pattern))
 
-    def count_children(self, folder: str) -> int:
-        return len(self._list(folder))
+    def count_children(self, folder: str, pattern: str) -> int:
+        return len(self._list(folder, pattern))
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
@@ -47,8 +48,10 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def _list(self, folder: str) -> Sequence:
-        return self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ()
+    def _list(self, folder: str, pattern: str) -> Sequence:
+        if not self.exists(folder):
+            return ()
+        return self._hadoop.listStatus(self._path(folder), self._glob(pattern))
 
 
 class TemporaryFolder(FileSystem):

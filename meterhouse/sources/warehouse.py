@@ -50,6 +50,10 @@ class Table:
         return {column.name: column.dataType.simpleString() for column in self.schema}
 
 
+class ConcurrentChange(RuntimeError):
+    """Another process wrote to a table while this one was staging rows for it."""
+
+
 class Warehouse:
     """The tables under one root folder, known to SQL users as ``<prefix><layer>.<table>``.
 
@@ -131,6 +135,7 @@ class Warehouse:
             with TemporaryFolder(self.spark, self._changes("staged")) as staging:
                 change = Change(self, staging)
                 yield change
+                change.require_no_other_writer()
                 self._files.move(change.folder, self._changes("committed", name or staging.name))
             self._complete_committed()
 
@@ -142,17 +147,19 @@ class Warehouse:
 
     def version(self, table_name: str) -> int:
         """How often the table has been replaced."""
-        return max(map(_version_number, self._files.children(self._folder(table_name))), default=0)
+        return max(self._versions(table_name), default=0)
 
     def batch_count(self, table: Table) -> int:
         """How many separate writes the table's rows now lie in; 0 if it has no rows."""
-        return self._files.count_children(self._location(table.name))
+        return self._files.count_children(self._location(table.name), "batch=*")
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Earlier versions of the table, which may be removed once nothing reads them."""
-        folder = self._folder(table.name)
-        names = sorted(self._files.children(folder), key=_version_number)
-        return [f"{folder}/{name}" for name in names[:-1]]
+        earlier = sorted(self._versions(table.name))[:-1]
+        return [f"{self._folder(table.name)}/{_version_name(number)}" for number in earlier]
+
+    def _versions(self, table_name: str) -> list[int]:
+        return [int(name[1:]) for name in self._files.children(self._folder(table_name), "v[0-9]*")]
 
     def _complete_committed(self) -> None:
         for name in self._files.children(self._changes("committed")):
@@ -165,9 +172,11 @@ class Warehouse:
 
     def _move_in(self, source: str, target: str) -> None:
         """Move a new version in whole, or a new batch into the version that is there."""
-        for name in self._files.children(source):
-            move = self._move_in if self._files.exists(f"{target}/{name}") else self._files.move
-            move(f"{source}/{name}", f"{target}/{name}")
+        for version in self._files.children(source):
+            if not self._files.exists(f"{target}/{version}"):
+                self._files.move(f"{source}/{version}", f"{target}/{version}")
+            for batch in self._files.children(f"{source}/{version}"):
+                self._files.move(f"{source}/{version}/{batch}", f"{target}/{version}/{batch}")
 
     def _point_catalog_at(self, table_name: str) -> None:
         location = _quoted(self._location(table_name))
@@ -191,6 +200,7 @@ class Change:
         self.folder = f"{staging.path}/checked"
         self._staging = staging
         self._replaced: dict[str, str] = {}
+        self._found: list[tuple[Table, tuple[int, int]]] = []
         staging.make_folder(self.folder)
 
     def read(self, table: Table) -> DataFrame:
@@ -205,21 +215,34 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Stage further rows and return their number. Keys are checked among these rows only."""
-        version = self._version_folder(table, ahead=0)
-        return self._stage(table, rows, f"{version}/batch={self.warehouse.batch_count(table) + 1}")
+        version, batches = self._begin(table)
+        return self._stage(table, rows, f"{self._folder_of(table, version)}/batch={batches + 1}")
 
     def clear(self, *tables: Table) -> None:
         """Stage an empty version of each table that has rows."""
         for table in filter(self.warehouse.batch_count, tables):
             self._next_version(table)
 
+    def require_no_other_writer(self) -> None:
+        """Guard against an overlapping run: the tables must still be as this change found them."""
+        for table, state in self._found:
+            if self._state(table) != state:
+                raise ConcurrentChange(f"{table.name} was changed by another writer")
+
+    def _begin(self, table: Table) -> tuple[int, int]:
+        self._found.append((table, state := self._state(table)))
+        return state
+
+    def _state(self, table: Table) -> tuple[int, int]:
+        return self.warehouse.version(table.name), self.warehouse.batch_count(table)
+
     def _next_version(self, table: Table) -> str:
-        folder = self._replaced[table.name] = self._version_folder(table, ahead=1)
+        version, _ = self._begin(table)
+        folder = self._replaced[table.name] = self._folder_of(table, version + 1)
         self._staging.make_folder(folder)
         return folder
 
-    def _version_folder(self, table: Table, ahead: int) -> str:
-        version = self.warehouse.version(table.name) + ahead
+    def _folder_of(self, table: Table, version: int) -> str:
         return f"{self.folder}/{table.name}/{_version_name(version)}"
 
     def _stage(self, table: Table, rows: DataFrame, batch: str) -> int:
@@ -277,7 +300,3 @@ def _quoted(text: str) -> str:
 
 def _version_name(number: int) -> str:
     return f"v{number:06d}"
-
-
-def _version_number(name: str) -> int:
-    return int(name.removeprefix("v"))

@@ -44,9 +44,8 @@ def test_amounts_are_scaled_and_summed_like_decimals(spark, amounts):
     exact = [six_places(amount) for amount in amounts]
     rows = frame(spark, zip(amounts), "x double")
     assert values_of(rows, numbers.to_millionths("x")) == [each * 10**6 for each in exact]
-    assert values_of(rows, numbers.from_cents(numbers.to_cents("x"), 18)) == [
-        half_up(each, 2) for each in exact
-    ]
+    cents = rows.select(numbers.to_cents("x").alias("c"))
+    assert values_of(cents, numbers.from_cents("c", 18)) == [half_up(each, 2) for each in exact]
     assert values_of(rows, numbers.exact_sum("x")) == [sum(exact)]
 
 
@@ -61,13 +60,13 @@ def test_means_are_rounded_once_and_away_from_zero(spark):
     just_under_half_a_cent = Decimal("1004999999999.999999"), 10**12
     cases = [(Decimal("2.01"), 2), (Decimal("-2.01"), 2), just_under_half_a_cent, (None, 1)]
     rows = frame(spark, cases, "total decimal(28,6), n long")
-    means = values_of(rows, numbers.rounded_mean(F.col("total"), F.col("n"), 10))
+    means = values_of(rows, numbers.rounded_mean("total", "n", 10))
     assert means == [Decimal("1.01"), Decimal("-1.01"), Decimal("1.00"), None]
 
 
 def test_a_value_too_large_for_its_type_fails(spark):
     with pytest.raises(PySparkException, match="does not fit"):
-        spark.range(1000, 1001).select(numbers.to_fixed(F.col("id"), 5)).collect()
+        spark.range(1000, 1001).select(numbers.to_fixed("id", 5)).collect()
 
 
 def test_whole_numbers_round_half_to_even(spark):

@@ -15,7 +15,7 @@ from meterhouse.operators.constraints import (
 )
 from meterhouse.sources.folders import FileSystem
 from meterhouse.sources.scratch import materialize, scratch_scope, shared_folder
-from meterhouse.sources.warehouse import Table, Warehouse
+from meterhouse.sources.warehouse import ConcurrentChange, Table, Warehouse
 from meterhouse.tables import INT, TEXT, columns
 from tests.samples import frame, sorted_rows
 
@@ -104,6 +104,14 @@ def test_the_next_writer_completes_a_change_that_died_while_moving_in(
     assert sorted_rows(restarted.read(DOGS)) == [(1, "rex")]
 
 
+def test_of_two_overlapping_runs_the_slower_one_is_refused(spark, warehouse, rows):
+    with pytest.raises(ConcurrentChange), warehouse.change() as slower:
+        slower.replace(OWNERS, rows((1, "a")))
+        Warehouse(spark, warehouse.root).replace(OWNERS, rows((2, "b")))
+    (local(warehouse.root) / "pets/owners/notes.txt").touch()
+    assert sorted_rows(warehouse.read(OWNERS)) == [(2, "b")]
+
+
 def test_readers_keep_their_rows_through_appends_and_compaction(warehouse, rows):
     warehouse.append(OWNERS, rows((1, "a")))
     earlier = warehouse.read(OWNERS)
