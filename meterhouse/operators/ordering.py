@@ -67,7 +67,7 @@ def with_running_totals(
     for name, by in totals.items():
         opening = _carried_in(sliced, F.col(value), by, name)
         ledger = ledger.unionByName(opening, allowMissingColumns=True)
-    ledger = ledger.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    ledger = ledger.repartitionById(_tasks_for(sliced), SLICE)
     for name, by in totals.items():
         so_far = Window.partitionBy(SLICE, *by).orderBy(F.asc_nulls_first("_entry"), *order)
         ledger = ledger.withColumn(name, F.sum(name).over(so_far))
@@ -80,12 +80,17 @@ def _sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The number of tasks is fixed, or adaptive execution would see how well copies compress and put
     them together again.
     """
-    tasks = min(shuffle_partitions(rows.sparkSession), 1 + planned_bytes(rows) // _LEAST_TASK_BYTES)
+    tasks = _tasks_for(rows)
     spread = rows.withColumn("_origin", F.spark_partition_id())
     return spread.repartitionByRange(tasks, *order, "_origin").sortWithinPartitions(*order)
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession), 1 + planned_bytes(rows) // _LEAST_TASK_BYTES)
+
+
 def _carried_in(sliced: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
+    """What the earlier slices add up to. The window sees one row per slice, not the rows in it."""
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(SLICE, *by).agg(F.sum(value).alias(name))
     return per_slice.withColumn(name, zero_fill(F.sum(name).over(earlier)))

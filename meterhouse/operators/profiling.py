@@ -16,13 +16,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     column, so neither a frequent value nor a column of unique values overloads a task.
     """
     slots = [_slot(field.dataType) for field in rows.schema]
-    cells = ", ".join(
-        f"{index}, " + ", ".join(
-            f"CAST({f'`{name}`' if slot == own else 'NULL'} AS {kind})"
-            for slot, kind in _SLOT_TYPES.items()
-        )
-        for index, (name, own) in enumerate(zip(rows.columns, slots))
-    )
+    cells = ", ".join(_cell(index, name, slots[index]) for index, name in enumerate(rows.columns))
     stacked = rows.selectExpr(f"stack({len(slots)}, {cells}) AS (index, {', '.join(_SLOT_TYPES)})")
     values = stacked.groupBy(*stacked.columns).count()
     is_missing = F.isnull("number") & F.isnull("time") & F.isnull("text")
@@ -57,5 +51,12 @@ def _slot(kind: T.DataType) -> str:
     return "time" if isinstance(kind, T.TimestampNTZType) else "text"
 
 
+def _cell(index: int, name: str, own_slot: str) -> str:
+    """SQL for a column's number and its value, in the slot of its type beside nulls."""
+    values = (f"`{name}`" if slot == own_slot else "NULL" for slot in _SLOT_TYPES)
+    casts = (f"CAST({value} AS {kind})" for value, kind in zip(values, _SLOT_TYPES.values()))
+    return f"{index}, {', '.join(casts)}"
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")))

@@ -22,6 +22,7 @@ from meterhouse.plans.silver import (
     valid_trips,
 )
 from meterhouse.session import side_by_side
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import (
     DAILY_MART,
@@ -48,7 +49,7 @@ def append_new_trips(warehouse: Warehouse, files: DataFrame, landed: DataFrame)
         issues = quality_issues(classify_trips(offered, zones), LANDED_TRIPS.name)
         load.rows, _ = side_by_side(
             warehouse.spark,
-            lambda: _append_unknown(change, project_trips(valid, *ARRIVAL)),
+            lambda: _append_unknown(change, materialize(project_trips(valid, *ARRIVAL))),
             lambda: append_issues(change, issues),
         )
     return load.rows

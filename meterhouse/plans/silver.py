@@ -1,7 +1,5 @@
 """Silver: the zone dimension, the valid trips, and the quarantine of all other trips."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from meterhouse.operators.keyed import smallest_per_key
 from meterhouse.operators.ordering import with_sequence
 from meterhouse.operators.validation import Rule, classify, rejected
 from meterhouse.plans.audit import audited
-from meterhouse.session import side_by_side
+from meterhouse.session import once_per_context, side_by_side
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import (
     BRONZE_TRIPS,
@@ -178,10 +176,7 @@ def append_issues(change: Change, issues: DataFrame) -> int:
     return change.append(ISSUES, number_issues(issues, start))
 
 
-# Nearly every job starts with these expressions, so they are built only once.
-
-
-@cache
+@once_per_context
 def _recorded_facts() -> tuple[Column, ...]:
     return (
         to_int("VendorID").alias("vendor_id"),
@@ -192,7 +187,7 @@ def _recorded_facts() -> tuple[Column, ...]:
     )
 
 
-@cache
+@once_per_context
 def _time_features() -> tuple[Column, ...]:
     pickup, dropoff = TRIP_TIMES
     return (

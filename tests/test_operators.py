@@ -157,7 +157,9 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
     assert len(with_sequence(copies, "n", ["x"]).inputFiles()) >= 4
 
 
-def test_running_totals_cross_slices_and_include_ties(spark, uncoalesced):
+@pytest.mark.parametrize("task_bytes", [1, 10**6])
+def test_running_totals_cross_slices_and_include_ties(spark, uncoalesced, monkeypatch, task_bytes):
+    monkeypatch.setattr(ordering, "_LEAST_TASK_BYTES", task_bytes)
     chance = random.Random(2)
     groups = ["hot"] * 5 + ["rare", None]
     entries = [
