@@ -21,7 +21,9 @@ from meterhouse.tables import (
     DAILY_MART,
     ISSUES,
     LOAD_AUDIT,
+    ROUTE,
     TRIP_KEY,
+    TRIP_TIMES,
     TRIPS,
     ZONES,
 )
@@ -140,11 +142,13 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver, replay its quarantine with the revisions, and show each issue's two labels."""
     data = Dataset(spark, folder)
     warehouse = trial_silver(data)
-    issues = warehouse.read(ISSUES)
+    before = warehouse.read(ISSUES).withColumnRenamed("error_type", "old_error_type")
     lookup.replay_quarantine(warehouse, data.table("zone_revisions"))
-    checked = lookup.revalidate(issues, warehouse.read(ZONES))
-    labelled = silver.project_trips(checked, "old_error_type", "error_type")
-    return labelled.selectExpr(*silver.TRIP_ORDER, "old_error_type", "error_type AS new_error_type")
+    after = warehouse.read(ISSUES).selectExpr("issue_id", "error_type AS new_error_type")
+    raw_columns = (*silver.RAW_TIMES, *silver.RAW_ROUTE, "total_amount")
+    labels = ("old_error_type", "new_error_type")
+    compared = silver.restore_trips(before, *raw_columns).join(after, "issue_id", "left")
+    return compared.select(*raw_columns, *labels).toDF(*TRIP_TIMES, *ROUTE, "total_amount", *labels)
 
 
 def gold_daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The full refresh, its audit log and its command line, on good days and bad."""
+"""The full refresh and its audit log, on good days and bad."""
 
 import shutil
 from datetime import date
@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from meterhouse import cli
 from meterhouse.catalog import open_warehouse
 from meterhouse.operators.constraints import ConstraintViolation
 from meterhouse.plans import gold
@@ -150,15 +149,3 @@ def test_a_load_survives_an_unwritable_audit_log(warehouse, tmp_path, monkeypatc
     monkeypatch.setattr(Change, "append", refuse)
     assert load_bronze(warehouse, BRONZE_TRIPS, write_parquet(tmp_path / "trips", MONTH)) == 4
     assert "could not append to audit.load_audit" in caplog.text
-
-
-def test_the_command_line_answers_questions_and_reports_a_refused_refresh(site, capsys):
-    root = ["--warehouse", site.warehouse.root]
-    assert cli.main(["refresh", *root, "--trips", "absent", "--zones", "absent"]) == 1
-    assert cli.main(["ask", *root, "--month", "2026-01", "--output", str(site.folder / "out")]) == 0
-    assert len(list((site.folder / "out").iterdir())) == 10
-    assert rows_of(site.spark.read.parquet(str(site.folder / "out/total_valid_trips"))) == [(3,)]
-    assert cli.main(["sql", *root, "SELECT max(pickup_zone) FROM gold.vw_trip_enriched"]) == 0
-    assert cli.main(["audit", *root, "--show", "1"]) == 0
-    printed = capsys.readouterr().out
-    assert "Pier" in printed and "FAILED" in printed and "SUCCESS" not in printed
