@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import minutes_between
+from meterhouse.functions.clock import date_of, minutes_between
+from meterhouse.operators.joins import join_small
 from meterhouse.operators.ordering import slice_by_range, with_running_totals, with_sequence
+from meterhouse.operators.quantiles import exact_quantiles
 from meterhouse.plans.audit import FAILED, SUCCESS
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.tables import LOAD_AUDIT
 
@@ -67,6 +70,19 @@ def audit_failure_streaks(log: DataFrame) -> DataFrame:
     )
 
 
+def audit_short_loads(log: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Loads that succeeded with suspiciously few rows, for their table in their month.
+
+    The refresh stops only for a file with no rows at all. One that was cut short passes it.
+    """
+    peers = ["target_table", "month"]
+    month = F.trunc(date_of("execution_time"), "month")
+    loads = log.where(F.col("status") == SUCCESS).withColumn("month", month)
+    usual = materialize(exact_quantiles(loads, "rows_processed", peers, {"usual_rows": 0.5}))
+    is_short = F.col("rows_processed") < min_share * F.col("usual_rows")
+    return join_small(loads, usual, peers).where(is_short).drop("status", "month")
+
+
 def relation_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` that each named table or view has now."""
     counts = (

@@ -145,6 +145,11 @@ def trip_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.trip_running_revenue(Dataset(spark, folder).trips)
 
 
+def net_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue without repeated bills and refunds."""
+    return revenue.net_daily_revenue(Dataset(spark, folder).classified_trips)
+
+
 def payment_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Payment types and tipping by pickup borough."""
     data = Dataset(spark, folder)
@@ -264,6 +269,11 @@ def vendor_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.vendor_daily_quality(Dataset(spark, folder).classified_trips)
 
 
+def vendor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which most of a vendor's trips were rejected."""
+    return quality.vendor_outages(Dataset(spark, folder).classified_trips)
+
+
 def total_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Totals that differ from the sum of their charges."""
     return quality.total_amount_mismatches(Dataset(spark, folder).valid_raw_trips)
@@ -320,3 +330,8 @@ def audit_table_health(spark: SparkSession, folder: str) -> DataFrame:
 def audit_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Series of failed loads and how long they lasted."""
     return loads.audit_failure_streaks(Dataset(spark, folder).table("load_audit"))
+
+
+def audit_short_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful loads with less than half their table's usual rows."""
+    return loads.audit_short_loads(Dataset(spark, folder).table("load_audit"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.clock import date_of
 from meterhouse.functions.numbers import from_cents, to_cents, to_fixed
 from meterhouse.operators.intervals import join_as_of
 from meterhouse.operators.joins import attach_stats, join_large, join_small
@@ -15,8 +16,9 @@ from meterhouse.operators.series import (
     share_of,
 )
 from meterhouse.plans.gold import with_zone_names
+from meterhouse.plans.silver import project_trips
 from meterhouse.reports.measures import revenue, revenue_in_cents, trip_count
-from meterhouse.tables import ROUTE
+from meterhouse.tables import ROUTE, TRIP_KEY
 
 
 def zone_revenue_rank(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -70,6 +72,27 @@ def trip_running_revenue(trips: DataFrame) -> DataFrame:
     )
 
 
+def net_daily_revenue(classified: DataFrame) -> DataFrame:
+    """How much of each date's billed revenue is left once repeats and refunds are taken off.
+
+    The mart counts every valid record and no refund. Here a journey counts once, with its greatest
+    valid bill, less its greatest refund up to that amount.
+    """
+    bills = project_trips(classified, "error_type").withColumn("cents", to_cents("total_amount"))
+    charge = F.when(F.isnull("error_type"), F.col("cents"))
+    journeys = bills.where("error_type IS NULL OR cents < 0").groupBy(*TRIP_KEY).agg(
+        F.sum(charge).alias("billed"), F.max(charge).alias("due"), F.min("cents").alias("lowest")
+    )
+    days = journeys.dropna(subset="due").groupBy(date_of("pickup_datetime").alias("pickup_date"))
+    totals = days.agg(
+        F.sum("billed").alias("billed"),
+        F.expr("sum(billed - due) AS repeated"),
+        F.expr("sum(least(due, greatest(-lowest, 0))) AS refunded"),
+    ).selectExpr("*", "billed - repeated - refunded AS net")
+    amounts = (from_cents(name, 18).alias(f"{name}_revenue") for name in totals.columns[1:])
+    return totals.select("pickup_date", *amounts)
+
+
 def payment_behavior(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """How riders pay and tip in each pickup borough."""
     keys = ["pickup_borough", "payment_type_label"]

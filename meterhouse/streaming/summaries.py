@@ -1,15 +1,17 @@
 """Streams that keep a summary of the arriving trips current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.clock import floor_time, minutes, wall_clock
-from meterhouse.functions.numbers import to_int
 from meterhouse.operators.intervals import merge_spells, spell_fragments
 from meterhouse.operators.keyed import greatest_per_key, upsert
 from meterhouse.plans.gold import add_to_mart, zone_figures, zone_totals
 from meterhouse.plans.silver import classify_trips, clean_trips
+from meterhouse.reports.quality import alarming, hourly_rejects
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.streaming.feed import Feed
@@ -42,22 +44,18 @@ def keep_zone_performance(warehouse: Warehouse, feed: Feed, zones: DataFrame) ->
 
 
 def keep_reject_alerts(
-    warehouse: Warehouse, feed: Feed, zones: DataFrame, min_trips: int = 5, max_rate: float = 0.5
+    warehouse: Warehouse,
+    feed: Feed,
+    zones: DataFrame,
+    choose: Callable[[DataFrame], DataFrame] = alarming,
 ) -> StreamingQuery:
     """Keep an alert per vendor and hour with too many rejects, until later trips disprove it."""
 
     def stage(change: Change, changed: DataFrame) -> None:
-        rated = changed.withColumn("reject_rate", F.col("rejected_trips") / F.col("total_trip"))
-        hours = upsert(change.read(REJECT_ALERTS), rated, ["vendor_id", "hour_start"])
-        is_alarming = (F.col("total_trip") >= min_trips) & (F.col("reject_rate") > max_rate)
-        change.replace(REJECT_ALERTS, hours.where(is_alarming))
-
-    timed = feed.read(warehouse.spark).where("tpep_pickup_datetime IS NOT NULL")
-    vendor = to_int("VendorID").alias("vendor_id")
-    hour = floor_time("tpep_pickup_datetime", 60).alias("hour_start")
-    counts = classify_trips(timed, zones).groupBy(vendor, hour).agg(
-        F.count("*").alias("total_trip"), F.count("error_type").alias("rejected_trips")
-    )
+        hours = upsert(change.read(REJECT_ALERTS), changed, ["vendor_id", "hour_start"])
+        change.replace(REJECT_ALERTS, choose(hours))
+
+    counts = hourly_rejects(classify_trips(feed.read(warehouse.spark), zones))
     return feed.start(counts, warehouse, "reject_alerts", stage)
 
 
