@@ -10,7 +10,7 @@ from meterhouse.operators.joins import fits_broadcast
 from meterhouse.session import shuffle_partitions
 from meterhouse.sources.scratch import cut_lineage, materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 9
 _EXTENSIONS_PER_CHECKPOINT = 4
 
 _HUB = -(2**63)

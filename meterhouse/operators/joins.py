@@ -9,7 +9,7 @@ from meterhouse.session import planned_bytes, shuffle_partitions
 from meterhouse.sources.scratch import materialize
 
 # The most that is ever sent to every task: as a table, as 64-bit hashes, or as a list in a filter.
-BROADCAST_BYTES = 10 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_HASHES = 1_000_000
 LITERAL_VALUES = 2_000
 
