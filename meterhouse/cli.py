@@ -16,6 +16,7 @@ from meterhouse.plans.bronze import EmptySource
 from meterhouse.plans.refresh import rebuild_from_bronze, refresh_warehouse
 from meterhouse.reports import loads, questions
 from meterhouse.reports import queries as report_queries
+from meterhouse.reports.queries import REPORTING_MONTH
 from meterhouse.session import build_session
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import records, summaries
@@ -126,7 +127,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or a model on a folder of raw inputs."""
-    _deliver(REPORTS[args.name](spark, args.inputs), args.name, args)
+    query = REPORTS[args.name]
+    # Models learn from everything before the month's last week, and are tried on that week.
+    timing = {"period": args.month, "cutoff": args.month[1] - timedelta(weeks=1)}
+    wanted = {name: timing[name] for name in inspect.signature(query).parameters if name in timing}
+    _deliver(query(spark, args.inputs, **wanted), args.name, args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -139,9 +144,18 @@ def build_parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write whole results as Parquet under this folder")
     result.add_argument("--show", type=int, default=100, help="rows to print without --output")
-
-    def command(run: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(run.__name__, help=run.__doc__, parents=shared)
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--month", type=month, default=REPORTING_MONTH, help="written as 2026-01")
+
+    def command(run: Callable, *shared: argparse.ArgumentParser, details: str = "") -> Callable:
+        added = commands.add_parser(
+            run.__name__,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=details,
+            parents=shared,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(run=run)
         return added.add_argument
 
@@ -152,10 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--zones-format", default="csv")
 
     command(rebuild, stored)
-
-    option = command(ask, stored, result)
-    option("--month", type=month, default=report_queries.REPORTING_MONTH, help="as 2026-01")
-
+    command(ask, stored, result, dated)
     command(audit, stored, result)
 
     option = command(sql, stored, result)
@@ -178,8 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(compact, stored)
     option("table", choices=ALL_TABLES, metavar="table")
 
-    option = command(report, result)
-    option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    listing = "\n".join(f"{name:27}{query.__doc__}" for name, query in REPORTS.items())
+    option = command(report, result, dated, details=listing)
+    option("name", choices=REPORTS, metavar="name", help="one of those listed below")
     option("--inputs", required=True, help="folder with raw_taxi_trips.parquet and the rest")
     return parser
 

@@ -51,9 +51,13 @@ def test_a_refused_job_exits_with_one_and_shows_in_the_audit_log(run, capsys):
         assert shown in capsys.readouterr().out
 
 
-def test_a_report_runs_on_a_folder_of_inputs(spark, small_inputs, capsys):
-    assert cli.main(["report", "issues_by_type", "--inputs", small_inputs]) == 0
-    assert "Null Metric Value" in capsys.readouterr().out
+@pytest.mark.parametrize(
+    ("name", "shown"),
+    [("issues_by_type", "Null Metric Value"), ("zone_weekly_trend", "2025-12-31")],
+)
+def test_a_report_runs_on_a_folder_of_inputs(spark, small_inputs, capsys, name, shown):
+    assert cli.main(["report", name, "--inputs", small_inputs, "--month", "2025-12"]) == 0
+    assert shown in capsys.readouterr().out
 
 
 def test_a_month_ends_where_the_next_begins():

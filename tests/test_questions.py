@@ -4,6 +4,8 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from meterhouse.plans.gold import daily_summary, trip_enriched, zone_performance
@@ -11,6 +13,14 @@ from meterhouse.reports import questions
 from meterhouse.tables import ZONES
 from tests.samples import cleaned, frame, rows_of, sorted_rows, trip, values_of, zone, zones
 
+ANY_TRIP = st.builds(
+    trip,
+    start=st.datetimes(datetime(2025, 12, 28), datetime(2026, 1, 4)),
+    PULocationID=st.integers(1, 3),
+    DOLocationID=st.integers(1, 3),
+    total_amount=st.integers(0, 10**8).map(lambda cents: cents / 100),
+)
+
 
 def daily(spark, rows):
     """A daily mart of January from rows of day, trips and revenue."""
@@ -24,6 +34,18 @@ def zone_tips(spark, rows):
     return frame(spark, named, schema)
 
 
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(rows=st.lists(ANY_TRIP, min_size=30, max_size=60), partitions=st.integers(1, 5))
+def test_days_and_zones_add_up_to_the_trips_however_they_are_split(spark, rows, partitions):
+    trips = cleaned(spark, rows).repartition(partitions)
+    earned = sum(Decimal(str(row["total_amount"])) for row in rows)
+    by_zone, by_day = zone_performance(trips, zones(spark)), daily_summary(trips)
+    figures = zip(*rows_of(by_zone, "total_pickup_trip", "total_dropoff_trip", "total_revenue"))
+    assert [*map(sum, figures)] == [len(rows), len(rows), pytest.approx(float(earned))]
+    assert sum(values_of(by_day, "total_trip")) == len(rows)
+    assert values_of(questions.running_revenue(by_day), "running_total_revenue")[-1] == earned
+
+
 def test_a_mean_on_half_a_cent_rounds_up(spark):
     trips = cleaned(spark, [trip(minutes=1, fare_amount=1.0), trip(minutes=1.01, fare_amount=1.01)])
     figures = map(Decimal, ["27.00", "1.01", "2.50", "1.01"])
