@@ -101,13 +101,14 @@ def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     itself, which carries it and its previous score through each step.
     """
     stuck = nodes.join(edges, F.col("node") == F.col("source"), "left_anti")
+    with_hub = nodes.union(nodes.sparkSession.sql(f"SELECT {_HUB}"))
     every = (
         edges.select("source", "target", "weight")
         .union(stuck.selectExpr("node", f"{_HUB}", "1"))
         .union(nodes.selectExpr(f"{_HUB}", "node", "1"))
-        .union(nodes.selectExpr("node", "node", "0"))
+        .union(with_hub.selectExpr("node", "node", "0"))
     )
-    outflow = every.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    outflow = every.groupBy("source").agg(F.sum("weight").alias("outflow")).where("outflow > 0")
     return every.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
 
 

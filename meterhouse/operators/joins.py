@@ -123,14 +123,12 @@ def restrict_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     is joined.
     """
     values = wanted.select(column).distinct()
-    listed = [row[0] for row in values.take(LITERAL_VALUES + 1)]
-    if len(listed) <= LITERAL_VALUES:
-        return rows.where(_is_one_of(F.col(column), listed))
+    # Values travel as text. As Python objects, dates before 1583 would not come back the same.
+    texts = [row[0] for row in values.select(F.col(column).cast("string")).take(LITERAL_VALUES + 1)]
+    if len(texts) <= LITERAL_VALUES:
+        kind = values.schema[column].dataType
+        matches = F.col(column).isin([F.lit(text).cast(kind) for text in texts if text is not None])
+        return rows.where(matches | F.isnull(column) if None in texts else matches)
     boxed = F.struct(column).alias("_value")
     matched = join_small(rows.select("*", boxed), values.select(boxed), ["_value"], "left_semi")
     return matched.drop("_value")
-
-
-def _is_one_of(column: Column, values: list) -> Column:
-    matches = column.isin([value for value in values if value is not None])
-    return matches | column.isNull() if None in values else matches

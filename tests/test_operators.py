@@ -1,6 +1,7 @@
 """Joins, validation, constraints and ordering, on small rows with nulls, ties and hot keys."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ def test_restricting_keeps_nulls_whether_it_filters_or_joins(spark, facts, monke
     assert joins.restrict_to(facts, "k", wanted.limit(0)).isEmpty()
 
 
+def test_restricting_finds_dates_that_only_a_broken_clock_gives(spark):
+    rows = frame(spark, zip([date(1, 1, 2), date(1582, 10, 10), date(9999, 12, 31)]), "day date")
+    assert sorted_rows(joins.restrict_to(rows, "day", rows)) == sorted_rows(rows)
+
+
 @pytest.mark.parametrize(("most_hashes", "left"), [(100, 3), (0, 4)])
 def test_taken_keys_match_on_nulls_and_signed_zeros(spark, monkeypatch, most_hashes, left):
     monkeypatch.setattr(joins, "BROADCAST_HASHES", most_hashes)
