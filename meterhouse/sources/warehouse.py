@@ -31,7 +31,7 @@ from meterhouse.sources.folders import FileSystem, TemporaryFolder, write_new
 from meterhouse.sources.scratch import scratch_scope
 
 # Up to this size, checking keys without a shuffle is quicker than checking them in parallel.
-_FEW_ROWS = 100_000
+_FEW_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,7 @@ class Warehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
         self._in_catalog: set[str] = set()
+        self._last_seen: dict[str, int] = {}
         self._writing = RLock()
 
     def create(self, *tables: Table) -> None:
@@ -147,7 +148,18 @@ class Warehouse:
 
     def version(self, table_name: str) -> int:
         """How often the table has been replaced."""
-        return max(self._versions(table_name), default=0)
+
+        def exists(number: int) -> bool:
+            return self._files.exists(f"{self._folder(table_name)}/{_version_name(number)}")
+
+        # A stream adds versions by the thousand, so they are listed only when there is no lead.
+        number = self._last_seen.get(table_name)
+        if number is None or not exists(number):
+            number = max(self._versions(table_name), default=0)
+        while exists(number + 1):
+            number += 1
+        self._last_seen[table_name] = number
+        return number
 
     def batch_count(self, table: Table) -> int:
         """How many separate writes the table's rows now lie in; 0 if it has no rows."""

@@ -1,5 +1,6 @@
 """Tables are published whole or not at all, and scratch space is shared and tidied."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -125,6 +126,17 @@ def test_readers_keep_their_rows_through_appends_and_compaction(warehouse, rows)
     assert [local(folder).name for folder in warehouse.superseded_folders(OWNERS)] == ["v000000"]
 
 
+def test_a_reader_finds_the_newest_version_after_the_old_ones_were_removed(spark, warehouse, rows):
+    warehouse.replace(OWNERS, rows((1, "a")))
+    assert warehouse.version(OWNERS.name) == 1
+    writer = Warehouse(spark, warehouse.root)
+    writer.replace(OWNERS, rows((2, "b")))
+    writer.replace(OWNERS, rows((3, "c")))
+    for folder in writer.superseded_folders(OWNERS):
+        shutil.rmtree(local(folder))
+    assert sorted_rows(warehouse.read(OWNERS)) == [(3, "c")]
+
+
 def test_warehouses_with_different_prefixes_leave_each_other_alone(spark, tmp_path, rows):
     for prefix in ("", "dev_"):
         warehouse = Warehouse(spark, str(tmp_path / f"{prefix}data"), prefix)
