@@ -42,7 +42,8 @@ class Feed:
         """Run ``stage`` on each micro-batch and publish its writes under the batch's number.
 
         A batch that Spark repeats after a crash is recognised by that number and not written again.
-        Of an aggregating stream, a batch holds the groups that changed.
+        Of an aggregating stream, a batch holds the groups that changed. Spark cannot see which
+        columns ``stage`` uses, so the stream should have no others.
         """
 
         def write(batch: DataFrame, number: int) -> None:

@@ -16,7 +16,14 @@ from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.streaming.feed import Feed
 from meterhouse.streaming.tally import Tally
-from meterhouse.tables import LIVE_ZONE_PERFORMANCE, REJECT_ALERTS, SPELL_CHANGES, WINDOW_CHANGES
+from meterhouse.tables import (
+    LIVE_ZONE_PERFORMANCE,
+    REJECT_ALERTS,
+    SPELL_CHANGES,
+    TRIP_METRICS,
+    TRIP_TIMES,
+    WINDOW_CHANGES,
+)
 
 DEMAND_WINDOWS = Tally(
     WINDOW_CHANGES, "gold.vw_zone_demand_windows", ("total_trip", "total_revenue")
@@ -27,7 +34,8 @@ ACTIVITY_SPELLS = Tally(SPELL_CHANGES, "gold.vw_zone_activity_spells", ("total_t
 def keep_daily_mart(warehouse: Warehouse, feed: Feed, zones: DataFrame) -> StreamingQuery:
     """Count arriving trips into the daily mart, on top of whatever a refresh has put there."""
     trips = clean_trips(feed.read(warehouse.spark), zones)
-    return feed.start(trips, warehouse, "daily_mart", add_to_mart)
+    needed = trips.select("pickup_date", *TRIP_TIMES, *TRIP_METRICS)
+    return feed.start(needed, warehouse, "daily_mart", add_to_mart)
 
 
 def keep_zone_performance(warehouse: Warehouse, feed: Feed, zones: DataFrame) -> StreamingQuery:
