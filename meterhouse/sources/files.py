@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from meterhouse.functions.cells import null_if_missing, try_number, try_time
 from meterhouse.functions.clock import utc_wall_clock
+from meterhouse.session import planned_bytes
 from meterhouse.sources.folders import FileSystem
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,10 @@ SURPLUS_CELLS = "surplus cells"
 # Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
 _CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_uneven_line"}
 
+# Quoted cells may span lines only in a source this small, such as a lookup. A larger one is split
+# among tasks at line ends, which needs every line to be a whole record.
+MULTILINE_BYTES = 4 * 1024 * 1024
+
 # Spark reads an absent cell like an empty one, so a cell is added that shows where a line ended.
 _END_OF_LINE = "\ufdd0end"
 
@@ -142,15 +147,17 @@ def _read_parquet(spark: SparkSession, path: str, names: Sequence[str]) -> DataF
 
 
 def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    is_small = planned_bytes(spark.read.text(path)) <= MULTILINE_BYTES
+    dialect = {**_CSV_DIALECT, "multiLine": is_small}
     # The header is read as data, because Spark renames columns that differ only in case.
-    header = [name or "" for name in spark.read.csv(path, **_CSV_DIALECT).first() or ()]
+    header = [name or "" for name in spark.read.csv(path, **dialect).first() or ()]
     check_columns(header, names)
     # Spark can compare the header of every further file with this one only if no name repeats.
     comparable = "" not in header and len({name.lower() for name in header}) == len(header)
     positional = [f"_cell{index}" for index in range(len(header))]
     fields = [*(header if comparable else positional), "_uneven_line"]
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    rows = spark.read.csv(path, as_text, header=True, enforceSchema=not comparable, **_CSV_DIALECT)
+    rows = spark.read.csv(path, as_text, header=True, enforceSchema=not comparable, **dialect)
     # Spark sets aside lines with too few cells as well as too many, but only the latter are faults.
     rows = with_cells(rows.toDF(*positional, "_uneven_line"), "_uneven_line", len(header))
     too_long = F.isnotnull("_uneven_line") & F.isnull("cells")

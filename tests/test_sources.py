@@ -15,9 +15,11 @@ from tests.samples import NAN, arrow_table, at, frame, rows_of, sorted_rows, tri
 HEADER = '"Zone",sheet,LocationID,Borough,service_zone'
 
 
-@pytest.fixture(params=["file", "lines"])
-def read_zones(request, spark, tmp_path):
-    """Read CSV lines as zones, once from a real file and once from a table of lines."""
+@pytest.fixture(params=["small file", "large file", "lines"])
+def read_zones(request, spark, tmp_path, monkeypatch):
+    """Read CSV lines as zones: from a file that is read whole, one that is split, and a table."""
+    if request.param == "large file":
+        monkeypatch.setattr("meterhouse.sources.files.MULTILINE_BYTES", -1)
 
     def read(*lines: str):
         if request.param == "lines":
@@ -109,7 +111,18 @@ def test_a_csv_file_needs_its_columns_but_no_rows(read_zones):
         read_zones()
 
 
-def test_csv_files_of_one_folder_must_agree_in_their_header(spark, tmp_path):
+def test_a_lookup_may_have_a_byte_order_mark_and_line_breaks_in_its_cells(spark, tmp_path):
+    path = tmp_path / "zones.csv"
+    path.write_text(f'{HEADER}\n"Old\nPier",S1,1,North,Core\n"New\nPier",S1,2\n', "utf-8-sig")
+    assert rows_of(read_source(spark, str(path), RAW_ZONE, "csv")) == [
+        (1, "North", "Old\nPier", "Core"),
+        (2, None, "New\nPier", None),
+    ]
+
+
+@pytest.mark.parametrize("small", [10**6, -1])
+def test_csv_files_of_one_folder_must_agree_in_their_header(spark, tmp_path, monkeypatch, small):
+    monkeypatch.setattr("meterhouse.sources.files.MULTILINE_BYTES", small)
     (tmp_path / "a.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Pier,Core\n")
     (tmp_path / "b.csv").write_text("LocationID,Zone,Borough,service_zone\n2,Quay,North,Core\n")
     with pytest.raises(Exception, match="header does not conform"):
