@@ -59,6 +59,14 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For each value, its place among the distinct values in ascending order."""
+    order = np.argsort(values)
+    ranks = np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(opens_run(values[order]), dtype=np.int32) - 1
+    return ranks
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open intervals cover, in ascending order."""
     starts, ends = np.sort(starts), np.sort(ends)

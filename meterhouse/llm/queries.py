@@ -7,10 +7,15 @@ folder called ``<name>.parquet``. Large outputs, such as texts and ids, are repo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.llm.backoff import backoff_scores
 from meterhouse.llm.bpe import WordBpe
+from meterhouse.llm.contamination import benchmark_matches
+from meterhouse.llm.jaccard import similarity_classes
 from meterhouse.llm.language import fit_language_model, identify_language
+from meterhouse.llm.neighbours import nearest_neighbours
 from meterhouse.llm.pii import BASE_RECOGNIZERS, personal_data
 from meterhouse.llm.quality import ACCEPT_SCORE, fit_quality_model, quality_score
+from meterhouse.llm.repeats import remove_repeats
 from meterhouse.llm.token_store import read_token_store, write_token_store
 from meterhouse.llm.vocabulary import PACKED_ID
 from meterhouse.sources.scratch import scratch_path
@@ -45,6 +50,17 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of the held-out third."""
     docs = read_table(spark, folder, "documents")
@@ -56,6 +72,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (scored.score >= ACCEPT_SCORE).cast("int"))
 
 
+def trigram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is from the trigram counts of the whole corpus."""
+    return backoff_scores(read_table(spark, folder, "documents"))
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out fifth."""
     docs = read_table(spark, folder, "documents")
@@ -86,6 +107,30 @@ def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest among all vectors, for each vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how closely."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return benchmark_matches(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class, where nine tenths of two documents' word triples make a link."""
+    classes = similarity_classes(read_table(spark, folder, "documents"), 3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, by its id. One without an id is in none, and is never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
