@@ -156,6 +156,8 @@ class _Serializer:
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        # What follows the last byte of a text is no word of that text.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return Words.of(binary_column(data, cuts), np.searchsorted(cuts, bounds))

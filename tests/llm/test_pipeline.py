@@ -7,21 +7,21 @@ from tests.llm.corpora import awkward_rows, bag, edited, frame, stored
 
 
 @pytest.fixture(scope="module")
-def clean_texts(small_inputs):
-    good = {n for n, quality in stored(small_inputs, "labels", "doc_id", "quality") if quality}
-    items = [text for (text,) in stored(small_inputs, "benchmark", "text")]
+def clean_texts(medium_inputs):
+    good = {n for n, quality in stored(medium_inputs, "labels", "doc_id", "quality") if quality}
+    items = [text for (text,) in stored(medium_inputs, "benchmark", "text")]
     texts = {
         text[:40]: text
-        for doc_id, text in sorted(stored(small_inputs, "documents", "doc_id", "text"))
+        for doc_id, text in sorted(stored(medium_inputs, "documents", "doc_id", "text"))
         if doc_id in good and len(text) > 2000
         if not any(each in text for each in [*items, *"0123456789"])
     }
     return list(texts.values())
 
 
-def test_each_stage_acts_on_what_was_planted_for_it(spark, small_inputs, clean_texts):
+def test_each_stage_acts_on_what_was_planted_for_it(spark, medium_inputs, clean_texts):
     first, second, third = clean_texts[:3]
-    (item,) = stored(small_inputs, "benchmark", "text")[0]
+    (item,) = stored(medium_inputs, "benchmark", "text")[0]
     # The ruined text and the address are made up for the test.
     rows = [
         (1, first),
@@ -35,7 +35,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, small_inputs, clean_t
     columns, planted, kept = docs.dtypes, "doc_id BETWEEN 1 AND 6", {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        before, docs = docs, materialize(stage(spark, docs, small_inputs))
+        before, docs = docs, materialize(stage(spark, docs, medium_inputs))
         kept[name] = sorted(row.doc_id for row in docs.where(planted).collect())
     assert kept == {
         "quality": [1, 3, 4, 5, 6],

@@ -49,7 +49,7 @@ def test_many_waves_of_buckets_stay_in_order():
 
 def test_a_repeat_needs_fifty_bytes_within_one_earlier_document(spark):
     text = "".join(map(chr, range(33, 127)))
-    rows = [(1, text[:60]), (2, text[60:]), (3, f" {text[:49]} "), (4, f" {text[:50]} "), (5, text)]
+    rows = [(1, text[:60]), (2, text[60:]), (3, f"{text[:49]} "), (4, f" {text[:50]} "), (5, text)]
     spans = {row[0]: row[2] for row in found(spark, rows)}
     assert spans == {1: (), 2: (), 3: (), 4: ((1, 51),), 5: ((0, 60),)}
 
