@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import floor_time, in_period, is_weekend, minutes, wall_clock
+from meterhouse.functions.clock import floor_time, is_weekend, minutes, wall_clock
 from meterhouse.functions.numbers import zero_fill
 from meterhouse.operators.clustering import cluster_histograms
 from meterhouse.operators.joins import attach_stats
@@ -21,17 +21,18 @@ _CITY_PATTERN_WEIGHT = 50
 # An hour with more than this many times its usual pickups is not expected to repeat.
 _BUSY_DAY = 3
 
+# A date with less than this share of a usual day's trips may exist only on meters with wrong clocks.
+_STRAY_DAY = 0.01
 
-def forecast_week(
-    trips: DataFrame, zones: DataFrame, start: date, weeks_back: int = 8
-) -> DataFrame:
+
+def forecast_week(trips: DataFrame, zones: DataFrame, start: date) -> DataFrame:
     """Every zone's hourly pickups in the week from ``start``: forecast, actual and a week earlier.
 
-    The forecast uses earlier trips only. It is the city's median total for that day of the week,
-    which a storm or a festival does not move, times the zone's share of the city on such days,
-    times the hour's share of the zone's day.
+    The forecast uses all earlier trips and no others. It is the city's median total for that day of
+    the week, which a storm or a festival does not move, times the zone's share of the city on such
+    days, times the hour's share of the zone's day.
     """
-    relevant = trips.where(in_period("pickup_date", start - weeks_back * WEEK, start + WEEK))
+    relevant = trips.where(F.col("pickup_date") < start + WEEK)
     zone = F.col("pickup_location_id").alias("location_id")
     hourly = materialize(
         relevant.groupBy(zone, floor_time("pickup_datetime", 60).alias("hour_start")).count()
@@ -67,8 +68,7 @@ def cluster_zones(trips: DataFrame, k: int = 4) -> DataFrame:
 
 
 def _forecast(grid: DataFrame, history: DataFrame) -> DataFrame:
-    days = history.groupBy("weekday", F.to_date("hour_start")).agg(F.sum("count").alias("count"))
-    day_totals = days.groupBy("weekday").agg(F.median("count").alias("city_day"))
+    day_totals = _day_totals(history)
     slot = ["weekend", "hour"]
     own = history.groupBy("location_id", *slot).agg(_sum_without_spike().alias("own"))
     city = own.groupBy(*slot).agg(F.sum("own").alias("count"))
@@ -87,6 +87,16 @@ def _forecast(grid: DataFrame, history: DataFrame) -> DataFrame:
     return described.select("location_id", "hour_start", forecast.alias("forecast_trips"))
 
 
+def _day_totals(history: DataFrame) -> DataFrame:
+    """Each weekday's median trips. A date with few trips or few busy hours has little say in it."""
+    days = history.groupBy("weekday", F.to_date("hour_start")).agg(
+        F.sum("count").alias("count"), F.count_distinct("hour").alias("hours")
+    )
+    compared = with_overall(days, usual=F.percentile("count", 0.5, F.col("count")))
+    say = F.col("hours") * F.least("count", F.ceil(_STRAY_DAY * F.col("usual")))
+    return compared.groupBy("weekday").agg(F.percentile("count", 0.5, say).alias("city_day"))
+
+
 def _sum_without_spike() -> Column:
     """The sum over the days of one zone and hour, with a one-off crowd cut down to a busy day."""
     others = F.sum("count") - F.max("count")

@@ -3,11 +3,10 @@
 import math
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.models.fares import MAX_MILES, MAX_MINUTES, plausible
-from meterhouse.models.regression import fit_to_cells
+from meterhouse.models.regression import LinearModel, fit_to_cells
 from meterhouse.operators.joins import join_small
 from meterhouse.sources.scratch import materialize
 from meterhouse.tables import ROUTE
@@ -18,43 +17,64 @@ DEFAULT_MINUTES = 12.0
 
 _SHORTEST_MILES = 0.1
 
+# A distance of more than this many times the route's usual one is taken for a meter fault.
+_FAULTY_DISTANCE = 50
+
+# A cell that misses the first fit by more than this, in logarithms, weighs less in the second.
+_ORDINARY_ERROR = 0.5
+
 
 def predict_durations(history: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_minutes`` to ``trips``, learned from ``history``.
+    """Add ``predicted_minutes`` to ``trips``, learned from every trip of ``history``.
 
-    The logarithm of the duration is a curve in that of the distance, plus effects of both zones
-    and of the hour on working days and weekends. So traffic acts as a factor, and long trips do
-    not dominate the fit. Where the meter gave no usable distance, the route's usual one stands in.
+    The logarithm of the duration follows that of the distance, plus effects of the distance's band,
+    of both zones, and of the hour on working days and weekends. Like trips count with their median,
+    and the fit is repeated with less weight on those far off it, so meters that were left running
+    do not bend it. Where the meter gave no usable distance, the route's usual one stands in.
     """
     cells = materialize(
-        _with_features(plausible(history))
-        .groupBy(*ROUTE, "slot", F.floor(F.col("log_miles") * 2).alias("distance_band"))
+        _with_features(history)
+        .groupBy(*ROUTE, "slot", _distance_band())
         .agg(
             F.count("*").alias("trips"),
             F.avg("log_miles").alias("log_miles"),
-            F.avg(F.log("trip_duration_minutes")).alias("label"),
+            F.percentile_approx(F.log1p("trip_duration_minutes"), [0.499, 0.501]).alias("middle"),
         )
+        .selectExpr(*ROUTE, "slot", "trips", "log_miles", "(middle[0] + middle[1]) / 2 AS label")
     )
-    log_minutes = fit_to_cells(
-        LinearRegression(), _with_curve(cells), [*ROUTE, "slot"], ["log_miles", "curve"], penalty=10
-    )
-    if log_minutes is None:
+    usual_miles = F.percentile("log_miles", 0.5, F.col("trips")).alias("usual")
+    routes = materialize(cells.groupBy(*ROUTE).agg(usual_miles))
+    cells = _with_usable_distance(cells, routes)
+    if (rough := _fit(cells)) is None:
         return trips.withColumn("predicted_minutes", F.lit(DEFAULT_MINUTES))
-    usual = cells.groupBy(*ROUTE).agg(F.expr("sum(log_miles * trips) / sum(trips) AS usual"))
-    described = join_small(_with_features(trips), materialize(usual), ROUTE, "left").withColumn(
-        "log_miles", F.coalesce("log_miles", "usual", F.lit(math.log(DEFAULT_MILES)))
-    )
-    predicted = F.least(F.exp(log_minutes), F.lit(MAX_MINUTES)).alias("predicted_minutes")
-    return _with_curve(described).select(*trips.columns, predicted)
+    excess = F.greatest(F.abs(F.col("label") - F.col("fitted")) / _ORDINARY_ERROR, F.lit(1))
+    reweighted = rough.predict(cells, "fitted").withColumn("trips", F.col("trips") / excess)
+    model = _fit(materialize(reweighted))
+    scored = model.predict(_with_usable_distance(_with_features(trips), routes), "fitted")
+    minutes = F.greatest(F.expm1("fitted"), F.lit(0.0))
+    return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+
+
+def _fit(cells: DataFrame) -> LinearModel | None:
+    categories = [*ROUTE, "slot", "distance_band"]
+    return fit_to_cells(LinearRegression(), cells, categories, ["steep_miles"], penalty=10)
+
+
+def _distance_band() -> Column:
+    return F.floor(F.col("log_miles") * 2)
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
     miles = F.col("trip_distance")
-    usable = F.when((miles > 0) & (miles <= MAX_MILES), F.greatest(miles, F.lit(_SHORTEST_MILES)))
+    measured = F.when((miles > 0) & (miles < math.inf), F.greatest(miles, F.lit(_SHORTEST_MILES)))
     slot = F.col("is_weekend").cast("int") * 24 + F.col("pickup_hour")
-    return trips.withColumns({"log_miles": F.log(usable), "slot": slot})
+    return trips.withColumns({"log_miles": F.log(measured), "slot": slot})
 
 
-def _with_curve(rows: DataFrame) -> DataFrame:
-    # Squared around a usual distance, the curve does not compete with the slope under the penalty.
-    return rows.withColumn("curve", (F.col("log_miles") - math.log(DEFAULT_MILES)) ** 2)
+def _with_usable_distance(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    usual = F.coalesce("usual", F.lit(math.log(DEFAULT_MILES)))
+    is_usable = F.col("log_miles") <= usual + math.log(_FAULTY_DISTANCE)
+    usable = F.when(is_usable, F.col("log_miles")).otherwise(usual)
+    mended = join_small(rows, routes, ROUTE, "left").withColumn("log_miles", usable)
+    # Scaled up, the distance escapes the penalty, and the bands only correct its straight line.
+    return mended.withColumns({"distance_band": _distance_band(), "steep_miles": usable * 10})

@@ -1,16 +1,38 @@
 """Fitting an MLlib linear model to weighted cells of trips."""
 
-import json
-from collections.abc import Sequence
-from itertools import islice
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import zero_fill
+from meterhouse.operators.joins import join_small
+from meterhouse.sources.scratch import materialize
+
+# Values this far apart are one level. That bounds MLlib's coefficients whatever ids the trips hold.
+LEVELS_PER_CATEGORY = 1 << 16
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, a slope per number, and a table with the ``effect`` of each category's levels."""
+
+    intercept: float
+    slopes: Mapping[str, float]
+    categories: Sequence[str]
+    effects: DataFrame
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the linear predictor. Null and unseen values have no effect."""
+        terms = [zero_fill(f"{category}_effect") for category in self.categories]
+        terms += [slope * F.col(number) for number, slope in self.slopes.items()]
+        joined = _look_up(rows, self.effects, self.categories, "effect")
+        return joined.select(*rows.columns, sum(terms, F.lit(self.intercept)).alias(name))
 
 
 def fit_to_cells(
@@ -19,49 +41,60 @@ def fit_to_cells(
     categories: Sequence[str],
     numbers: Sequence[str],
     penalty: float,
-) -> Column | None:
+) -> LinearModel | None:
     """Fit ``label`` to one effect per value of each whole-numbered category and a slope per number.
 
     A cell weighs as much as its ``trips``. The ridge ``penalty`` is on the same scale, so it holds
-    back the effects of rare values and fades as data grows. Null and unseen values have no effect.
-
-    The result is the linear predictor as a plain expression, which scores trips without building a
-    vector for each. It is None if there are no cells.
+    back the effects of rare values and fades as data grows. Without cells there is no model.
     """
-    trips, *levels = cells.agg(
-        F.sum("trips"), *(F.sort_array(F.collect_set(name)) for name in categories)
-    ).first()
-    if not trips:
+    if not (trips := cells.agg(F.sum("trips")).first()[0]):
         return None
-    values = {name: found for name, found in zip(categories, levels) if found}
+    levels = materialize(_number_levels(cells, categories))
+    widths = dict(sorted(levels.groupBy("category").count().collect()))
     estimator.setWeightCol("trips").setStandardization(False).setRegParam(penalty / trips)
-    model = estimator.fit(_with_features(cells, values, numbers))
-    weights = iter(model.coefficients.toArray().tolist())
-    predictor = F.lit(model.intercept)
-    for name, found in values.items():
-        predictor += zero_fill(_translate(name, found, list(islice(weights, len(found)))))
-    return predictor + sum(slope * F.col(name) for name, slope in zip(numbers, weights))
+    model = estimator.fit(_with_features(cells, levels, widths, numbers))
+
+    places = [(category, index) for category, width in widths.items() for index in range(width)]
+    weights = model.coefficients.toArray()
+    fitted = pa.table([*zip(*places), weights[: len(places)]], ["category", "index", "effect"])
+    effects = levels.join(cells.sparkSession.createDataFrame(fitted), ["category", "index"])
+    slopes = dict(zip(numbers, weights[len(places) :].tolist()))
+    return LinearModel(model.intercept, slopes, list(widths), materialize(effects))
+
 
+def _level(category: str) -> Column:
+    return F.pmod(F.col(category).cast("long"), F.lit(LEVELS_PER_CATEGORY))
 
-def _with_features(cells: DataFrame, values: dict[str, list], numbers: Sequence[str]) -> DataFrame:
+
+def _number_levels(cells: DataFrame, categories: Sequence[str]) -> DataFrame:
+    wide = cells.select(*(_level(category).alias(category) for category in categories))
+    levels = wide.unpivot([], list(categories), "category", "level").dropna().distinct()
+    index = F.row_number().over(Window.partitionBy("category").orderBy("level")) - 1
+    return levels.withColumn("index", index)
+
+
+def _look_up(rows: DataFrame, levels: DataFrame, categories: Sequence[str], what: str) -> DataFrame:
+    """Add ``<category>_<what>`` from a table of levels, for each category."""
+    for category in categories:
+        own = levels.where(F.col("category") == category).select("level", what)
+        rows = rows.withColumn("_level", _level(category))
+        rows = join_small(rows, own.toDF("_level", f"{category}_{what}"), ["_level"], "left")
+    return rows.drop("_level")
+
+
+def _with_features(
+    cells: DataFrame, levels: DataFrame, widths: Mapping[str, int], numbers: Sequence[str]
+) -> DataFrame:
     """One-hot encode the categories. Null takes the last index, which the encoder leaves out."""
     indexes = [
-        F.coalesce(_translate(name, found, list(range(len(found)))), F.lit(len(found))).alias(
-            f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(found) + 1}}
+        F.coalesce(f"{name}_index", F.lit(width)).alias(
+            f"{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}}
         )
-        for name, found in values.items()
+        for name, width in widths.items()
     ]
-    indexed = cells.select("label", "trips", *numbers, *indexes)
-    flags = [f"{name}_flags" for name in values]
-    encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in values], outputCols=flags)
+    indexed = _look_up(cells, levels, list(widths), "index")
+    indexed = indexed.select("label", "trips", *numbers, *indexes)
+    flags = [f"{name}_flags" for name in widths]
+    encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in widths], outputCols=flags)
     assembler = VectorAssembler(inputCols=[*flags, *numbers], outputCol="features")
     return assembler.transform(encoder.fit(indexed).transform(indexed))
-
-
-def _translate(column: str, keys: list[int], figures: list[float]) -> Column:
-    # As JSON, a long list reaches the JVM in one call. The optimizer folds it into a constant.
-    table = F.map_from_arrays(
-        F.from_json(F.lit(json.dumps(keys)), "array<long>"),
-        F.from_json(F.lit(json.dumps(figures)), "array<double>"),
-    )
-    return F.try_element_at(table, F.col(column).cast("long"))

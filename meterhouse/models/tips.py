@@ -27,11 +27,11 @@ def predict_low_tips(history: DataFrame, trips: DataFrame) -> DataFrame:
     label = F.col("low_tip").cast("double").alias("label")
     cells = _with_fare_band(history).groupBy(*_CATEGORIES, label).agg(F.count("*").alias("trips"))
     estimator = LogisticRegression(family="binomial", tol=1e-4)
-    log_odds = fit_to_cells(estimator, materialize(cells), _CATEGORIES, (), penalty=2)
-    if log_odds is None:
+    model = fit_to_cells(estimator, materialize(cells), _CATEGORIES, (), penalty=2)
+    if model is None:
         return trips.withColumn("probability", F.lit(0.5))
-    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-    return _with_fare_band(trips).select(*trips.columns, probability)
+    probability = (1 / (1 + F.exp(-F.col("log_odds")))).alias("probability")
+    return model.predict(_with_fare_band(trips), "log_odds").select(*trips.columns, probability)
 
 
 def _with_fare_band(trips: DataFrame) -> DataFrame:

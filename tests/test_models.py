@@ -41,7 +41,7 @@ def test_durations_are_predicted_twice_as_well_as_by_their_median(spark, inputs,
     is_history = trips.pickup_date < queries.CUTOFF
     naive = trips.trip_duration_minutes[is_history].median()
     assert len(scored) == (~is_history).sum()
-    assert scored.predicted_minutes.between(0, 180).all()
+    assert scored.predicted_minutes.between(0, np.inf, inclusive="left").all()
     error = (scored.actual_minutes - scored.predicted_minutes).abs().median()
     assert error <= (scored.actual_minutes - naive).abs().median() / 2
 
@@ -59,6 +59,24 @@ def test_a_predicted_duration_ignores_the_outcome_and_survives_faulty_distances(
     assert values_of(guessed, "predicted_minutes") == [DEFAULT_MINUTES] * 5
 
 
+@pytest.mark.parametrize(("minutes", "miles"), [(240, 150.0), (0, 0.0)])
+def test_very_long_and_empty_trips_are_learned_but_not_a_meter_left_running(spark, minutes, miles):
+    usual = [trip(minutes=minutes, trip_distance=miles)] * 200
+    left_running = [trip(at, 90_000, trip_distance=miles) for at in (MONDAY_MORNING, "2026-01-06")]
+    predicted = predict_durations(cleaned(spark, usual + left_running), cleaned(spark, usual[:1]))
+    assert values_of(predicted, "predicted_minutes") == pytest.approx([minutes], rel=0.02, abs=0.05)
+
+
+def test_any_vendor_id_has_an_effect_of_its_own(spark):
+    vendors = {2e9: 0.0, -7.0: 5.0}
+    rows = [trip(VendorID=vendor, tip_amount=tip) for vendor, tip in vendors.items()]
+    scored = predict_low_tips(label_card_trips(cleaned(spark, rows * 100)), cleaned(spark, rows))
+    assert sorted_rows(scored, "vendor_id", "probability") == [
+        (-7, pytest.approx(0, abs=0.1)),
+        (2e9, pytest.approx(1, abs=0.1)),
+    ]
+
+
 def test_low_tips_are_ranked_well_and_their_share_is_met(spark, inputs, trips):
     scored = queries.low_tip_model(spark, inputs).toArrow().to_pandas()
     later = trips[trips.pickup_date >= queries.CUTOFF]
@@ -99,6 +117,19 @@ def test_neither_a_festival_nor_the_future_moves_the_forecast(spark):
     assert busy == [(1, MONDAY_MORNING + timedelta(weeks=3), 77, 500, pytest.approx(10))]
 
 
+def test_history_of_any_age_moves_the_forecast(spark):
+    rows = [trip(MONDAY_MORNING - timedelta(weeks=weeks)) for weeks in (7, 60)] * 20
+    week = forecast_week(cleaned(spark, rows), zones(spark), date(2026, 1, 25))
+    assert sum(values_of(week, "forecast_trips")) == pytest.approx(20)
+
+
+def test_dates_from_wrong_clocks_do_not_pull_the_forecast_down(spark):
+    strays = [trip(MONDAY_MORNING - timedelta(weeks=weeks)) for weeks in (100, 200, 300)]
+    rows = [trip(MONDAY_MORNING + timedelta(hours=hours)) for hours in range(10)] * 30 + strays
+    week = forecast_week(cleaned(spark, rows), zones(spark), date(2026, 1, 25))
+    assert sum(values_of(week, "forecast_trips")) == pytest.approx(300)
+
+
 def test_zones_lie_nearest_to_the_centre_of_their_own_type(spark, inputs, trips):
     found = queries.zone_demand_clusters(spark, inputs).toArrow().to_pandas()
     found = found.set_index("location_id").sort_index()
