@@ -75,6 +75,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return int_div(_column(end) - _column(start), _microsecond())
 
 
+def epoch_micros(moment: Column | str) -> Column:
+    """The microseconds since the start of 1970 on the same clock."""
+    return micros_between(_epoch(), moment)
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """The minutes from ``start`` to ``end``, with their fraction."""
     return micros_between(start, end) / MICROS_PER_MINUTE
@@ -82,7 +87,7 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def floor_time(moment: Column | str, step_minutes: int) -> Column:
     """Cut a time back to the start of its quarter hour, hour or other step."""
-    excess = F.pmod(micros_between(_epoch(), moment), step_minutes * MICROS_PER_MINUTE)
+    excess = F.pmod(epoch_micros(moment), step_minutes * MICROS_PER_MINUTE)
     return _column(moment) - excess * _microsecond()
 
 

@@ -5,6 +5,8 @@ consecutive slices of similar size. Each slice is worked on by itself and then g
 slices before it add up to.
 """
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,9 @@ from meterhouse.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# Over how many tasks a slice is spread whose rows all tie; 0 for any other slice.
+_LANES = "_lanes"
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
@@ -54,26 +59,67 @@ def slice_by_hash(rows: DataFrame, digest: str) -> DataFrame:
     return rows.withColumn(SLICE, (fraction * shuffle_partitions(rows.sparkSession)).cast("int"))
 
 
+def slice_at_quantiles(rows: DataFrame, key: str) -> DataFrame:
+    """Cut the rows into slices along a whole number that is never null, without storing them.
+
+    A value with more than a slice's share of the rows gets as many slices to itself as it needs.
+    """
+    tasks = _tasks_for(rows)
+    fractions = _constant([step / tasks for step in range(tasks)], "double")
+    marks = rows.agg(F.percentile_approx(key, fractions, 10 * tasks)).first()[0] or []
+    repeats = Counter(marks)
+    borders, lanes = (_constant(each) for each in (marks, [repeats[mark] - 1 for mark in marks]))
+    # A binary search counts the borders below each row.
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(len(marks).bit_length())):
+        is_beyond = F.get(borders, F.col(SLICE) + 2**bit - 1) < F.col(key)
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_beyond, 2**bit).otherwise(0))
+    own_lanes = F.when(F.get(borders, SLICE) == F.col(key), F.get(lanes, SLICE)).otherwise(0)
+    rows = rows.withColumn(_LANES, own_lanes.cast("int"))
+    return rows.withColumn(SLICE, F.col(SLICE) + F.least(_LANES, F.lit(1)))
+
+
 def with_running_totals(
-    sliced: DataFrame, value: str, order: Sequence[str], totals: Mapping[str, Sequence[str]]
+    sliced: DataFrame,
+    value: str | Mapping[str, str],
+    order: Sequence[str],
+    totals: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    """Add running sums of ``value`` to rows that were sliced along ``order``.
+    """Add running sums of ``value``, or each of its own value, to rows sliced along ``order``.
 
     ``totals`` maps the name of each sum to the columns within which it runs. Rows that tie in
     ``order`` include each other. All sums share one shuffle: what earlier slices carry in enters
-    each slice as an opening row, like the first line of a ledger page.
+    each slice as an opening row, like the first line of a ledger page. Ties that are spread over
+    several tasks all end on the same total, so theirs is in the opening row too.
     """
-    ledger = sliced.withColumns({"_entry": F.lit(True), **{name: F.col(value) for name in totals}})
+    values = dict.fromkeys(totals, value) if isinstance(value, str) else value
+    rows = sliced if _LANES in sliced.columns else sliced.withColumn(_LANES, F.lit(0))
+    keys = dict.fromkeys(key for by in totals.values() for key in by)
+    sums = (F.sum(column).alias(name) for name, column in values.items())
+    per_slice = materialize(rows.groupBy(SLICE, _LANES, *keys).agg(*sums))
+
+    is_spread, lanes = F.col(_LANES) > 0, F.greatest(_LANES, F.lit(1))
+    entries = {name: F.when(~is_spread, F.col(column)) for name, column in values.items()}
+    lane = F.spark_partition_id() % lanes
+    ledger = rows.withColumns({**entries, "_entry": F.lit(True), SLICE: F.col(SLICE) + lane})
     for name, by in totals.items():
-        opening = _carried_in(sliced, F.col(value), by, name)
+        own = per_slice.groupBy(SLICE, _LANES, *by).agg(zero_fill(F.sum(name)).alias(name))
+        through = F.sum(name).over(Window.partitionBy(*by).orderBy(SLICE))
+        opening = own.withColumn(name, through - F.when(is_spread, 0).otherwise(F.col(name)))
+        opening = opening.withColumn(SLICE, F.explode(F.sequence(SLICE, F.col(SLICE) + lanes - 1)))
         ledger = ledger.unionByName(opening, allowMissingColumns=True)
-    ledger = ledger.repartitionById(_tasks_for(sliced), SLICE)
+    ledger = ledger.drop(_LANES).repartitionById(_tasks_for(sliced), SLICE)
     for name, by in totals.items():
         so_far = Window.partitionBy(SLICE, *by).orderBy(F.asc_nulls_first("_entry"), *order)
         ledger = ledger.withColumn(name, F.sum(name).over(so_far))
     return ledger.where("_entry").drop("_entry", SLICE)
 
 
+def _constant(numbers: Sequence[float], kind: str = "long") -> Column:
+    # As JSON, a long list reaches the JVM in one call. The optimizer folds it into a constant.
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{kind}>")
+
+
 def _sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Like ``orderBy``, but the copies of one row are parted by where they were read.
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.clock import date_of
+from meterhouse.functions.clock import date_of, epoch_micros
 from meterhouse.functions.numbers import from_cents, to_cents, to_fixed
 from meterhouse.operators.intervals import join_as_of
-from meterhouse.operators.joins import attach_stats, join_large, join_small
-from meterhouse.operators.ordering import slice_by_range, with_running_totals
+from meterhouse.operators.joins import attach_stats, join_small
+from meterhouse.operators.ordering import slice_at_quantiles, with_running_totals
 from meterhouse.operators.series import (
     change_from_previous,
     previous,
@@ -48,23 +48,13 @@ def zone_running_revenue(trips: DataFrame) -> DataFrame:
 
 
 def trip_running_revenue(trips: DataFrame) -> DataFrame:
-    """For each trip, the revenue of all pickups up to its own, in the city and in its zone.
-
-    The totals run over one row per zone and instant, and are then joined back to the trips.
-    """
+    """For each trip, the revenue of all pickups up to its own, in the city and in its zone."""
     instant = ["pickup_datetime", "pickup_location_id"]
-    bills = trips.select(*instant, to_cents("total_amount").alias("cents"))
-    instants = slice_by_range(
-        bills.groupBy(*instant).agg(F.sum("cents").alias("earned"), trip_count("count")),
-        ["pickup_datetime"],
-    )
-    totals = with_running_totals(
-        instants.drop("count"),
-        "earned",
-        ["pickup_datetime"],
-        {"city": [], "zone": ["pickup_location_id"]},
-    )
-    return join_large(bills, totals, instant, counts=instants).select(
+    micros = epoch_micros("pickup_datetime").alias("micros")
+    bills = trips.select(*instant, to_cents("total_amount").alias("cents"), micros)
+    sliced = slice_at_quantiles(bills, "micros").drop("micros")
+    totals = {"city": [], "zone": ["pickup_location_id"]}
+    return with_running_totals(sliced, "cents", ["pickup_datetime"], totals).select(
         *instant,
         from_cents("cents", 18).alias("revenue"),
         from_cents("city", 22).alias("city_running_revenue"),

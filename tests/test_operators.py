@@ -185,6 +185,25 @@ def test_running_totals_cross_slices_and_include_ties(spark, uncoalesced, monkey
     assert sorted(rows_of(totals), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_frequent_tie_is_spread_over_tasks_and_still_includes_itself(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_LEAST_TASK_BYTES", 1)
+    rows = spark.range(0, 600, numPartitions=6).selectExpr(
+        "id % 3 AS g", "if(id % 2 = 0, 40, id * 7 % 100) AS t", "id % 11 - 3 AS x"
+    )
+    sliced = ordering.slice_at_quantiles(rows, "t")
+    totals = with_running_totals(sliced, "x", ["t"], {"overall": [], "own": ["g"]})
+    entries, found = rows_of(rows), sorted_rows(totals, "*", F.spark_partition_id())
+    assert [row[:5] for row in found] == sorted(
+        (
+            *entry,
+            sum(x for _, t, x in entries if t <= entry[1]),
+            sum(x for g, t, x in entries if t <= entry[1] and g == entry[0]),
+        )
+        for entry in entries
+    )
+    assert len({row[5] for row in found if row[1] == 40}) >= 3
+
+
 def test_a_profile_describes_empty_columns_and_empty_tables(spark):
     records = [(0.0, None, "a"), (-0.0, None, "A"), (-2.0, None, None)]
     rows = frame(spark, records, "x double, y int, s string")
