@@ -14,7 +14,7 @@ from meterhouse.functions.numbers import (
     sum_of_millionths,
     to_fixed,
 )
-from meterhouse.operators.joins import lookup
+from meterhouse.operators.joins import fits_broadcast, lookup
 from meterhouse.plans.audit import audited
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import (
@@ -31,6 +31,7 @@ from meterhouse.tables import (
 TRIP_ENRICHED = "gold.vw_trip_enriched"
 ZONE_PERFORMANCE = "gold.vw_zone_performance"
 DAILY_SUMMARY = "gold.vw_daily_trip_summary"
+ZONE_PICKUPS = "gold.vw_zone_pickups"
 VIEWS = (TRIP_ENRICHED, ZONE_PERFORMANCE, DAILY_SUMMARY)
 
 ENDS = ("pickup", "dropoff")
@@ -67,6 +68,20 @@ _ZONE_COLUMNS = (
     *(f"nvl({figure}, 0) AS {name}" for name, figure in _ZONE_FIGURES.items()),
 )
 
+# Exact sums, for the questions that rank and compare zones.
+_PICKUP_TOTALS = {
+    "total_pickup_trip": "count(*)",
+    "revenue": exact_sum_sql("total_amount"),
+    "tips": exact_sum_sql("tip_amount"),
+}
+_PICKUP_SUMS = tuple(f"{total} AS {name}" for name, total in _PICKUP_TOTALS.items())
+_PICKUP_COLUMNS = (
+    "location_id",
+    "borough",
+    "zone",
+    *(f"nvl({name}, 0) AS {name}" for name in _PICKUP_TOTALS),
+)
+
 
 def with_zone_names(trips: DataFrame, zones: DataFrame, ends: tuple[str, ...] = ENDS) -> DataFrame:
     """Add ``pickup_borough``, ``dropoff_zone`` and so on to anything that has location ids."""
@@ -95,6 +110,13 @@ def zone_performance(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return zone_figures(zone_totals(trips), zones)
 
 
+def zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's pickups with the exact sums of their ``revenue`` and ``tips``; 0 if it is idle."""
+    by_zone = trips.groupBy(F.col("pickup_location_id").alias("location_id"))
+    totals = by_zone.agg(*map(F.expr, _PICKUP_SUMS))
+    return zones.join(totals, "location_id", "left").selectExpr(*_PICKUP_COLUMNS)
+
+
 def daily_totals(trips: DataFrame) -> DataFrame:
     """Exact sums per pickup date. Unlike rounded means, those of two sets of trips add up."""
     timed = trips.dropna(subset="pickup_date").withColumn("micros", micros_between(*TRIP_TIMES))
@@ -147,7 +169,10 @@ def add_to_mart(change: Change, trips: DataFrame) -> int:
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Make the three gold views available to SQL users by name."""
+    """Make the gold views available to SQL users by name.
+
+    Zones are broadcast if they are small enough now. Otherwise adaptive execution splits a hot one.
+    """
     trips, zones, mart = (warehouse.sql_name(table.name) for table in (TRIPS, ZONES, DAILY_MART))
     names_of_ends = "".join(
         f" LEFT JOIN (SELECT location_id, borough, zone FROM {zones})"
@@ -157,8 +182,12 @@ def publish_views(warehouse: Warehouse) -> None:
     ends = f"SELECT {_TRIP_ENDS} FROM {trips}"
     totals = f"SELECT location_id, {', '.join(_ZONE_TOTALS)} FROM ({ends}) GROUP BY location_id"
     with_totals = f"{zones} LEFT JOIN ({totals}) USING (location_id)"
+    pickups = f"SELECT pickup_location_id AS location_id, {', '.join(_PICKUP_SUMS)} FROM {trips}"
+    with_pickups = f"{zones} LEFT JOIN ({pickups} GROUP BY pickup_location_id) USING (location_id)"
+    hint = f"/*+ BROADCAST({', '.join(ENDS)}) */" if fits_broadcast(warehouse.read(ZONES)) else ""
     definitions = {
-        TRIP_ENRICHED: f"SELECT {', '.join(_ENRICHED_COLUMNS)} FROM {trips}{names_of_ends}",
+        TRIP_ENRICHED: f"SELECT {hint} {', '.join(_ENRICHED_COLUMNS)} FROM {trips}{names_of_ends}",
+        ZONE_PICKUPS: f"SELECT {', '.join(_PICKUP_COLUMNS)} FROM {with_pickups}",
         ZONE_PERFORMANCE: f"SELECT {', '.join(_ZONE_COLUMNS)} FROM {with_totals}",
         DAILY_SUMMARY: f"TABLE {mart} ORDER BY pickup_date",
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.dataset import Dataset
 from meterhouse.operators.profiling import profile_columns
 from meterhouse.operators.validation import rejected
-from meterhouse.plans.gold import daily_summary, trip_enriched, zone_performance
+from meterhouse.plans.gold import daily_summary, trip_enriched, zone_pickups
 from meterhouse.plans.queries import trial_warehouse
 from meterhouse.reports import (
     demand,
@@ -43,7 +43,7 @@ def busiest_day(spark: SparkSession, folder: str) -> DataFrame:
 def busiest_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
     """The zone with the most pickups."""
     data = Dataset(spark, folder)
-    return questions.busiest_pickup_zone(zone_performance(data.trips, data.zones))
+    return questions.busiest_pickup_zone(zone_pickups(data.trips, data.zones))
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,13 +65,13 @@ def anomalous_days(spark: SparkSession, folder: str) -> DataFrame:
 def top_revenue_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pickup zones with the highest revenue."""
     data = Dataset(spark, folder)
-    return questions.top_revenue_zones(zone_performance(data.trips, data.zones))
+    return questions.top_revenue_zones(zone_pickups(data.trips, data.zones))
 
 
 def busy_low_tip_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Zones with many pickups but small tips."""
     data = Dataset(spark, folder)
-    return questions.busy_low_tip_zones(zone_performance(data.trips, data.zones))
+    return questions.busy_low_tip_zones(zone_pickups(data.trips, data.zones))
 
 
 def running_revenue(spark: SparkSession, folder: str) -> DataFrame:

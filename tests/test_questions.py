@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from meterhouse.plans.gold import daily_summary, trip_enriched, zone_performance
+from meterhouse.plans.gold import daily_summary, trip_enriched, zone_performance, zone_pickups
 from meterhouse.reports import questions
 from meterhouse.tables import ZONES
 from tests.samples import cleaned, frame, rows_of, sorted_rows, trip, values_of, zone, zones
@@ -28,10 +28,19 @@ def daily(spark, rows):
     return frame(spark, dated, "pickup_date date, total_trip long, total_revenue decimal(12,2)")
 
 
+def zone_sums(spark, rows):
+    """Zones from rows of pickups, revenue and the sum of the tips."""
+    named = [
+        (n, f"Zone {n}", pickups, Decimal(revenue), Decimal(tips))
+        for n, (pickups, revenue, tips) in enumerate(rows, 1)
+    ]
+    sums = "revenue decimal(28,6), tips decimal(28,6)"
+    return frame(spark, named, f"location_id int, zone string, total_pickup_trip long, {sums}")
+
+
 def zone_tips(spark, rows):
-    named = [(index, f"Zone {index}", *row) for index, row in enumerate(rows, 1)]
-    schema = "location_id int, zone string, total_pickup_trip long, average_tip double"
-    return frame(spark, named, schema)
+    """Zones from rows of pickups and mean tip."""
+    return zone_sums(spark, [(pickups, 0, pickups * Decimal(str(tip))) for pickups, tip in rows])
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -69,7 +78,7 @@ def test_money_goes_to_the_pickup_zone_and_idle_zones_have_zeros(spark):
 def test_equal_revenues_tie_exactly_and_go_to_the_smaller_id(spark):
     bills = [(1, 0.3), (2, 0.1), (2, 0.2)]
     trips = cleaned(spark, [trip(PULocationID=at, total_amount=total) for at, total in bills])
-    top = questions.top_revenue_zones(zone_performance(trips, zones(spark)))
+    top = questions.top_revenue_zones(zone_pickups(trips, zones(spark)))
     assert rows_of(top) == [("Zone 1", 0.3), ("Zone 2", 0.3), ("Zone 3", 0.0)]
 
 
@@ -111,3 +120,16 @@ def test_idle_zones_count_towards_the_city_averages(spark):
 
 def test_no_zone_tips_below_an_average_that_all_share(spark):
     assert questions.busy_low_tip_zones(zone_tips(spark, [(9, 0.1), (1, 0.1), (1, 0.1)])).isEmpty()
+
+
+def test_a_zone_exactly_on_an_average_of_endless_decimals_is_not_below_it(spark):
+    thirds = zone_sums(spark, [(300, 0, 100), (2, 0, 1), (2, 0, 1), (0, 0, 0)])
+    assert questions.busy_low_tip_zones(thirds).isEmpty()
+
+
+def test_huge_zones_are_ranked_and_rounded_exactly(spark):
+    huge = zone_sums(
+        spark, [(10**9, "20000000000", "1004999999.999999"), (1, "20000000000.000001", 9)]
+    )
+    assert values_of(questions.top_revenue_zones(huge), "zone") == ["Zone 2", "Zone 1"]
+    assert rows_of(questions.busy_low_tip_zones(huge)) == [("Zone 1", 10**9, Decimal("1.00"))]
