@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_small
+from meterhouse.operators.series import with_overall
 from meterhouse.sources.scratch import materialize
 
 ROWS_PER_TASK = 5_000_000
@@ -25,31 +26,41 @@ def exact_quantiles(
     by: Sequence[str],
     quantiles: Mapping[str, float],
     rows_per_task: int = ROWS_PER_TASK,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group, with a column for each named quantile of a finite ``value``.
 
     Quantile q lies at position q * (n - 1) of the ascending values, interpolated linearly. Rows
     with a null value or key are ignored. No task sorts more than ``rows_per_task`` rows of a group.
+
+    The totals of the ``summed`` columns come with the first scan, under their own names.
     """
-    values = rows.select(*by, F.col(value).cast("double").alias("_value")).dropna()
+    values = rows.select(*by, F.col(value).cast("double").alias("_value"), *summed)
+    values = values.dropna(subset=[*by, "_value"])
     positions = {name: (F.col("_n") - 1) * q for name, q in quantiles.items()}
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
-    targets = materialize(_first_bands(values, by, ranks))
+    first = materialize(_first_bands(values, by, ranks, summed))
+    targets = first.drop(*summed)
     is_crowded = (F.col("_size") > rows_per_task) & (F.col("_low") < F.col("_high"))
     while not targets.where(is_crowded).isEmpty():
         part = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
         targets = materialize(_narrow(values, targets, by, F.floor(part * _SUB_BANDS)))
     found = _narrow(values, targets, by, F.col("_value"))
-    return found.groupBy(*by).agg(*(_interpolate(at).alias(name) for name, at in positions.items()))
+    return found.unionByName(first.select(*by, *summed), True).groupBy(*by).agg(
+        *(F.max(name).alias(name) for name in summed),
+        *(_interpolate(at).alias(name) for name, at in positions.items()),
+    )
 
 
-def _first_bands(values: DataFrame, by: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
+def _first_bands(
+    values: DataFrame, by: Sequence[str], ranks: Sequence[Column], summed: Sequence[str]
+) -> DataFrame:
     """For each wanted rank, its band on a logarithmic scale, which has few bands for any data."""
     scale = F.signum("_value") * F.log2(1 + F.abs("_value")) * _BANDS_PER_DOUBLING
-    bands = _count_bands(values, by, F.floor(scale))
-    sized = bands.withColumn("_n", F.sum("_size").over(Window.partitionBy(*by)))
+    bands = _count_bands(values, by, F.floor(scale), *(F.sum(name).alias(name) for name in summed))
+    sized = with_overall(bands, by, _n=F.sum("_size"), **{name: F.sum(name) for name in summed})
     wanted = sized.withColumn("_rank", F.explode(F.array_distinct(F.array(*ranks))))
-    return _band_of_rank(wanted.withColumn("_skip", F.col("_rank")), by)
+    return _band_of_rank(wanted.withColumn("_skip", F.col("_rank")), [*by, *summed])
 
 
 def _narrow(values: DataFrame, targets: DataFrame, by: Sequence[str], band: Column) -> DataFrame:
@@ -60,9 +71,12 @@ def _narrow(values: DataFrame, targets: DataFrame, by: Sequence[str], band: Colu
     return _band_of_rank(parts, by).unionByName(targets.where(~is_open))
 
 
-def _count_bands(values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
+def _count_bands(values: DataFrame, keys: Sequence[str], band: Column, *sums: Column) -> DataFrame:
     bands = values.groupBy(*keys, band.alias("_band")).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.count("*").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        *sums,
     )
     through = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_band"))
     return bands.withColumn("_before", through - F.col("_size"))

@@ -23,9 +23,9 @@ def stratified_sample(rows: DataFrame, by: Sequence[str], one_in: int, seed: int
     irrelevant. Rows with a null in ``by`` belong to no stratum.
     """
     columns = rows.columns
-    sizes = materialize(rows.groupBy(*by).agg(F.count("*").alias("_n")))
     distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    hashed = distinct.withColumn("_hash", F.xxhash64(F.lit(seed), *columns))
+    hashed = materialize(distinct.withColumn("_hash", F.xxhash64(F.lit(seed), *columns)))
+    sizes = materialize(hashed.groupBy(*by).agg(F.sum("_copies").alias("_n")))
     placed = with_running_totals(
         slice_by_hash(hashed, "_hash"), "_copies", ["_hash", *columns], {"_through": by}
     )

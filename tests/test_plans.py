@@ -61,3 +61,26 @@ def test_a_filter_on_the_date_skips_folders_of_the_cleaned_table(spark, warehous
     by_job = restrict_to(warehouse.read(TRIPS), "pickup_date", cleaned(spark, [trip()]))
     for result in (by_name, by_job):
         assert re.search(r"PartitionFilters: .*2026-01-05", plan_of(result))
+
+
+def test_running_revenue_by_trip_shuffles_the_trips_once_and_joins_nothing_back(
+    spark, small_inputs, plan_of
+):
+    plan = plan_of(queries.trip_running_revenue(spark, small_inputs))
+    assert plan.count("raw_taxi_trips.parquet") == 1
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|rangepartitioning", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.route_typical_fares, queries.total_amount_mismatches, queries.zone_stratified_sample],
+)
+def test_reports_that_store_their_counts_do_not_read_the_trips_again(
+    spark, small_inputs, plan_of, query
+):
+    assert not re.search("raw_taxi_trips|Python|Pandas", plan_of(query(spark, small_inputs)))
+
+
+def test_route_volumes_need_no_scan_of_their_own(spark, small_inputs, plan_of):
+    plan = plan_of(queries.route_performance(spark, small_inputs))
+    assert plan.count("raw_taxi_trips.parquet") == 1
