@@ -36,7 +36,8 @@ from meterhouse.llm.tasks import utf8
 from meterhouse.llm.words import split_words
 from meterhouse.operators.joins import join_small
 from meterhouse.session import planned_bytes
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.folders import write_new
+from meterhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -74,7 +75,11 @@ def similarity_classes(
     ratio = Fraction(threshold).limit_denominator(10_000)
     if shingle_words < 1 or not 0 < ratio <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    sets = _describe_sets(store_blocks(docs, block_bytes), shingle_words, ratio)
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession)
+    # The blocks are a copy of the corpus, and are freed as soon as the sets are stored.
+    with scratch_scope(spark):
+        write_new(_describe_sets(store_blocks(docs, block_bytes), shingle_words, ratio), path)
+    sets = spark.read.schema(_SETS).parquet(path)
     components = _link_candidates(sets.where("is_candidate"), ratio, slice_sets)
 
     rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
@@ -165,7 +170,7 @@ def _describe_sets(blocks: DataFrame, shingle_words: int, threshold: Fraction) -
             "signatures": list_column(signed.values[needed].view(np.int64), needed_bounds),
         }
 
-    return materialize(map_blocks(with_key_counts(blocks, all_signatures), describe, _SETS))
+    return map_blocks(with_key_counts(blocks, all_signatures), describe, _SETS)
 
 
 def _link_candidates(candidates: DataFrame, threshold: Fraction, slice_sets: int) -> DataFrame:
