@@ -7,10 +7,12 @@ prescribes. The merges are applied by :mod:`meterhouse.llm.bpe_trie`. Nothing is
 import json
 import re
 from array import array
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +23,8 @@ from meterhouse.llm.tasks import MEGABYTE, portion_udf, share, utf8
 from meterhouse.llm.vocabulary import PACKED_ID, WordMemo, read_tokenizer
 from meterhouse.llm.words import split_words
 
+_PORTION = 2 * MEGABYTE
+
 
 class WordBpe:
     """A tokenizer file's encoding and decoding, as functions of columns.
@@ -31,67 +35,77 @@ class WordBpe:
     def __init__(self, path: str, packed: bool = False):
         definition = json.loads(read_tokenizer(path))
         model = definition["model"]
-        self._word_end = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not self._word_end:
+        word_end = model.get("end_of_word_suffix")
+        if model["type"] != "BPE" or not word_end:
             raise ValueError(f"{path} is not a BPE vocabulary with word ends")
-        self._packed = packed
-        self._encoder = share(_TextEncoder(definition))
+        self._id_type = "binary" if packed else "array<int>"
+        self._encoder = share(_TextEncoder(definition, packed))
         ids = model["vocab"] | {each["content"]: each["id"] for each in definition["added_tokens"]}
-        self._tokens = sorted(ids, key=ids.get)
+        tokens, byte_of = sorted(ids, key=ids.get), _byte_alphabet() | {" ": ord(" ")}
+        readable = (bytes(map(byte_of.get, token.replace(word_end, " "))) for token in tokens)
+        self._spelled = share(_Decoder(pa.array(token.encode() for token in tokens), b" "))
+        self._readable = share(_Decoder(pa.array(readable), b""))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, with no special tokens added. Null and blank texts have none.
 
         A special token that is written out in the text gets its own id.
         """
-        encoder, packed = self._encoder, self._packed
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, bounds = encoder.value.encode(texts)
-            return binary_column(ids, bounds) if packed else list_column(ids.view("<i4"), bounds)
-
-        return portion_udf(encode, self._id_type, 4 * MEGABYTE)(utf8(text))
+        encoder = self._encoder
+        encode = portion_udf(lambda texts: encoder.value.encode(texts), self._id_type, _PORTION)
+        return encode(utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The tokens as the vocabulary spells them, joined by spaces.
 
         Null and unknown ids are skipped, and a null sequence gives the empty text.
         """
-        return self._join(ids, [token.encode() for token in self._tokens], b" ").cast("string")
+        return self._decode_by(self._spelled, ids)
 
     def restore(self, ids: Column | str) -> Column:
         """Like :meth:`decode`, but readable: the normalised words, with a space between them."""
-        byte_of = _byte_alphabet() | {" ": ord(" ")}
-        spaced = (token.replace(self._word_end, " ") for token in self._tokens)
-        joined = self._join(ids, [bytes(map(byte_of.get, token)) for token in spaced], b"")
-        return F.rtrim(F.make_valid_utf8(joined.cast("string")))
+        return F.rtrim(F.make_valid_utf8(self._decode_by(self._readable, ids)))
 
-    @property
-    def _id_type(self) -> str:
-        return "binary" if self._packed else "array<int>"
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+        encoder, decoder = self._encoder, self._spelled
 
-    def _join(self, ids: Column | str, spellings: list[bytes], separator: bytes) -> Column:
-        table, packed = share(pa.array(spellings, pa.binary())), self._packed
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            spelled = decoder.value.decode(ids).view(pa.string())
+            return pa.StructArray.from_arrays([ids, spelled], ["ids", "decoded"])
 
-        def join(sequences: pa.Array) -> pa.Array:
-            if packed:
-                data, bounds = flat_bytes(sequences)
-                flat, bounds = data.view(PACKED_ID), bounds // PACKED_ID.itemsize
-            else:
-                flat = sequences.flatten().fill_null(-1).to_numpy()
-                bounds = bounds_of(sequences.value_lengths().to_numpy())
-            known = (flat >= 0) & (flat < len(table.value))
-            tokens = list_column(table.value.take(flat[known]), bounds_of(known)[bounds])
-            return pc.binary_join(tokens, separator)
+        returns = f"struct<ids: {self._id_type}, decoded: string>"
+        return portion_udf(both, returns, _PORTION)(utf8(text))
 
-        filled = F.coalesce(ids, F.lit(b"") if packed else F.array()).cast(self._id_type)
-        return portion_udf(join, "binary")(filled)
+    def _decode_by(self, decoder: Broadcast, ids: Column | str) -> Column:
+        nothing = F.lit(b"") if self._id_type == "binary" else F.array()
+        decode = portion_udf(lambda sequences: decoder.value.decode(sequences), "binary")
+        return decode(F.coalesce(ids, nothing).cast(self._id_type)).cast("string")
+
+
+class _Decoder(NamedTuple):
+    spellings: pa.Array
+    separator: bytes
+
+    def decode(self, sequences: pa.Array) -> pa.Array:
+        if pa.types.is_nested(sequences.type):
+            ids = sequences.flatten().fill_null(-1).to_numpy()
+            bounds = bounds_of(sequences.value_lengths().to_numpy())
+        else:
+            data, bounds = flat_bytes(sequences)
+            ids, bounds = data.view(PACKED_ID), bounds // PACKED_ID.itemsize
+        unknown = np.flatnonzero((ids < 0) | (ids >= len(self.spellings)))
+        tokens = self.spellings.take(np.delete(ids, unknown))
+        by_text = list_column(tokens, bounds - np.searchsorted(unknown, bounds))
+        return pc.binary_join(by_text, self.separator)
 
 
 class _TextEncoder:
     """What a worker needs to encode: the tables, the splitting rules and its memo of words."""
 
-    def __init__(self, definition: dict):
+    def __init__(self, definition: dict, packed: bool):
+        self._packed = packed
         model = definition["model"]
         merges = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
         self._prefixes = PrefixEncoder(model["vocab"], merges, model["end_of_word_suffix"])
@@ -104,8 +118,9 @@ class _TextEncoder:
             raise ValueError("the tokenizer must split at white space and drop it")
         self._memo = WordMemo()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._memo.encode(split_words(texts, lower=False), self._encode_words)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids, bounds = self._memo.encode(split_words(texts, lower=False), self._encode_words)
+        return binary_column(ids, bounds) if self._packed else list_column(ids.view("<i4"), bounds)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         pieces = [self._pieces(word) for word in words]

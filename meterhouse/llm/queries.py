@@ -91,11 +91,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     tokenizer = WordBpe(WORD_TOKENIZER, packed=True)
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("tokens")).select(
         "doc_id",
-        (F.length("ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("tokens.ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -54,9 +54,10 @@ def test_the_trie_walk_equals_merging_under_random_vocabularies(seed):
 def test_encoding_and_decoding_match_the_library(spark, packed):
     rows, theirs, ours = tangled_rows(), library(WORD_TOKENIZER), WordBpe(WORD_TOKENIZER, packed)
     encoded = frame(spark, rows).select("text", ours.encode("text").alias("ids"))
-    result = encoded.withColumn("decoded", ours.decode("ids")).collect()
+    result = encoded.select("*", ours.decode("ids"), ours.round_trip("text")).collect()
     assert len(result) == len(rows)
-    for text, ids, decoded in result:
+    for text, ids, decoded, both in result:
+        assert both == (ids, decoded)
         expected = ids_of(theirs, text)
         assert tuple(np.frombuffer(ids, "<u4") if packed else ids) == expected
         assert decoded == theirs.decode(expected, skip_special_tokens=False)
