@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from meterhouse.llm.arrays import binary_column, bounds_of, flat_bytes, list_column
 from meterhouse.llm.bpe_trie import PrefixEncoder
-from meterhouse.llm.tasks import MEGABYTE, portion_udf, share, utf8
+from meterhouse.llm.tasks import MEGABYTE, decoded, portion_udf, share, utf8
 from meterhouse.llm.vocabulary import PACKED_ID, WordMemo, read_tokenizer
 from meterhouse.llm.words import split_words
 
@@ -122,12 +122,12 @@ class _TextEncoder:
         ids, bounds = self._memo.encode(split_words(texts, lower=False), self._encode_words)
         return binary_column(ids, bounds) if self._packed else list_column(ids.view("<i4"), bounds)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        pieces = [self._pieces(word) for word in words]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        pieces = [self._pieces(word) for word in decoded(words)]
         distinct = {piece for each in pieces for piece in each if isinstance(piece, str)}
         ids = {token: array("I", [token]) for token in self._special.values()}
         ids.update((piece, array("I", found)) for piece, found in self._prefixes.encode(distinct))
-        return [b"".join([ids[piece] for piece in each]) for each in pieces]
+        return pa.array([b"".join([ids[piece] for piece in each]) for each in pieces], pa.binary())
 
     def _pieces(self, word: str) -> list[str | int]:
         """What merges apply within, in byte-level spelling, and the ids of special tokens."""

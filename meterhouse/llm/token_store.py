@@ -28,8 +28,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from meterhouse.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, portions
-from meterhouse.llm.tasks import MEGABYTE, portion_udf, share, utf8
+from meterhouse.llm.arrays import (
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    list_column,
+    portions,
+    run_bounds,
+)
+from meterhouse.llm.tasks import MEGABYTE, decoded, portion_udf, share, utf8
 from meterhouse.llm.vocabulary import PACKED_ID, WordMemo, read_tokenizer
 from meterhouse.llm.words import Words
 from meterhouse.operators.joins import join_small
@@ -41,6 +48,7 @@ COMPRESSION_LEVEL = 3
 SAMPLE_DOCUMENTS = 2_000
 SHORT_DOCUMENT_BYTES = 16 * 1024
 
+_WORDS_PER_CALL = 256
 _PACK_TEXT_BYTES = 4 * MEGABYTE
 _DICTIONARY = "dictionary binary, dictionary_sha256 string, tokenizer_sha256 string, id_bytes int"
 _PACKS = """
@@ -144,6 +152,9 @@ class _Serializer:
         )
         unsafe = [*_ASCII_SPACE, *_WIDE_SPACE_LEADS, *(each.content.encode()[0] for each in added)]
         self._opens_word = ~np.isin(np.arange(256), unsafe) & splits_words
+        sizes = {at: len(token) for token, at in tokenizer.get_vocab().items()}
+        sizes |= {tokenizer.token_to_id(each.content): len(each.content.encode()) for each in added}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
     def serialize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in their stored width, with the end ids, and their bounds."""
@@ -153,23 +164,35 @@ class _Serializer:
 
     def _words(self, texts: pa.Array) -> Words:
         data, bounds = flat_bytes(texts)
+        is_cut = self._cuts(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return Words.of(binary_column(data, cuts), np.searchsorted(cuts, bounds))
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether each byte is the white space before a word of the same text."""
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        # What follows the last byte of a text is no word of that text.
         is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return Words.of(binary_column(data, cuts), np.searchsorted(cuts, bounds))
+        return is_cut
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that begin at a cut are encoded many to a call, and parted again by their bytes."""
         # A task has one core, and the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for first, last in portions(bounds_of([len(word) for word in words]), 1 << 14):
-            encodings = self._tokenizer.encode_batch_fast(
-                words[first:last], add_special_tokens=False
-            )
-            yield from (array("I", encoding.ids).tobytes() for encoding in encodings)
+        data, bounds = flat_bytes(pa.array(decoded(words), pa.string()))
+        opens_call = ~self._cuts(data, bounds)[bounds[:-1]]
+        opens_call[::_WORDS_PER_CALL] = True
+        ids, calls = array("I"), bounds[run_bounds(opens_call)]
+        ends_of_calls = []
+        for text in decoded(binary_column(data, calls)):
+            ids.extend(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ends_of_calls.append(len(ids))
+        ids = np.frombuffer(ids, PACKED_ID)
+        if opens_call.all():
+            return binary_column(ids, np.array([0, *ends_of_calls]))
+        return binary_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _sha256(data: bytes) -> str:

@@ -1,7 +1,7 @@
 """What the token encoders share: finding a tokenizer's file, and encoding each word only once."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +33,7 @@ class WordMemo:
         self._size = 0
 
     def encode(
-        self, words: Words, encode_new: Callable[[list[str]], Iterable[bytes]]
+        self, words: Words, encode_new: Callable[[pa.Array], pa.Array]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds. ``encode_new`` packs the ids of unknown words."""
         if self._size > self._capacity:
@@ -41,9 +41,9 @@ class WordMemo:
         distinct = words.distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._ids.get, distinct), object, len(distinct))
         unknown = np.flatnonzero(np.equal(packed, None))
-        new_ids = list(encode_new([word.decode(errors="replace") for word in distinct[unknown]]))
-        packed[unknown] = np.fromiter(new_ids, object, len(new_ids))
-        self._ids.update(zip(distinct[unknown], new_ids))
-        self._size += _ENTRY_OVERHEAD * len(new_ids) + 2 * sum(map(len, new_ids))
+        new_ids = encode_new(words.distinct.take(unknown))
+        packed[unknown] = new_ids.to_numpy(zero_copy_only=False)
+        self._ids.update(zip(distinct[unknown], packed[unknown]))
+        self._size += _ENTRY_OVERHEAD * len(new_ids) + 2 * new_ids.nbytes
         data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         return data.view(PACKED_ID), bounds[words.bounds] // PACKED_ID.itemsize
