@@ -55,12 +55,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or blank text has no ids.
     """
-    tokenizer = WordBpe(WORD_TOKENIZER)
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    tokens = WordBpe(WORD_TOKENIZER).round_trip("text")
+    return docs.select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        "tokens.ids",
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
