@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from meterhouse import tables
-from meterhouse.plans.deliveries import publish_corrected_trips
 from meterhouse.plans.gold import publish_views
 from meterhouse.sources.warehouse import Table, Warehouse
 from meterhouse.streaming.summaries import ACTIVITY_SPELLS, DEMAND_WINDOWS
@@ -16,7 +15,6 @@ def open_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehous
     warehouse = Warehouse(spark, root, prefix)
     warehouse.create(*ALL_TABLES.values())
     publish_views(warehouse)
-    publish_corrected_trips(warehouse)
     DEMAND_WINDOWS.publish(warehouse)
     ACTIVITY_SPELLS.publish(warehouse)
     return warehouse

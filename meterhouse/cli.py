@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.catalog import ALL_TABLES, open_warehouse
 from meterhouse.models import queries as model_queries
-from meterhouse.plans import deliveries, gold, increments, lookup
+from meterhouse.plans import compaction, deliveries, gold, increments, lookup
 from meterhouse.plans.bronze import EmptySource
-from meterhouse.plans.refresh import rebuild_from_bronze, refresh_warehouse
+from meterhouse.plans.refresh import rebuild_from_bronze, refresh_by_deliveries, refresh_warehouse
 from meterhouse.reports import loads, questions
 from meterhouse.reports import queries as report_queries
 from meterhouse.reports.queries import REPORTING_MONTH
@@ -34,6 +34,7 @@ REPORTS = {
 
 RECORD_STREAMS = {
     "bronze": records.ingest_new_files,
+    "deliveries": records.ingest_deliveries,
     "distinct": records.drop_repeats,
     "silver": records.split_trips,
 }
@@ -49,7 +50,19 @@ SUMMARY_STREAMS = {
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze, silver and gold from a trip file and a zone lookup."""
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    refresh_warehouse(warehouse, args.trips, args.zones, args.trips_format, args.zones_format)
+    formats = args.trips_format, args.zones_format
+    refresh_warehouse(warehouse, args.trips, args.zones, *formats, multiline=not args.split_csv)
+
+
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Carry the new deliveries through bronze, silver and gold, without a rebuild."""
+    files, lines = spark.read.parquet(args.files), spark.read.parquet(args.csv_lines)
+    refresh_by_deliveries(_open(spark, args), files, deliveries.Landing(args.landing), lines)
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Check and load into bronze the new deliveries of a list of paths and formats."""
+    deliveries.load_file_deliveries(_open(spark, args), spark.read.parquet(args.files))
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -82,7 +95,7 @@ def receive(spark: SparkSession, args: Namespace) -> None:
     if args.into == "csv":
         deliveries.load_csv_deliveries(warehouse, files, spark.read.parquet(args.landing))
         return
-    landed = deliveries.read_landing(spark, args.landing)
+    landed = deliveries.Landing(args.landing)
     match args.into:
         case "bronze":
             deliveries.load_once(warehouse, files, landed)
@@ -121,7 +134,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files, and list the folders that it no longer needs."""
     warehouse, table = _open(spark, args), ALL_TABLES[args.table]
-    warehouse.compact(table)
+    compaction.compact(warehouse, table)
     print(*warehouse.superseded_folders(table), sep="\n")
 
 
@@ -164,6 +177,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--zones", required=True)
     option("--trips-format", default="parquet")
     option("--zones-format", default="csv")
+    option("--split-csv", action="store_true", help="every line of the trip files is a whole record")
+
+    option = command(update, stored)
+    option("--files", required=True, help="Parquet list of the deliveries")
+    option("--landing", required=True, help="folder with the Parquet files under file_id=<id>")
+    option("--csv-lines", required=True, help="Parquet table of the CSV deliveries' lines")
+
+    option = command(load, stored)
+    option("--files", required=True, help="Parquet list of file_id, path and file_type")
 
     command(rebuild, stored)
     command(ask, stored, result, dated)

@@ -97,3 +97,8 @@ class Dataset:
     def trips(self) -> DataFrame:
         """The valid trips as silver would hold them, but for their ids."""
         return clean_trips(self.raw_trips, self.zone_ids)
+
+    @cached_property
+    def delivered_trips(self) -> DataFrame:
+        """Like :attr:`trips` for the later deliveries, with their ``file_id``."""
+        return clean_trips(self.landed_trips, self.zone_ids, "file_id")

@@ -17,6 +17,7 @@ class RowCheck:
 
     name: str
     broken: str
+    kind: str = "check"
 
     def violations(self) -> Column:
         return F.expr(f"count_if({self.broken}) AS {self.name}")
@@ -29,6 +30,7 @@ class ForeignKey:
     name: str
     column: str
     parent_key: str
+    kind = "foreign key"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class Unique:
 
     name: str
     column: str
+    kind = "primary key"
 
     def report(self, rows: DataFrame) -> DataFrame:
         repeated = F.count_if(F.isnotnull(self.column) & (F.col("count") > 1))
@@ -63,17 +66,21 @@ Constraint = RowCheck | ForeignKey | Unique
 
 
 class ConstraintViolation(ValueError):
-    """Rows that were to be stored break constraints of their table."""
+    """Rows that were to be stored break constraints of their table.
 
-    def __init__(self, table: str, violations: Mapping[str, int]):
-        self.violations = dict(violations)
-        counts = ", ".join(f"{name} ({count})" for name, count in violations.items())
+    ``violations`` has the count under each constraint's name, and ``kinds`` says what they are.
+    """
+
+    def __init__(self, table: str, broken: Mapping[Constraint, int]):
+        self.violations = {each.name: count for each, count in broken.items()}
+        self.kinds = sorted({each.kind for each in broken})
+        counts = ", ".join(f"{each.kind} {each.name} ({count})" for each, count in broken.items())
         super().__init__(f"rows for {table} break {counts}")
 
 
 def not_null(column: str, name: str | None = None) -> RowCheck:
     """The column is required."""
-    return RowCheck(name or f"{column}_present", f"{column} IS NULL")
+    return RowCheck(name or f"{column}_present", f"{column} IS NULL", "not null")
 
 
 def not_negative(column: str) -> RowCheck:
@@ -100,10 +107,7 @@ def count_violations(
     of its own column only.
     """
     reports = [each.report(rows) for each in constraints if isinstance(each, Unique)]
-    checks = [each for each in constraints if isinstance(each, RowCheck)]
-    for key in (each for each in constraints if isinstance(each, ForeignKey)):
-        rows = mark_known(rows, key.column, parent, key.parent_key, f"_{key.name}")
-        checks.append(RowCheck(key.name, f"{key.column} IS NOT NULL AND NOT _{key.name}"))
+    rows, checks = as_row_checks(rows, constraints, parent)
     if checks:
         totals = rows.agg(F.count("*").alias("rows_checked"), *(c.violations() for c in checks))
         reports.append(totals.unpivot("rows_checked", None, "constraint_name", "violations"))
@@ -111,6 +115,17 @@ def count_violations(
     return report.select("constraint_name", "rows_checked", "violations")
 
 
+def as_row_checks(
+    rows: DataFrame, constraints: Sequence[Constraint], parent: DataFrame | None
+) -> tuple[DataFrame, list[RowCheck]]:
+    """The constraints that each row can be held to by itself, and the rows with what these need."""
+    checks = [each for each in constraints if isinstance(each, RowCheck)]
+    for key in (each for each in constraints if isinstance(each, ForeignKey)):
+        rows = mark_known(rows, key.column, parent, key.parent_key, f"_{key.name}")
+        checks.append(RowCheck(key.name, f"{key.column} IS NOT NULL AND NOT _{key.name}"))
+    return rows, checks
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Fill the columns that the rows omit from SQL expressions. An explicit null stays null."""
     present = set(rows.columns)

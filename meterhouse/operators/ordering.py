@@ -35,17 +35,19 @@ def with_sequence(
     The position of each row is stored before it is used, so a retried task cannot renumber it.
     Without ``order`` nothing is shuffled.
     """
-    columns = rows.columns
-    if order:
-        rows = _sort_evenly(rows, order)
-    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    placed = materialize(
-        rows.select(*columns, F.spark_partition_id().alias(SLICE), position.alias("_position"))
-    )
-    # One row per task of the write above, whatever the number of rows.
-    offsets = F.broadcast(_carried_in(placed, F.lit(1), by=(), name="_offset"))
-    number = F.col("_offset") + F.col("_position") + start
-    return placed.join(offsets, SLICE).select(number.alias(name), *columns)
+    ordered = _sort_evenly(rows, order).select(*rows.columns) if order else rows
+    return _number(materialize(_with_positions(ordered)), name, start)
+
+
+def number_scan(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of a scan from ``start`` without gaps, neither storing nor shuffling them.
+
+    ``rows`` must come from files that do not change, through filters, projections and broadcast
+    joins only. A task then reads the same rows in the same order however often it is run. So one
+    pass counts each task's rows, and the pass that uses them adds the counts of the tasks before.
+    Both must run within :func:`meterhouse.session.fixed_splits`.
+    """
+    return _number(_with_positions(rows), name, start)
 
 
 def slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -135,8 +137,16 @@ def _tasks_for(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), 1 + planned_bytes(rows) // _LEAST_TASK_BYTES)
 
 
-def _carried_in(sliced: DataFrame, value: Column, by: Sequence[str], name: str) -> DataFrame:
-    """What the earlier slices add up to. The window sees one row per slice, not the rows in it."""
-    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = sliced.groupBy(SLICE, *by).agg(F.sum(value).alias(name))
-    return per_slice.withColumn(name, zero_fill(F.sum(name).over(earlier)))
+def _with_positions(rows: DataFrame) -> DataFrame:
+    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    return rows.select("*", F.spark_partition_id().alias(SLICE), position.alias("_position"))
+
+
+def _number(placed: DataFrame, name: str, start: int) -> DataFrame:
+    # The window and the broadcast hold one row per task, whatever the number of rows.
+    offsets = placed.groupBy(SLICE).count().selectExpr(
+        SLICE, "count AS _size", f"sum(count) OVER (ORDER BY {SLICE}) - count AS _offset"
+    )
+    failure = "raise_error('the rows changed while they were numbered')"
+    number = f"if(_position < _size, _offset + _position + {start:d}, {failure}) AS {name}"
+    return placed.join(F.broadcast(offsets), SLICE, "left").selectExpr(number, *placed.columns[:-2])

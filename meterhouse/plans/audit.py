@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import wall_clock
 from meterhouse.operators.ordering import with_sequence
-from meterhouse.sources.warehouse import Table, Warehouse
+from meterhouse.sources.warehouse import Change, Table, Warehouse
 from meterhouse.tables import LOAD_AUDIT
 
 log = logging.getLogger(__name__)
@@ -55,22 +55,33 @@ def log_audit(
     execution_time: datetime | None = None,
 ) -> None:
     """Append one entry. An omitted count becomes 0 and an omitted time now."""
+    with _reporting_failure(), warehouse.change() as change:
+        stage_audit(change, target_table, status, rows_processed, execution_time)
+
+
+def stage_audit(
+    change: Change,
+    target_table: str,
+    status: str,
+    rows_processed: int | None = None,
+    execution_time: datetime | None = None,
+) -> None:
+    """Stage one entry, to be published together with the load that it describes."""
     values = {"target_table": F.lit(target_table), "status": F.lit(status)}
     if rows_processed is not None:
         values["rows_processed"] = F.lit(rows_processed)
     if execution_time is not None:
         values["execution_time"] = wall_clock(execution_time)
-    with _reporting_failure(), warehouse.change() as change:
-        audit_id = warehouse.next_id(LOAD_AUDIT, "audit_id")
-        entry = warehouse.spark.sql(f"SELECT {audit_id} AS audit_id")
-        change.append(LOAD_AUDIT, entry.withColumns(values))
+    audit_id = change.next_id(LOAD_AUDIT, "audit_id")
+    entry = change.warehouse.spark.sql(f"SELECT {audit_id} AS audit_id")
+    change.append(LOAD_AUDIT, entry.withColumns(values))
 
 
-def log_audits(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> None:
-    """Append one entry for each row, numbered in ``order``."""
-    with _reporting_failure(), warehouse.change() as change:
-        start = warehouse.next_id(LOAD_AUDIT, "audit_id")
-        change.append(LOAD_AUDIT, with_sequence(entries, "audit_id", order, start))
+def stage_audits(change: Change, entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Stage one entry for each row, and return the rows with their ``audit_id`` in ``order``."""
+    numbered = with_sequence(entries, "audit_id", order, change.next_id(LOAD_AUDIT, "audit_id"))
+    change.append(LOAD_AUDIT, numbered)
+    return numbered
 
 
 @contextmanager

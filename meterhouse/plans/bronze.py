@@ -5,17 +5,28 @@ from pyspark.sql import DataFrame
 from meterhouse.plans.audit import audited
 from meterhouse.sources.files import read_csv_lines, read_source
 from meterhouse.sources.warehouse import Table, Warehouse
+from meterhouse.tables import BRONZE_TRIPS, REFRESH_DELIVERIES
 
 
 class EmptySource(RuntimeError):
     """A bronze table has no rows, so building on it would wipe the later layers."""
 
 
-def load_bronze(warehouse: Warehouse, table: Table, path: str, file_format: str = "parquet") -> int:
-    """Replace the table with the file's rows. If anything is wrong, the old rows stay."""
+def load_bronze(
+    warehouse: Warehouse,
+    table: Table,
+    path: str,
+    file_format: str = "parquet",
+    multiline: bool = True,
+) -> int:
+    """Replace the table with the source's rows. If anything is wrong, the old rows stay."""
     with audited(warehouse, table) as load:
-        rows = read_source(warehouse.spark, path, table.schema, file_format)
-        load.rows = warehouse.replace(table, rows)
+        rows = read_source(warehouse.spark, path, table.schema, file_format, multiline)
+        with warehouse.change() as change:
+            load.rows = change.replace(table, rows)
+            if table is BRONZE_TRIPS:
+                # The deliveries that were appended to the old rows have gone with them.
+                change.clear(REFRESH_DELIVERIES)
     return load.rows
 
 

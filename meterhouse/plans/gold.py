@@ -21,6 +21,7 @@ from meterhouse.tables import (
     DAILY_MART,
     DAILY_TOTALS,
     MART_DELIVERIES,
+    SILVER_DELIVERIES,
     TIME_FEATURES,
     TRIP_METRICS,
     TRIP_TIMES,
@@ -155,9 +156,15 @@ def refresh_gold(warehouse: Warehouse, trips: DataFrame) -> int:
 
 
 def rebuild_mart(warehouse: Warehouse, trips: DataFrame) -> int:
-    """Replace the mart with that of exactly these trips, and return the number of dates."""
+    """Replace the mart with that of silver's ``trips``, and return the number of dates.
+
+    The mart then counts exactly the deliveries that silver has taken in, and its ledger says so.
+    """
     with warehouse.change() as change:
-        change.clear(MART_DELIVERIES)
+        if warehouse.batch_count(SILVER_DELIVERIES):
+            change.replace(MART_DELIVERIES, change.read(SILVER_DELIVERIES))
+        else:
+            change.clear(MART_DELIVERIES)
         return _stage_mart(change, daily_totals(trips))
 
 

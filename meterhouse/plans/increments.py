@@ -50,7 +50,7 @@ def append_new_trips(warehouse: Warehouse, files: DataFrame, landed: DataFrame)
         load.rows, _ = side_by_side(
             warehouse.spark,
             lambda: _append_unknown(change, materialize(project_trips(valid, *ARRIVAL))),
-            lambda: append_issues(change, issues),
+            lambda: append_issues(change, materialize(issues)),
         )
     return load.rows
 
@@ -81,7 +81,7 @@ def _append_unknown(change: Change, offered: DataFrame) -> int:
     firsts = smallest_per_key(offered, TRIP_KEY, [*ARRIVAL, "total_amount"])
     dated = offered.withColumn("pickup_date", date_of("pickup_datetime"))
     stored = possible_matches(change.read(TRIPS), dated, TRIP_KEY, "pickup_date")
-    new = without_keys(firsts, stored, TRIP_KEY)
-    numbered = number_trips(new, change.warehouse.next_id(TRIPS, "trip_id"))
+    new = materialize(without_keys(firsts, stored, TRIP_KEY))
+    numbered = number_trips(new, change.next_id(TRIPS, "trip_id"))
     change.append(TRIP_ORIGINS, numbered)
     return change.append(TRIPS, numbered)

@@ -3,16 +3,22 @@
 Each runs its job on a new warehouse in scratch space and returns what was stored.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
-from meterhouse.operators.joins import attach_stats
+from meterhouse.operators.joins import attach_stats, join_small
 from meterhouse.operators.keyed import smallest_per_key, with_action
 from meterhouse.plans import deliveries, gold, increments, lookup, silver
 from meterhouse.plans.bronze import load_bronze, load_bronze_lines
-from meterhouse.plans.refresh import CORE_TABLES, refresh_warehouse
+from meterhouse.plans.compaction import compact, file_counts
+from meterhouse.plans.refresh import CORE_TABLES, refresh_by_deliveries, refresh_warehouse
+from meterhouse.reports import measures
 from meterhouse.reports.loads import relation_counts, warehouse_status
+from meterhouse.reports.quality import layer_reconciliation
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.tables import (
     BRONZE_TRIPS,
@@ -21,6 +27,7 @@ from meterhouse.tables import (
     DAILY_MART,
     ISSUES,
     LOAD_AUDIT,
+    RESENT_TRIPS,
     ROUTE,
     TRIP_KEY,
     TRIP_TIMES,
@@ -29,6 +36,15 @@ from meterhouse.tables import (
 )
 
 
+def trial_trips(data: Dataset) -> Warehouse:
+    """A new warehouse that holds only the zones and the month's cleaned trips."""
+    warehouse = _with_zones(data)
+    trips, _ = silver.split_by_validity(data.raw_trips, data.zone_ids)
+    warehouse.replace(TRIPS, silver.number_trips(trips))
+    warehouse.create(TRIPS, ISSUES, DAILY_MART, LOAD_AUDIT)
+    return warehouse
+
+
 def trial_silver(data: Dataset) -> Warehouse:
     """A new warehouse with silver built, the raw tables standing in for bronze."""
     warehouse = data.new_warehouse(ZONES, TRIPS, ISSUES, DAILY_MART, LOAD_AUDIT)
@@ -65,6 +81,43 @@ def warehouse_rerun_audit(spark: SparkSession, folder: str) -> DataFrame:
     return added.join(stored, "target_table").select(*added.columns, "rows_now")
 
 
+def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh in full and then by the deliveries; list each date's trips in every layer."""
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse()
+    _refresh(data, warehouse)
+    files, lines = data.table("landing_files"), data.table("trip_csv_lines")
+    refresh_by_deliveries(warehouse, files, data.landed_trips, lines)
+    *layers, mart = map(warehouse.read, (BRONZE_TRIPS, TRIPS, ISSUES, DAILY_MART))
+    dates = layer_reconciliation(*layers, mart)
+    counts = (f"{layer}_trips" for layer in ("raw", "clean", "rejected", "mart"))
+    revenue = mart.select("pickup_date", "total_revenue")
+    return attach_stats(dates.select("pickup_date", *counts), ["pickup_date"], revenue)
+
+
+def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the deliveries to the month's trips day by day and compact them; compare each date."""
+    data = Dataset(spark, folder)
+    warehouse = trial_trips(data)
+    _append_day_by_day(data, warehouse)
+    by_date = ["pickup_date"]
+    before = materialize(warehouse.read(TRIPS))
+    files_before = materialize(file_counts(warehouse.read(TRIPS), by_date))
+    compact(warehouse, TRIPS)
+    warehouse.free_superseded(TRIPS)
+
+    after = warehouse.read(TRIPS)
+    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+    balances = signed.groupBy(*after.columns).agg(F.abs(F.sum("sign")).alias("changed"))
+    figures = (
+        balances.groupBy(*by_date).agg(F.sum("changed").alias("changed_rows")),
+        files_before.selectExpr(*by_date, "files AS files_before"),
+        file_counts(after, by_date).selectExpr(*by_date, "files AS files_after"),
+    )
+    dates = after.groupBy(*by_date).agg(measures.trip_count(), measures.revenue())
+    return reduce(lambda left, right: attach_stats(left, by_date, right), figures, dates)
+
+
 def bronze_trips_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the monthly trip file and return the bronze table."""
     data = Dataset(spark, folder)
@@ -93,11 +146,10 @@ def bronze_trips_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 def resent_file_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Store each file's first delivery, apply the later ones, and describe what each name holds."""
     data = Dataset(spark, folder)
-    warehouse = data.new_warehouse(LOAD_AUDIT)
+    warehouse = data.new_warehouse(RESENT_TRIPS, LOAD_AUDIT)
     files = deliveries.of_type(data.table("landing_files"), "parquet").drop("column_names")
     for arrived in (smallest_per_key(files, ["file_name"], deliveries.ARRIVAL), files):
         deliveries.apply_corrections(warehouse, arrived, data.landed_trips)
-    deliveries.publish_corrected_trips(warehouse)
     return deliveries.corrections_summary(warehouse, data.zone_ids)
 
 
@@ -115,14 +167,15 @@ def silver_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the quarantine, without the time of the run."""
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse(ISSUES)
-    warehouse.replace(ISSUES, silver.number_issues(silver.quality_issues(data.classified_trips)))
+    _, issues = silver.split_by_validity(data.raw_trips, data.zone_ids)
+    warehouse.replace(ISSUES, silver.number_issues(issues))
     return warehouse.read(ISSUES).drop("created_at")
 
 
 def silver_append_new_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month's trips, offer the deliveries, and return the trips that were taken in."""
     data = Dataset(spark, folder)
-    warehouse = _with_trips(data)
+    warehouse = trial_trips(data)
     increments.append_new_trips(warehouse, data.table("landing_files"), data.landed_trips)
     inserted = increments.appended_trips(warehouse)
     return inserted.select("trip_id", *TRIP_KEY, "total_amount", "file_id")
@@ -153,21 +206,21 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month's trips, build gold from them, and return the daily view."""
-    warehouse = _with_trips(Dataset(spark, folder))
+    warehouse = trial_trips(Dataset(spark, folder))
     gold.refresh_gold(warehouse, warehouse.read(TRIPS))
     return warehouse.by_name(gold.DAILY_SUMMARY)
 
 
 def gold_trip_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month's trips, and return the view of them with their zone names."""
-    warehouse = _with_trips(Dataset(spark, folder))
+    warehouse = trial_trips(Dataset(spark, folder))
     gold.publish_views(warehouse)
     return warehouse.by_name(gold.TRIP_ENRICHED)
 
 
 def gold_zone_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month's trips, and return the view of the zones' figures."""
-    warehouse = _with_trips(Dataset(spark, folder))
+    warehouse = trial_trips(Dataset(spark, folder))
     gold.publish_views(warehouse)
     return warehouse.by_name(gold.ZONE_PERFORMANCE)
 
@@ -188,14 +241,16 @@ def _refresh(data: Dataset, warehouse: Warehouse) -> None:
     refresh_warehouse(warehouse, trips, zones, zones_format="parquet")
 
 
+def _append_day_by_day(data: Dataset, warehouse: Warehouse) -> None:
+    arrivals = data.table("landing_files").selectExpr("file_id", "string(date(arrived_at)) AS day")
+    valid = join_small(silver.valid_trips(data.landed_trips, data.zone_ids), arrivals, ["file_id"])
+    trips = materialize(silver.project_trips(valid, "day"))
+    for (day,) in sorted(trips.select("day").distinct().collect()):
+        with warehouse.change() as change:
+            silver.append_trips(change, trips.where(F.col("day") == day))
+
+
 def _with_zones(data: Dataset) -> Warehouse:
     warehouse = data.new_warehouse(ZONES)
     warehouse.replace(ZONES, data.zones)
     return warehouse
-
-
-def _with_trips(data: Dataset) -> Warehouse:
-    warehouse = _with_zones(data)
-    warehouse.replace(TRIPS, silver.number_trips(silver.project_trips(data.valid_raw_trips)))
-    warehouse.create(TRIPS, ISSUES, DAILY_MART, LOAD_AUDIT)
-    return warehouse

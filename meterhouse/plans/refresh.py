@@ -1,8 +1,16 @@
-"""The full refresh: from the source files through bronze and silver to gold."""
+"""Refreshing all layers, from bronze through silver to gold: in full, or by the new deliveries."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.operators.keyed import smallest_per_key
+from meterhouse.plans import deliveries
+from meterhouse.plans.audit import failure_audited
 from meterhouse.plans.bronze import load_bronze, require_rows
-from meterhouse.plans.gold import refresh_gold
-from meterhouse.plans.silver import refresh_silver
+from meterhouse.plans.gold import add_to_mart, refresh_gold
+from meterhouse.plans.silver import append_raw_trips, clean_trips, refresh_silver
+from meterhouse.sources.files import FAULT
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.tables import (
     BRONZE_TRIPS,
@@ -10,6 +18,7 @@ from meterhouse.tables import (
     DAILY_MART,
     ISSUES,
     LOAD_AUDIT,
+    REFRESH_DELIVERIES,
     TRIPS,
     ZONES,
 )
@@ -23,14 +32,17 @@ def refresh_warehouse(
     zones_path: str,
     trips_format: str = "parquet",
     zones_format: str = "csv",
+    multiline: bool = True,
 ) -> None:
     """Rebuild every layer from a trip file and a zone lookup, creating tables that are absent.
 
     The run stops at the first stage that fails and raises its error. That stage's tables and all
     later ones keep their rows. Running it again is always safe and duplicates nothing.
+
+    Turn ``multiline`` off for large CSV trip files in which every line is a whole record.
     """
     warehouse.create(*CORE_TABLES)
-    load_bronze(warehouse, BRONZE_TRIPS, trips_path, trips_format)
+    load_bronze(warehouse, BRONZE_TRIPS, trips_path, trips_format, multiline)
     load_bronze(warehouse, BRONZE_ZONES, zones_path, zones_format)
     rebuild_from_bronze(warehouse)
 
@@ -40,3 +52,42 @@ def rebuild_from_bronze(warehouse: Warehouse) -> None:
     require_rows(warehouse, BRONZE_TRIPS, BRONZE_ZONES)
     refresh_silver(warehouse, warehouse.read(BRONZE_TRIPS), warehouse.read(BRONZE_ZONES))
     refresh_gold(warehouse, warehouse.read(TRIPS))
+
+
+def refresh_by_deliveries(
+    warehouse: Warehouse, files: DataFrame, landed: deliveries.Landed, csv_lines: DataFrame
+) -> int:
+    """Carry the new deliveries through bronze, silver and gold, and return the raw rows added.
+
+    A delivery whose name came before is skipped, and any other is taken or refused whole. No stored
+    trip is read. All layers, the audit entries and the ledger are published as one change, so a
+    stopped run leaves nothing half done and a repeated one finds nothing to do.
+    """
+    if deliveries.unseen(files, warehouse.read(REFRESH_DELIVERIES)).isEmpty():
+        return 0
+    with failure_audited(warehouse, BRONZE_TRIPS), warehouse.change() as change:
+        known = change.read(REFRESH_DELIVERIES)
+        new = deliveries.unseen(files, known)
+        firsts = smallest_per_key(new, ["file_name"], deliveries.ARRIVAL)
+        firsts = deliveries.with_header_fault(firsts.join(known, "file_name", "left_anti"))
+        firsts = materialize(firsts)
+        parsed = materialize(_delivered_rows(firsts.where(F.isnull(FAULT)), landed, csv_lines))
+        skipped = deliveries.unseen(new, firsts).selectExpr(
+            "file_name", *deliveries.ARRIVAL, f"'{deliveries.SKIPPED}' AS action", "0 AS rows_loaded"
+        )
+        verdicts = materialize(deliveries.judge(firsts, parsed).unionByName(skipped, True))
+
+        later_writes = []
+        if added := change.append(BRONZE_TRIPS, deliveries.accepted_rows(parsed, verdicts)):
+            raw_trips = change.appended(BRONZE_TRIPS)
+            trips = clean_trips(raw_trips, change.read(ZONES))
+            later_writes.append((TRIPS, append_raw_trips(change, raw_trips)))
+            later_writes.append((DAILY_MART, add_to_mart(change, trips)))
+        deliveries.record_verdicts(change, REFRESH_DELIVERIES, verdicts, BRONZE_TRIPS, later_writes)
+        return added
+
+
+def _delivered_rows(files: DataFrame, landed: deliveries.Landed, csv_lines: DataFrame) -> DataFrame:
+    from_parquet = deliveries.landed_rows(landed, deliveries.of_type(files, "parquet"))
+    from_csv = deliveries.parse_csv_deliveries(deliveries.of_type(files, "csv"), csv_lines)
+    return deliveries.with_flag_fault(from_parquet).unionByName(from_csv)

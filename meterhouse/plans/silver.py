@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from meterhouse.functions.clock import date_of, day_name, day_part, is_weekend, minutes_between
 from meterhouse.functions.numbers import to_int
 from meterhouse.functions.records import decode, parse_row_json, row_json
-from meterhouse.operators.joins import keep_known, mark_known
+from meterhouse.operators.joins import fits_broadcast, keep_known, mark_known
 from meterhouse.operators.keyed import smallest_per_key
-from meterhouse.operators.ordering import with_sequence
+from meterhouse.operators.ordering import number_scan
 from meterhouse.operators.validation import Rule, classify, rejected
 from meterhouse.plans.audit import audited
 from meterhouse.session import once_per_context, side_by_side
@@ -42,9 +42,6 @@ PAYMENT_LABELS = {
     6: "Voided Trip",
 }
 
-# Trip ids follow this order, so the same trips get the same ids on every refresh.
-TRIP_ORDER = (*TRIP_TIMES, *ROUTE, "total_amount")
-
 
 def _any_of(names: tuple[str, ...], condition: str) -> str:
     return " OR ".join(f"({condition.format(name)})" for name in names)
@@ -108,19 +105,21 @@ def with_time_features(trips: DataFrame) -> DataFrame:
     return trips.select("*", *_time_features())
 
 
-def clean_trips(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The valid trips with every silver column but the id. Repeated trips stay."""
-    return with_time_features(project_trips(valid_trips(raw_trips, zones)))
+def clean_trips(raw_trips: DataFrame, zones: DataFrame, *carried: str) -> DataFrame:
+    """The valid trips with ``carried`` and every silver column but the id. Repeated trips stay."""
+    return with_time_features(project_trips(valid_trips(raw_trips, zones), *carried))
 
 
 def number_trips(projected: DataFrame, start: int = 1) -> DataFrame:
     """Complete projected trips with their ids and time features.
 
-    The sort behind the ids also gathers each date in few tasks, which keeps the files of the
-    date-partitioned table large. Features are added afterwards, so they are not shuffled.
+    The trips must be a scan, in the sense of :func:`number_scan`, and are numbered as they are read.
+    Each date is then gathered in few tasks, which keeps the files of the date-partitioned table
+    large. Features are added afterwards, so they are not shuffled.
     """
-    order = [*TRIP_ORDER, *(name for name in projected.columns if name not in TRIP_ORDER)]
-    return with_time_features(with_sequence(projected, "trip_id", order, start))
+    numbered = number_scan(projected, "trip_id", start)
+    dated = numbered.withColumn("_date", date_of("pickup_datetime"))
+    return with_time_features(dated.hint("rebalance", "_date").drop("_date"))
 
 
 def quality_issues(classified: DataFrame, source: str = BRONZE_TRIPS.name) -> DataFrame:
@@ -133,14 +132,18 @@ def quality_issues(classified: DataFrame, source: str = BRONZE_TRIPS.name) -> Da
 
 
 def number_issues(issues: DataFrame, start: int = 1) -> DataFrame:
-    """Give issues their ids. Any order will do, so nothing is shuffled."""
-    return with_sequence(issues, "issue_id", start=start)
+    """Give the issues of a scan their ids. Any order will do, so nothing is shuffled."""
+    return number_scan(issues, "issue_id", start)
 
 
-def split_by_validity(raw_trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The projected valid trips, and the issues of all the others."""
+def split_by_validity(
+    raw_trips: DataFrame, zones: DataFrame, source: str = BRONZE_TRIPS.name
+) -> tuple[DataFrame, DataFrame]:
+    """A scan of raw trips as two scans: of the projected valid trips, and of the others' issues."""
     valid = project_trips(valid_trips(raw_trips, zones))
-    return valid, quality_issues(classify_trips(raw_trips, zones))
+    issues = quality_issues(classify_trips(raw_trips, zones), source)
+    # A lookup that cannot be broadcast is joined through a shuffle, which keeps no order.
+    return (valid, issues) if fits_broadcast(zones) else (materialize(valid), materialize(issues))
 
 
 def restore_trips(issues: DataFrame, *names: str) -> DataFrame:
@@ -165,15 +168,35 @@ def refresh_silver(warehouse: Warehouse, raw_trips: DataFrame, raw_zones: DataFr
 
 
 def append_trips(change: Change, projected: DataFrame) -> int:
-    """Stage projected trips for the cleaned table, with ids that continue its own."""
-    start = change.warehouse.next_id(TRIPS, "trip_id")
-    return change.append(TRIPS, number_trips(projected, start))
+    """Stage a scan of projected trips for the cleaned table, with ids that continue its own."""
+    return change.append(TRIPS, number_trips(projected, change.next_id(TRIPS, "trip_id")))
 
 
 def append_issues(change: Change, issues: DataFrame) -> int:
     """Stage rows of :func:`quality_issues` for the quarantine, with ids that continue its own."""
-    start = change.warehouse.next_id(ISSUES, "issue_id")
-    return change.append(ISSUES, number_issues(issues, start))
+    return change.append(ISSUES, number_issues(issues, change.next_id(ISSUES, "issue_id")))
+
+
+def append_raw_trips(change: Change, raw_trips: DataFrame) -> int:
+    """Stage each trip of a scan for the cleaned table or the quarantine; count the valid ones."""
+    trips, issues = split_by_validity(raw_trips, change.read(ZONES))
+    stored, _ = side_by_side(
+        raw_trips.sparkSession,
+        lambda: append_trips(change, trips),
+        lambda: append_issues(change, issues),
+    )
+    return stored
+
+
+def insert_trips(warehouse: Warehouse, trips: DataFrame) -> int:
+    """Insert complete rows of the cleaned table, ids included, and audit the attempt.
+
+    If any breaks a constraint, by itself or against the stored rows, none is stored and
+    :class:`ConstraintViolation` says which.
+    """
+    with audited(warehouse, TRIPS) as load:
+        load.rows = warehouse.append(TRIPS, trips)
+    return load.rows
 
 
 @once_per_context

@@ -10,11 +10,8 @@ WITH firsts AS (
         ORDER BY arrived_at, file_id, total_amount
     ) = 1
 )
-SELECT (SELECT count(*) FROM trips) + row_number() OVER (
-           ORDER BY pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
-                    total_amount, vendor_id NULLS FIRST
-       ) AS trip_id,
-       *
+-- All columns but trip_id, which may number the rows in any order.
+SELECT *
 FROM firsts f
 WHERE NOT EXISTS (
     SELECT 1

@@ -1,29 +1,48 @@
-"""The files that are delivered to the landing folder: fit to load, late, or sent again."""
+"""The files that are delivered to the landing folder: fit to load, late, resent or drifted."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import date_of
+from meterhouse.functions.numbers import zero_fill
 from meterhouse.operators.joins import attach_stats, join_small
+from meterhouse.operators.ordering import slice_by_range, with_running_totals
 from meterhouse.operators.series import running_total
 from meterhouse.plans.deliveries import (
     ARRIVAL,
-    csv_verdicts,
+    UNSUPPORTED,
     header_of,
+    judge,
     missing_columns,
     of_type,
     parse_csv_deliveries,
+    with_header_fault,
 )
 from meterhouse.reports.measures import trip_count
 from meterhouse.sources.files import FORMATS
+from meterhouse.sources.scratch import materialize
 from meterhouse.tables import RAW_TRIP
 
+DRIFT_MEASURES = (
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+    "trip_duration_minutes",
+)
+
+# A gap must be large enough to matter, and more than chance gives once in a thousand files.
+_LEAST_DRIFT = 0.1
+_CRITICAL_FACTOR = 1.95
+
 
 def landing_column_check(files: DataFrame, landed: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """Whether each delivery's format and columns allow loading it, and how many rows it has."""
     rows = landed.select("file_id").union(csv_lines.where("line_text != ''").select("file_id"))
     verdict = (
-        F.when(~F.col("file_type").isin(*FORMATS), "unsupported format")
+        F.when(~F.col("file_type").isin(*FORMATS), UNSUPPORTED)
         .when(F.size(missing_columns()) > 0, "missing columns")
         .otherwise("ok")
     )
@@ -39,7 +58,7 @@ def landing_column_check(files: DataFrame, landed: DataFrame, csv_lines: DataFra
 def csv_delivery_check(files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """What loading would do with each CSV delivery, and why it would refuse one."""
     delivered = of_type(files, "csv")
-    return csv_verdicts(delivered, parse_csv_deliveries(delivered, csv_lines))
+    return judge(with_header_fault(delivered), parse_csv_deliveries(delivered, csv_lines))
 
 
 def landing_lateness(files: DataFrame, landed: DataFrame) -> DataFrame:
@@ -79,3 +98,42 @@ def resent_file_diff(files: DataFrame, landed: DataFrame) -> DataFrame:
         F.sum(F.col("before") - kept).alias("rows_removed"),
     )
     return attach_stats(resent, ["file_id"], changes)
+
+
+def delivery_value_drift(
+    baseline: DataFrame, delivered: DataFrame, measures: Sequence[str] = DRIFT_MEASURES
+) -> DataFrame:
+    """Whether each delivery's trips are distributed unlike the ``baseline``, measure by measure.
+
+    ``max_gap`` is the exact two-sample Kolmogorov-Smirnov distance. A file's distribution is flat
+    between its own values, so the gap is widest at one of them or just before it. All files share
+    one ordered pass with the baseline, which is never copied for each of them.
+    """
+    both = delivered.select("file_id", *measures).unionByName(baseline.select(*measures), True)
+    values = both.unpivot("file_id", list(measures), "measure", "value")
+    counts = values.groupBy("file_id", "measure", "value").count()
+    counts = slice_by_range(counts, ["measure", "value"])
+    sizes = materialize(counts.groupBy("file_id", "measure").agg(F.sum("count").alias("trips")))
+
+    moments = F.when(F.isnull("file_id"), F.array(F.lit(1))).otherwise(F.lit([0, 1]))
+    steps = counts.withColumn("at_value", F.explode(moments)).selectExpr(
+        "*", "count * at_value AS step", "nvl2(file_id, 0, count) AS baseline_step"
+    )
+    so_far = with_running_totals(
+        steps,
+        {"own": "step", "usual": "baseline_step"},
+        ["value", "at_value"],
+        {"own": ["measure", "file_id"], "usual": ["measure"]},
+    )
+    of_baseline = sizes.where("file_id IS NULL").selectExpr("measure", "trips AS m")
+    sized = join_small(so_far, sizes.withColumnRenamed("trips", "n"), ["file_id", "measure"])
+    gaps = join_small(sized, of_baseline, ["measure"], "left").groupBy("file_id", "measure", "n", "m")
+    critical = F.greatest(F.lit(_LEAST_DRIFT), _CRITICAL_FACTOR * F.expr("sqrt(1 / n + 1 / m)"))
+    return gaps.agg(F.expr("max(abs(own / n - usual / m)) AS max_gap")).select(
+        "file_id",
+        "measure",
+        F.col("n").alias("file_trips"),
+        zero_fill("m").alias("baseline_trips"),
+        "max_gap",
+        (F.col("max_gap") > critical).alias("drifted"),
+    )

@@ -317,6 +317,12 @@ def resent_file_diff(spark: SparkSession, folder: str) -> DataFrame:
     return landing.resent_file_diff(data.table("landing_files"), data.landed_trips)
 
 
+def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries whose distances, amounts or durations are unlike the month's."""
+    data = Dataset(spark, folder)
+    return landing.delivery_value_drift(data.trips, data.delivered_trips)
+
+
 def audit_history(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log, newest first."""
     return loads.audit_history(Dataset(spark, folder).table("load_audit"))

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.ordering import with_sequence
 from meterhouse.operators.sampling import stratified_sample
-from meterhouse.plans.silver import TRIP_ORDER
 from meterhouse.reports.measures import trip_count
-from meterhouse.tables import TRIP_KEY
+from meterhouse.tables import ROUTE, TRIP_KEY, TRIP_TIMES
+
+TRIP_ORDER = (*TRIP_TIMES, *ROUTE, "total_amount")
 
 # Of several bills for one journey, the greatest in this order counts.
 BILL = ("total_amount", "fare_amount", "tip_amount", "trip_distance")
 
 
 def trip_stable_ids(trips: DataFrame) -> DataFrame:
-    """Gapless ids in time order, the same that a refresh of silver gives these trips."""
+    """Gapless ids in time order, so that the same trips get the same ids on every run."""
     return with_sequence(trips.select(*TRIP_ORDER), "trip_id", TRIP_ORDER)
 
 

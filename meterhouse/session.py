@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs run best with, and ways to use it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import lru_cache, wraps
 
@@ -39,6 +40,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Deal the same files to the same tasks throughout a block, even if executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's size for the rows, from the files behind them and without running a job.
 

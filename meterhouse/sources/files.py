@@ -11,26 +11,25 @@ from pyspark.sql import types as T
 
 from meterhouse.functions.cells import null_if_missing, try_number, try_time
 from meterhouse.functions.clock import utc_wall_clock
-from meterhouse.session import planned_bytes
-from meterhouse.sources.folders import FileSystem
+from meterhouse.sources.folders import FileSystem, literally
+from meterhouse.sources.layouts import file_layouts
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
 
+FILE = "_file"
 FAULT = "_fault"
 SURPLUS_CELLS = "surplus cells"
 
 # Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
 _CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_uneven_line"}
 
-# Quoted cells may span lines only in a source this small, such as a lookup. A larger one is split
-# among tasks at line ends, which needs every line to be a whole record.
-MULTILINE_BYTES = 4 * 1024 * 1024
-
 # Spark reads an absent cell like an empty one, so a cell is added that shows where a line ended.
 _END_OF_LINE = "\ufdd0end"
 
+_NAMED_FILES = 5
+
 _AS_NULL = {"double": "nanvl({}, NULL)", "float": "nanvl({}, NULL)", "string": "nullif({}, '')"}
 
 
@@ -39,19 +38,58 @@ class MissingColumns(ValueError):
 
 
 def read_source(
-    spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    file_format: str = "parquet",
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read a file, or a folder of files with the same columns, as rows of ``schema``.
+    """Read a file, or a folder of files in any column orders and types, as rows of ``schema``.
 
-    A missing path, an unknown format and missing columns are raised at once. A value that cannot
-    be read as its declared type fails the job that stores the rows.
+    A missing path, an unknown format and any file's missing columns are raised at once. A value
+    that cannot be read as its declared type fails the job that stores the rows.
+
+    Quoted CSV cells may hold line breaks, so each file is read by one task. A caller who knows
+    that every line is a whole record can turn ``multiline`` off, which lets large files be split.
     """
-    if not FileSystem(spark, path).exists(path):
+    store = FileSystem(spark, path)
+    if not store.exists(path):
         raise FileNotFoundError(path)
     if file_format not in FORMATS:
         raise ValueError(f"unsupported format {file_format!r}; use one of {', '.join(FORMATS)}")
-    read = _read_csv if file_format == "csv" else _read_parquet
-    return _without_faults(convert(read(spark, path, schema.names), schema), schema)
+    return read_files(spark, [store.absolute(path)], schema, file_format, multiline).drop(FILE)
+
+
+def read_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: T.StructType,
+    file_format: str = "parquet",
+    multiline: bool = True,
+) -> DataFrame:
+    """:func:`read_source` for several absolute paths, with each row's file in a further column."""
+    globs = list(map(literally, paths))
+    if file_format == "parquet" and len(paths) == 1 and FileSystem(spark, *paths).is_file(*paths):
+        # The schema that Spark finds for a single file is that file's own.
+        rows = spark.read.parquet(*globs)
+        check_columns(rows.columns, schema.names, *paths)
+        return _without_faults(convert(_parquet_columns(rows, schema.names), schema))
+    layouts = _by_layout(file_layouts(spark, globs, file_format))
+    if paths and not layouts:
+        check_columns([], schema.names, *paths)
+    for header, files in layouts:
+        check_columns(header, schema.names, *files)
+    if len(layouts) == 1:
+        return _without_faults(_read_alike(spark, header, globs, schema, file_format, multiline))
+    return _without_faults(_read_layouts(spark, layouts, schema, file_format, multiline))
+
+
+def read_listed(layouts: DataFrame, schema: T.StructType, file_format: str) -> DataFrame:
+    """The rows of the :func:`file_layouts`, which must have all columns, with file and fault."""
+    groups = _by_layout(layouts)
+    for header, files in groups:
+        check_columns(header, schema.names, *files)
+    return _read_layouts(layouts.sparkSession, groups, schema, file_format, multiline=True)
 
 
 def read_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -62,15 +100,17 @@ def read_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     body = lines.where(F.col("line_no") > header_no)
     laid_out = body.select("line_text", header_layout(F.lit(header), schema.names))
     cells = cells_by_header(laid_out, schema.names, len(header))
-    return _without_faults(convert(cells, schema), schema)
+    return _without_faults(convert(cells, schema))
 
 
-def check_columns(found: Sequence[str], expected: Sequence[str]) -> None:
+def check_columns(found: Sequence[str], expected: Sequence[str], *files: str) -> None:
     """Fail on missing columns and warn of extra ones. Case matters here, unlike in Spark."""
+    others = f" and {len(files) - _NAMED_FILES} more files" if len(files) > _NAMED_FILES else ""
+    place = f" in {', '.join(files[:_NAMED_FILES])}{others}" if files else ""
     if missing := [name for name in expected if name not in found]:
-        raise MissingColumns(f"missing columns: {', '.join(missing)}")
+        raise MissingColumns(f"missing columns: {', '.join(missing)}{place}")
     if extra := [name for name in found if name not in expected]:
-        log.warning("dropping extra columns: %s", extra)
+        log.warning("dropping extra columns: %s%s", extra, place)
 
 
 def with_cells(lines: DataFrame, text: str, limit: int) -> DataFrame:
@@ -140,33 +180,71 @@ def normalize_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _read_parquet(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    rows = spark.read.parquet(path)
-    check_columns(rows.columns, names)
-    return normalize_missing(rows.selectExpr(*names, f"STRING(NULL) AS {FAULT}"), names)
+def _by_layout(layouts: DataFrame) -> list[tuple[list[str], list[str]]]:
+    """The column names of each different layout, and the paths of the files that have it."""
+    groups = layouts.groupBy("column_names", "column_types").agg(F.sort_array(F.collect_set("path")))
+    return sorted((header, paths) for header, _, paths in groups.collect())
 
 
-def _read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    is_small = planned_bytes(spark.read.text(path)) <= MULTILINE_BYTES
-    dialect = {**_CSV_DIALECT, "multiLine": is_small}
-    # The header is read as data, because Spark renames columns that differ only in case.
-    header = [name or "" for name in spark.read.csv(path, **dialect).first() or ()]
-    check_columns(header, names)
-    # Spark can compare the header of every further file with this one only if no name repeats.
-    comparable = "" not in header and len({name.lower() for name in header}) == len(header)
+def _read_layouts(
+    spark: SparkSession,
+    layouts: Sequence[tuple[list[str], list[str]]],
+    schema: T.StructType,
+    file_format: str,
+    multiline: bool,
+) -> DataFrame:
+    """One scan for each layout, however many files have it."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    rows = spark.range(0).select(*nulls, F.lit("").alias(FILE), F.lit("").alias(FAULT)).limit(0)
+    for header, paths in layouts:
+        globs = list(map(literally, paths))
+        rows = rows.unionByName(_read_alike(spark, header, globs, schema, file_format, multiline))
+    return rows
+
+
+def _read_alike(
+    spark: SparkSession,
+    header: Sequence[str],
+    globs: list[str],
+    schema: T.StructType,
+    file_format: str,
+    multiline: bool,
+) -> DataFrame:
+    if file_format == "csv":
+        return convert(_read_csv(spark, header, globs, schema.names, multiline), schema)
+    rows = spark.read.parquet(*globs, recursiveFileLookup=True)
+    return convert(_parquet_columns(rows, schema.names), schema)
+
+
+def _parquet_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    marked = rows.selectExpr(*names, f"_metadata.file_path AS {FILE}", f"STRING(NULL) AS {FAULT}")
+    return normalize_missing(marked, names)
+
+
+def _read_csv(
+    spark: SparkSession,
+    header: Sequence[str],
+    globs: list[str],
+    names: Sequence[str],
+    multiline: bool,
+) -> DataFrame:
+    # Cells go by position, because Spark renames columns that differ only in case.
     positional = [f"_cell{index}" for index in range(len(header))]
-    fields = [*(header if comparable else positional), "_uneven_line"]
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    rows = spark.read.csv(path, as_text, header=True, enforceSchema=not comparable, **dialect)
+    as_text = ", ".join(f"{name} string" for name in [*positional, "_uneven_line"])
+    options = {**_CSV_DIALECT, "multiLine": multiline, "recursiveFileLookup": True}
+    rows = spark.read.csv(globs, as_text, header=True, **options)
+    rows = rows.withColumn(FILE, F.col("_metadata.file_path"))
     # Spark sets aside lines with too few cells as well as too many, but only the latter are faults.
-    rows = with_cells(rows.toDF(*positional, "_uneven_line"), "_uneven_line", len(header))
+    rows = with_cells(rows, "_uneven_line", len(header))
     too_long = F.isnotnull("_uneven_line") & F.isnull("cells")
     # It counts the cells of a line only if all are read, which the array sees to.
     cells = rows.select(
         F.transform(F.array(*positional), null_if_missing).alias("cells"),
+        FILE,
         F.when(too_long, SURPLUS_CELLS).alias(FAULT),
     )
-    return cells.selectExpr(*(f"cells[{header.index(name)}] AS {name}" for name in names), FAULT)
+    named = (f"cells[{header.index(name)}] AS {name}" for name in names)
+    return cells.selectExpr(*named, FILE, FAULT)
 
 
 def _try_convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -184,8 +262,8 @@ def _try_convert(value: Column, source: T.DataType, target: T.DataType) -> Colum
     return value.try_cast(target)
 
 
-def _without_faults(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The declared columns; reading the first of them fails on a row with a fault."""
-    first, *others = schema.names
+def _without_faults(rows: DataFrame) -> DataFrame:
+    """All columns but the fault; reading the first of them fails on a row that has one."""
+    first, *others = (name for name in rows.columns if name != FAULT)
     guarded = f"if({FAULT} IS NULL, {first}, raise_error({FAULT})) AS {first}"
     return rows.selectExpr(guarded, *others)

@@ -1,6 +1,7 @@
 """The few folder operations that PySpark lacks, on whichever file system holds a path."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Self
@@ -14,6 +15,11 @@ def write_new(rows: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path, mode="errorifexists", partitionBy=partition_by)
 
 
+def literally(path: str) -> str:
+    """A glob that matches just this path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system of one location, configured like the session."""
 
@@ -37,6 +43,18 @@ class FileSystem:
     def count_children(self, folder: str, pattern: str) -> int:
         return len(self._list(folder, pattern))
 
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths under a folder that match a glob of one or more levels."""
+        found = self._hadoop.globStatus(self._path(f"{literally(folder)}/{pattern}")) or ()
+        return sorted(item.getPath().toString() for item in found)
+
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that this run made. The library removes no other."""
+        self._hadoop.delete(self._path(path), True)
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
@@ -55,7 +73,7 @@ class FileSystem:
 
 
 class TemporaryFolder(FileSystem):
-    """A new folder with a random name. It is the only kind of path that the library removes."""
+    """A new folder with a random name."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
@@ -64,7 +82,7 @@ class TemporaryFolder(FileSystem):
         self.make_folder(self.path)
 
     def remove(self) -> None:
-        self._hadoop.delete(self._path(self.path), True)
+        self.remove_own(self.path)
 
     def __enter__(self) -> Self:
         return self

@@ -1,7 +1,7 @@
 """Parquet tables that are written aside, checked, and only then published.
 
 Spark's own overwrite destroys the old rows before it knows whether the new ones can be written.
-Here a table is the newest of its version folders, and published files are never touched again::
+Here a table is the newest of its version folders, and published files are never rewritten::
 
     <root>/<layer>/<table>/v000002/batch=1/[<partition>=<value>/]part-*.parquet
 
@@ -9,29 +9,38 @@ A job stages its writes in a folder of its own and commits them by renaming that
 replacement then moves in as the next version, an append as the next batch of the current one. If
 the job dies between these moves, the next writer completes them. This takes a file system that
 renames folders atomically, and one writer at a time for each warehouse.
+
+A batch may name partitions that it replaces. Their earlier folders then move out of the version,
+and readers skip them until they have.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from threading import RLock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterhouse.operators.constraints import (
     Constraint,
     ConstraintViolation,
-    RowCheck,
-    count_violations,
+    Unique,
+    UniqueSerial,
+    as_row_checks,
     with_defaults,
 )
+from meterhouse.session import fixed_splits
 from meterhouse.sources.folders import FileSystem, TemporaryFolder, write_new
 from meterhouse.sources.scratch import scratch_scope
 
-# Up to this size, checking keys without a shuffle is quicker than checking them in parallel.
-_FEW_ROWS = 10_000
+# The folder of a batch that names the partitions it replaces, and that of a table which takes them.
+_REPLACES, _REPLACED = "_replaces", "_replaced"
+
+# Spark's name for the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -65,7 +74,8 @@ class Warehouse:
         self.prefix = prefix
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
-        self._in_catalog: set[str] = set()
+        self._in_catalog: dict[str, Table] = {}
+        self._own_batches: set[str] = set()
         self._last_seen: dict[str, int] = {}
         self._writing = RLock()
 
@@ -75,13 +85,14 @@ class Warehouse:
             name, location = self.sql_name(layer), _quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
         for table in tables:
-            name, location = self.sql_name(table.name), self._location(table.name)
+            name, location = self._entry_name(table), self._location(table.name)
             self._files.make_folder(location)
-            self._in_catalog.add(table.name)
+            self._in_catalog[table.name] = table
             if self.spark.catalog.tableExists(name):
                 self._point_catalog_at(table.name)
             else:
                 self.spark.sql(f"CREATE TABLE {name} {_definition(table, location)}")
+            self._show_rows(table.name, self._not_replaced(table.name))
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. It follows the tables that it names as they change."""
@@ -96,17 +107,19 @@ class Warehouse:
         return self.spark.table(self.sql_name(name))
 
     def read(self, table: Table) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned frame."""
+        """The rows as they are now. The frame lasts until partitions are replaced or freed."""
         if not self.batch_count(table):
             return _no_rows(self.spark, table)
-        return _scan(self.spark, table, self._location(table.name))
+        return _scan(self.spark, table, self._location(table.name), self._not_replaced(table.name))
 
     def next_id(self, table: Table, column: str) -> int:
         """The number that continues a serial key. Ids grow, so only the last batch is read."""
         if not (last := self.batch_count(table)):
             return 1
-        rows = _scan(self.spark, table, f"{self._location(table.name)}/batch={last}")
-        return rows.select(column).orderBy(F.desc(column)).first()[0] + 1
+        newest = f"{self._location(table.name)}/batch={last}"
+        is_append = not self._files.exists(f"{newest}/{_REPLACES}")
+        rows = _scan(self.spark, table, newest) if is_append else self.read(table)
+        return (rows.select(column).orderBy(F.desc(column)).first() or [0])[0] + 1
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace all rows of one table, or none, and return the number written."""
@@ -118,12 +131,6 @@ class Warehouse:
         with self.change() as change:
             return change.append(table, rows)
 
-    def compact(self, table: Table) -> int:
-        """Rewrite the many small files that appends leave behind as a few large ones."""
-        by = [table.partition_by] if table.partition_by else []
-        with self.change() as change:
-            return change.replace(table, change.read(table).hint("rebalance", *by))
-
     @contextmanager
     def change(self, name: str | None = None) -> Iterator["Change"]:
         """Publish the writes of a block together, or none of them if it raises.
@@ -131,13 +138,14 @@ class Warehouse:
         Threads that share this object, such as streams, take turns. Scratch tables made in the
         block end with it. Afterwards :meth:`has_applied` knows the change by ``name``.
         """
-        with self._writing, scratch_scope(self.spark):
+        with self._writing, scratch_scope(self.spark), fixed_splits(self.spark):
             self._complete_committed()
             with TemporaryFolder(self.spark, self._changes("staged")) as staging:
                 change = Change(self, staging)
                 yield change
                 change.require_no_other_writer()
                 self._files.move(change.folder, self._changes("committed", name or staging.name))
+                self._own_batches.update(change.batches.values())
             self._complete_committed()
 
     def has_applied(self, name: str) -> bool:
@@ -166,9 +174,20 @@ class Warehouse:
         return self._files.count_children(self._location(table.name), "batch=*")
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Earlier versions of the table, which may be removed once nothing reads them."""
-        earlier = sorted(self._versions(table.name))[:-1]
-        return [f"{self._folder(table.name)}/{_version_name(number)}" for number in earlier]
+        """The batches of earlier versions and replaced partitions, which the table does not use."""
+        folder, current = self._folder(table.name), f"{self._location(table.name)}/"
+        earlier = self._files.glob(folder, "v[0-9]*/batch=*")
+        replaced = self._files.glob(folder, f"{_REPLACED}/*/batch=*")
+        return [path for path in earlier + replaced if not path.startswith(current)]
+
+    def free_superseded(self, table: Table) -> None:
+        """Remove the :meth:`superseded_folders` that this object wrote. Nothing may still read them.
+
+        Those of other runs are left to whoever knows that their readers have finished.
+        """
+        for path in self.superseded_folders(table):
+            if "/".join([table.name, *path.split("/")[-2:]]) in self._own_batches:
+                self._files.remove_own(path)
 
     def _versions(self, table_name: str) -> list[int]:
         return [int(name[1:]) for name in self._files.children(self._folder(table_name), "v[0-9]*")]
@@ -177,11 +196,51 @@ class Warehouse:
         for name in self._files.children(self._changes("committed")):
             committed = self._changes("committed", name)
             for table_name in self._files.children(committed):
-                self._move_in(f"{committed}/{table_name}", self._folder(table_name))
-                if table_name in self._in_catalog:
-                    self._point_catalog_at(table_name)
+                self._publish(f"{committed}/{table_name}", table_name)
             self._files.move(committed, self._changes("applied", name))
 
+    def _publish(self, source: str, table_name: str) -> None:
+        """Move a table's part of a change in. SQL users see it all at once or not yet."""
+        folder = self._folder(table_name)
+        for marker in self._files.glob(source, f"*/batch=*/{_REPLACES}"):
+            self._show_rows(table_name, f"NOT {marker.split('/')[-2]}")
+        self._move_in(source, folder)
+        self._point_catalog_at(table_name)
+        if (condition := self._not_replaced(table_name)) is None:
+            return
+        self._show_rows(table_name, condition)
+        newest, partitions = self._replaced_partitions(table_name)
+        for path in self._files.glob(self._location(table_name), f"*/{{{','.join(partitions)}}}"):
+            if path.split("/")[-2] != newest:
+                self._files.move(path, f"{folder}/{_REPLACED}{path.removeprefix(folder)}")
+        self._point_catalog_at(table_name)
+        self._show_rows(table_name, None)
+
+    def _replaced_partitions(self, table_name: str) -> tuple[str, list[str]]:
+        """The folder names of the newest batch and of the partitions that it replaces."""
+        location = self._location(table_name)
+        newest = f"batch={self._files.count_children(location, 'batch=*')}"
+        return newest, self._files.children(f"{location}/{newest}/{_REPLACES}")
+
+    def _not_replaced(self, table_name: str) -> str | None:
+        """The condition that leaves out what the newest batch replaces, if it replaces anything."""
+        newest, partitions = self._replaced_partitions(table_name)
+        if not partitions:
+            return None
+        (column, *_), values = zip(*(name.split("=") for name in partitions))
+        listed = ", ".join(map(_quoted, values))
+        return f"{newest} OR nvl(string({column}), '{_NULL_PARTITION}') NOT IN ({listed})"
+
+    def _entry_name(self, table: Table) -> str:
+        """Folder names become columns, so a partitioned table is published through a view."""
+        return self.sql_name(table.name) + ("_files" if table.partition_by else "")
+
+    def _show_rows(self, table_name: str, condition: str | None) -> None:
+        table = self._in_catalog.get(table_name)
+        if table and table.partition_by:
+            declared = f"SELECT {', '.join(table.schema.names)} FROM {self._entry_name(table)}"
+            self.publish_view(table_name, f"{declared} WHERE {condition or 'true'}")
+
     def _move_in(self, source: str, target: str) -> None:
         """Move a new version in whole, or a new batch into the version that is there."""
         for version in self._files.children(source):
@@ -191,8 +250,10 @@ class Warehouse:
                 self._files.move(f"{source}/{version}/{batch}", f"{target}/{version}/{batch}")
 
     def _point_catalog_at(self, table_name: str) -> None:
-        location = _quoted(self._location(table_name))
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table_name)} SET LOCATION {location}")
+        """Give the catalog the current version, which also makes it list the files afresh."""
+        if table := self._in_catalog.get(table_name):
+            location = _quoted(self._location(table_name))
+            self.spark.sql(f"ALTER TABLE {self._entry_name(table)} SET LOCATION {location}")
 
     def _changes(self, *parts: str) -> str:
         return "/".join((self.root, "_changes", *parts))
@@ -210,7 +271,9 @@ class Change:
     def __init__(self, warehouse: Warehouse, staging: TemporaryFolder):
         self.warehouse = warehouse
         self.folder = f"{staging.path}/checked"
+        self.batches: dict[str, str] = {}
         self._staging = staging
+        self._next_ids: dict[tuple[str, str], int] = {}
         self._replaced: dict[str, str] = {}
         self._found: list[tuple[Table, tuple[int, int]]] = []
         staging.make_folder(self.folder)
@@ -221,14 +284,41 @@ class Change:
             return _scan(self.warehouse.spark, table, self._replaced[table.name])
         return self.warehouse.read(table)
 
+    def appended(self, table: Table) -> DataFrame:
+        """The rows that this change has staged for the table."""
+        return _scan(self.warehouse.spark, table, f"{self.folder}/{self.batches[table.name]}")
+
+    def next_id(self, table: Table, column: str) -> int:
+        """The number that continues a serial key of the table's published rows."""
+        if (table.name, column) not in self._next_ids:
+            self._next_ids[table.name, column] = self.warehouse.next_id(table, column)
+        return self._next_ids[table.name, column]
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Stage new contents for the table and return their number of rows."""
         return self._stage(table, rows, f"{self._next_version(table)}/batch=1")
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Stage further rows and return their number. Keys are checked among these rows only."""
-        version, batches = self._begin(table)
-        return self._stage(table, rows, f"{self._folder_of(table, version)}/batch={batches + 1}")
+        """Stage further rows and return their number.
+
+        Their keys must differ from the stored ones, and a serial key must lie above them all.
+        """
+        has_rows = self.warehouse.batch_count(table) > 0
+        return self._stage(table, rows, self._next_batch(table), joins_stored=has_rows)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Sequence[str | None]
+    ) -> int:
+        """Stage rows in place of all that some partitions hold, leaving the others' files alone.
+
+        The ``partitions`` are dates or whole numbers, as text. Keys are checked among these rows.
+        """
+        batch = self._next_batch(table)
+        written = self._stage(table, rows, batch)
+        for value in partitions:
+            name = f"{table.partition_by}={value or _NULL_PARTITION}"
+            self._staging.make_folder(f"{batch}/{_REPLACES}/{name}")
+        return written
 
     def clear(self, *tables: Table) -> None:
         """Stage an empty version of each table that has rows."""
@@ -254,40 +344,55 @@ class Change:
         self._staging.make_folder(folder)
         return folder
 
+    def _next_batch(self, table: Table) -> str:
+        version, batches = self._begin(table)
+        return f"{self._folder_of(table, version)}/batch={batches + 1}"
+
     def _folder_of(self, table: Table, version: int) -> str:
         return f"{self.folder}/{table.name}/{_version_name(version)}"
 
-    def _stage(self, table: Table, rows: DataFrame, batch: str) -> int:
-        """Write the rows aside, checking each on the way, and then check their keys."""
+    def _stage(self, table: Table, rows: DataFrame, batch: str, joins_stored: bool = False) -> int:
+        """Write the rows aside, checking each on the way, and then check their unique keys."""
         unchecked = f"{self._staging.path}/{table.name}"
         declared = with_defaults(rows, table.defaults).selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.column_types.items())
         )
+        parent = table.parent and self.read(table.parent)
+        marked, checks = as_row_checks(declared, table.constraints, parent)
+        keys = [each for each in table.constraints if isinstance(each, Unique)]
+        counts = [F.count("*").alias("_rows"), *(each.violations() for each in checks)]
+        for key in (each for each in keys if joins_stored and isinstance(each, UniqueSerial)):
+            is_taken = F.col(key.column) < self.next_id(table, key.column)
+            counts.append(F.count_if(is_taken).alias(key.name))
+
         seen = Observation()
-        row_checks = (each.violations() for each in table.constraints if isinstance(each, RowCheck))
-        observed = declared.observe(seen, F.count("*").alias("_rows"), *row_checks)
+        observed = marked.observe(seen, *counts).selectExpr(*table.schema.names)
         write_new(observed, unchecked, table.partition_by)
-        violations = dict(seen.get)
-        if written := violations.pop("_rows"):
-            violations |= self._key_violations(table, unchecked, written)
-            if broken := {name: count for name, count in violations.items() if count}:
-                raise ConstraintViolation(table.name, broken)
-            self._staging.move(unchecked, batch)
+        violations = Counter(seen.get)
+        if not (written := violations.pop("_rows")):
+            return 0
+        for key in keys:
+            violations[key.name] += self._repeated_keys(table, key, unchecked, written, joins_stored)
+        if broken := {each: n for each in table.constraints if (n := violations[each.name])}:
+            raise ConstraintViolation(table.name, broken)
+        self._staging.move(unchecked, batch)
+        self.batches[table.name] = batch.removeprefix(f"{self.folder}/")
         return written
 
-    def _key_violations(self, table: Table, path: str, size: int) -> dict[str, int]:
-        keys = [each for each in table.constraints if not isinstance(each, RowCheck)]
-        if not keys or (size == 1 and not table.parent):
-            return {}
+    def _repeated_keys(
+        self, table: Table, key: Unique, path: str, written: int, joins_stored: bool
+    ) -> int:
         rows = _scan(self.warehouse.spark, table, path)
-        if size <= _FEW_ROWS:
-            rows = rows.coalesce(1)
-        report = count_violations(rows, keys, table.parent and self.read(table.parent))
-        return dict(report.select("constraint_name", "violations").collect())
+        # A serial key was compared with the stored maximum while it was written.
+        if joins_stored and not isinstance(key, UniqueSerial):
+            return key.report(rows.union(self.warehouse.read(table))).first().violations
+        return key.report(rows).first().violations if written > 1 else 0
 
 
-def _scan(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(path).selectExpr(*table.schema.names)
+def _scan(spark: SparkSession, table: Table, path: str, condition: str | None = None) -> DataFrame:
+    batch = [StructField("batch", IntegerType())] if condition else []
+    rows = spark.read.schema(StructType([*table.schema, *batch])).parquet(path)
+    return (rows.where(condition) if condition else rows).selectExpr(*table.schema.names)
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:

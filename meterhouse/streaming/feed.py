@@ -1,61 +1,79 @@
-"""Reading arriving files, and writing each micro-batch to the warehouse exactly once."""
+"""Noticing arriving files, and writing each micro-batch to the warehouse exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.sources.files import normalize_missing
-from meterhouse.sources.warehouse import Change, Warehouse
+from meterhouse.plans.audit import SUCCESS, failure_audited, stage_audit
+from meterhouse.sources.files import FILE, read_files
+from meterhouse.sources.warehouse import Change, Table, Warehouse
 from meterhouse.tables import RAW_TRIP
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder, or a glob, where Parquet trip files arrive.
+    """A folder, or a glob, where Parquet files arrive.
 
     With ``every``, such as ``"1 minute"``, a job keeps watching it. Without, the job works off the
     files that are there and stops; its next run goes on from that point.
+
+    The stream carries the files' paths, because a stream of rows has one fixed schema: it would
+    stop at a column of another type and read a missing one as null.
     """
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     every: str | None = None
 
-    def read(self, spark: SparkSession, by_name: bool = False) -> DataFrame:
-        """The arriving rows. With ``by_name`` a known file name is skipped in any folder."""
-        reader = spark.readStream.schema(RAW_TRIP).option("fileNameOnly", by_name)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark ignores a file that was last changed a week before the newest one.
-        rows = reader.option("maxFileAge", "36500d").parquet(self.path, recursiveFileLookup=True)
-        return normalize_missing(rows, RAW_TRIP.names)
+    def load_trips(
+        self,
+        warehouse: Warehouse,
+        job: str,
+        target: Table,
+        stage: Callable[[Change, DataFrame], int],
+    ) -> StreamingQuery:
+        """Run ``stage`` on the checked and typed trips of each micro-batch, as an audited load."""
+        return self.watch(warehouse, job, target, lambda *batch: stage_load(*batch, target, stage))
 
-    def start(
+    def watch(
         self,
-        stream: DataFrame,
         warehouse: Warehouse,
         job: str,
-        stage: Callable[[Change, DataFrame], object],
+        target: Table,
+        stage: Callable[[Change, list[str]], object],
     ) -> StreamingQuery:
-        """Run ``stage`` on each micro-batch and publish its writes under the batch's number.
+        """Run ``stage`` on the paths of each micro-batch and publish its writes under its number.
 
         A batch that Spark repeats after a crash is recognised by that number and not written again.
-        Of an aggregating stream, a batch holds the groups that changed. Spark cannot see which
-        columns ``stage`` uses, so the stream should have no others.
+        One that fails is audited as a failed load of ``target`` and stops the stream, which takes
+        it up again when it is restarted.
         """
 
         def write(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             name = f"{job}-{query_id}-{number}"
-            if warehouse.has_applied(name):
-                # Spark saves the state of an aggregate only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-                return
-            with warehouse.change(name) as change:
-                stage(change, batch)
+            if not warehouse.has_applied(name):
+                with failure_audited(warehouse, target), warehouse.change(name) as change:
+                    stage(change, batch.agg(F.sort_array(F.collect_list("path"))).first()[0])
 
+        # By default Spark ignores a file that was last changed a week before the newest one.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        reader = warehouse.spark.readStream.options(recursiveFileLookup=True, **options)
+        paths = reader.load(self.path, "binaryFile", _LISTING).select("path")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+        writer = paths.writeStream.foreachBatch(write).trigger(**trigger)
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job}")
+
+
+def stage_load(
+    change: Change, paths: list[str], target: Table, stage: Callable[[Change, DataFrame], int]
+) -> None:
+    """Give ``stage`` the trips of these files, and audit the rows it writes in the same change."""
+    if paths:
+        trips = read_files(change.warehouse.spark, paths, RAW_TRIP).drop(FILE)
+        stage_audit(change, target.name, SUCCESS, stage(change, trips))

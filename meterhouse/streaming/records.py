@@ -1,25 +1,66 @@
 """Streams that pass trip records on: as they are, without repeats, or validated."""
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.clock import date_of
 from meterhouse.operators.joins import possible_matches, without_keys
-from meterhouse.plans.silver import append_issues, append_trips, restore_trips, split_by_validity
-from meterhouse.session import side_by_side
+from meterhouse.operators.keyed import smallest_per_key
+from meterhouse.plans.deliveries import stage_file_deliveries
+from meterhouse.plans.silver import append_raw_trips, restore_trips
+from meterhouse.sources.folders import literally
+from meterhouse.sources.layouts import list_files
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Change, Warehouse
-from meterhouse.streaming.feed import Feed
-from meterhouse.tables import BRONZE_TRIPS, DISTINCT_TRIPS, ISSUES, RAW_TRIP, TRIPS, ZONES
+from meterhouse.streaming.feed import Feed, stage_load
+from meterhouse.tables import (
+    BRONZE_TRIPS,
+    DELIVERED_TRIPS,
+    DISTINCT_TRIPS,
+    INGESTED_FILES,
+    ISSUES,
+    RAW_TRIP,
+    TRIPS,
+)
 
 
 def ingest_new_files(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Append each arriving file to the bronze trips, unless one of its name was loaded before."""
+    """Append each arriving file to the bronze trips, unless one of its name was loaded before.
+
+    Of the files with one name the oldest is loaded, and then the first by path, however they fall
+    into batches. A ledger of the loaded names is published together with their rows.
+    """
+
+    def stage(change: Change, paths: list[str]) -> None:
+        listed = list_files(warehouse.spark, [feed.path]).select(
+            F.substring_index("path", "/", -1).alias("file_name"), "modificationTime", "path"
+        )
+        namesakes = listed.where(F.col("file_name").isin([basename(path) for path in paths]))
+        firsts = smallest_per_key(namesakes, ["file_name"])
+        new = firsts.join(change.read(INGESTED_FILES), "file_name", "left_anti")
+        if change.append(INGESTED_FILES, new):
+            chosen = change.appended(INGESTED_FILES).agg(F.collect_list("path")).first()[0]
+            stage_load(change, chosen, BRONZE_TRIPS, append)
+
+    def append(change: Change, trips: DataFrame) -> int:
+        return change.append(BRONZE_TRIPS, trips)
+
+    return feed.watch(warehouse, "ingest", BRONZE_TRIPS, stage)
 
-    def stage(change: Change, batch: DataFrame) -> None:
-        change.append(BRONZE_TRIPS, batch)
 
-    return feed.start(feed.read(warehouse.spark, by_name=True), warehouse, "ingest", stage)
+def ingest_deliveries(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
+    """Load deliveries as :func:`meterhouse.plans.deliveries.load_file_deliveries` does.
+
+    The feed's files announce them, with a ``file_id``, ``path`` and ``file_type`` for each.
+    """
+
+    def stage(change: Change, paths: list[str]) -> None:
+        stage_file_deliveries(change, warehouse.spark.read.parquet(*map(literally, paths)))
+
+    return feed.watch(warehouse, "deliveries", DELIVERED_TRIPS, stage)
 
 
 def drop_repeats(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -29,27 +70,19 @@ def drop_repeats(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     serves as that memory instead, and only the pickup dates of the batch are read from it.
     """
 
-    def stage(change: Change, batch: DataFrame) -> None:
-        dated = batch.withColumn("pickup_date", date_of("tpep_pickup_datetime"))
+    def stage(change: Change, batch: DataFrame) -> int:
+        dated = batch.distinct().withColumn("pickup_date", date_of("tpep_pickup_datetime"))
+        dated = materialize(dated)
         stored = possible_matches(change.read(DISTINCT_TRIPS), dated, RAW_TRIP.names, "pickup_date")
-        new = without_keys(dated.distinct(), stored, RAW_TRIP.names)
-        change.append(DISTINCT_TRIPS, new.hint("rebalance", "pickup_date"))
+        new = without_keys(dated, stored, RAW_TRIP.names)
+        return change.append(DISTINCT_TRIPS, new.hint("rebalance", "pickup_date"))
 
-    return feed.start(feed.read(warehouse.spark), warehouse, "distinct_trips", stage)
+    return feed.load_trips(warehouse, "distinct_trips", DISTINCT_TRIPS, stage)
 
 
 def split_trips(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append each arriving trip to the cleaned table or the quarantine, by the stored zones."""
-
-    def stage(change: Change, batch: DataFrame) -> None:
-        trips, issues = split_by_validity(batch, change.read(ZONES))
-        side_by_side(
-            batch.sparkSession,
-            lambda: append_trips(change, trips),
-            lambda: append_issues(change, issues),
-        )
-
-    return feed.start(feed.read(warehouse.spark), warehouse, "silver", stage)
+    return feed.load_trips(warehouse, "silver", TRIPS, append_raw_trips)
 
 
 def outcomes_by_date(warehouse: Warehouse) -> DataFrame:

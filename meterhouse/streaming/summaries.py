@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.clock import floor_time, minutes, wall_clock
 from meterhouse.operators.intervals import merge_spells, spell_fragments
-from meterhouse.operators.keyed import greatest_per_key, upsert
 from meterhouse.plans.gold import add_to_mart, zone_figures, zone_totals
 from meterhouse.plans.silver import classify_trips, clean_trips
 from meterhouse.reports.quality import alarming, hourly_rejects
@@ -17,11 +16,12 @@ from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.streaming.feed import Feed
 from meterhouse.streaming.tally import Tally
 from meterhouse.tables import (
+    DAILY_MART,
+    HOURLY_REJECT_CHANGES,
     LIVE_ZONE_PERFORMANCE,
+    LIVE_ZONE_TOTALS,
     REJECT_ALERTS,
     SPELL_CHANGES,
-    TRIP_METRICS,
-    TRIP_TIMES,
     WINDOW_CHANGES,
 )
 
@@ -29,26 +29,31 @@ DEMAND_WINDOWS = Tally(
     WINDOW_CHANGES, "gold.vw_zone_demand_windows", ("total_trip", "total_revenue")
 )
 ACTIVITY_SPELLS = Tally(SPELL_CHANGES, "gold.vw_zone_activity_spells", ("total_trip",))
+HOURLY_REJECTS = Tally(
+    HOURLY_REJECT_CHANGES, "gold.vw_hourly_rejects", ("total_trip", "rejected_trips")
+)
 
 
 def keep_daily_mart(warehouse: Warehouse, feed: Feed, zones: DataFrame) -> StreamingQuery:
     """Count arriving trips into the daily mart, on top of whatever a refresh has put there."""
-    trips = clean_trips(feed.read(warehouse.spark), zones)
-    needed = trips.select("pickup_date", *TRIP_TIMES, *TRIP_METRICS)
-    return feed.start(needed, warehouse, "daily_mart", add_to_mart)
+
+    def stage(change: Change, batch: DataFrame) -> int:
+        return add_to_mart(change, clean_trips(batch, zones))
+
+    return feed.load_trips(warehouse, "daily_mart", DAILY_MART, stage)
 
 
 def keep_zone_performance(warehouse: Warehouse, feed: Feed, zones: DataFrame) -> StreamingQuery:
     """Keep every zone's pickups, dropoffs, revenue and means current, with zeros for idle zones."""
 
-    def stage(change: Change, changed: DataFrame) -> None:
-        # Counts only grow, so the greater of a zone's stored and new row is the current one.
-        both = zone_figures(materialize(changed), zones).union(change.read(LIVE_ZONE_PERFORMANCE))
-        counts = ["total_pickup_trip", "total_dropoff_trip"]
-        change.replace(LIVE_ZONE_PERFORMANCE, greatest_per_key(both, ["location_id"], counts))
+    def stage(change: Change, batch: DataFrame) -> int:
+        both = change.read(LIVE_ZONE_TOTALS).unionByName(zone_totals(clean_trips(batch, zones)))
+        sums = (F.sum(name).alias(name) for name in both.columns if name != "location_id")
+        change.replace(LIVE_ZONE_TOTALS, both.groupBy("location_id").agg(*sums))
+        figures = zone_figures(change.read(LIVE_ZONE_TOTALS), zones)
+        return change.replace(LIVE_ZONE_PERFORMANCE, figures)
 
-    totals = zone_totals(clean_trips(feed.read(warehouse.spark), zones))
-    return feed.start(totals, warehouse, "zone_performance", stage)
+    return feed.load_trips(warehouse, "zone_performance", LIVE_ZONE_PERFORMANCE, stage)
 
 
 def keep_reject_alerts(
@@ -59,12 +64,15 @@ def keep_reject_alerts(
 ) -> StreamingQuery:
     """Keep an alert per vendor and hour with too many rejects, until later trips disprove it."""
 
-    def stage(change: Change, changed: DataFrame) -> None:
-        hours = upsert(change.read(REJECT_ALERTS), changed, ["vendor_id", "hour_start"])
-        change.replace(REJECT_ALERTS, choose(hours))
+    def stage(change: Change, batch: DataFrame) -> int:
+        arrived = materialize(hourly_rejects(classify_trips(batch, zones)).drop("reject_rate"))
+        HOURLY_REJECTS.add(change, arrived)
+        hours = HOURLY_REJECTS.fold(arrived.unionByName(warehouse.read(HOURLY_REJECTS.table)))
+        rated = hours.withColumn("reject_rate", F.col("rejected_trips") / F.col("total_trip"))
+        return change.replace(REJECT_ALERTS, choose(rated))
 
-    counts = hourly_rejects(classify_trips(feed.read(warehouse.spark), zones))
-    return feed.start(counts, warehouse, "reject_alerts", stage)
+    HOURLY_REJECTS.publish(warehouse)
+    return feed.load_trips(warehouse, "reject_alerts", REJECT_ALERTS, stage)
 
 
 def keep_demand_windows(
@@ -75,7 +83,8 @@ def keep_demand_windows(
     Trips are summed per step first, and only those sums are copied into their windows.
     """
 
-    def stage(change: Change, trips: DataFrame) -> None:
+    def stage(change: Change, batch: DataFrame) -> int:
+        trips = clean_trips(batch, zones)
         step = floor_time("pickup_datetime", step_minutes).alias("step")
         per_step = trips.groupBy("pickup_location_id", step).agg(
             F.count("*").alias("total_trip"), F.sum("total_amount").alias("total_revenue")
@@ -83,12 +92,10 @@ def keep_demand_windows(
         copies = per_step.withColumn("back", F.explode(F.lit(list(range(steps)))))
         start = F.col("step") - F.col("back") * minutes(step_minutes)
         bounds = {"window_start": start, "window_end": start + minutes(steps * step_minutes)}
-        DEMAND_WINDOWS.add(change, copies.withColumns(bounds).drop("step", "back"))
+        return DEMAND_WINDOWS.add(change, copies.withColumns(bounds).drop("step", "back"))
 
     DEMAND_WINDOWS.publish(warehouse)
-    trips = clean_trips(feed.read(warehouse.spark), zones)
-    needed = trips.select("pickup_location_id", "pickup_datetime", "total_amount")
-    return feed.start(needed, warehouse, "demand_windows", stage)
+    return feed.load_trips(warehouse, "demand_windows", WINDOW_CHANGES, stage)
 
 
 def keep_activity_spells(
@@ -101,19 +108,19 @@ def keep_activity_spells(
     """
     zone = ["pickup_location_id"]
 
-    def stage(change: Change, trips: DataFrame) -> None:
+    def stage(change: Change, batch: DataFrame) -> int:
+        trips = clean_trips(batch, zones)
         fresh = materialize(spell_fragments(trips, "pickup_datetime", zone, gap_minutes))
         earliest, latest = fresh.agg(F.min("first"), F.max("last")).first()
         if earliest is None:
-            return
+            return 0
         nearby = ACTIVITY_SPELLS.read(warehouse).where(
             (F.col("last_pickup") >= wall_clock(earliest) - minutes(gap_minutes))
             & (F.col("first_pickup") <= wall_clock(latest) + minutes(gap_minutes))
         )
         merged = merge_spells(fresh.union(nearby), zone, gap_minutes)
         taken_out = nearby.withColumn("total_trip", -F.col("total_trip"))
-        ACTIVITY_SPELLS.add(change, taken_out.union(merged))
+        return ACTIVITY_SPELLS.add(change, taken_out.union(merged))
 
     ACTIVITY_SPELLS.publish(warehouse)
-    pickups = clean_trips(feed.read(warehouse.spark), zones).select(*zone, "pickup_datetime")
-    return feed.start(pickups, warehouse, "activity_spells", stage)
+    return feed.load_trips(warehouse, "activity_spells", SPELL_CHANGES, stage)

@@ -35,15 +35,16 @@ class Tally:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows. A filter on the key is applied before the differences are added."""
-        return self._fold(warehouse.read(self.table))
+        return self.fold(warehouse.read(self.table))
 
-    def add(self, change: Change, differences: DataFrame) -> None:
-        """Stage differences, of which a key may have several."""
+    def add(self, change: Change, differences: DataFrame) -> int:
+        """Stage differences, of which a key may have several, and return the rows written."""
         if change.warehouse.batch_count(self.table) < self.max_batches:
-            change.append(self.table, self._fold(differences))
-        else:
-            change.replace(self.table, self._fold(differences.unionByName(change.read(self.table))))
+            return change.append(self.table, self.fold(differences))
+        both = differences.unionByName(change.read(self.table))
+        return change.replace(self.table, self.fold(both))
 
-    def _fold(self, differences: DataFrame) -> DataFrame:
+    def fold(self, differences: DataFrame) -> DataFrame:
+        """The rows that these differences add up to."""
         sums = (F.sum(name).alias(name) for name in self.measures)
         return differences.groupBy(*self.keys).agg(*sums).where(F.col(self.measures[0]) != 0)

@@ -75,6 +75,9 @@ LANDED_TRIPS = Table("bronze.landed_trips", DELIVERED_TRIP)
 RESENT_TRIPS = Table("bronze.resent_trips", DELIVERED_TRIP, partition_by="file_id")
 CSV_TRIPS = Table("bronze.csv_trips", DELIVERED_TRIP, (FLAG_LENGTH,))
 
+# Trips of deliveries that are known only by their path and format.
+DELIVERED_TRIPS = Table("bronze.delivered_trips", DELIVERED_TRIP, (FLAG_LENGTH,))
+
 DISTINCT_TRIPS = Table(
     "bronze.distinct_trips", columns(RAW_TRIP, pickup_date=DATE), partition_by="pickup_date"
 )
@@ -187,6 +190,16 @@ LIVE_ZONE_PERFORMANCE = Table(
     ),
 )
 
+LIVE_ZONE_TOTALS = Table(
+    "gold.live_zone_totals",
+    columns(location_id=INT, pickups=LONG, dropoffs=LONG, revenue=EXACT, fares=EXACT, tips=EXACT),
+)
+
+HOURLY_REJECT_CHANGES = Table(
+    "gold.hourly_reject_changes",
+    columns(vendor_id=INT, hour_start=TIME, total_trip=LONG, rejected_trips=LONG),
+)
+
 REJECT_ALERTS = Table(
     "gold.reject_rate_alerts",
     columns(
@@ -233,4 +246,11 @@ LANDED_DELIVERIES = Table("audit.landed_deliveries", _DELIVERY)
 RESENT_DELIVERIES = Table("audit.resent_deliveries", _DELIVERY)
 SILVER_DELIVERIES = Table("audit.silver_deliveries", _DELIVERY)
 MART_DELIVERIES = Table("audit.mart_deliveries", _DELIVERY)
-CSV_DELIVERIES = Table("audit.csv_deliveries", columns(_DELIVERY, rows_loaded=LONG, reason=TEXT))
+
+_VERDICT = columns(_DELIVERY, rows_loaded=LONG, reason=TEXT, audit_id=LONG)
+
+CSV_DELIVERIES = Table("audit.csv_deliveries", _VERDICT)
+FILE_DELIVERIES = Table("audit.file_deliveries", _VERDICT)
+REFRESH_DELIVERIES = Table("audit.refresh_deliveries", _VERDICT)
+
+INGESTED_FILES = Table("audit.ingested_files", columns(file_name=TEXT, path=TEXT))

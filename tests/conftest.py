@@ -33,15 +33,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_inputs() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def inputs(tmp_path_factory) -> str:
+def small_inputs(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def inputs(data_folder, tmp_path_factory) -> str:
     """The medium-sized inputs with further nulls, repeats and borderline rows mixed in."""
     folder = tmp_path_factory.mktemp("inputs")
-    write_awkward_inputs(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    write_awkward_inputs(os.path.join(data_folder, "sf0.01"), folder)
     return str(folder)
 
 

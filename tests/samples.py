@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from meterhouse.dataset import INPUT_SCHEMAS
 from meterhouse.plans.silver import clean_trips, clean_zones
 from meterhouse.sources.files import normalize_missing
-from meterhouse.tables import DELIVERED_TRIP, RAW_TRIP, RAW_ZONE
+from meterhouse.sources.warehouse import Warehouse
+from meterhouse.tables import DELIVERED_TRIP, LOAD_AUDIT, RAW_TRIP, RAW_ZONE
 
 NAN = float("nan")
 MONDAY_MORNING = datetime(2026, 1, 5, 8)
@@ -93,6 +94,18 @@ def write_parquet(path: Path, rows: Iterable[dict | tuple], schema: StructType =
     return str(path)
 
 
+def write_drifted(path: Path, rows: Iterable[dict], without: str | None = None) -> str:
+    """A trip file with its columns reversed, whole-numbered codes and times in UTC."""
+    table = arrow_table(rows, RAW_TRIP)
+    types = dict.fromkeys(["VendorID", "passenger_count", "PULocationID"], pa.int64())
+    types["tpep_pickup_datetime"] = pa.timestamp("us", "UTC")
+    names = [name for name in reversed(RAW_TRIP.names) if name != without]
+    drifted = {name: table[name].cast(types.get(name, table[name].type)) for name in names}
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(drifted), path)
+    return str(path)
+
+
 def rows_of(result: DataFrame, *columns) -> list[tuple]:
     """The rows in the frame's own order. Going through Arrow keeps wall-clock times unshifted."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -108,6 +121,12 @@ def values_of(result: DataFrame, column) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def audit_entries(warehouse: Warehouse) -> list[tuple]:
+    """The table, status and rows of each audit entry, oldest first."""
+    log = warehouse.read(LOAD_AUDIT).orderBy("audit_id")
+    return rows_of(log, "target_table", "status", "rows_processed")
+
+
 def write_awkward_inputs(source: str, target: Path) -> None:
     """Copy the inputs, adding shuffled repeats with a hole in them and some borderline trips."""
     chance = random.Random(7)

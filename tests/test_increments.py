@@ -13,6 +13,7 @@ from meterhouse.plans import deliveries, increments, lookup
 from meterhouse.plans.gold import rebuild_mart
 from meterhouse.plans.silver import refresh_silver
 from meterhouse.reports.landing import csv_delivery_check
+from meterhouse.sources.files import MissingColumns
 from meterhouse.tables import (
     CSV_DELIVERIES,
     CSV_TRIPS,
@@ -21,6 +22,7 @@ from meterhouse.tables import (
     LANDED_TRIPS,
     LOAD_AUDIT,
     RAW_TRIP,
+    RESENT_TRIPS,
     TRIPS,
     ZONES,
 )
@@ -35,6 +37,8 @@ from tests.samples import (
     raw_zones,
     sorted_rows,
     trip,
+    values_of,
+    write_drifted,
     write_parquet,
     zone,
     zones,
@@ -55,8 +59,9 @@ ROWS_PER_FILE = {7: 2, 3: 1, 5: 3, 2: 4, 8: 1, 99: 1}
 @pytest.fixture
 def landing(spark, tmp_path):
     for file_id, count in ROWS_PER_FILE.items():
-        write_parquet(tmp_path / f"landing/file_id={file_id}/trips.parquet", [trip()] * count)
-    return deliveries.read_landing(spark, str(tmp_path / "landing"))
+        write = write_drifted if file_id % 3 else write_parquet
+        write(tmp_path / f"landing/file_id={file_id}/trips.parquet", [trip()] * count)
+    return deliveries.Landing(str(tmp_path / "landing"))
 
 
 def revisions(spark, *rows):
@@ -65,12 +70,16 @@ def revisions(spark, *rows):
     return frame(spark, dated, INPUT_SCHEMAS["zone_revisions"])
 
 
-def test_each_name_is_loaded_once_across_runs_and_a_failure(spark, warehouse, landing):
+def test_each_name_is_loaded_once_across_runs_and_a_failure(spark, warehouse, landing, tmp_path):
     everything = files(spark, DELIVERIES)
     assert deliveries.load_once(warehouse, files(spark, DELIVERIES[:1]), landing) == 2
-    unreadable = landing.withColumn("extra", F.raise_error("bad sector"))
+    unreadable = landing.rows_of(everything).withColumn("extra", F.raise_error("bad sector"))
     with pytest.raises(PySparkException, match="bad sector"):
         deliveries.load_once(warehouse, everything, unreadable)
+    write_drifted(tmp_path / "landing/file_id=5/more.parquet", [], without="fare_amount")
+    with pytest.raises(MissingColumns, match="file_id=5/more.parquet"):
+        deliveries.load_once(warehouse, everything, landing)
+    write_drifted(tmp_path / "landing/file_id=5/more.parquet", [])
     assert deliveries.load_once(warehouse, everything, landing) == 4
     assert deliveries.load_once(warehouse, everything, landing) == 0
     assert warehouse.batch_count(LANDED_TRIPS) == 2
@@ -84,17 +93,20 @@ def test_each_name_is_loaded_once_across_runs_and_a_failure(spark, warehouse, la
 
 
 def test_a_correction_replaces_its_own_file_only_and_a_straggler_nothing(spark, warehouse, landing):
-    deliveries.publish_corrected_trips(warehouse)
+    warehouse.create(RESENT_TRIPS)
 
     def rows_after(arrived):
         deliveries.apply_corrections(warehouse, files(spark, arrived), landing)
-        counts = sorted_rows(deliveries.corrected_trips(warehouse).groupBy("file_id").count())
-        view = spark.table(deliveries.CORRECTED_TRIPS)
-        assert sorted_rows(view.groupBy("file_id").count()) == counts
+        counts = sorted_rows(warehouse.read(RESENT_TRIPS).groupBy("file_id").count())
+        on_disk = spark.read.parquet(f"{warehouse.root}/bronze/resent_trips/v000000")
+        for stored in (spark.table(RESENT_TRIPS.name), on_disk):
+            assert sorted_rows(stored.groupBy("file_id").count()) == counts
         return counts
 
     assert rows_after(DELIVERIES[:3]) == [(3, 1), (5, 3), (7, 2)]
+    untouched = {path for path in warehouse.read(RESENT_TRIPS).inputFiles() if "file_id=3" in path}
     assert rows_after(DELIVERIES) == [(2, 4), (3, 1)]
+    assert untouched < set(warehouse.read(RESENT_TRIPS).inputFiles())
     assert rows_after([*DELIVERIES, delivery(99, "a", 2)]) == [(2, 4), (3, 1)]
 
 
@@ -127,7 +139,8 @@ def test_csv_deliveries_are_taken_or_refused_whole_and_audited_one_by_one(spark,
         (5, "surplus cells"),
         (6, "missing VendorID"),
     ]
-    assert sorted_rows(csv_delivery_check(*given)) == sorted_rows(warehouse.read(CSV_DELIVERIES))
+    ledger = warehouse.read(CSV_DELIVERIES).drop("audit_id")
+    assert sorted_rows(csv_delivery_check(*given)) == sorted_rows(ledger)
     entries = sorted_rows(warehouse.read(LOAD_AUDIT), "audit_id", "status", "rows_processed")
     outcomes = [("SUCCESS", 1)] * 2 + [("FAILED", 0)] * 4 + [("SUCCESS", 0)]
     assert entries == [(number, *outcome) for number, outcome in enumerate(outcomes, 1)]
@@ -169,6 +182,23 @@ def test_late_trips_are_merged_exactly_and_once_until_the_next_rebuild(spark, wa
         assert sorted_rows(mart, "pickup_date", "total_trip", "average_fare") == expected
 
 
+def test_deliveries_in_silver_are_not_merged_again_into_a_mart_rebuilt_from_it(spark, warehouse):
+    def rebuild():
+        rebuild_mart(warehouse, warehouse.read(TRIPS))
+
+    def trips_after_merging(arrived):
+        increments.merge_late_trips(warehouse, files(spark, arrived), late, zones(spark))
+        return sum(values_of(warehouse.read(DAILY_MART), "total_trip"))
+
+    late = landed(spark, [trip("2026-01-06 08:00", file_id=7), trip("2026-01-07", file_id=3)])
+    refresh_silver(warehouse, raw_trips(spark, [trip()]), raw_zones(spark))
+    rebuild()
+    increments.append_new_trips(warehouse, files(spark, DELIVERIES[:1]), late)
+    assert trips_after_merging(DELIVERIES[:1]) == 2
+    rebuild()
+    assert [trips_after_merging(DELIVERIES[:n]) for n in (1, 2, 2)] == [2, 3, 3]
+
+
 def test_revisions_are_merged_all_or_not_at_all(spark, warehouse):
     warehouse.replace(ZONES, zones(spark, [1, 2]))
     good = [(9, 1, zone(1, "Early")), (3, 2, zone(1, "Tied")), (4, 2, zone(1, None))]

@@ -158,6 +158,14 @@ def test_a_sequence_without_order_has_no_gaps(spark):
     assert with_sequence(sparse.limit(0), "n", ["id"]).isEmpty()
 
 
+def test_a_scan_is_numbered_without_gaps_and_alike_whenever_its_tasks_run_again(spark, tmp_path):
+    spark.range(0, 1000, numPartitions=9).write.parquet(str(tmp_path / "rows"))
+    sparse = spark.read.parquet(str(tmp_path / "rows")).where("id % 7 = 0 AND abs(id - 350) > 150")
+    first, again = (sorted_rows(ordering.number_scan(sparse, "n", start=5)) for _ in range(2))
+    assert first == again
+    assert [number for number, _ in first] == list(range(5, sparse.count() + 5))
+
+
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
     copies = spark.range(0, 400_000, numPartitions=8).select(F.lit(1).alias("x"))
     assert len(with_sequence(copies, "n", ["x"]).inputFiles()) >= 4

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from meterhouse.dataset import Dataset
 from meterhouse.operators.joins import restrict_to
-from meterhouse.plans.silver import refresh_silver
+from meterhouse.plans.silver import number_trips, refresh_silver, split_by_validity
 from meterhouse.reports import queries
 from meterhouse.tables import TRIPS
 from tests.samples import cleaned, raw_trips, raw_zones, trip
@@ -84,3 +85,10 @@ def test_reports_that_store_their_counts_do_not_read_the_trips_again(
 def test_route_volumes_need_no_scan_of_their_own(spark, small_inputs, plan_of):
     plan = plan_of(queries.route_performance(spark, small_inputs))
     assert plan.count("raw_taxi_trips.parquet") == 1
+
+
+def test_trips_are_numbered_in_their_scan_without_a_sort_or_a_copy(spark, small_inputs, plan_of):
+    data = Dataset(spark, small_inputs)
+    numbered = number_trips(split_by_validity(data.raw_trips, data.zone_ids)[0])
+    assert "rangepartitioning" not in plan_of(numbered)
+    assert all("raw_taxi_" in path for path in numbered.inputFiles())

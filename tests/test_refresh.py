@@ -17,7 +17,7 @@ from meterhouse.sources.files import MissingColumns
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import BRONZE_TRIPS, DAILY_MART, ISSUES, LOAD_AUDIT, RAW_ZONE, TRIPS, ZONES
 from tests.comparing import assert_same_rows
-from tests.samples import at, rows_of, sorted_rows, trip, values_of, write_parquet
+from tests.samples import at, rows_of, sorted_rows, trip, values_of, write_drifted, write_parquet
 
 MONTH = [trip(), trip(), trip("2026-01-06 09:00", PULocationID=2), trip(fare_amount=-1.0)]
 LOOKUP = """\
@@ -61,8 +61,9 @@ def refreshed_once(spark, tmp_path_factory) -> Path:
 def site(spark, refreshed_once, tmp_path) -> Site:
     """A warehouse after one good refresh, of which this session knows nothing."""
     for layer in ("gold", "silver", "bronze", "audit"):
+        views = values_of(spark.sql(f"SHOW VIEWS IN {layer}"), "viewName")
         for name in values_of(spark.sql(f"SHOW TABLES IN {layer}"), "tableName"):
-            spark.sql(f"DROP {'VIEW' if name.startswith('vw_') else 'TABLE'} {layer}.{name}")
+            spark.sql(f"DROP {'VIEW' if name in views else 'TABLE'} {layer}.{name}")
     return Site(spark, Path(shutil.copytree(refreshed_once, tmp_path / "site")))
 
 
@@ -87,6 +88,8 @@ def test_the_views_of_a_reopened_warehouse_equal_their_functions(spark, site):
     trips, zones = warehouse.read(TRIPS), warehouse.read(ZONES)
     assert_same_rows(spark.table("other_gold.vw_trip_enriched"), gold.trip_enriched(trips, zones))
     assert_same_rows(warehouse.by_name(gold.ZONE_PERFORMANCE), gold.zone_performance(trips, zones))
+    assert_same_rows(warehouse.by_name(gold.ZONE_PICKUPS), gold.zone_pickups(trips, zones))
+    assert_same_rows(warehouse.by_name(TRIPS.name), trips)
     assert rows_of(warehouse.by_name(gold.DAILY_SUMMARY)) == sorted_rows(gold.daily_summary(trips))
 
 
@@ -120,7 +123,10 @@ def test_an_overflow_fails_gold_and_keeps_the_mart(site):
 def test_every_kind_of_failed_load_is_audited_and_keeps_the_old_rows(site):
     before = site.contents(BRONZE_TRIPS)
     long_flag = write_parquet(site.folder / "flag", [trip(store_and_fwd_flag="QUEUED")])
+    write_parquet(site.folder / "mixed/a", MONTH)
+    write_drifted(site.folder / "mixed/b", MONTH, without="fare_amount")
     attempts = [
+        (MissingColumns, str(site.folder / "mixed"), "parquet"),
         (FileNotFoundError, str(site.folder / "absent"), "parquet"),
         (ValueError, long_flag, "json"),
         (MissingColumns, write_parquet(site.folder / "other", [], RAW_ZONE), "parquet"),
@@ -129,7 +135,7 @@ def test_every_kind_of_failed_load_is_audited_and_keeps_the_old_rows(site):
     for error, path, file_format in attempts:
         with pytest.raises(error):
             load_bronze(site.warehouse, BRONZE_TRIPS, path, file_format)
-    assert site.last_entries(4) == [("bronze.raw_taxi_trips", "FAILED", 0)] * 4
+    assert site.last_entries(5) == [("bronze.raw_taxi_trips", "FAILED", 0)] * 5
     assert site.contents(BRONZE_TRIPS) == before
 
 

@@ -1,5 +1,6 @@
 """Reading source files against a declared schema. All faulty files here are made up."""
 
+import gzip
 from datetime import UTC
 
 import pyarrow as pa
@@ -8,18 +9,27 @@ import pytest
 from pyspark.errors import PySparkException
 
 from meterhouse.functions.cells import MISSING_SPELLINGS
+from meterhouse.sources import layouts
 from meterhouse.sources.files import MissingColumns, read_csv_lines, read_source
 from meterhouse.tables import DOUBLE, INT, RAW_TRIP, RAW_ZONE, TIME, columns
-from tests.samples import NAN, arrow_table, at, frame, rows_of, sorted_rows, trip, write_parquet
+from tests.samples import (
+    NAN,
+    arrow_table,
+    at,
+    frame,
+    rows_of,
+    sorted_rows,
+    trip,
+    write_drifted,
+    write_parquet,
+)
 
 HEADER = '"Zone",sheet,LocationID,Borough,service_zone'
 
 
-@pytest.fixture(params=["small file", "large file", "lines"])
-def read_zones(request, spark, tmp_path, monkeypatch):
+@pytest.fixture(params=["whole file", "split file", "lines"])
+def read_zones(request, spark, tmp_path):
     """Read CSV lines as zones: from a file that is read whole, one that is split, and a table."""
-    if request.param == "large file":
-        monkeypatch.setattr("meterhouse.sources.files.MULTILINE_BYTES", -1)
 
     def read(*lines: str):
         if request.param == "lines":
@@ -28,7 +38,7 @@ def read_zones(request, spark, tmp_path, monkeypatch):
             return read_csv_lines(table, RAW_ZONE)
         path = tmp_path / "zones.csv"
         path.write_text("\r\n".join(lines), encoding="utf-8")
-        return read_source(spark, str(path), RAW_ZONE, "csv")
+        return read_source(spark, str(path), RAW_ZONE, "csv", request.param == "whole file")
 
     return read
 
@@ -120,10 +130,34 @@ def test_a_lookup_may_have_a_byte_order_mark_and_line_breaks_in_its_cells(spark,
     ]
 
 
-@pytest.mark.parametrize("small", [10**6, -1])
-def test_csv_files_of_one_folder_must_agree_in_their_header(spark, tmp_path, monkeypatch, small):
-    monkeypatch.setattr("meterhouse.sources.files.MULTILINE_BYTES", small)
+@pytest.mark.parametrize("others", [10, 100_000])
+def test_a_quoted_line_break_is_read_from_a_file_of_any_size(spark, tmp_path, others):
+    path, filler = tmp_path / "zones.csv", f"{'Quay' * 21},S1,2,North,Core\n"
+    path.write_text(f'{HEADER}\n{filler * others}"Old\nPier",S1,1,North,Core\n')
+    read = read_source(spark, str(path), RAW_ZONE, "csv")
+    assert sorted_rows(read.groupBy("Zone").count()) == [("Old\nPier", 1), ("Quay" * 21, others)]
+
+
+def test_each_csv_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Pier,Core\n")
-    (tmp_path / "b.csv").write_text("LocationID,Zone,Borough,service_zone\n2,Quay,North,Core\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_source(spark, str(tmp_path), RAW_ZONE, "csv").collect()
+    reordered = b"LocationID,Zone,Borough,service_zone\n2,Quay,North,Core\n"
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(reordered))
+    read = read_source(spark, str(tmp_path), RAW_ZONE, "csv")
+    assert sorted_rows(read) == [(1, "North", "Pier", "Core"), (2, "North", "Quay", "Core")]
+    (tmp_path / "c.csv").write_text("LocationID,Borough,service_zone\n")
+    with pytest.raises(MissingColumns, match=r"Zone in \S*/c.csv$"):
+        read_source(spark, str(tmp_path), RAW_ZONE, "csv")
+
+
+@pytest.mark.parametrize("opens_directly", [True, False])
+def test_each_parquet_file_of_a_folder_is_checked_and_converted(
+    spark, tmp_path, monkeypatch, opens_directly
+):
+    monkeypatch.setattr(layouts, "_arrow_can_open", lambda glob: opens_directly)
+    write_parquet(tmp_path / "a.parquet", [trip()])
+    write_drifted(tmp_path / "late [50%] {é}/b.parquet", [trip()])
+    read = read_source(spark, str(tmp_path), RAW_TRIP).toArrow()
+    assert read.equals(arrow_table([trip()] * 2, RAW_TRIP))
+    write_drifted(tmp_path / "c.parquet", [trip()], without="fare_amount")
+    with pytest.raises(MissingColumns, match=r"fare_amount in \S*/c.parquet$"):
+        read_source(spark, str(tmp_path), RAW_TRIP)

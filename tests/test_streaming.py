@@ -35,7 +35,17 @@ from meterhouse.tables import (
     ZONES,
 )
 from tests.comparing import assert_matches_sql
-from tests.samples import at, frame, sorted_rows, trip, values_of, write_parquet, zones
+from tests.samples import (
+    at,
+    audit_entries,
+    frame,
+    sorted_rows,
+    trip,
+    values_of,
+    write_drifted,
+    write_parquet,
+    zones,
+)
 
 
 class DiesAfterPublishing(Warehouse):
@@ -106,6 +116,35 @@ def test_a_file_name_is_ingested_once_but_an_old_file_is_not_ignored(warehouse,
     assert sorted_rows(warehouse.read(BRONZE_TRIPS), "extra") == [(1.0,), (3.0,)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_two_files_of_one_name_in_one_listing_load_once(warehouse, tmp_path, files_per_batch):
+    for day, extra in {"tuesday": 2.0, "monday": 1.0, "wednesday": 3.0}.items():
+        path = write_parquet(tmp_path / f"feed/{day}/a.parquet", [trip(extra=extra)] * 2)
+        os.utime(path, (10**9, 10**9))
+    feed = Feed(str(tmp_path / "feed"), files_per_batch)
+    records.ingest_new_files(warehouse, feed).awaitTermination()
+    assert sorted_rows(warehouse.read(BRONZE_TRIPS), "extra") == [(1.0,)] * 2
+    assert audit_entries(warehouse) == [(BRONZE_TRIPS.name, "SUCCESS", 2)]
+
+
+def test_a_stream_converts_each_file_and_stops_at_one_that_lacks_a_column(
+    spark, warehouse, tmp_path
+):
+    def run():
+        keep_daily_mart(warehouse, Feed(str(tmp_path / "feed")), zones(spark)).awaitTermination()
+        return values_of(warehouse.read(DAILY_MART), "total_trip")
+
+    write_parquet(tmp_path / "feed/a", [trip()])
+    write_drifted(tmp_path / "feed/b", [trip()])
+    assert run() == [2]
+    write_drifted(tmp_path / "feed/c", [trip()], without="fare_amount")
+    with pytest.raises(StreamingQueryException, match=r"fare_amount in \S*/feed/c"):
+        run()
+    write_drifted(tmp_path / "feed/c", [trip()])
+    assert run() == [3]
+    assert [entry[1] for entry in audit_entries(warehouse)] == ["SUCCESS", "FAILED", "SUCCESS"]
+
+
 def test_an_alert_is_raised_and_then_withdrawn(spark, warehouse, tmp_path):
     def alerts_after(name, rows):
         write_parquet(tmp_path / "feed" / name, rows)

@@ -14,6 +14,7 @@ from meterhouse.operators.constraints import (
     max_length,
     primary_key,
 )
+from meterhouse.plans.compaction import compact, file_counts
 from meterhouse.sources.folders import FileSystem
 from meterhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from meterhouse.sources.warehouse import ConcurrentChange, Table, Warehouse
@@ -50,8 +51,7 @@ def test_sql_users_see_each_replacement_and_append(spark, warehouse, rows):
     warehouse.append(DOGS, rows((1, "c")))
     assert sorted_rows(spark.table("pets.names")) == [("a",), ("b",), ("c",)]
     warehouse.append(DOGS, rows((None, "d")))
-    dogs = spark.table("pets.dogs")
-    assert sorted_rows(dogs, "id", "name", "batch") == [(None, "d", 2), (1, "c", 1)]
+    assert sorted_rows(spark.table("pets.dogs")) == [(None, "d"), (1, "c")]
 
 
 @pytest.mark.parametrize(
@@ -72,6 +72,62 @@ def test_rows_that_break_a_constraint_are_not_published(warehouse, rows, table,
     assert sorted_rows(warehouse.read(table)) == before
 
 
+@pytest.mark.parametrize("serial", [False, True])
+def test_an_append_may_not_repeat_a_stored_key(warehouse, rows, serial):
+    table = Table("pets.cats", NAMED, primary_key("id", serial))
+    warehouse.append(table, rows((1, "a"), (2, "b")))
+    warehouse.append(table, rows((3, "c")))
+    with pytest.raises(ConstraintViolation) as failure:
+        warehouse.append(table, rows((1, "d")))
+    assert (failure.value.violations, failure.value.kinds) == ({"id_unique": 1}, ["primary key"])
+    assert warehouse.read(table).count() == 3
+
+
+@pytest.fixture
+def scattered_dogs(warehouse, rows):
+    warehouse.create(DOGS)
+    warehouse.replace(OWNERS, rows((1, "a"), (2, "b")))
+    warehouse.append(DOGS, rows((1, "c"), (2, "d"), (None, "e")))
+    warehouse.append(DOGS, rows((1, "f"), (None, "g")))
+    return sorted_rows(warehouse.read(DOGS))
+
+
+def test_compaction_rewrites_only_scattered_partitions_and_frees_only_its_own_files(
+    spark, warehouse, scattered_dogs
+):
+    before = set(warehouse.read(DOGS).inputFiles())
+    assert [compact(warehouse, DOGS) for _ in range(2)] == [4, 0]
+    counts = sorted_rows(file_counts(warehouse.read(DOGS), ["id"]))
+    assert counts == [(None, 2, 1), (1, 2, 1), (2, 1, 1)]
+    assert len(before & set(warehouse.read(DOGS).inputFiles())) == 1
+    assert warehouse.next_id(DOGS, "id") == 3
+
+    Warehouse(spark, warehouse.root).free_superseded(DOGS)
+    assert len(warehouse.superseded_folders(DOGS)) == 2
+    warehouse.free_superseded(DOGS)
+    assert len(list(local(warehouse.root).glob("pets/dogs/**/*.parquet"))) == 3
+    assert sorted_rows(spark.table(DOGS.name)) == scattered_dogs
+
+
+def test_a_compaction_that_dies_midway_shows_every_row_once(
+    spark, warehouse, scattered_dogs, monkeypatch
+):
+    move = FileSystem.move
+
+    def die_at_the_second_batch(files: FileSystem, source: str, target: str) -> None:
+        if "_replaced/v000000/batch=2" in target:
+            raise OSError("power cut")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileSystem, "move", die_at_the_second_batch)
+        compact(warehouse, DOGS)
+    restarted = Warehouse(spark, warehouse.root)
+    assert sorted_rows(spark.table(DOGS.name)) == sorted_rows(restarted.read(DOGS)) == scattered_dogs
+    assert compact(restarted, DOGS) == 0
+    assert len(restarted.read(DOGS).inputFiles()) == 3
+
+
 def test_a_failing_task_undoes_the_whole_change_and_leaves_no_files(spark, warehouse, rows):
     warehouse.replace(OWNERS, rows((1, "a")))
     files_before = set(local(warehouse.root).rglob("*.parquet"))
@@ -119,11 +175,12 @@ def test_readers_keep_their_rows_through_appends_and_compaction(warehouse, rows)
     warehouse.append(OWNERS, rows((5, "b")))
     assert warehouse.append(OWNERS, rows()) == 0
     assert (warehouse.batch_count(OWNERS), warehouse.next_id(OWNERS, "id")) == (2, 6)
-    warehouse.compact(OWNERS)
+    assert [compact(warehouse, OWNERS) for _ in range(2)] == [2, 0]
     assert (warehouse.batch_count(OWNERS), warehouse.next_id(OWNERS, "id")) == (1, 6)
     assert sorted_rows(warehouse.read(OWNERS)) == [(1, "a"), (5, "b")]
     assert sorted_rows(earlier) == [(1, "a")]
-    assert [local(folder).name for folder in warehouse.superseded_folders(OWNERS)] == ["v000000"]
+    superseded = [local(folder).parts[-2:] for folder in warehouse.superseded_folders(OWNERS)]
+    assert superseded == [("v000000", "batch=1"), ("v000000", "batch=2")]
 
 
 def test_a_reader_finds_the_newest_version_after_the_old_ones_were_removed(spark, warehouse, rows):
@@ -133,7 +190,7 @@ def test_a_reader_finds_the_newest_version_after_the_old_ones_were_removed(spark
     writer.replace(OWNERS, rows((2, "b")))
     writer.replace(OWNERS, rows((3, "c")))
     for folder in writer.superseded_folders(OWNERS):
-        shutil.rmtree(local(folder))
+        shutil.rmtree(local(folder).parent)
     assert sorted_rows(warehouse.read(OWNERS)) == [(3, "c")]
 
 
