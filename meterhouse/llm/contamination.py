@@ -150,7 +150,8 @@ def _promising_windows(docs: DataFrame, items: DataFrame, matching: Matching) ->
     starts = F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("size") + 1), last)
     is_enough = F.col("credit") >= matching.threshold - 1e-9
     by_text = hits.groupBy("digest", "size").agg(
-        F.sum("credit").alias("credit"), F.collect_list(F.struct("at", "total", "credit")).alias("hits")
+        F.sum("credit").alias("credit"),
+        F.collect_list(F.struct("at", "total", "credit")).alias("hits"),
     )
     return (
         by_text.where(is_enough)
@@ -188,17 +189,21 @@ def _fingerprinted(passages: DataFrame, shingle_words: int) -> DataFrame:
 def _simhash(features: str) -> Column:
     """Each bit is the weighted majority of that bit among the hashes of the features."""
 
-    def vote(tally: Column, voter: Column) -> Column:
-        return F.transform(tally, lambda n, bit: n + (2 * F.getbit(voter.hash, bit) - 1) * voter.say)
+    def vote(sums: Column, voter: Column) -> Column:
+        def add(total: Column, bit: Column) -> Column:
+            return total + (2 * F.getbit(voter.hash, bit) - 1) * voter.weight
 
-    def outcome(tally: Column) -> Column:
-        start = F.lit(0).cast("long")
-        return F.aggregate(tally, start, lambda n, sum_: F.shiftleft(n, 1) + (sum_ > 0).cast("long"))
+        return F.transform(sums, add)
 
-    voters = F.transform(
-        features, lambda each: F.struct(F.xxhash64(each).alias("hash"), _length(each).alias("say"))
-    )
-    return F.aggregate(voters, F.array_repeat(F.lit(0).cast("long"), _BITS), vote, outcome)
+    def append_bit(bits: Column, total: Column) -> Column:
+        return F.shiftleft(bits, 1) + (total > 0).cast("long")
+
+    def as_voter(feature: Column) -> Column:
+        return F.struct(F.xxhash64(feature).alias("hash"), _length(feature).alias("weight"))
+
+    zero = F.lit(0).cast("long")
+    sums = F.aggregate(F.transform(features, as_voter), F.array_repeat(zero, _BITS), vote)
+    return F.aggregate(sums, zero, append_bit)
 
 
 def _length(feature: Column) -> Column:

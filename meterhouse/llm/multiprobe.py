@@ -92,7 +92,8 @@ class MultiprobeIndex:
             probes = self._perturbations[done : max(_FIRST_PROBES, done * 3 // 2)]
             new = np.flatnonzero(self._in_buckets((probes @ steps.T + home).ravel()) & ~seen)
             seen[new], done = True, done + len(probes)
-            rows, closeness = np.append(rows, new), np.append(closeness, self._scaled[new] @ unit)
+            rows = np.append(rows, new)
+            closeness = np.append(closeness, self._scaled.take(new, axis=0) @ unit)
             if len(rows) >= self._k:
                 radius = _distance(np.partition(closeness, -self._k)[-self._k])
                 if self._success(gaps, done, radius) >= self._hashing.success:

@@ -72,7 +72,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
 
     indexed = [(n % 2, flipped(0, 32)) for n in range(20)]
     probes = [(0, flipped(value, radius + n % 3 - 1)) for _, value in indexed for n in range(60)]
-    tables = (spark.createDataFrame(each, "size int, fingerprint long") for each in (probes, indexed))
+    schema = "size int, fingerprint long"
+    tables = (spark.createDataFrame(each, schema) for each in (probes, indexed))
     assert set(bag(within_radius(*tables, radius, blocks))) == {
         (size, probe, value)
         for size, value in indexed
