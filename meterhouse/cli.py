@@ -177,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--zones", required=True)
     option("--trips-format", default="parquet")
     option("--zones-format", default="csv")
-    option("--split-csv", action="store_true", help="every line of the trip files is a whole record")
+    option("--split-csv", action="store_true", help="no cell of the trip files has a line break")
 
     option = command(update, stored)
     option("--files", required=True, help="Parquet list of the deliveries")
@@ -204,8 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(stream, stored)
     option("jobs", nargs="+", choices=[*RECORD_STREAMS, *SUMMARY_STREAMS])
-    option("--feed", required=True, help="folder where Parquet trip files arrive")
-    option("--files-per-batch", type=int)
+    option("--feed", required=True, help="folder where Parquet files arrive")
+    option("--files-per-batch", type=int, default=Feed.files_per_batch)
     option("--every", help="keep watching at this interval, such as '1 minute'")
 
     option = command(compact, stored)

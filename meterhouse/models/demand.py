@@ -21,7 +21,7 @@ _CITY_PATTERN_WEIGHT = 50
 # An hour with more than this many times its usual pickups is not expected to repeat.
 _BUSY_DAY = 3
 
-# A date with less than this share of a usual day's trips may exist only on meters with wrong clocks.
+# A date with less than this share of a usual day's trips may stem from meters with wrong clocks.
 _STRAY_DAY = 0.01
 
 

@@ -20,7 +20,7 @@ LEVELS_PER_CATEGORY = 1 << 16
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a slope per number, and a table with the ``effect`` of each category's levels."""
+    """An intercept, a slope per number, and a table with the ``effect`` of each level."""
 
     intercept: float
     slopes: Mapping[str, float]

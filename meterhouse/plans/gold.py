@@ -112,7 +112,7 @@ def zone_performance(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each zone's pickups with the exact sums of their ``revenue`` and ``tips``; 0 if it is idle."""
+    """Each zone's pickups with the exact sums of their ``revenue`` and ``tips``; 0 if idle."""
     by_zone = trips.groupBy(F.col("pickup_location_id").alias("location_id"))
     totals = by_zone.agg(*map(F.expr, _PICKUP_SUMS))
     return zones.join(totals, "location_id", "left").selectExpr(*_PICKUP_COLUMNS)

@@ -72,8 +72,8 @@ def refresh_by_deliveries(
         firsts = deliveries.with_header_fault(firsts.join(known, "file_name", "left_anti"))
         firsts = materialize(firsts)
         parsed = materialize(_delivered_rows(firsts.where(F.isnull(FAULT)), landed, csv_lines))
-        skipped = deliveries.unseen(new, firsts).selectExpr(
-            "file_name", *deliveries.ARRIVAL, f"'{deliveries.SKIPPED}' AS action", "0 AS rows_loaded"
+        skipped = deliveries.unseen(new, firsts).withColumns(
+            {"action": F.lit(deliveries.SKIPPED), "rows_loaded": F.lit(0)}
         )
         verdicts = materialize(deliveries.judge(firsts, parsed).unionByName(skipped, True))
 

@@ -12,6 +12,7 @@ from meterhouse.operators.ordering import number_scan
 from meterhouse.operators.validation import Rule, classify, rejected
 from meterhouse.plans.audit import audited
 from meterhouse.session import once_per_context, side_by_side
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Change, Warehouse
 from meterhouse.tables import (
     BRONZE_TRIPS,
@@ -113,7 +114,7 @@ def clean_trips(raw_trips: DataFrame, zones: DataFrame, *carried: str) -> DataFr
 def number_trips(projected: DataFrame, start: int = 1) -> DataFrame:
     """Complete projected trips with their ids and time features.
 
-    The trips must be a scan, in the sense of :func:`number_scan`, and are numbered as they are read.
+    The trips must be a scan (see :func:`number_scan`), and are numbered as they are read.
     Each date is then gathered in few tasks, which keeps the files of the date-partitioned table
     large. Features are added afterwards, so they are not shuffled.
     """
@@ -154,7 +155,7 @@ def restore_trips(issues: DataFrame, *names: str) -> DataFrame:
 
 
 def refresh_silver(warehouse: Warehouse, raw_trips: DataFrame, raw_zones: DataFrame) -> int:
-    """Replace all three silver tables, or none of them, and return the number of valid trips."""
+    """Replace all three silver tables, or none, from a scan of raw trips; count the valid ones."""
     with audited(warehouse, TRIPS) as load, warehouse.change() as change:
         change.replace(ZONES, clean_zones(raw_zones))
         change.clear(TRIP_ORIGINS, SILVER_DELIVERIES)

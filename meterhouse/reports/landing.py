@@ -127,7 +127,8 @@ def delivery_value_drift(
     )
     of_baseline = sizes.where("file_id IS NULL").selectExpr("measure", "trips AS m")
     sized = join_small(so_far, sizes.withColumnRenamed("trips", "n"), ["file_id", "measure"])
-    gaps = join_small(sized, of_baseline, ["measure"], "left").groupBy("file_id", "measure", "n", "m")
+    sized = join_small(sized, of_baseline, ["measure"], "left")
+    gaps = sized.groupBy("file_id", "measure", "n", "m")
     critical = F.greatest(F.lit(_LEAST_DRIFT), _CRITICAL_FACTOR * F.expr("sqrt(1 / n + 1 / m)"))
     return gaps.agg(F.expr("max(abs(own / n - usual / m)) AS max_gap")).select(
         "file_id",

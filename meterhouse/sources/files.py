@@ -182,8 +182,8 @@ def normalize_missing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _by_layout(layouts: DataFrame) -> list[tuple[list[str], list[str]]]:
     """The column names of each different layout, and the paths of the files that have it."""
-    groups = layouts.groupBy("column_names", "column_types").agg(F.sort_array(F.collect_set("path")))
-    return sorted((header, paths) for header, _, paths in groups.collect())
+    groups = layouts.groupBy("column_names", "column_types").agg(F.collect_set("path"))
+    return sorted((header, sorted(paths)) for header, _, paths in groups.collect())
 
 
 def _read_layouts(

@@ -40,8 +40,14 @@ def file_layouts(spark: SparkSession, globs: Sequence[str], file_format: str) ->
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, types = zip(*(_layout(file, file_format) for file in batch.to_struct_array()))
-            columns = {"column_names": pa.array(names, pa.list_(pa.string())), "column_types": types}
-            yield pa.record_batch({"path": batch["path"], "uri": batch["uri"], **columns})
+            yield pa.record_batch(
+                {
+                    "path": batch["path"],
+                    "uri": batch["uri"],
+                    "column_names": pa.array(names, pa.list_(pa.string())),
+                    "column_types": types,
+                }
+            )
 
     files = list_files(spark, globs).selectExpr("path", "_metadata.file_path AS uri", *content)
     return files.mapInArrow(describe, _LAYOUTS)

@@ -181,7 +181,7 @@ class Warehouse:
         return [path for path in earlier + replaced if not path.startswith(current)]
 
     def free_superseded(self, table: Table) -> None:
-        """Remove the :meth:`superseded_folders` that this object wrote. Nothing may still read them.
+        """Remove the :meth:`superseded_folders` that this object wrote, once nothing reads them.
 
         Those of other runs are left to whoever knows that their readers have finished.
         """
@@ -372,7 +372,8 @@ class Change:
         if not (written := violations.pop("_rows")):
             return 0
         for key in keys:
-            violations[key.name] += self._repeated_keys(table, key, unchecked, written, joins_stored)
+            repeated = self._repeated_keys(table, key, unchecked, written, joins_stored)
+            violations[key.name] += repeated
         if broken := {each: n for each in table.constraints if (n := violations[each.name])}:
             raise ConstraintViolation(table.name, broken)
         self._staging.move(unchecked, batch)

@@ -123,7 +123,8 @@ def test_a_compaction_that_dies_midway_shows_every_row_once(
         patch.setattr(FileSystem, "move", die_at_the_second_batch)
         compact(warehouse, DOGS)
     restarted = Warehouse(spark, warehouse.root)
-    assert sorted_rows(spark.table(DOGS.name)) == sorted_rows(restarted.read(DOGS)) == scattered_dogs
+    assert sorted_rows(spark.table(DOGS.name)) == scattered_dogs
+    assert sorted_rows(restarted.read(DOGS)) == scattered_dogs
     assert compact(restarted, DOGS) == 0
     assert len(restarted.read(DOGS).inputFiles()) == 3
 
