@@ -48,9 +48,9 @@ def join_small(
 
 
 def join_large(
-    facts: DataFrame, large: DataFrame, on: Sequence[str], counts: DataFrame
+    facts: DataFrame, large: DataFrame, on: Sequence[str], counts: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """An inner join to a table that is too large to broadcast, or to repeat as a whole.
+    """Like :func:`join_small`, for a table that is too large to broadcast or to repeat whole.
 
     ``counts`` has the ``count`` of facts for each key. Only the keys with over half a task's share
     are salted, and there cannot be more of those than twice the tasks. Adaptive execution would
@@ -62,7 +62,7 @@ def join_large(
     facts, large = (join_small(side, hot, on, "left").fillna(1, "_ways") for side in (facts, large))
     salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
     copies = large.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt", "_ways")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_ways")
 
 
 def keep_known(facts: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
