@@ -1,28 +1,11 @@
-"""Connected components, and the lookup that graphs with very large hubs need."""
+"""Connected components of a graph that may have very large hubs and very long paths."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import join_large
-from meterhouse.session import planned_bytes
+from meterhouse.llm.lookups import join_stored
 from meterhouse.sources.scratch import materialize
 
-# Ids compress well, so this much Parquet can be a million rows in memory.
-BROADCAST_BYTES = 4 * 1024 * 1024
-
-
-def attach(facts: DataFrame, table: DataFrame, key: str, count: str | None = None) -> DataFrame:
-    """An inner join to a table with one row per key, which no frequent key can unbalance.
-
-    The table is stored and measured. A small one is broadcast; otherwise frequent keys are salted.
-    ``count`` names its column with the number of facts per key, if it has one.
-    """
-    table = materialize(table)
-    if planned_bytes(table) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(table), key)
-    counts = table.select(key, F.col(count).alias("count")) if count else facts.groupBy(key).count()
-    return join_large(facts, table, [key], counts)
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is not the smallest of its ``component``, which is named by that one.
@@ -38,10 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
         if nodes.where("parent < node AND degree > 1").count() == 0:
             return edges.toDF("node", "component")
+        nodes = materialize(nodes)
         for end in ("high", "low"):
-            parents = nodes.select("node", "parent", "degree")
-            edges = attach(edges, parents.toDF(end, f"over_{end}", "degree"), end, "degree")
-            edges = edges.drop("degree")
+            parents = nodes.toDF(end, f"over_{end}", "degree")
+            edges = join_stored(edges, parents, end, count="degree").drop("degree")
         moved = F.when(edges.low == edges.over_high, edges.high).otherwise(edges.over_high)
         edges = _ordered(edges.select(moved, "over_low"))
 

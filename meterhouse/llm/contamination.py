@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.llm.lookups import attach, join_stored
 from meterhouse.operators.joins import join_small
 from meterhouse.sources.scratch import materialize
 
@@ -47,8 +48,8 @@ def benchmark_matches(
     shingle, so such an item matches only documents that consist of it. Null and wordless texts
     match nothing. Repeated documents are each reported, repeated items once, and ids may be null.
     """
-    rows = docs.select("doc_id", _digest().alias("digest"))
-    joined = join_small(rows, _matches_by_text(docs, benchmark, matching), ["digest"], "left")
+    rows = docs.select("doc_id", _text_digest())
+    joined = join_stored(rows, _matches_by_text(docs, benchmark, matching), "digest", "left")
     return joined.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
@@ -56,15 +57,15 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows without any of the :func:`benchmark_matches`, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))
+    rows = docs.select(F.struct("*").alias("row"), _text_digest())
     contaminated = _matches_by_text(docs, benchmark, matching)
-    return join_small(rows, contaminated, ["digest"], "left_anti").select("row.*")
+    return join_stored(rows, contaminated, "digest", "left_anti").select("row.*")
 
 
 def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """All distinct ``size``, ``fingerprint`` and ``indexed`` fingerprint within a Hamming radius.
+    """The ``key`` of each probe with that of every ``indexed`` row within a Hamming radius.
 
-    Both tables have ``size`` and ``fingerprint``, and only equal sizes are paired.
+    Both tables have ``key``, ``size`` and ``fingerprint``, and only equal sizes are paired.
     """
     spans = list(pairwise(block * _BITS // blocks for block in range(blocks + 1)))
     widest = max(end - start for start, end in spans)
@@ -79,37 +80,34 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: in
             F.shiftrightunsigned(F.shiftleft("fingerprint", _BITS - end), _BITS - end + start)
             for start, end in spans
         ]
-        distinct = rows.select("size", "fingerprint").distinct()
-        return distinct.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
+        return rows.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
 
     flip = F.explode(F.expr(f"array({', '.join(f'{each}L' for each in flips)})"))
     variants = by_block(indexed).withColumn("flip", flip)
-    index = variants.selectExpr("size", "block", "value ^ flip AS value", "fingerprint AS indexed")
+    index = variants.selectExpr(
+        "size", "block", "value ^ flip AS value", "fingerprint AS other", "key AS indexed"
+    )
     pairs = by_block(probes).join(index.hint("merge"), ["size", "block", "value"])
-    near = pairs.where(F.expr("bit_count(fingerprint ^ indexed)") <= radius)
-    return near.select("size", "fingerprint", "indexed").distinct()
+    near = pairs.where(F.expr("bit_count(fingerprint ^ other)") <= radius)
+    return near.select("key", "indexed").distinct()
 
 
 def _matches_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).distinct().where("size(words) > 0")
-    items = materialize(_fingerprinted(items, matching.shingle_words))
+    items = items.withColumn("size", _shingle_count(matching.shingle_words))
+    items = materialize(_with_features(items, matching.shingle_words))
     spots = materialize(_promising_windows(docs, items, matching))
 
-    texts = docs.select(_digest().alias("digest"), "text")
-    suspects = join_small(texts, spots, ["digest"], "left_semi").dropDuplicates(["digest"])
-    windows = suspects.join(spots, "digest").select("digest", "spots", _words().alias("words"))
+    texts = docs.select(_text_digest(), "text")
+    suspects = join_stored(texts, spots, "digest", "left_semi").dropDuplicates(["digest"])
+    suspects = suspects.join(spots.hint("merge"), "digest").withColumn("words", _words())
     passage = F.slice("words", F.col("start") + 1, F.col("size") + matching.shingle_words - 1)
-    windows = windows.select("digest", "words", F.inline("spots")).withColumn("words", passage)
-    windows = _fingerprinted(windows.withColumnRenamed("size", "wanted"), matching.shingle_words)
-    windows = materialize(windows.drop("words", "size").withColumnRenamed("wanted", "size"))
-
-    near = within_radius(windows, items, matching.radius, matching.blocks).join(
-        items.selectExpr(
-            "size", "fingerprint AS indexed", "item_id", "features AS sought", "weight AS needed"
-        ),
-        ["size", "indexed"],
-    )
-    pairs = join_small(windows, materialize(near), ["size", "fingerprint"])
+    windows = suspects.select("digest", "words", F.inline("spots")).withColumn("words", passage)
+    windows = materialize(_with_features(windows, matching.shingle_words).drop("words"))
+
+    near = within_radius(_simhashes(windows), _simhashes(items), matching.radius, matching.blocks)
+    sought = items.selectExpr("key AS indexed", "item_id", "features AS sought", "weight AS needed")
+    pairs = join_stored(attach(windows, near, "key"), sought, "indexed")
     pairs = pairs.withColumn("common", _weight(F.array_intersect("features", "sought")))
     similarity = F.expr("common / (weight + needed - common)")
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness")))
@@ -138,7 +136,7 @@ def _promising_windows(docs: DataFrame, items: DataFrame, matching: Matching) ->
         .agg(F.max(F.length(F.concat_ws(" ", *shingle)) / F.col("weight")).alias("credit"))
     )
     shingles = (
-        docs.select(_digest().alias("digest"), _words().alias("words"))
+        docs.select(_text_digest(), _words().alias("words"))
         .withColumn("size", _shingle_count(matching.shingle_words))
         .select("*", positions)
         .select("digest", "at", F.col("size").alias("total"), F.xxhash64(*shingle).alias("shingle"))
@@ -165,45 +163,35 @@ def _promising_windows(docs: DataFrame, items: DataFrame, matching: Matching) ->
     )
 
 
-def _fingerprinted(passages: DataFrame, shingle_words: int) -> DataFrame:
-    """Add the ``size`` in shingles, ``features``, ``weight`` and ``fingerprint`` of ``words``.
+def _with_features(passages: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the ``features`` of the ``words``, their ``weight``, and a ``key`` of them and ``size``.
 
     A feature is a shingle with the number of its occurrence, so that intersecting two sets of
     features takes the smaller count of each shingle.
     """
     shingles = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1),
+        F.sequence(F.lit(0), _shingle_count(shingle_words) - 1),
         lambda at: F.array_join(F.slice("words", at + 1, shingle_words), " "),
     )
     numbered = F.transform(
         "features", lambda each, at: F.concat_ws(":", each, at - F.array_position("features", each))
     )
     return (
-        passages.withColumn("size", _shingle_count(shingle_words))
-        .withColumn("features", F.sort_array(shingles))
+        passages.withColumn("features", F.sort_array(shingles))
         .withColumn("features", numbered)
-        .withColumns({"weight": _weight(F.col("features")), "fingerprint": _simhash("features")})
+        .withColumns({"weight": _weight(F.col("features")), "key": _digest("size", "features")})
     )
 
 
-def _simhash(features: str) -> Column:
-    """Each bit is the weighted majority of that bit among the hashes of the features."""
-
-    def vote(sums: Column, voter: Column) -> Column:
-        def add(total: Column, bit: Column) -> Column:
-            return total + (2 * F.getbit(voter.hash, bit) - 1) * voter.weight
-
-        return F.transform(sums, add)
-
-    def append_bit(bits: Column, total: Column) -> Column:
-        return F.shiftleft(bits, 1) + (total > 0).cast("long")
-
-    def as_voter(feature: Column) -> Column:
-        return F.struct(F.xxhash64(feature).alias("hash"), _length(feature).alias("weight"))
-
-    zero = F.lit(0).cast("long")
-    sums = F.aggregate(F.transform(features, as_voter), F.array_repeat(zero, _BITS), vote)
-    return F.aggregate(sums, zero, append_bit)
+def _simhashes(passages: DataFrame) -> DataFrame:
+    """Each key's ``fingerprint``: bit by bit, the weighted majority of its features' hashes."""
+    features = passages.select("key", "size", F.explode("features").alias("feature"))
+    votes = features.withColumns({"hash": F.xxhash64("feature"), "say": _length(features.feature)})
+    bits = (
+        f"shiftleft(bigint(2 * sum(getbit(hash, {bit}) * say) > sum(say)), {bit})"
+        for bit in range(_BITS)
+    )
+    return votes.groupBy("key", "size").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def _length(feature: Column) -> Column:
@@ -214,9 +202,12 @@ def _weight(features: Column) -> Column:
     return F.aggregate(features, F.lit(0).cast("long"), lambda total, each: total + _length(each))
 
 
-def _digest() -> Column:
-    text = F.col("text").cast("string")
-    return F.struct(F.xxhash64(text).alias("low"), F.xxhash64(F.lit(1), text).alias("high"))
+def _digest(*values: Column | str) -> Column:
+    return F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit(1), *values).alias("high"))
+
+
+def _text_digest() -> Column:
+    return _digest(F.col("text").cast("string")).alias("digest")
 
 
 def _words() -> Column:

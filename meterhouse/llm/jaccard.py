@@ -29,13 +29,12 @@ from meterhouse.llm.arrays import (
     owners,
 )
 from meterhouse.llm.blocks import BLOCK_BYTES, Block, map_blocks, store_blocks
-from meterhouse.llm.components import BROADCAST_BYTES, attach, connected_components
+from meterhouse.llm.components import connected_components
 from meterhouse.llm.counting import key_counts, with_key_counts
+from meterhouse.llm.lookups import attach, is_small, join_stored
 from meterhouse.llm.partenum import signatures
 from meterhouse.llm.tasks import utf8
 from meterhouse.llm.words import split_words
-from meterhouse.operators.joins import join_small
-from meterhouse.session import planned_bytes
 from meterhouse.sources.folders import write_new
 from meterhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -116,8 +115,8 @@ def drop_near_duplicates(
     crowded = materialize(crowded.distinct())
     key = F.array(F.col("doc_id").cast("long"), F.xxhash64(utf8("text")))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    alone = join_small(rows, crowded.select("key"), ["key"], "left_anti")
-    firsts = join_small(rows, crowded.where("is_first").select("key"), ["key"], "left_semi")
+    alone = join_stored(rows, crowded, "key", "left_anti")
+    firsts = join_stored(rows, crowded.where("is_first"), "key", "left_semi")
     return alone.union(firsts.dropDuplicates(["key"])).select("row.*")
 
 
@@ -242,8 +241,7 @@ def _groups(nodes: DataFrame) -> DataFrame:
 
 def _join_nodes(sets: DataFrame, stored: DataFrame) -> DataFrame:
     """Join on ``node``, without moving the wide sets if the stored table is small."""
-    is_small = planned_bytes(stored) <= BROADCAST_BYTES
-    return sets.join(F.broadcast(stored) if is_small else stored.hint("merge"), "node")
+    return sets.join(F.broadcast(stored) if is_small(stored) else stored.hint("merge"), "node")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 import regex
 
-from meterhouse.llm import contamination, queries
+from meterhouse.llm import contamination, lookups, queries
 from meterhouse.llm.contamination import benchmark_matches, drop_contaminated, within_radius
 from tests.llm.corpora import awkward_rows, bag, edited, frame, prose, stored
 
@@ -54,7 +54,9 @@ def planted_rows():
     return list(enumerate(texts)) + [(None, texts[0]), (0, texts[0]), (0, texts[1])]
 
 
-def test_matches_equal_brute_force(spark, either_join):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["broadcast", "salted"])
+def test_matches_equal_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     rows, items = planted_rows() + awkward_rows(), counted(ITEMS)
     result = benchmark_matches(frame(spark, rows), benchmark_of(spark, ITEMS * 2)).collect()
     expected = [(doc_id, brute_force(text, items)) for doc_id, text in rows]
@@ -72,10 +74,12 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
 
     indexed = [(n % 2, flipped(0, 32)) for n in range(20)]
     probes = [(0, flipped(value, radius + n % 3 - 1)) for _, value in indexed for n in range(60)]
-    schema = "size int, fingerprint long"
-    tables = (spark.createDataFrame(each, schema) for each in (probes, indexed))
+    tables = (
+        spark.createDataFrame(rows, "size int, key long").selectExpr("*", "key AS fingerprint")
+        for rows in (probes, indexed)
+    )
     assert set(bag(within_radius(*tables, radius, blocks))) == {
-        (size, probe, value)
+        (probe, value)
         for size, value in indexed
         for other, probe in probes
         if size == other and ((probe ^ value) % 2**64).bit_count() <= radius

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from meterhouse.llm import components, jaccard, queries
+from meterhouse.llm import lookups, queries
 from meterhouse.llm.arrays import bounds_of
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.jaccard import drop_near_duplicates, similarity_classes
@@ -79,8 +79,7 @@ def test_classes_match_brute_force(spark, width, percent):
 
 
 def test_small_tiles_and_salted_joins_lose_no_link(spark, monkeypatch):
-    for module in (components, jaccard):
-        monkeypatch.setattr(module, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     original = prose(1, 200)
     # Each copy is similar enough to the original, which comes last, but to no other copy.
     rows = [(n, edited(original, 3 + n % 2, n)) for n in range(40)] + [(40, original)]
