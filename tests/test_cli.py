@@ -40,7 +40,8 @@ def test_trips_reach_the_answers_by_refresh_delivery_stream_and_release(spark, t
 
 
 def test_a_refused_job_exits_with_one_and_shows_in_the_audit_log(run, capsys):
-    assert run("refresh", "--trips", "absent", "--zones", "absent") == 1
+    for _ in range(2):
+        assert run("refresh", "--trips", "absent", "--zones", "absent") == 1
     assert run("rebuild") == 1
     for command, shown in {
         ("compact", "audit.load_audit"): "audit/load_audit/v000000",
