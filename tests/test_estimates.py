@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from meterhouse.plain_sql import over_layers
-from meterhouse.plans.silver import TRIP_ORDER
 from meterhouse.reports import queries
+from meterhouse.reports.trips import TRIP_ORDER
 from meterhouse.tables import ROUTE
 from tests.comparing import run_sql
 from tests.samples import rows_of
