@@ -108,9 +108,11 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows as they are now. The frame lasts until partitions are replaced or freed."""
-        if not self.batch_count(table):
+        if not (batches := self.batch_count(table)):
             return _no_rows(self.spark, table)
-        return _scan(self.spark, table, self._location(table.name), self._not_replaced(table.name))
+        condition = table.partition_by and self._not_replaced(table.name)
+        # Without an option that differs, Spark would reuse an earlier scan of the same folder.
+        return _scan(self.spark, table, self._location(table.name), condition, batches=batches)
 
     def next_id(self, table: Table, column: str) -> int:
         """The number that continues a serial key. Ids grow, so only the last batch is read."""
@@ -390,9 +392,11 @@ class Change:
         return key.report(rows).first().violations if written > 1 else 0
 
 
-def _scan(spark: SparkSession, table: Table, path: str, condition: str | None = None) -> DataFrame:
+def _scan(
+    spark: SparkSession, table: Table, path: str, condition: str | None = None, **options: object
+) -> DataFrame:
     batch = [StructField("batch", IntegerType())] if condition else []
-    rows = spark.read.schema(StructType([*table.schema, *batch])).parquet(path)
+    rows = spark.read.schema(StructType([*table.schema, *batch])).options(**options).parquet(path)
     return (rows.where(condition) if condition else rows).selectExpr(*table.schema.names)
 
 

@@ -174,6 +174,8 @@ def test_readers_keep_their_rows_through_appends_and_compaction(warehouse, rows)
     warehouse.append(OWNERS, rows((1, "a")))
     earlier = warehouse.read(OWNERS)
     warehouse.append(OWNERS, rows((5, "b")))
+    counts = [each.groupBy().count() for each in (earlier, warehouse.read(OWNERS))]
+    assert sorted_rows(counts[0].union(counts[1])) == [(1,), (2,)]
     assert warehouse.append(OWNERS, rows()) == 0
     assert (warehouse.batch_count(OWNERS), warehouse.next_id(OWNERS, "id")) == (2, 6)
     assert [compact(warehouse, OWNERS) for _ in range(2)] == [2, 0]
