@@ -125,8 +125,12 @@ class _TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         pieces = [self._pieces(word) for word in decoded(words)]
         distinct = {piece for each in pieces for piece in each if isinstance(piece, str)}
-        ids = {token: array("I", [token]) for token in self._special.values()}
-        ids.update((piece, array("I", found)) for piece, found in self._prefixes.encode(distinct))
+        # Many new words are known ones with a capital or a comma.
+        plain = (piece for piece in distinct if piece.isascii() and piece.isalpha())
+        ids = {piece: known for piece in plain if (known := self._memo.get(piece.encode()))}
+        walked = self._prefixes.encode(sorted(distinct - ids.keys()))
+        ids |= {piece: array("I", found) for piece, found in walked}
+        ids |= {token: array("I", [token]) for token in self._special.values()}
         return pa.array([b"".join([ids[piece] for piece in each]) for each in pieces], pa.binary())
 
     def _pieces(self, word: str) -> list[str | int]:

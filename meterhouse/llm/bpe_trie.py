@@ -12,8 +12,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 # within a word. Byte-level alphabets lie below it. No word is then the prefix of another.
 _FINAL_SHIFT = 0x400
 
-_START = -1
-
 
 def spell_final(word: str) -> str:
     """The word with its last symbol marked as such."""
@@ -54,7 +52,7 @@ class PrefixEncoder:
         """Each of the distinct, non-empty words with its ids, in no particular order."""
         endings, length, may_follow = self._endings, self._length, self._may_follow
         never = len(length)
-        last = [_START]
+        last = [None]
         pending = [(0, "", edge) for edge in _build_trie(words).values()]
         while pending:
             depth, tail, (label, below) = pending.pop()
@@ -64,11 +62,10 @@ class PrefixEncoder:
                 tail += symbol
                 while tail not in endings:
                     tail = tail[1:]
-                *rivals, token = endings[tail]
-                for rival in rivals:
-                    previous = last[depth - length[rival]]
-                    if previous == _START or may_follow(previous, rival, never):
-                        token = rival
+                # Exactly one ending fits, so the single symbol, which comes last, needs no test.
+                for token in endings[tail]:
+                    size = length[token]
+                    if size == 1 or size == depth or may_follow(last[depth - size], token, never):
                         break
                 last.append(token)
             if isinstance(below, dict):

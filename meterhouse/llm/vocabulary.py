@@ -32,6 +32,9 @@ class WordMemo:
         self._ids: dict[bytes, bytes] = {}
         self._size = 0
 
+    def get(self, word: bytes) -> bytes | None:
+        return self._ids.get(word)
+
     def encode(
         self, words: Words, encode_new: Callable[[pa.Array], pa.Array]
     ) -> tuple[np.ndarray, np.ndarray]:
