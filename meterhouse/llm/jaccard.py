@@ -9,6 +9,7 @@
    then outside its largest component are compared with all the others.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
@@ -123,7 +124,7 @@ def drop_near_duplicates(
 def _shingle_sets(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, and their bounds."""
     words = split_words(block.texts)
-    *_, grams = words.ngrams(shingle_words)
+    (grams,) = deque(words.ngrams(shingle_words), maxlen=1)
     is_shingle = words.positions() >= shingle_words - 1
     is_shingle[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
     hashes, bounds = grams[is_shingle], bounds_of(is_shingle)[words.bounds]

@@ -15,11 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from meterhouse.llm.arrays import bounds_of, mix, ranges
+from meterhouse.llm.arrays import bounds_of, mix, portions, ranges
 
 CELLS = 3
 SPARE = Fraction(3, 2)
 
+_ELEMENTS_PER_STEP = 1 << 16
 _TIE_BITS = np.uint64(32)
 
 
@@ -71,11 +72,13 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, threshold: Fraction) ->
     most_in_band = 2 * band_tops[band] * (high - low) // (high + low)
     cell_counts = CELLS * -(-(most_in_band + 1) * SPARE.numerator // (2 * SPARE.denominator))
     cell_bounds = bounds_of(cell_counts)
-    hashes = elements[ranges(bounds[owner], sizes[owner])]
-    cell = (hashes >> np.uint64(33)).view(np.int64) * np.repeat(cell_counts, sizes[owner]) >> 31
-    cell += np.repeat(cell_bounds[:-1], sizes[owner])
     sums = np.zeros(cell_bounds[-1], np.uint64)
-    np.add.at(sums, cell, hashes)
+    for first, last in portions(bounds_of(sizes[owner]), _ELEMENTS_PER_STEP):
+        lengths = sizes[owner[first:last]]
+        hashes = elements[ranges(bounds[owner[first:last]], lengths)]
+        fraction = (hashes >> np.uint64(33)).view(np.int64)
+        cell = fraction * np.repeat(cell_counts[first:last], lengths) >> 31
+        np.add.at(sums, cell + np.repeat(cell_bounds[first:last], lengths), hashes)
 
     others = np.repeat(sum(sums[at::CELLS] for at in range(CELLS)), CELLS) - sums
     values = mix(others + mix(ranges(band << 32, cell_counts).view(np.uint64)))

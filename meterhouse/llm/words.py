@@ -51,4 +51,8 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     lists = pc.ascii_split_whitespace(pc.ascii_lower(strings) if lower else strings)
     words = lists.flatten().view(pa.binary())
     filled = pc.binary_length(words).to_numpy() > 0
-    return Words.of(words.filter(filled), bounds_of(filled)[lists.offsets.to_numpy()])
+    split = Words.of(words.filter(filled), bounds_of(filled)[lists.offsets.to_numpy()])
+    # Arrow would hold on to several times the texts' size, while numpy needs it for the next step.
+    del lists, words
+    pa.default_memory_pool().release_unused()
+    return split
