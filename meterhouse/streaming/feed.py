@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.plans.audit import SUCCESS, failure_audited, stage_audit
@@ -22,8 +21,8 @@ class Feed:
     With ``every``, such as ``"1 minute"``, a job keeps watching it. Without, the job works off the
     files that are there and stops; its next run goes on from that point.
 
-    The stream carries the files' paths, because a stream of rows has one fixed schema: it would
-    stop at a column of another type and read a missing one as null.
+    The stream carries the files' paths, at most ``files_per_batch`` at a time. A stream of rows has
+    one fixed schema: it would stop at a column of another type and read a missing one as null.
     """
 
     path: str
@@ -59,7 +58,7 @@ class Feed:
             name = f"{job}-{query_id}-{number}"
             if not warehouse.has_applied(name):
                 with failure_audited(warehouse, target), warehouse.change(name) as change:
-                    stage(change, batch.agg(F.sort_array(F.collect_list("path"))).first()[0])
+                    stage(change, sorted(row.path for row in batch.collect()))
 
         # By default Spark ignores a file that was last changed a week before the newest one.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
