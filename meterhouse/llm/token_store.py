@@ -48,6 +48,8 @@ COMPRESSION_LEVEL = 3
 SAMPLE_DOCUMENTS = 2_000
 SHORT_DOCUMENT_BYTES = 16 * 1024
 
+# Encoding new words is most of the work, so a worker remembers many.
+_MEMO_BYTES = 220 * MEGABYTE
 _WORDS_PER_CALL = 256
 _PACK_TEXT_BYTES = 4 * MEGABYTE
 _DICTIONARY = "dictionary binary, dictionary_sha256 string, tokenizer_sha256 string, id_bytes int"
@@ -138,7 +140,7 @@ class _Serializer:
         tokenizer.no_padding()
         self._end_id = end_id
         self.id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._memo = WordMemo()
+        self._memo = WordMemo(_MEMO_BYTES)
 
         # Byte-level splitting never looks back across the last white space before a word. Any
         # other tokenizer is given whole texts.
