@@ -4,21 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from meterhouse.session import planned_bytes, shuffle_partitions
 from meterhouse.sources.scratch import materialize
 
-# The most that is ever sent to every task: as a table, as 64-bit hashes, or as a list in a filter.
+# The most that is ever sent to every task: a table's files and its rows once they are unpacked,
+# 64-bit hashes, and a list in a filter.
 BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_ROW_BYTES = 128 * 1024 * 1024
 BROADCAST_HASHES = 1_000_000
 LITERAL_VALUES = 2_000
 
 SALTS = 32
 
+# Files that would still fit if they unpacked to this many times their size are not measured.
+_SAFE_EXPANSION = 1024
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are known to be small. Materialize an aggregate to have it measured."""
-    return planned_bytes(rows) <= BROADCAST_BYTES
+    """Whether the rows are known to be small. Materialize an aggregate to have it measured.
+
+    Small files are not enough, because repeated values take almost no room in them.
+    """
+    stored = planned_bytes(rows)
+    if stored > BROADCAST_BYTES:
+        return False
+    return stored * _SAFE_EXPANSION <= BROADCAST_ROW_BYTES or row_bytes(rows) <= BROADCAST_ROW_BYTES
+
+
+def row_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory: a word per row and field, plus text and nested data."""
+    size = F.lit(8 * (1 + len(rows.columns))).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+            size += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def join_small(

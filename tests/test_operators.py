@@ -18,6 +18,7 @@ from meterhouse.operators.validation import (
     classify,
     rejected,
 )
+from meterhouse.session import planned_bytes
 from tests.samples import frame, rows_of, sorted_rows
 
 
@@ -57,6 +58,22 @@ def test_only_frames_known_to_be_small_are_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
+def test_small_files_that_unpack_to_a_large_table_are_not_broadcast(spark, tmp_path):
+    folder = str(tmp_path / "notes")
+    spark.range(100_000).selectExpr("id", "repeat('a', 2000) AS note").write.parquet(folder)
+    notes = spark.read.parquet(folder)
+    assert planned_bytes(notes) < joins.BROADCAST_BYTES
+    assert not joins.fits_broadcast(notes)
+    assert joins.fits_broadcast(notes.where("id < 1000"))
+    assert joins.fits_broadcast(notes.where("id < 0"))
+
+
+def test_row_bytes_count_text_binary_and_nested_values(spark):
+    rows = [(1, "éa", b"\xff\x00", [7]), (None, None, None, None)]
+    sizes = joins.row_bytes(spark.createDataFrame(rows, "n int, s string, b binary, a array<int>"))
+    assert sizes == 2 * 5 * 8 + 3 + 2 + len("[7]")
+
+
 @pytest.mark.parametrize("longest", [100, 1])
 def test_restricting_keeps_nulls_whether_it_filters_or_joins(spark, facts, monkeypatch, longest):
     monkeypatch.setattr(joins, "LITERAL_VALUES", longest)
