@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.numbers import zero_fill
 from meterhouse.session import planned_bytes, shuffle_partitions
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import cut_lineage, materialize
 
 SLICE = "_slice"
 
@@ -39,6 +39,15 @@ def with_sequence(
     return _number(materialize(_with_positions(ordered)), name, start)
 
 
+def sort_and_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in ``order`` and numbered from 1, by one sort.
+
+    A checkpoint keeps its partitions in order, which the files of a stored table do not.
+    """
+    ordered = _sort_evenly(rows, order).select(*rows.columns)
+    return _number(cut_lineage(_with_positions(ordered)), name, 1)
+
+
 def number_scan(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number the rows of a scan from ``start`` without gaps, neither storing nor shuffling them.
 

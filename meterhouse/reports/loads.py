@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import date_of, minutes_between
 from meterhouse.operators.joins import join_small
-from meterhouse.operators.ordering import slice_by_range, with_running_totals, with_sequence
+from meterhouse.operators.ordering import slice_by_range, sort_and_number, with_running_totals
 from meterhouse.operators.quantiles import exact_quantiles
 from meterhouse.plans.audit import FAILED, SUCCESS
 from meterhouse.sources.scratch import materialize
@@ -21,8 +21,7 @@ _CHRONOLOGY = ("execution_time", "audit_id")
 def audit_history(log: DataFrame) -> DataFrame:
     """The whole log, newest first and numbered by ``recency``. Entries without a time lead."""
     newest_first = [F.desc_nulls_first(name) for name in _CHRONOLOGY]
-    numbered = with_sequence(log, "recency", newest_first)
-    return numbered.select(*log.columns, "recency").orderBy("recency")
+    return sort_and_number(log, "recency", newest_first).select(*log.columns, "recency")
 
 
 def audit_table_health(log: DataFrame) -> DataFrame:

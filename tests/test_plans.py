@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from meterhouse.dataset import Dataset
 from meterhouse.operators.joins import restrict_to
 from meterhouse.plans.silver import number_trips, refresh_silver, split_by_validity
-from meterhouse.reports import queries
+from meterhouse.reports import loads, queries
 from meterhouse.tables import TRIPS
 from tests.samples import cleaned, raw_trips, raw_zones, trip
 
@@ -92,3 +92,14 @@ def test_trips_are_numbered_in_their_scan_without_a_sort_or_a_copy(spark, small_
     numbered = number_trips(split_by_validity(data.raw_trips, data.zone_ids)[0])
     assert "rangepartitioning" not in plan_of(numbered)
     assert all("raw_taxi_" in path for path in numbered.inputFiles())
+
+
+def test_the_audit_history_is_in_order_without_a_second_sort(spark, plan_of):
+    entries = 200_000
+    log = spark.range(entries).selectExpr("id AS audit_id", "id % 1000 AS execution_time")
+    history = loads.audit_history(log)
+    assert "rangepartitioning" not in plan_of(history)
+    assert history.selectExpr("spark_partition_id()").distinct().count() > 1
+    rows = history.collect()
+    newest_first = sorted(range(entries), key=lambda each: (each % 1000, each), reverse=True)
+    assert [(row.recency, row.audit_id) for row in rows] == list(enumerate(newest_first, 1))
