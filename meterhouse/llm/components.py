@@ -29,6 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _ordered(edges.select(moved, "over_low"))
 
 
+def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``component``. A node without links is its own."""
+    joined = nodes.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a <> b")
     return pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()

@@ -4,9 +4,7 @@
 2. Nodes that share one of their rarer PartEnum signatures are candidates.
 3. Overlapping buckets of candidates are gathered in *groups*, so that a set travels to few places
    however many signatures it shares.
-4. A group is compared in *tiles* of bounded size, each of which reports a spanning forest and not
-   its pairs. Overlapping tiles join most of a large group in linear time. Only the nodes that are
-   then outside its largest component are compared with all the others.
+4. :mod:`meterhouse.llm.tiles` compares each group exactly, in tasks of bounded size.
 """
 
 from collections import deque
@@ -17,24 +15,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.arrays import (
-    binary_column,
-    bounds_of,
-    dense_ranks,
-    flat_bytes,
-    list_column,
-    opens_run,
-    owners,
-)
+from meterhouse.llm.arrays import binary_column, bounds_of, list_column, opens_run, owners
 from meterhouse.llm.blocks import BLOCK_BYTES, Block, map_blocks, store_blocks
-from meterhouse.llm.components import connected_components
+from meterhouse.llm.components import with_component
 from meterhouse.llm.counting import key_counts, with_key_counts
-from meterhouse.llm.lookups import attach, is_small, join_stored
+from meterhouse.llm.lookups import attach, join_stored, join_wide
 from meterhouse.llm.partenum import signatures
 from meterhouse.llm.tasks import utf8
+from meterhouse.llm.tiles import SLICE_SETS, link_groups
 from meterhouse.llm.words import split_words
 from meterhouse.sources.folders import write_new
 from meterhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -42,11 +33,6 @@ from meterhouse.sources.scratch import materialize, scratch_path, scratch_scope
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# A tile holds two slices of a group, and a slice about this many sets, or fewer if they are large.
-SLICE_SETS = 1024
-_SLICE_SHINGLES = 1 << 19
-_MATRIX_COLUMNS = 2048
-
 # Spark's xxhash64 starts from this seed.
 _SPARK_SEED = 42
 _SETS = """
@@ -86,7 +72,7 @@ def similarity_classes(
     nodes = sets.groupBy("digest").agg(
         F.min("node").alias("node"), F.min(rank).alias("first"), F.count("*").alias("copies")
     )
-    nodes = materialize(_with_component(nodes, components))
+    nodes = materialize(with_component(nodes, components))
     classes = nodes.groupBy("component").agg(
         F.min("first").alias("first"),
         F.sum("copies").alias("component_size"),
@@ -175,50 +161,10 @@ def _describe_sets(blocks: DataFrame, shingle_words: int, threshold: Fraction) -
 
 def _link_candidates(candidates: DataFrame, threshold: Fraction, slice_sets: int) -> DataFrame:
     """The connected components of the links among the candidates."""
-    share_of_slice = F.least(F.lit(1.0), F.min("n_shingles") / _SLICE_SHINGLES)
-    weight = F.greatest(F.lit(1), F.ceil(slice_sets * share_of_slice))
-    nodes = candidates.groupBy("digest").agg(F.min("node").alias("node"), weight.alias("weight"))
-    nodes = materialize(nodes.drop("digest"))
-    members = materialize(_groups(_join_nodes(candidates, nodes)).join(nodes, "node"))
-
-    def slices_for(weights: Column) -> Column:
-        return F.ceil(weights / slice_sets)
-
-    def slice_of(slices: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(slices))
-
-    def each_of(slices: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
-
-    def compare(placed: DataFrame, *tile: str) -> DataFrame:
-        placed = materialize(placed.select("group", *tile, "node", "component", "is_probe"))
-        tiles = _join_nodes(candidates.select("node", "shingles"), placed).groupBy("group", *tile)
-        return tiles.applyInArrow(lambda sets: _link_tile(sets, threshold), "a long, b long")
-
-    # Tile i holds slices i and i + 1, so a group of one or two slices is compared completely.
-    sizes = members.groupBy("group").agg(slices_for(F.sum("weight")).alias("slices"))
-    sliced = attach(members, sizes, "group")
-    own, last = slice_of("slices"), F.col("slices") - 2
-    tiles = F.array(F.greatest(own - 1, F.lit(0)), F.greatest(F.least(own, last), F.lit(0)))
-    chained = sliced.withColumn("tile", F.explode(F.array_distinct(tiles)))
-    chained = chained.withColumns({"component": F.col("node"), "is_probe": F.lit(True)})
-    components = connected_components(compare(chained, "tile"))
-
-    large = sliced.where("slices > 2")
-    if large.isEmpty():
-        return components
-    large = materialize(_with_component(large, components))
-    parts = large.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    divided = parts.groupBy("group").agg(
-        F.max_by("component", "weight").alias("largest"),
-        slices_for(F.sum("weight") - F.max("weight")).alias("stray_slices"),
-    )
-    undecided = attach(large, divided.where("stray_slices > 0"), "group")
-    strays = undecided.where("component <> largest").withColumn("is_probe", F.lit(True))
-    strays = strays.withColumn("i", slice_of("stray_slices")).withColumn("j", each_of("slices"))
-    everyone = undecided.withColumn("is_probe", F.lit(False))
-    everyone = everyone.withColumn("i", each_of("stray_slices")).withColumn("j", slice_of("slices"))
-    return connected_components(components.union(compare(strays.union(everyone), "i", "j")))
+    nodes = candidates.groupBy("digest").agg(F.min("node"), F.min("n_shingles"))
+    nodes = materialize(nodes.drop("digest").toDF("node", "size"))
+    members = materialize(_groups(join_wide(candidates, nodes, "node")).join(nodes, "node"))
+    return link_groups(members, candidates.select("node", "shingles"), threshold, slice_sets)
 
 
 def _groups(nodes: DataFrame) -> DataFrame:
@@ -238,49 +184,3 @@ def _groups(nodes: DataFrame) -> DataFrame:
     once = leaders.join(above.toDF("leader", "group"), "leader")
     twice = attach(once, above, "group").select(F.col("leader").alias("group"), "above")
     return attach(led, twice, "group").select(F.col("above").alias("group"), "node").distinct()
-
-
-def _join_nodes(sets: DataFrame, stored: DataFrame) -> DataFrame:
-    """Join on ``node``, without moving the wide sets if the stored table is small."""
-    return sets.join(F.broadcast(stored) if is_small(stored) else stored.hint("merge"), "node")
-
-
-def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    joined = nodes.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def _link_tile(sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare a tile's probes with all its sets, and link each component to the least it joins."""
-    data, byte_bounds = flat_bytes(sets["shingles"].combine_chunks())
-    bounds, probes = byte_bounds // 8, np.flatnonzero(sets["is_probe"].to_numpy())
-    sizes, component = np.diff(bounds), sets["component"].to_numpy()
-    low, high = threshold.as_integer_ratio()
-    overlap = _overlaps(data.view(np.uint64), bounds, probes)
-    linked = np.zeros((len(sets), len(sets)), bool)
-    linked[probes] = overlap * (high + low) >= low * (sizes[probes, None] + sizes)
-    linked |= linked.T
-
-    least, unvisited = component.copy(), linked.any(axis=1)
-    for seed in np.argsort(component):
-        frontier = [seed] if unvisited[seed] else []
-        while len(frontier):
-            least[frontier], unvisited[frontier] = component[seed], False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unvisited)
-    return pa.table({"a": component[least < component], "b": least[least < component]})
-
-
-def _overlaps(elements: np.ndarray, bounds: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """The size of each probe's intersection with each set, as products of 0/1 matrices."""
-    ranks = dense_ranks(elements)
-    is_common = np.bincount(ranks) > 1
-    shared = is_common[ranks]
-    rows, columns = owners(bounds)[shared], bounds_of(is_common)[ranks[shared]]
-    total, sets = np.count_nonzero(is_common), len(bounds) - 1
-    overlaps = np.zeros((len(probes), sets))
-    for first in range(0, total, _MATRIX_COLUMNS):
-        matrix = np.zeros((sets, min(_MATRIX_COLUMNS, total - first)), np.float32)
-        inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
-        matrix[rows[inside], columns[inside] - first] = 1
-        overlaps += matrix[probes] @ matrix.T
-    return overlaps

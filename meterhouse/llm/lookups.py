@@ -29,6 +29,11 @@ def join_stored(
     return join_large(facts, stored, [key], counts, how)
 
 
+def join_wide(wide: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join on a unique key of wide rows, without moving them if the stored table is small."""
+    return wide.join(F.broadcast(stored) if is_small(stored) else stored.hint("merge"), key)
+
+
 def attach(facts: DataFrame, table: DataFrame, key: str, count: str | None = None) -> DataFrame:
     """Store a table, so that its size is known, and add its columns to the facts it matches."""
     return join_stored(facts, materialize(table), key, count=count)

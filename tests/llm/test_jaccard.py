@@ -6,11 +6,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from meterhouse.llm import lookups, queries
+from meterhouse.llm import lookups, queries, tiles
 from meterhouse.llm.arrays import bounds_of
 from meterhouse.llm.components import connected_components
 from meterhouse.llm.jaccard import drop_near_duplicates, similarity_classes
 from meterhouse.llm.partenum import signatures
+from meterhouse.sources.scratch import materialize
 from tests.llm.corpora import awkward_rows, bag, edited, frame, prose, stored
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "component_size"
@@ -88,6 +89,56 @@ def test_small_tiles_and_salted_joins_lose_no_link(spark, monkeypatch):
     assert bag(found.select(*COLUMNS)) == expected and max(row[3] for row in expected) > 20
 
 
+@pytest.fixture
+def probes_per_pass(monkeypatch):
+    """How many sets each pass after the chain of tiles compares with the rest of their group."""
+    counts, across = [], tiles._Tiles.across
+
+    def counting(self, probes, others):
+        counts.append(probes.count())
+        return across(self, probes, others)
+
+    monkeypatch.setattr(tiles._Tiles, "across", counting)
+    return counts
+
+
+def assert_group_is_linked_exactly(spark, sets):
+    rows = [(0, n, len(each), np.array(list(each), "<u8").tobytes()) for n, each in enumerate(sets)]
+    group = spark.createDataFrame(rows, "group long, node long, size long, shingles binary")
+    group = materialize(group.coalesce(1))
+    members, shingles = group.drop("shingles"), group.select("node", "shingles")
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 10 * len(a & b) >= 9 * len(a | b)]
+    expected = enumerate(map(min, classes_of(len(sets), links)))
+    found = tiles.link_groups(members, shingles, Fraction(9, 10), slice_sets=10)
+    assert bag(found) == bag(pair for pair in expected if pair[0] != pair[1])
+
+
+def variant(seed, changes):
+    """The numbers below 100, with some replaced by ones that no other variant has."""
+    kept = random.Random(seed).sample(range(100), 100 - changes)
+    return {*kept, *range(1000 * (seed + 1), 1000 * (seed + 1) + changes)}
+
+
+def test_copies_that_resemble_only_their_original_meet_it_as_a_hub(spark, probes_per_pass):
+    assert_group_is_linked_exactly(spark, [*(variant(n, 5) for n in range(200)), variant(0, 0)])
+    assert len(probes_per_pass) == 1 and probes_per_pass[0] <= 8
+
+
+def test_fillings_of_one_template_are_not_compared_in_pairs(spark, probes_per_pass):
+    assert_group_is_linked_exactly(spark, [variant(n, 6) for n in range(200)])
+    assert len(probes_per_pass) == 1 and probes_per_pass[0] <= 8
+
+
+def test_links_among_strays_are_found_after_loners_are_set_aside(spark, probes_per_pass):
+    sets = [variant(n, 12) for n in range(100)]
+    # Twenty sets get a twin that is exactly on the threshold, and ten get one just below it.
+    sets += [set(sorted(each)[10 + (n >= 20) :]) for n, each in enumerate(sets[:30])]
+    assert_group_is_linked_exactly(spark, sets)
+    # Only the thirty pairs are left, less the one that is the largest component.
+    assert probes_per_pass[1:] == [58]
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:90])), (3, " ".join(words[11:]))]
