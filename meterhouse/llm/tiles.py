@@ -26,7 +26,7 @@ from meterhouse.llm.tasks import portion_udf
 from meterhouse.sources.scratch import materialize
 
 # A slice holds about this many sets, or fewer if they are large.
-SLICE_SETS = 1024
+SLICE_SETS = 256
 _SLICE_SHINGLES = 1 << 19
 _MATRIX_COLUMNS = 2048
 _HUBS = 8
