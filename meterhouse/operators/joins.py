@@ -16,8 +16,6 @@ BROADCAST_ROW_BYTES = 128 * 1024 * 1024
 BROADCAST_HASHES = 1_000_000
 LITERAL_VALUES = 2_000
 
-SALTS = 32
-
 # Files that would still fit if they unpacked to this many times their size are not measured.
 _SAFE_EXPANSION = 1024
 
@@ -51,39 +49,61 @@ def join_small(
 ) -> DataFrame:
     """An inner, left, semi or anti join that no frequent key of ``facts`` can unbalance.
 
-    ``small`` is broadcast if it fits. Otherwise it is repeated under several salts, and the facts
-    of one key are spread over them. Rows match on equal keys and any further ``condition``.
+    ``small`` is broadcast if it fits. If its plan leaves that in doubt it is stored and measured,
+    and one that is too large goes to :func:`join_large`. Rows match on equal keys and any further
+    ``condition``, which refers to columns by name.
     """
-    keys = list(on)
-    if fits_broadcast(small):
-        small = F.broadcast(small)
-    else:
-        facts = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-        small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        keys.append("_salt")
-    other = {key: f"_small_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} = {name}" for key, name in other.items()))
-    if condition is not None:
-        matches &= condition
-    return facts.join(small.withColumnsRenamed(other), matches, how).drop("_salt", *other.values())
+    if not fits_broadcast(small):
+        small = materialize(small)
+        if not fits_broadcast(small):
+            return join_large(facts, small, on, how=how, condition=condition)
+    return _join(facts, F.broadcast(small), on, how, condition)
 
 
 def join_large(
-    facts: DataFrame, large: DataFrame, on: Sequence[str], counts: DataFrame, how: str = "inner"
+    facts: DataFrame,
+    large: DataFrame,
+    on: Sequence[str],
+    counts: DataFrame | None = None,
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Like :func:`join_small`, for a table that is too large to broadcast or to repeat whole.
+    """Like :func:`join_small`, for a table that is known to be too large to broadcast.
 
-    ``counts`` has the ``count`` of facts for each key. Only the keys with over half a task's share
-    are salted, and there cannot be more of those than twice the tasks. Adaptive execution would
-    miss them: it goes by compressed size, and copies of a row compress to almost nothing.
+    Only the keys with over half a task's share of the facts are salted, null among them, and there
+    cannot be more of those than twice the tasks. Adaptive execution would miss them: it goes by
+    compressed size, and copies of a row compress to almost nothing. Finding them takes a scan of
+    the facts' keys, unless ``counts`` already has the ``count`` of each.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
+    if counts is None:
+        counts = materialize(facts.groupBy(*on).count())
+    key, tasks = key_hash(facts, large, on), shuffle_partitions(facts.sparkSession)
     ways = F.ceil(2 * tasks * (F.col("count") / counts.agg(F.sum("count")).scalar()))
-    hot = materialize(counts.select(*on, ways.alias("_ways")).where("_ways > 1"))
-    facts, large = (join_small(side, hot, on, "left").fillna(1, "_ways") for side in (facts, large))
+    hot = counts.select(key.alias("_hot"), ways.alias("_ways")).where("_ways > 1")
+    hot = F.broadcast(materialize(hot.groupBy("_hot").agg(F.max("_ways").alias("_ways"))))
+    facts, large = (
+        side.join(hot, key == F.col("_hot"), "left").fillna(1, "_ways") for side in (facts, large)
+    )
     salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
     copies = large.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_ways")
+    salted, copies = (side.drop("_hot", "_ways") for side in (salted, copies))
+    return _join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
+
+
+def key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A 64-bit hash on which equal keys of two tables agree, even if their types differ."""
+    common = left.select(*on).union(right.select(*on)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+
+
+def _join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    other = {key: f"_other_{key}" for key in on}
+    matches = F.expr(" AND ".join(f"{key} = {name}" for key, name in other.items()))
+    if condition is not None:
+        matches &= condition
+    return facts.join(table.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
 def keep_known(facts: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:

@@ -53,6 +53,43 @@ def test_a_hot_key_is_spread_over_tasks_when_both_sides_are_large(spark, uncoale
     assert len({task for _, value, task in found if value == 0}) > 2
 
 
+def test_null_keys_are_spread_over_tasks_like_any_hot_key(spark, uncoalesced):
+    # A null in either column gives the same hash, which must not double those rows.
+    facts = spark.range(0, 3000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, NULL, 1) AS a", "if(id % 3 = 1, NULL, 1) AS b"
+    )
+    table = frame(spark, [(1, 1, "x"), (None, 1, "y")], "a int, b int, v string")
+    joined = joins.join_large(facts, table, ["a", "b"], how="left")
+    found = sorted_rows(joined, "id", "v", F.spark_partition_id())
+    assert [row[:2] for row in found] == [(n, "x" if n % 3 == 2 else None) for n in range(3000)]
+    assert len({task for n, _, task in found if n % 3 == 0}) > 2
+
+
+def test_a_table_too_large_to_broadcast_is_repeated_for_hot_keys_only(spark, monkeypatch):
+    sent, join = [], joins._join
+
+    def counting(facts, table, *rest):
+        sent.append(table.count())
+        return join(facts, table, *rest)
+
+    monkeypatch.setattr(joins, "_join", counting)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    facts = spark.range(0, 3000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    narrower = spark.range(3000).selectExpr("int(id) AS k", "2 * id AS v")
+    found = sorted_rows(joins.join_small(facts, narrower, ["k"]), "id", "v")
+    assert found == [(n, 2 * n if n % 3 else 0) for n in range(3000)]
+    # A third of the facts makes six half shares of eight tasks.
+    assert sent == [2999 + 6]
+
+
+def test_a_small_summary_of_a_large_input_is_measured_and_broadcast(spark, facts):
+    summary = spark.range(10**7).groupBy(F.expr("int(id % 2) AS k")).count()
+    assert not joins.fits_broadcast(summary)
+    joined = joins.join_small(facts, summary, ["k"])
+    assert "_salt" not in joined._jdf.queryExecution().analyzed().toString()
+    assert sorted_rows(joined) == [(1, "a", 5 * 10**6), (1, "b", 5 * 10**6)]
+
+
 def test_only_frames_known_to_be_small_are_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(10**9))
