@@ -17,8 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.lookups import attach, join_stored
-from meterhouse.operators.joins import join_small
+from meterhouse.llm.lookups import attach, join_rare, join_stored
 from meterhouse.sources.scratch import materialize
 
 _BITS = 64
@@ -59,7 +58,7 @@ def drop_contaminated(
     """The rows without any of the :func:`benchmark_matches`, with all their columns."""
     rows = docs.select(F.struct("*").alias("row"), _text_digest())
     contaminated = _matches_by_text(docs, benchmark, matching)
-    return join_stored(rows, contaminated, "digest", "left_anti").select("row.*")
+    return join_rare(rows, contaminated, "digest", "left_anti").select("row.*")
 
 
 def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -99,7 +98,7 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     spots = materialize(_promising_windows(docs, items, matching))
 
     texts = docs.select(_text_digest(), "text")
-    suspects = join_stored(texts, spots, "digest", "left_semi").dropDuplicates(["digest"])
+    suspects = join_rare(texts, spots, "digest", "left_semi").dropDuplicates(["digest"])
     suspects = suspects.join(spots.hint("merge"), "digest").withColumn("words", _words())
     passage = F.slice("words", F.col("start") + 1, F.col("size") + matching.shingle_words - 1)
     windows = suspects.select("digest", "words", F.inline("spots")).withColumn("words", passage)
@@ -141,7 +140,7 @@ def _promising_windows(docs: DataFrame, items: DataFrame, matching: Matching) ->
         .select("*", positions)
         .select("digest", "at", F.col("size").alias("total"), F.xxhash64(*shingle).alias("shingle"))
     )
-    hits = join_small(shingles, materialize(credits), ["shingle"]).drop("shingle").distinct()
+    hits = join_rare(shingles, materialize(credits), "shingle").drop("shingle").distinct()
 
     # A window lies within its document, unless the document is shorter than the window.
     last = F.least("at", F.greatest(F.lit(0), F.col("total") - F.col("size")))

@@ -1,19 +1,27 @@
 """Joins to tables that grow with the corpus, where one key may hold a great share of the rows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import join_large
+from meterhouse.operators.joins import fits_broadcast, join_large, key_hash
 from meterhouse.session import planned_bytes
 from meterhouse.sources.scratch import materialize
 
 # This much Parquet of ids and hashes is some tens of megabytes in memory.
 BROADCAST_BYTES = 4 * 1024 * 1024
 
+# A Bloom filter is a table of at most this many 64-bit words, in one of which each key sets a few
+# bits. With five keys to the word it lets a hundredth of other keys pass, and when full a third.
+FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 4
+_KEYS_PER_FULL_WORD = 24
+
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether the files of a stored table show that it may be broadcast."""
-    return planned_bytes(stored) <= BROADCAST_BYTES
+    """Whether both the files of a stored table and its unpacked rows allow a broadcast."""
+    return planned_bytes(stored) <= BROADCAST_BYTES and fits_broadcast(stored)
 
 
 def join_stored(
@@ -25,10 +33,41 @@ def join_stored(
     """
     if is_small(stored):
         return facts.join(F.broadcast(stored), key, how)
-    counts = stored.selectExpr(key, f"{count} AS count") if count else facts.groupBy(key).count()
+    counts = stored.selectExpr(key, f"{count} AS count") if count else None
     return join_large(facts, stored, [key], counts, how)
 
 
+def join_rare(facts: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_stored`, where most facts have no match and are costly to shuffle.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent in its place, and
+    only the facts that pass it are moved. A table that would overfill the filter meets all facts.
+    """
+    if is_small(stored):
+        return facts.join(F.broadcast(stored), key, how)
+    if stored.count() > FILTER_WORDS * _KEYS_PER_FULL_WORD:
+        return join_large(facts, stored, [key], how=how)
+    possible, ruled_out = sieve(facts, stored, key)
+    joined = join_large(materialize(possible), stored, [key], how=how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(ruled_out, allowMissingColumns=True)
+
+
+def sieve(facts: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them: the facts whose key the table may have, and those that it lacks."""
+    hashed = key_hash(facts, table, [key])
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % FILTER_WORDS
+    places = (F.shiftrightunsigned(hashed, 6 * n) % 64 for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    tested = facts.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(passes).drop(*words.columns), tested.where(~passes).drop(*words.columns)
+
+
 def join_wide(wide: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Join on a unique key of wide rows, without moving them if the stored table is small."""
     return wide.join(F.broadcast(stored) if is_small(stored) else stored.hint("merge"), key)
