@@ -22,7 +22,7 @@ from meterhouse.llm.arrays import binary_column, bounds_of, list_column, opens_r
 from meterhouse.llm.blocks import BLOCK_BYTES, Block, map_blocks, store_blocks
 from meterhouse.llm.components import with_component
 from meterhouse.llm.counting import key_counts, with_key_counts
-from meterhouse.llm.lookups import attach, join_stored, join_wide
+from meterhouse.llm.lookups import attach, join_rare, join_wide
 from meterhouse.llm.partenum import signatures
 from meterhouse.llm.tasks import utf8
 from meterhouse.llm.tiles import SLICE_SETS, link_groups
@@ -98,13 +98,16 @@ def drop_near_duplicates(
     Texts without words all stay. Of rows with the same id and text, any one stays.
     """
     classes = similarity_classes(docs, shingle_words, threshold).where("component_size > 1")
-    crowded = classes.select(F.array("doc_id", "text_hash").alias("key"), "is_first")
-    crowded = materialize(crowded.distinct())
+    crowded = classes.groupBy(F.array("doc_id", "text_hash").alias("key"), "is_first").count()
+    surplus = materialize(crowded.where("NOT is_first OR count > 1").drop("count"))
     key = F.array(F.col("doc_id").cast("long"), F.xxhash64(utf8("text")))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    alone = join_stored(rows, crowded, "key", "left_anti")
-    firsts = join_stored(rows, crowded.where("is_first"), "key", "left_semi")
-    return alone.union(firsts.dropDuplicates(["key"])).select("row.*")
+    kept = join_rare(rows, surplus, "key", "left_anti")
+    # Only a first row that is itself repeated, id and all, takes a second scan to get one back.
+    repeated = materialize(surplus.where("is_first"))
+    if not repeated.isEmpty():
+        kept = kept.union(join_rare(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _shingle_sets(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

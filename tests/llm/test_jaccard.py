@@ -156,7 +156,9 @@ def test_components_of_paths_hubs_and_cycles(spark):
     assert bag(found) == bag(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_one_row_of_each_class_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["broadcast", "salted"])
+def test_one_row_of_each_class_stays_with_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     original = prose(1, 200)
     rows = [(3, original), (2, edited(original, 2, 1)), (4, edited(original, 30, 2))]
     rows += awkward_rows()
@@ -167,6 +169,12 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert kept.columns == frame(spark, rows).columns
 
 
+def test_kept_texts_are_not_shuffled_if_no_row_is_repeated(spark):
+    kept = drop_near_duplicates(frame(spark, [(n, prose(n % 2, 50)) for n in range(6)]))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert bag(kept.select("doc_id")) == bag([(0,), (1,)])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
