@@ -30,12 +30,17 @@ _SPAN = pa.struct(
 _WORD = re.compile(r"[^\W\d_]+")
 _NOT_DIGIT = re.compile("[^0-9]")
 _DIGIT_OR_AT = re.compile("[0-9@]")
+_CARD_CUES = ("card", "cards", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta")
+# Card numbers as they are printed: in groups of 4-4-4-4 or 4-6-5 digits.
+_PRINTED_CARD = r"(?<![0-9])[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})\b"
 
 
 class Recognizer(NamedTuple):
     """One kind of personal data. It must lie within a line and hold a digit or an at sign.
 
-    A confirmed match scores ``score``, and more if one of the ``cues`` stands near it.
+    A confirmed match scores ``score``, and more if one of the ``cues`` stands near it. A pattern
+    that ``overruns`` may take in neighbouring words. It is tried at every start, and a match sheds
+    its last words until it is confirmed, so its length must be bounded.
     """
 
     kind: str
@@ -43,6 +48,15 @@ class Recognizer(NamedTuple):
     confirm: Callable[[str], bool]
     score: float
     cues: Sequence[str]
+    overruns: bool = False
+
+    def confirmed(self, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+        for match in self.pattern.finditer(text, start, end, overlapped=self.overruns):
+            found = match[0]
+            while found and not self.confirm(found):
+                found = found.rpartition(" ")[0] if self.overruns else ""
+            if found:
+                yield match.start(), match.start() + len(found)
 
 
 class Span(NamedTuple):
@@ -84,6 +98,10 @@ def _is_card(match: str) -> bool:
     return 12 <= len(_digits(match)) <= 19 and passes_luhn(_digits(match))
 
 
+def _is_printed_card(match: str) -> bool:
+    return len(_digits(match)) >= 15 and _is_card(match)
+
+
 def _is_phone(match: str) -> bool:
     return 9 <= len(_digits(match)) <= 15
 
@@ -124,7 +142,7 @@ BASE_RECOGNIZERS = (
         regex.compile(r"[0-9](?:[ -]?[0-9]++)+"),
         _is_card,
         0.8,
-        ("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta"),
+        _CARD_CUES,
     ),
     Recognizer(
         "phone",
@@ -143,10 +161,20 @@ RECOGNIZERS = BASE_RECOGNIZERS + (
         _is_iban,
         0.8,
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
+        overruns=True,
+    ),
+    # Digits beside a card, such as its expiry date, spoil the checksum of the run as a whole.
+    Recognizer(
+        "card_among_digits",
+        regex.compile(rf"(?<=[0-9][ -]){_PRINTED_CARD}|{_PRINTED_CARD}(?=[ -][0-9])"),
+        _is_printed_card,
+        0.4,
+        _CARD_CUES,
+        overruns=True,
     ),
     Recognizer(
         "ipv6",
-        regex.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
+        regex.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!:?\w|::)"),
         _is_ipv6,
         0.6,
         ("ip", "ipv", "address", "host", "server", "client"),
@@ -183,7 +211,7 @@ def personal_data(
     """The spans of personal data in a text, as an array of ``(kind, start, end, score)``.
 
     Positions count code points and the end is exclusive. Spans are ordered by start and then as
-    the recognizers are; those of different kinds may overlap. Null and empty texts have none.
+    the recognizers are, and may overlap unless of one base kind. Null and empty texts have none.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -214,11 +242,10 @@ def redacted(
 def _find_spans(text: str, recognizers: Sequence[Recognizer], min_score: float) -> list[Span]:
     lines = list(_telling_lines(text))
     spans = (
-        Span(recognizer.kind, *match.span(), _score(recognizer, text, *match.span()))
+        Span(recognizer.kind, start, end, _score(recognizer, text, start, end))
         for recognizer in recognizers
         for line in lines
-        for match in recognizer.pattern.finditer(text, *line)
-        if recognizer.confirm(match[0])
+        for start, end in recognizer.confirmed(text, *line)
     )
     return sorted((span for span in spans if span.score >= min_score), key=lambda span: span.start)
 

@@ -91,6 +91,26 @@ def test_redaction_tags_spans_and_leaves_other_texts_alone(spark):
     assert frame(spark, []).select(redacted("text"), personal_data("text")).collect() == []
 
 
+def test_neighbouring_words_and_numbers_hide_nothing_from_redaction(spark):
+    cases = {
+        "AT61 1904 3002 3457 3201 BIC: ABCDATWW": "[IBAN] BIC: ABCDATWW",
+        "to BE68539007547034 100 EUR": "to [IBAN] EUR",
+        "AT61 1904 3002 3457 3201 GB82 WEST 1234 5698 7654 32": "[IBAN] [IBAN]",
+        "card 4111 1111 1111 1111 12/27": "card [CARD_AMONG_DIGITS] 12/27",
+        "card 2024 3782 822463 10005": "card 2024 [CARD_AMONG_DIGITS]",
+        "card 2024 4111-1111-1111-1111": "card 2024 [CARD_AMONG_DIGITS]",
+        "2001:db8::8a2e:370:7334: down": "[IPV6]: down",
+    }
+    for harmless in (
+        "AT62 1904 3002 3457 3201 BIC: ABCDATWW",
+        "card 4111 1111 1111 1112 12/27",
+        "readings 4111 1111 1111 1111 12",
+    ):
+        cases[harmless] = harmless
+    docs = frame(spark, list(enumerate(cases)))
+    assert dict(docs.select("text", redacted("text")).collect()) == cases
+
+
 def test_report_on_the_stored_documents(spark, small_inputs):
     found = {row.doc_id: row for row in queries.personal_data_report(spark, small_inputs).collect()}
     for doc_id, text in stored(small_inputs, "documents", "doc_id", "text"):
