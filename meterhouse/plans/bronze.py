@@ -20,13 +20,12 @@ def load_bronze(
     multiline: bool = True,
 ) -> int:
     """Replace the table with the source's rows. If anything is wrong, the old rows stay."""
-    with audited(warehouse, table) as load:
+    with audited(warehouse, table) as load, warehouse.change() as change:
         rows = read_source(warehouse.spark, path, table.schema, file_format, multiline)
-        with warehouse.change() as change:
-            load.rows = change.replace(table, rows)
-            if table is BRONZE_TRIPS:
-                # The deliveries that were appended to the old rows have gone with them.
-                change.clear(REFRESH_DELIVERIES)
+        load.rows = change.replace(table, rows)
+        if table is BRONZE_TRIPS:
+            # The deliveries that were appended to the old rows have gone with them.
+            change.clear(REFRESH_DELIVERIES)
     return load.rows
 
 

@@ -1,16 +1,19 @@
 """Reading source files against a declared schema. All faulty files here are made up."""
 
 import gzip
+import random
+from collections import Counter
 from datetime import UTC
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from meterhouse.functions.cells import MISSING_SPELLINGS
 from meterhouse.sources import layouts
-from meterhouse.sources.files import MissingColumns, read_csv_lines, read_source
+from meterhouse.sources.files import MissingColumns, read_csv_lines, read_listed, read_source
 from meterhouse.tables import DOUBLE, INT, RAW_TRIP, RAW_ZONE, TIME, columns
 from tests.samples import (
     NAN,
@@ -20,6 +23,7 @@ from tests.samples import (
     rows_of,
     sorted_rows,
     trip,
+    values_of,
     write_drifted,
     write_parquet,
 )
@@ -43,6 +47,14 @@ def read_zones(request, spark, tmp_path):
     return read
 
 
+@pytest.fixture
+def use_splits_of(spark):
+    """Set how many bytes of a file make a task, for the rest of the test."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    yield lambda size: spark.conf.set(setting, size)
+    spark.conf.unset(setting)
+
+
 def test_a_missing_path_and_an_unknown_format_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_source(spark, str(tmp_path / "absent"), RAW_TRIP)
@@ -138,6 +150,61 @@ def test_a_quoted_line_break_is_read_from_a_file_of_any_size(spark, tmp_path, ot
     assert sorted_rows(read.groupBy("Zone").count()) == [("Old\nPier", 1), ("Quay" * 21, others)]
 
 
+@pytest.mark.parametrize("name", ["Old Pier", "Old\nPier"])
+def test_no_task_reads_more_than_a_split_of_a_large_csv_file(spark, tmp_path, use_splits_of, name):
+    path = tmp_path / "zones.csv"
+    records = [f'"{name}",S1,{number},North,Core\n' for number in range(1000, 2000)]
+    path.write_text("".join([f"{HEADER}\n", *records]))
+    use_splits_of(100 * len(records[0]))
+    read = read_source(spark, str(path), RAW_ZONE, "csv")
+    assert sorted_rows(read) == [(number, "North", name, "Core") for number in range(1000, 2000)]
+    per_task = read.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(values_of(per_task, "count")) <= 101
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_csv_files_give_the_same_rows_and_faults_whole_or_split(
+    spark, tmp_path, use_splits_of, line_end
+):
+    plain = ["", "7", '"7"', '""', "NA", '5" pipe', '"a,""b"""', '"a"b', '"a" ', "é\\", " 7 "]
+    broken = ['"a\nb"', '"\n"', '"a,\n\n,b"', '"""\n"""', '"a\r\nb"', '"a\rb"', '"\n1,2\n"",3\n"']
+    chance = random.Random(1)
+
+    def records(cells: list[str]) -> list[str]:
+        return [",".join(chance.choices(cells, k=chance.randint(0, 6))) for _ in range(120)]
+
+    contents = {
+        "plain [50%]": ["", HEADER, *records(plain), HEADER, ""],
+        "broken [50%]": ["", HEADER, *records(plain + broken), HEADER, ""],
+        "long": [HEADER, '"' + "Pier,S1,1\n" * 300 + '",S1,2', *records(plain)],
+        "blanks": [HEADER, *records(plain), " "],
+        "stray": [HEADER, *records(plain), "a\rb,S1,1", "c\nd,S1,2"],
+        "mixed": [HEADER, "\n".join(records(plain)), *records(plain)],
+        "unclosed": [HEADER, *records(plain), 'Pier,S1,1,North,"Core', "Quay,S1,2", ""],
+    }
+    for name, lines in contents.items():
+        (tmp_path / f"{name}.csv").write_text(line_end.join(lines), "utf-8", newline="")
+
+    def read() -> Counter:
+        found = layouts.file_layouts(spark, [tmp_path.as_uri()], "csv")
+        return Counter(rows_of(read_listed(found, RAW_ZONE, "csv")))
+
+    whole = read()
+    use_splits_of(400)
+    assert read() == whole
+
+
+@pytest.mark.parametrize("extra", ["sheet", '"map\nsheet"'])
+def test_a_large_csv_file_loses_only_its_header(spark, tmp_path, use_splits_of, extra):
+    header = f"{extra},LocationID,Borough,Zone,service_zone\n"
+    (tmp_path / "large.csv").write_text(header + "S1,1,North,Pier,Core\n" * 100, "utf-8-sig")
+    (tmp_path / "small.csv").write_text(header + "S1,2,North,Quay,Core\n", "utf-8")
+    use_splits_of(400)
+    read = read_source(spark, str(tmp_path), RAW_ZONE, "csv")
+    pier, quay = (1, "North", "Pier", "Core"), (2, "North", "Quay", "Core")
+    assert sorted_rows(read) == [pier] * 100 + [quay]
+
+
 def test_each_csv_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Pier,Core\n")
     reordered = b"LocationID,Zone,Borough,service_zone\n2,Quay,North,Core\n"
