@@ -1,6 +1,6 @@
 """Merging the small files that appends leave behind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_small, restrict_to
@@ -17,7 +17,8 @@ def compact(warehouse: Warehouse, table: Table, rows_per_file: int = ROWS_PER_FI
     """Rewrite what lies in more files than its rows need, and return the number of rows rewritten.
 
     Of a partitioned table only such partitions are read and replaced, all of them or none. No row
-    changes, and a second run finds nothing to do.
+    changes, and a second run finds nothing to do. Each new file is written by a task of its own, so
+    ``rows_per_file`` bounds the memory that a task needs.
     """
     if not warehouse.batch_count(table):
         return 0
@@ -34,9 +35,12 @@ def compact(warehouse: Warehouse, table: Table, rows_per_file: int = ROWS_PER_FI
         chosen = restrict_to(rows.withColumn("_run", run), table.partition_by, scattered)
         # Within a struct, the null partition joins like any other.
         boxed = F.struct(*by).alias("_key")
-        sized = join_small(chosen.select("*", boxed), scattered.select(boxed, "_needed"), ["_key"])
-        dealt = sized.repartition(*by, F.pmod("_run", "_needed"))
-        partitions = [row[0] for row in scattered.select(F.col(*by).cast("string")).collect()]
+        first_file = F.sum("_needed").over(Window.orderBy(*by)) - F.col("_needed")
+        files = scattered.select(boxed, "_needed", first_file.alias("_first"))
+        sized = join_small(chosen.select("*", boxed), files, ["_key"])
+        partitions, counts = zip(*scattered.select(F.col(*by).cast("string"), "_needed").collect())
+        file = (F.col("_first") + F.pmod("_run", "_needed")).cast("int")
+        dealt = sized.repartitionById(sum(counts), file)
         return change.replace_partitions(table, dealt, partitions)
 
 

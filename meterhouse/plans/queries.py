@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
 from meterhouse.operators.joins import attach_stats, join_small
-from meterhouse.operators.keyed import smallest_per_key, with_action
+from meterhouse.operators.keyed import row_balances, smallest_per_key, with_action
 from meterhouse.plans import deliveries, gold, increments, lookup, silver
 from meterhouse.plans.bronze import load_bronze, load_bronze_lines
 from meterhouse.plans.compaction import compact, file_counts
@@ -107,10 +107,9 @@ def warehouse_compaction(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.free_superseded(TRIPS)
 
     after = warehouse.read(TRIPS)
-    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-    balances = signed.groupBy(*after.columns).agg(F.abs(F.sum("sign")).alias("changed"))
+    balances = row_balances(after, before)
     figures = (
-        balances.groupBy(*by_date).agg(F.sum("changed").alias("changed_rows")),
+        balances.groupBy(*by_date).agg(F.sum(F.abs("balance")).alias("changed_rows")),
         files_before.selectExpr(*by_date, "files AS files_before"),
         file_counts(after, by_date).selectExpr(*by_date, "files AS files_after"),
     )

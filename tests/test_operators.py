@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators import constraints, joins, ordering
+from meterhouse.operators import constraints, joins, keyed, ordering
 from meterhouse.operators.keyed import greatest_per_key, smallest_per_key, upsert, with_action
 from meterhouse.operators.ordering import slice_by_range, with_running_totals, with_sequence
 from meterhouse.operators.profiling import profile_columns
@@ -19,7 +19,7 @@ from meterhouse.operators.validation import (
     rejected,
 )
 from meterhouse.session import planned_bytes
-from tests.samples import frame, rows_of, sorted_rows
+from tests.samples import NAN, frame, rows_of, sorted_rows, values_of
 
 
 @pytest.fixture
@@ -276,3 +276,22 @@ def test_a_profile_describes_empty_columns_and_empty_tables(spark):
     ]
     of_nothing = profile_columns(rows.limit(0))
     assert rows_of(of_nothing, "missing_count", "distinct_count") == [(0, 0)] * 3
+
+
+def test_row_balances_count_copies_and_compare_every_column(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPARED_ROWS", 2)
+    kept, schema = [(None, None), (1, NAN), (2, 2.0)], "k int, v double"
+    before = frame(spark, [*kept, (2, 2.0), (2, 2.0), (3, 3.0), (4, 0.0)], schema)
+    after = frame(spark, [*kept, (3, None), (4, -0.0)], schema)
+    balances = keyed.row_balances(after, before)
+    assert sorted_rows(balances) == [(2, 2.0, -2), (3, None, 1), (3, 3.0, -1)]
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_larger_tables_are_compared_in_more_tasks_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(keyed, "COMPARED_ROWS", 1_000)
+    balances = keyed.row_balances(spark.range(size), spark.range(size, 2 * size))
+    per_task = balances.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    counts = values_of(per_task, "count")
+    assert sum(counts) == 2 * size
+    assert max(counts) < 1_150

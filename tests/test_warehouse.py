@@ -109,6 +109,16 @@ def test_compaction_rewrites_only_scattered_partitions_and_frees_only_its_own_fi
     assert sorted_rows(spark.table(DOGS.name)) == scattered_dogs
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(warehouse, rows):
+    cats = Table("pets.cats", NAMED, partition_by="id")
+    ids = [None, *range(20)]
+    for name in "ab":
+        warehouse.append(cats, rows(*((number, name) for number in ids)))
+    assert compact(warehouse, cats) == 2 * len(ids)
+    tasks = [local(path).name.split("-")[1] for path in warehouse.read(cats).inputFiles()]
+    assert len(tasks) == len(set(tasks)) == len(ids)
+
+
 def test_a_compaction_that_dies_midway_shows_every_row_once(
     spark, warehouse, scattered_dogs, monkeypatch
 ):
