@@ -11,6 +11,8 @@ import pyarrow as pa
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_VARINTS_PER_STEP = 1 << 16
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, so that every bit depends on all others."""
@@ -106,6 +108,12 @@ def list_column(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each item's non-negative integers as one binary value, at seven bits to the byte."""
+    steps = (bounds[first : last + 1] for first, last in portions(bounds, _VARINTS_PER_STEP))
+    parts = [_varints(values[step[0] : step[-1]], step - step[0]) for step in steps]
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
+def _varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     values = values.astype(np.uint64, copy=False)
     width = max(1, -(-int(values.max(initial=0)).bit_length() // 7))
     digits = np.empty((len(values), width), np.uint8)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.arrays import binary_column, flat_bytes, list_column, portions
-from meterhouse.llm.tasks import MEGABYTE, utf8
+from meterhouse.llm.tasks import MEGABYTE, bound_batches, releasing, utf8
 from meterhouse.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * MEGABYTE
@@ -49,7 +49,7 @@ def store_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() * _ROWS_PER_TASK
-        for rows in _rebatch(batches, block_bytes):
+        for rows in _rebatch(releasing(batches), block_bytes):
             data, bounds = flat_bytes(rows["text"])
             yield pa.record_batch(
                 {
@@ -61,6 +61,7 @@ def store_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             )
             number += len(rows)
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return materialize(texts.mapInArrow(gather, _SCHEMA))
 
@@ -71,12 +72,11 @@ def map_blocks(
     """The rows that ``compute`` makes of each block. It yields them as batches of columns."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                data = np.frombuffer(zstandard.decompress(row["data"].as_buffer()), np.uint8)
-                bounds = row["bounds"].values.to_numpy()
-                block = Block(row["block"].as_py(), row["doc_ids"].values, data, bounds, row)
-                yield from map(pa.record_batch, compute(block))
+        for row in releasing(row for batch in batches for row in batch.to_struct_array()):
+            data = np.frombuffer(zstandard.decompress(row["data"].as_buffer()), np.uint8)
+            bounds = row["bounds"].values.to_numpy()
+            block = Block(row["block"].as_py(), row["doc_ids"].values, data, bounds, row)
+            yield from map(pa.record_batch, compute(block))
 
     return blocks.mapInArrow(unpack, schema)
 

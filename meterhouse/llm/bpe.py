@@ -126,8 +126,9 @@ class _TextEncoder:
         pieces = [self._pieces(word) for word in decoded(words)]
         distinct = {piece for each in pieces for piece in each if isinstance(piece, str)}
         # Many new words are known ones with a capital or a comma.
-        plain = (piece for piece in distinct if piece.isascii() and piece.isalpha())
-        ids = {piece: known for piece in plain if (known := self._memo.get(piece.encode()))}
+        plain = [piece for piece in distinct if piece.isascii() and piece.isalpha()]
+        remembered = self._memo.get(pa.array(plain, pa.binary())).to_pylist()
+        ids = {piece: known for piece, known in zip(plain, remembered) if known}
         walked = self._prefixes.encode(sorted(distinct - ids.keys()))
         ids |= {piece: array("I", found) for piece, found in walked}
         ids |= {token: array("I", [token]) for token in self._special.values()}

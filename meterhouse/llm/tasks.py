@@ -1,7 +1,9 @@
 """Running Python over texts inside Spark's tasks, in portions of bounded size."""
 
+import ctypes
 import pickle
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -12,6 +14,8 @@ from meterhouse.llm.arrays import flat_bytes, portions
 
 MEGABYTE = 1 << 20
 
+_BATCH_BYTES = 4 * MEGABYTE
+
 
 def as_text(column: Column | str) -> Column:
     """The column as a string, even if it is an untyped null."""
@@ -33,20 +37,51 @@ def portion_udf(
 ) -> Callable[[Column], Column]:
     """A function of one binary or array column without nulls.
 
-    Spark's batches hold a number of rows, however long. ``compute`` gets ``size`` bytes or
-    elements at a time instead, or one longer value, and that bounds its working memory.
+    However large Spark's batches are, ``compute`` gets ``size`` bytes or elements at a time, or
+    one longer value, and that bounds its working memory.
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             is_list = pa.types.is_nested(batch.type)
             bounds = batch.offsets.to_numpy() if is_list else flat_bytes(batch)[1]
             for first, last in portions(bounds.astype("int64"), size):
                 yield compute(batch[first:last])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(evaluate, returns)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has its own limit.
+
+    A batch is held by the worker and, outside its heap, by the JVM. The setting changes no result.
+    It stays in the session, because it is read only when a query runs.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not spark.conf.get(setting, None):
+        spark.conf.set(setting, _BATCH_BYTES)
+
+
+def releasing[T](items: Iterable[T]) -> Iterator[T]:
+    """The items, with the worker's freed memory given back to the system before and after each.
+
+    Spark reuses its Python workers. Arrow and numpy each keep what they have freed, and neither
+    the other nor Python can use it, so the peaks of all the steps that a worker ran would add up.
+    """
+    _release_memory()
+    for item in items:
+        yield item
+        _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Numpy's memory comes from the C library, and only glibc has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def share[T](value: T) -> Broadcast[T]:
     """Broadcast a model of bounded size with its code. Each Python worker unpacks it once."""
     return SparkSession.active().sparkContext.broadcast(_WithCode(value))

@@ -1,11 +1,14 @@
 """What the token encoders share: finding a tokenizer's file, and encoding each word only once."""
 
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 from meterhouse.llm.arrays import flat_bytes
 from meterhouse.llm.words import Words
@@ -13,9 +16,10 @@ from meterhouse.llm.words import Words
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 PACKED_ID = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
-_MEMO_BYTES = 100 << 20
-_ENTRY_OVERHEAD = 110
+# About 700,000 words in each Python worker.
+_MEMO_BYTES = 40 << 20
+# Slots have four bytes, and so take a quarter of a memo.
+_CAPACITY_PER_SLOT = 16
 
 
 def read_tokenizer(path: str) -> str:
@@ -25,28 +29,72 @@ def read_tokenizer(path: str) -> str:
 
 
 class WordMemo:
-    """The ids of the words that a worker has met. It starts afresh when it is full."""
+    """The ids of the words that a worker has met. It starts afresh when it is full.
+
+    Words and ids lie end to end, as Python objects would take several times their size. A word is
+    found through the slot of its hash, and is encoded again if a later word has taken that slot.
+    """
 
     def __init__(self, capacity: int = _MEMO_BYTES):
         self._capacity = capacity
-        self._ids: dict[bytes, bytes] = {}
-        self._size = 0
+        self._start_afresh(slots=1)
 
-    def get(self, word: bytes) -> bytes | None:
-        return self._ids.get(word)
+    def get(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, or null if it is unknown."""
+        return self._look_up(words, self._slots_of(words))
 
     def encode(
         self, words: Words, encode_new: Callable[[pa.Array], pa.Array]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds. ``encode_new`` packs the ids of unknown words."""
-        if self._size > self._capacity:
-            self._ids, self._size = {}, 0
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._ids.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        new_ids = encode_new(words.distinct.take(unknown))
-        packed[unknown] = new_ids.to_numpy(zero_copy_only=False)
-        self._ids.update(zip(distinct[unknown], packed[unknown]))
-        self._size += _ENTRY_OVERHEAD * len(new_ids) + 2 * new_ids.nbytes
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        size = self._entries.nbytes + self._words.nbytes + self._ids.nbytes
+        # The slots are first made here, so that they are not broadcast.
+        if not self._words or size > self._capacity:
+            self._start_afresh(slots=1 + self._capacity // _CAPACITY_PER_SLOT)
+        slots = self._slots_of(words.distinct)
+        known = self._look_up(words.distinct, slots)
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new_words = words.distinct.filter(is_new)
+        new_ids = encode_new(new_words).cast(known.type)
+        first = len(self._words)
+        self._words.extend(new_words)
+        self._ids.extend(new_ids)
+        self._entries[slots[is_new]] = np.arange(first, len(self._words))
+        data, bounds = flat_bytes(pc.replace_with_mask(known, is_new, new_ids).take(words.indices))
         return data.view(PACKED_ID), bounds[words.bounds] // PACKED_ID.itemsize
+
+    def _start_afresh(self, slots: int) -> None:
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
+        self._entries = np.full(slots, -1, np.int32)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+        return np.fromiter(hashes, np.uint64, len(words)) % np.uint64(len(self._entries))
+
+    def _look_up(self, words: pa.Array, slots: np.ndarray) -> pa.Array:
+        entries = pa.array(found := self._entries[slots], mask=found < 0)
+        is_same = pc.equal(self._words.take(entries), words)
+        return self._ids.take(pc.if_else(is_same, entries, None))
+
+
+class _GrowingColumn:
+    """A binary column that is added to in place."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._bounds.itemsize * len(self._bounds)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flat_bytes(values)
+        self._bounds.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data.data
+
+    def take(self, indices: pa.Array) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(indices)
